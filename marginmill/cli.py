@@ -9,7 +9,6 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from marginmill.operators.display import format_summaries
 from marginmill.operators.summaries import BRAND, CUSTOMER, ITEM, MONTHLY, PRODUCT
 from marginmill.operators.totals import report_headlines
 from marginmill.periods import Period
@@ -67,7 +66,8 @@ def close(spark: SparkSession, args: argparse.Namespace) -> None:
     """Close the open months, each with its own ledger snapshot."""
     inputs = Inputs(spark, args.data)
     books = inputs.deliveries, inputs.ledger_snapshots, inputs.cost_overrides
-    close_months(*books, args.output, args.first_month, args.last_month).orderBy(*MONTHLY).show(args.rows, truncate=False)
+    register = close_months(*books, args.output, args.first_month, args.last_month)
+    register.orderBy(*MONTHLY).show(args.rows, truncate=False)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,9 +116,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _present(result: Report, args: argparse.Namespace) -> None:
     """Export the printed summaries of the months asked for and show their headlines."""
     asked_for = Period.months(args.first_month, args.last_month).contains("report_month")
-    export_summaries(format_summaries(result.monthly.summaries.where(asked_for)), args.output)
+    export_summaries(result.monthly.summaries.where(asked_for), args.output)
     headlines = report_headlines(result.monthly.monthly_totals.where(asked_for), datetime.now().date())
-    headlines.orderBy(*MONTHLY).select("report_name", "line_count", "sales", "margin_rate").show(args.rows, truncate=False)
+    in_order = headlines.orderBy(*MONTHLY).select("report_name", "line_count", "sales", "margin_rate")
+    in_order.show(args.rows, truncate=False)
     result.uncovered.totals.show(truncate=False)
 
 

@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marginmill.functions.text import trimmed
 from marginmill.schemas import MARGIN, PRICE
 
 # ASCII digits with optional sign, point and exponent. The exponent has at most four significant digits:
 # a longer one fits no decimal, and expanding it would stall a task for minutes.
-_NUMBER = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?0*[0-9]{1,4})?\s*\z"
+_NUMBER = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?0*[0-9]{1,4})?)\s*\z"
 
 # One digit less than MARGIN, which leaves room for the carry of a sum or difference.
 _MARGIN_OPERAND = "decimal(37,9)"
@@ -26,8 +25,7 @@ def _column(value: Column | str) -> Column:
 
 def parse_decimal(cell: Column | str, data_type: str) -> Column:
     """Read a text cell as a decimal. Dashes, separators, error codes, ``NaN`` and overflow give null."""
-    cell = _column(cell)
-    return F.when(cell.rlike(_NUMBER), trimmed(cell).try_cast(data_type))
+    return F.get(F.regexp_extract_all(cell, F.lit(_NUMBER)), 0).try_cast(data_type)
 
 
 def exact_sum(value: Column | str, data_type: str) -> Column:

@@ -31,7 +31,9 @@ def anomaly_scores(lines: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
     in size, and ``suspect`` names it from the threshold on. Lines without a margin rate are left out.
     """
     rated = stage(
-        lines.where("margin IS NOT NULL AND sales != 0").select(*_KEPT, "brand", "type3", margin_above().alias("above_half"))
+        lines.where("margin IS NOT NULL AND sales != 0")
+        .withColumn("above_half", margin_above())
+        .select(*_KEPT, "brand", "type3", "above_half")
     )
     against_item = stage(
         lookup(rated.drop("brand", "type3"), _item_rates(rated), ["item_code"]).withColumn(
@@ -67,7 +69,9 @@ def _item_rates(rated: DataFrame) -> DataFrame:
         .groupBy("item_code")
         .agg(F.expr("max(struct(count, struct(brand, type3) AS peers)).peers AS peers"))
     )
-    medians = rated.groupBy("item_code").agg(_median("margin_rate").alias("item_rate"), F.count("*").alias("line_count"))
+    medians = rated.groupBy("item_code").agg(
+        _median("margin_rate").alias("item_rate"), F.count("*").alias("line_count")
+    )
     items = stage(medians.join(labels, "item_code"))
     overall = items.agg(_median("item_rate")).first()[0]
     peer_rates = items.groupBy("peers").agg(F.when(F.count("*") >= _MIN_LINES, _median("item_rate")).alias("peer_rate"))

@@ -31,7 +31,8 @@ def estimate_missing_costs(deliveries: DataFrame, costs: DataFrame, currency: st
     markup from the codes that have a unit cost; without any such code the estimates are null.
     """
     known = costs.where(F.col("currency") == currency).selectExpr("item_code", "cost_source", "unit_cost AS known_cost")
-    items = checkpoint(_selling_prices(deliveries, currency).join(known, "item_code", "left").fillna({"cost_source": NO_COST}))
+    sold = _selling_prices(deliveries, currency)
+    items = checkpoint(sold.join(known, "item_code", "left").fillna({"cost_source": NO_COST}))
     training = items.where(f"cost_source = '{UNIT}'").withColumn("markup", F.expr("log_price - ln(known_cost)"))
     wanted = items.where(f"cost_source != '{UNIT}'")
 

@@ -46,7 +46,8 @@ def forecast_brands(priced: DataFrame, target_month: date) -> DataFrame:
 def _views(history: DataFrame) -> DataFrame:
     """The three views and the outcome per brand and measure, as seen ``origin`` months before the target."""
     brands = (
-        history.selectExpr("brand", "age", "stack(2, 'sales', double(sales), 'margin', double(margin)) AS (measure, value)")
+        history.selectExpr("brand", "age", "double(sales)", "double(margin)")
+        .unpivot(["brand", "age"], ["sales", "margin"], "measure", "value")
         .withColumn("origin", F.expr(f"explode(sequence(0, {_BACKTEST_MONTHS}))"))
         .groupBy("measure", "origin", "brand")
         .agg(
@@ -60,7 +61,8 @@ def _views(history: DataFrame) -> DataFrame:
     scales = brands.groupBy("measure", "origin").agg(
         F.expr("coalesce(try_divide(sum(abs(last_quarter)), sum(abs(last_year))), 0) AS scale")
     )
-    return brands.join(F.broadcast(scales), ["measure", "origin"]).withColumn("usual_share", F.expr("last_year * scale"))
+    scaled = brands.join(F.broadcast(scales), ["measure", "origin"])
+    return scaled.withColumn("usual_share", F.expr("last_year * scale"))
 
 
 def _best_weights(backtests: DataFrame) -> DataFrame:

@@ -44,7 +44,11 @@ def classify_incidental_lines(invoices: DataFrame, labelled_before: date) -> Dat
     if count and 0 < share < 1:
         steps = [
             CountVectorizer(
-                inputCol="words", outputCol="memo", binary=True, vocabSize=_MEMO_WORDS, minDF=min(_MIN_LINES_PER_WORD, count)
+                inputCol="words",
+                outputCol="memo",
+                binary=True,
+                vocabSize=_MEMO_WORDS,
+                minDF=min(_MIN_LINES_PER_WORD, count),
             ),
             VectorAssembler(inputCols=[*_SIGNALS, "memo"], outputCol="features"),
             LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4),

@@ -31,46 +31,40 @@ FALLBACK_TIERS = {
 
 
 def read_cells(ledger: DataFrame) -> DataFrame:
-    """Turn the ledger's numeric cells into decimals; cells that already have their type stay as they are."""
-    untyped = [name for name, found in ledger.dtypes if LEDGER_CELLS.get(name, found) != found]
-    return ledger.withColumns({name: parse_decimal(name, LEDGER_CELLS[name]) for name in untyped})
+    """Turn the ledger's numeric cells into decimals."""
+    return ledger.withColumns(_cell_values(ledger))
 
 
 def cost_waterfall(ledger: DataFrame) -> DataFrame:
     """Replace each ledger row's cells with its ``unit_cost`` and the ``cost_source`` tier that gave it.
 
-    Both are null where no tier applies.
+    Both are null where no tier applies. Reading cells is the costly part, so the other cells are read only
+    in rows without a unit cost.
     """
     INVENTORY_LEDGER.require(ledger)
+    cells = _cell_values(ledger)
+    needs_fallback = F.expr("(unit_cost > 0) IS NOT TRUE")
     tiers = {UNIT: F.expr("if(unit_cost > 0, unit_cost, null)")}
     tiers |= {name: per_unit(amount, qty) for name, (amount, qty) in FALLBACK_TIERS.items()}
-    return read_cells(ledger).select(
-        *(column for column in ledger.columns if column not in LEDGER_CELLS),
-        F.coalesce(*tiers.values()).alias("unit_cost"),
-        first_that_holds({name: cost.isNotNull() for name, cost in tiers.items()}).alias("cost_source"),
+    return (
+        ledger.withColumn("unit_cost", cells.pop("unit_cost"))
+        .withColumns({name: F.when(needs_fallback, value) for name, value in cells.items()})
+        .withColumns({f"_{name}": cost for name, cost in tiers.items()})
+        .select(
+            *(column for column in ledger.columns if column not in LEDGER_CELLS),
+            F.coalesce(*(f"_{name}" for name in tiers)).alias("unit_cost"),
+            first_that_holds({name: F.expr(f"_{name} IS NOT NULL") for name in tiers}).alias("cost_source"),
+        )
     )
 
 
-def last_costed_row(order: Sequence[str]) -> Column:
-    """Aggregate over waterfall rows: the order columns, cost and source of the last with a positive cost.
+def last_costed_row(*fields: str) -> Column:
+    """Aggregate over waterfall rows with a positive cost: the greatest ``fields``, with that cost and source.
 
     The test is part of the aggregate because Spark would push a filter below the waterfall and so read every
-    cell twice.
+    cell several times.
     """
-    return F.expr(f"max(if(unit_cost > 0, struct({', '.join(order)}, unit_cost, cost_source), null))")
-
-
-def ledger_costs(ledger: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The cost table of a ledger alone. Where a code repeats, its last row with a positive cost counts."""
-    keys = [*scope, "currency", "item_code"]
-    return (
-        cost_waterfall(ledger)
-        .where("item_code IS NOT NULL")
-        .groupBy(*keys)
-        .agg(last_costed_row(_file_order(ledger)).alias("last"))
-        .where("last IS NOT NULL")
-        .selectExpr(*keys, "last.unit_cost", "last.cost_source")
-    )
+    return F.expr(f"max(if(unit_cost > 0, struct({', '.join(fields)}, unit_cost, cost_source), null))")
 
 
 def override_prices(overrides: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
@@ -89,33 +83,29 @@ def override_prices(overrides: DataFrame, currencies: Sequence[str] = CURRENCIES
     ).withColumns({"item_code": trimmed("item_code"), "price": parse_decimal("price", PRICE)})
 
 
-def override_costs(overrides: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
-    """The cost table of the manual list alone. The last readable price counts, even if zero or negative."""
-    prices = override_prices(overrides, currencies).where("item_code IS NOT NULL AND price IS NOT NULL")
-    return prices.groupBy("currency", "item_code").agg(
-        F.max_by("price", F.struct(*_file_order(overrides))).alias("unit_cost"),
-        F.lit(OVERRIDE).alias("cost_source"),
-    )
+def usable_prices(overrides: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
+    """The rows of :func:`override_prices` that have both a code and a price."""
+    return override_prices(overrides, currencies).where("item_code IS NOT NULL AND price IS NOT NULL")
 
 
-def drop_obsolete_overrides(costs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Remove each override whose code has a ledger cost in its currency, under any padding."""
-    same_item = Window.partitionBy(*scope, "currency", trimmed("item_code"))
+def override_costs(overrides: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
+    """The cost table of the manual list alone. The last readable price counts, even if zero or negative."""
     return (
-        costs.withColumn("entries", F.count("*").over(same_item))
-        .where(f"cost_source != '{OVERRIDE}' OR entries = 1")
-        .drop("entries")
+        usable_prices(overrides, currencies)
+        .groupBy("currency", "item_code")
+        .agg(F.expr(f"max_by(price, {_position(overrides)}) AS unit_cost"), F.lit(OVERRIDE).alias("cost_source"))
     )
 
 
 def resolve_costs(
     ledger: DataFrame, overrides: DataFrame | None = None, currencies: Sequence[str] = CURRENCIES
 ) -> DataFrame:
-    """The cost table of the current ledger, plus the overrides in ``currencies`` for items it cannot cost."""
-    costs = ledger_costs(ledger)
-    if overrides is None:
-        return costs
-    return drop_obsolete_overrides(costs.unionByName(override_costs(overrides, currencies)))
+    """The cost table of the current ledger, plus the overrides in ``currencies`` for items it cannot cost.
+
+    Where a code repeats, its last row with a positive cost counts. An override never changes a ledger cost,
+    and is dropped if the ledger costs its code under any padding.
+    """
+    return _resolve(ledger, None if overrides is None else usable_prices(overrides, currencies))
 
 
 def resolve_monthly_costs(
@@ -128,12 +118,9 @@ def resolve_monthly_costs(
 
     Nothing carries forward, so a month without a snapshot has override costs only.
     """
-    costs = ledger_costs(snapshots.withColumnRenamed("snapshot_month", "report_month"), ["report_month"])
-    if overrides is None:
-        return costs
     each_month = F.explode(F.lit(list(months)).cast("array<date>"))
-    manual = override_costs(overrides, currencies).withColumn("report_month", each_month)
-    return drop_obsolete_overrides(costs.unionByName(manual), ["report_month"])
+    prices = None if overrides is None else usable_prices(overrides, currencies).withColumn("report_month", each_month)
+    return _resolve(snapshots.withColumnRenamed("snapshot_month", "report_month"), prices, ["report_month"])
 
 
 def with_trimmed_codes(rows: DataFrame) -> DataFrame:
@@ -165,6 +152,57 @@ def cost_history(monthly_costs: DataFrame) -> DataFrame:
     )
 
 
+def _resolve(ledger: DataFrame, prices: DataFrame | None, scope: Sequence[str] = ()) -> DataFrame:
+    """Settle ledger rows and manual prices in a single aggregation.
+
+    A costed row with a padded code is also entered under the trimmed code, but without a position: there it
+    keeps an override out and supplies no cost. Tiers travel as numbers, since text would make Spark sort.
+    """
+    keys = [*scope, "currency", "item_code"]
+    tiers = F.lit([UNIT, *FALLBACK_TIERS])
+    spellings = F.array_distinct(F.array("item_code", trimmed("item_code")))
+    entries = (
+        cost_waterfall(ledger.where("item_code IS NOT NULL"))
+        .withColumn("spelling", F.explode(F.when(F.expr("unit_cost > 0"), spellings)))
+        .select(
+            *scope,
+            "currency",
+            F.expr("spelling AS item_code"),
+            F.expr(f"if(spelling = item_code, {_position(ledger)}, null) AS ledger_position"),
+            "unit_cost",
+            F.array_position(tiers, F.col("cost_source")).alias("tier"),
+        )
+    )
+    manual_cost = "null"
+    if prices is not None:
+        manual = prices.selectExpr(*keys, "price", f"{_position(prices)} AS list_position")
+        entries = entries.unionByName(manual, allowMissingColumns=True)
+        manual_cost = "if(count(unit_cost) = 0, max_by(price, list_position), null)"
+    ledger_source = F.get(tiers, F.expr("int(max_by(tier, ledger_position)) - 1"))
+    return (
+        entries.groupBy(*keys)
+        .agg(
+            F.expr(f"coalesce(max_by(unit_cost, ledger_position), {manual_cost}) AS unit_cost"),
+            F.coalesce(ledger_source, F.lit(OVERRIDE)).alias("cost_source"),
+        )
+        .where("unit_cost IS NOT NULL")
+    )
+
+
+def _cell_values(ledger: DataFrame) -> dict[str, Column]:
+    """The ledger's numeric cells as decimals. Those landed from workbooks already are."""
+    return {
+        name: F.col(name) if found == LEDGER_CELLS[name] else parse_decimal(name, LEDGER_CELLS[name])
+        for name, found in ledger.dtypes
+        if name in LEDGER_CELLS
+    }
+
+
 def _file_order(rows: DataFrame) -> list[str]:
     """Rows landed from several files are ordered by file first."""
     return ["file_id", "source_row"] if "file_id" in rows.columns else ["source_row"]
+
+
+def _position(rows: DataFrame) -> str:
+    """The file order as one SQL value: a number, or a pair of them."""
+    return f"({', '.join(_file_order(rows))})"

@@ -163,11 +163,12 @@ def margin_at_purchase_price(deliveries: DataFrame, invoices: DataFrame) -> Data
         F.expr("sum(if(amount_idr IS NOT NULL, qty, null)) AS measured_qty"),
     )
     bought = _daily_purchases(invoices).agg(F.max_by("unit_price", "line_id").alias("unit_price"))
-    # A range frame takes in the whole current day, so a purchase on the delivery day counts.
-    through_today = Window.partitionBy("item_code").orderBy("day")
+    # A day's purchase sorts before its sales, so it counts for them.
+    timeline = Window.partitionBy("item_code").orderBy("day", F.asc_nulls_first("line_count"))
+    through_today = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         sold.unionByName(bought, allowMissingColumns=True)
-        .withColumn("unit_cost", F.expr("max_by(unit_price, if(unit_price IS NOT NULL, day, null))").over(through_today))
+        .withColumn("unit_cost", F.last("unit_price", ignorenulls=True).over(through_today))
         .where("line_count IS NOT NULL")
         .withColumns(
             {

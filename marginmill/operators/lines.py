@@ -43,12 +43,8 @@ def months_with_sales(deliveries: DataFrame, period: Period = ALL_TIME) -> list[
 
 def with_report_labels(lines: DataFrame) -> DataFrame:
     """Show a missing brand and the product ``Others`` as ``ETC``."""
-    return lines.withColumns(
-        {
-            "brand": F.expr(f"coalesce(brand, '{UNCLASSIFIED}')"),
-            "type3": F.expr(f"if(type3 = 'Others', '{UNCLASSIFIED}', type3)"),
-        }
-    )
+    shown = {"brand": f"coalesce(brand, '{UNCLASSIFIED}')", "type3": f"if(type3 = 'Others', '{UNCLASSIFIED}', type3)"}
+    return lines.withColumns({label: F.expr(shown[label]) for label in lines.columns if label in shown})
 
 
 def line_margins(

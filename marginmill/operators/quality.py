@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from marginmill.functions.numbers import exact_sum, exact_sums, ratio
 from marginmill.functions.text import first_that_holds, trimmed
-from marginmill.operators.costs import cost_waterfall, ledger_costs, override_prices, read_cells, with_trimmed_codes
+from marginmill.operators.costs import (
+    cost_waterfall,
+    override_prices,
+    read_cells,
+    resolve_costs,
+    usable_prices,
+    with_trimmed_codes,
+)
 from marginmill.operators.lines import sales_lines
 from marginmill.scale.joins import lookup
 from marginmill.schemas import AMOUNT_SUM, CURRENCIES, QUANTITY_SUM
@@ -196,9 +203,9 @@ def ledger_rollforward_breaks(snapshots: DataFrame) -> DataFrame:
 def override_audit(ledger: DataFrame, overrides: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
     """For every manual cost and currency: whether it is applied, or why not, and whether another contradicts it."""
     prices = override_prices(overrides, currencies)
-    in_ledger = with_trimmed_codes(ledger_costs(ledger)).select("currency", "item_code", "unit_cost")
+    in_ledger = with_trimmed_codes(resolve_costs(ledger)).select("currency", "item_code", "unit_cost")
     items = (
-        prices.where("item_code IS NOT NULL AND price IS NOT NULL")
+        usable_prices(prices)
         .unionByName(in_ledger, allowMissingColumns=True)
         .groupBy("currency", "item_code")
         .agg(

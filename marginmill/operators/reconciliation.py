@@ -223,6 +223,7 @@ def current_ledger_distortion(deliveries: DataFrame, costs: DataFrame, monthly_c
 
 
 def _with_baseline(priced: DataFrame) -> DataFrame:
-    baseline = F.expr(f"CASE WHEN cost_source = '{UNIT}' THEN margin WHEN qty IS NOT NULL THEN cast(sales AS {MARGIN}) END")
+    at_no_cost = f"cast(if(qty IS NOT NULL, sales, null) AS {MARGIN})"
+    baseline = F.expr(f"if(cost_source = '{UNIT}', margin, {at_no_cost})")
     gap = difference(F.expr("coalesce(baseline_margin, 0)"), F.expr("coalesce(margin, 0)"))
     return priced.withColumn("baseline_margin", baseline).withColumn("gap", gap)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from marginmill.functions.numbers import exact_sum
 from marginmill.functions.text import trimmed
-from marginmill.operators.costs import cost_waterfall
+from marginmill.operators.costs import cost_waterfall, last_costed_row
 from marginmill.operators.invoices import line_kinds
 from marginmill.operators.renames import rename_links
 from marginmill.operators.uncovered import audited_sales
-from marginmill.scale.edit_distance import near_matches
+from marginmill.scale.edit_distance import closest_matches
 from marginmill.scale.graphs import nearest_sources
 from marginmill.scale.joins import lookup
 from marginmill.schemas import AMOUNT_SUM, BASE_CURRENCY, CURRENCIES
@@ -54,24 +54,15 @@ def similar_item_costs(
         .dropna()
         .distinct()
     )
-    candidates = stage(
+    candidates = (
         cost_waterfall(ledger.where(F.col("currency") == currency).where("item_code IS NOT NULL"))
         .groupBy(description.alias("text"))
-        .agg(F.expr("max(if(unit_cost > 0, struct(source_row, item_code, unit_cost), null)) AS entry"))
+        .agg(last_costed_row("source_row", "item_code").alias("entry"))
         .where("entry IS NOT NULL AND text != ''")
     )
-    matches = near_matches(uncovered.selectExpr("description AS text").where("text != ''"), candidates, max_edits)
-    closest = (
-        lookup(matches, candidates, ["text"])
-        .groupBy(F.col("probe").alias("description"))
-        .agg(F.expr("max(struct(-edit_count AS closeness, entry)) AS best"))
-    )
-    return lookup(uncovered, stage(closest), ["description"]).selectExpr(
-        "item_code",
-        "description",
-        "best.entry.item_code AS match_code",
-        "-best.closeness AS edit_count",
-        "best.entry.unit_cost",
+    closest = closest_matches(uncovered.selectExpr("description AS text").where("text != ''"), candidates, max_edits)
+    return lookup(uncovered, stage(closest.withColumnRenamed("probe", "description")), ["description"]).selectExpr(
+        "item_code", "description", "entry.item_code AS match_code", "edit_count", "entry.unit_cost"
     )
 
 

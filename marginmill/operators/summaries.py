@@ -115,7 +115,9 @@ def _group_sums(
 
 def _ranked(groups: DataFrame, summaries: Sequence[Summary], scope: Sequence[str]) -> DataFrame:
     measure = choose("summary_name", {summary.name: F.col(summary.ranked_by) for summary in summaries})
-    order = [measure.desc(), "label1", "label2"]
+    # The double settles nearly every comparison, at a fraction of the cost of decoding two wide decimals.
+    groups = groups.withColumn("rough_measure", measure.cast("double"))
+    order = [F.desc("rough_measure"), measure.desc(), "label1", "label2"]
     ranked = ordered_sums(groups, [*scope, "summary_name"], order, list(_MEASURES), few_scopes=True)
 
     def among(chosen: Sequence[Summary]) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginmill.functions.months import month_of
 from marginmill.operators.costs import resolve_monthly_costs
-from marginmill.operators.lines import line_margins, months_with_sales
+from marginmill.operators.lines import months_with_sales
 from marginmill.periods import Period
 from marginmill.plans.report import require_report_columns, write_months
 from marginmill.schemas import AMOUNT_SUM, MARGIN, TableSchema
@@ -58,8 +58,8 @@ def close_months(
         span = Period.months(f"{open_months[0]:%Y-%m}", f"{open_months[-1]:%Y-%m}")
         own_ledgers = snapshots.where(F.col("snapshot_month").isin(open_months))
         costs = resolve_monthly_costs(own_ledgers, overrides, open_months)
-        lines = line_margins(deliveries.where(month_of("delivery_ts").isin(open_months)), costs, span)
-        stored = write_months(lines, output, run_no=max(closing_runs.values(), default=0) + 1)
+        unreported = deliveries.where(month_of("delivery_ts").isin(open_months))
+        stored = write_months(unreported, costs, output, span, run_no=max(closing_runs.values(), default=0) + 1)
         closed = stored.monthly_totals.where(F.col("report_month").isin(open_months)).select(*CLOSED_MONTHS.columns)
         # A month's currencies go into the same file, so that they are registered together or not at all.
         closed.repartition("report_month").write.mode("append").parquet(f"{output}/{CLOSED_MONTHS.name}")

@@ -5,11 +5,13 @@ Each batch rewrites only the parts of its table that it touches, and takes effec
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginmill.functions.text import first_that_holds, trimmed
-from marginmill.operators.costs import cost_waterfall, drop_obsolete_overrides, last_costed_row, override_costs
+from marginmill.operators.costs import OVERRIDE, cost_waterfall, last_costed_row, override_costs
 from marginmill.operators.lines import line_margins, margin_sums
 from marginmill.operators.quality import LINE_KEY
 from marginmill.schemas import AMOUNT_SUM, DELIVERIES, MARGIN, PRICE, TableSchema
@@ -19,16 +21,16 @@ from marginmill.storage.versioned import DEFAULT_PARTS, VersionedTable
 class LatestDeliveries:
     """The latest version of every delivery line, however often and in whatever order it was exported.
 
-    Runs of ``documents_per_run`` consecutive documents are dealt out over the parts, so an export of recent
-    documents touches few of them.
+    Parts are ranges of document numbers, so an export of recent documents leaves the older ones untouched.
+    The ranges are sized to cut the first load into about ``parts`` pieces.
     """
 
     SCHEMA = TableSchema("latest_deliveries", {**DELIVERIES.columns, "first_posted_ts": "timestamp_ntz"})
     # What decides between two versions of a line, in this order; the greatest value wins.
     PRECEDENCE = ("posted_ts", "amount_idr", "amount_usd", "qty", "delivery_ts", "item_code", "buyer")
 
-    def __init__(self, spark: SparkSession, path: str, parts: int = DEFAULT_PARTS, documents_per_run: int = 10_000):
-        self.table = VersionedTable(spark, path, self.SCHEMA, f"pmod(delivery_no DIV {documents_per_run}, {parts})")
+    def __init__(self, spark: SparkSession, path: str, parts: int = DEFAULT_PARTS):
+        self.table = VersionedTable(spark, path, self.SCHEMA, partial(self._document_ranges, parts=parts))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Insert new lines and replace corrected ones. Merging the same export again changes nothing."""
@@ -37,6 +39,13 @@ class LatestDeliveries:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @staticmethod
+    def _document_ranges(first_load: DataFrame, parts: int) -> str:
+        low, high = first_load.approxQuantile("delivery_no", [0.25, 0.75], 0.01) or (0, 0)
+        documents = max(int(2 * (high - low)) // parts, 1)
+        # Once the table has grown eightfold the ranges wrap around, which bounds the number of parts.
+        return f"pmod(delivery_no DIV {documents}, {8 * parts})"
+
     def _latest(self, stored: DataFrame, exported: DataFrame) -> DataFrame:
         others = [name for name in DELIVERIES.columns if name not in (*LINE_KEY, *self.PRECEDENCE)]
         return (
@@ -79,7 +88,7 @@ class LastKnownCosts:
             cost_waterfall(snapshots.withColumnRenamed("snapshot_month", "cost_month"))
             .where("item_code IS NOT NULL")
             .groupBy("currency", "item_code")
-            .agg(last_costed_row(["cost_month", "source_row"]).alias("last"))
+            .agg(last_costed_row("cost_month", "source_row").alias("last"))
             .where("last IS NOT NULL")
             .select("currency", "item_code", "last.*")
         )
@@ -94,7 +103,14 @@ class LastKnownCosts:
     def _newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         keys = ["currency", "item_code", "trimmed_code"]
         newest = F.expr("max(struct(cost_month, source_row, unit_cost, cost_source)) AS newest")
-        return drop_obsolete_overrides(stored.unionByName(arrived).groupBy(*keys).agg(newest).select(*keys, "newest.*"))
+        return (
+            stored.unionByName(arrived)
+            .groupBy(*keys)
+            .agg(newest)
+            .select(*keys, "newest.*")
+            .withColumn("spellings", F.count("*").over(Window.partitionBy("currency", "trimmed_code")))
+            .where(f"cost_source != '{OVERRIDE}' OR spellings = 1")
+        )
 
 
 class CustomerSums:

@@ -11,21 +11,25 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginmill.operators import totals, uncovered
 from marginmill.operators.costs import resolve_costs
-from marginmill.operators.lines import line_margins
+from marginmill.operators.lines import line_margins, months_with_sales
 from marginmill.operators.summaries import MONTHLY, summarize
 from marginmill.periods import ALL_TIME, Period
 from marginmill.plans.landing import land_files
+from marginmill.scale.sizes import input_bytes
 from marginmill.schemas import BASE_CURRENCY, CURRENCIES, LINE_LABELS, in_currency, require_columns
 from marginmill.sources.exports import DELIVERY_EXPORT, LEDGER_EXPORT, OVERRIDE_EXPORT
 from marginmill.sources.files import read_ledger_folders, read_override_folder, read_workbook_folder
 from marginmill.storage.output import replace_partitions, replace_table, side_by_side
 from marginmill.storage.scratch import checkpoint, stage
 
+# Spark does not cut a scan into pieces smaller than this.
+_SMALL_INPUT_PER_CORE = 4 << 20
+
 
 @dataclass(frozen=True)
 class MonthlyTables:
@@ -70,7 +74,7 @@ def run_report(
     return Report(
         **side_by_side(
             deliveries.sparkSession,
-            monthly=partial(write_months, line_margins(deliveries, costs, period), output, run_no),
+            monthly=partial(write_months, deliveries, costs, output, period, run_no),
             uncovered=partial(write_uncovered, deliveries, costs, output, period),
         )
     )
@@ -115,39 +119,49 @@ def run_report_from_folders(
     )
 
 
-def write_months(lines: DataFrame, output: str, run_no: int = 1) -> MonthlyTables:
-    """Replace, in every monthly table, the months that the line margins fall in. Rows carry their ``run_no``.
+def write_months(
+    deliveries: DataFrame, costs: DataFrame, output: str, period: Period = ALL_TIME, run_no: int = 1
+) -> MonthlyTables:
+    """Replace, in every monthly table, the months of the period that have lines. Rows carry their ``run_no``.
 
-    The other tables are summed from the lines as stored: the costs are joined only once, and the figures
-    agree with the lines even if the inputs change during the run.
+    The other tables are summed from the lines as stored: the costs are joined only once, and the figures agree
+    with the lines even if the inputs change during the run.
     """
-    spark = lines.sparkSession
+    spark = deliveries.sparkSession
+    stored_lines, written = write_lines(deliveries, costs, output, period, CURRENCIES, run_no)
 
     def store(table: str, rows: DataFrame, partition_by: Sequence[str] = ("report_month",)) -> DataFrame:
         return replace_partitions(rows.withColumn("run_no", F.lit(run_no)), output, table, partition_by)
 
-    stored_lines, written = store_lines(lines.withColumn("run_no", F.lit(run_no)), output)
+    def store_summaries() -> DataFrame:
+        return store("summaries", summarize(written), MONTHLY)
 
     def store_totals() -> dict[str, DataFrame]:
         sums = checkpoint(totals.monthly_totals(written))
-        return side_by_side(
-            spark,
-            monthly_totals=partial(store, "monthly_totals", sums),
-            monthly_coverage=partial(store, "monthly_coverage", totals.monthly_coverage(sums)),
-            fx_rate_sheet=partial(store, "fx_rate_sheet", totals.fx_rate_sheet(sums)),
-        )
-
-    stored = side_by_side(spark, summaries=lambda: store("summaries", summarize(written), MONTHLY), totals=store_totals)
+        tables = {
+            "monthly_totals": sums,
+            "monthly_coverage": totals.monthly_coverage(sums),
+            "fx_rate_sheet": totals.fx_rate_sheet(sums),
+        }
+        return side_by_side(spark, **{name: partial(store, name, rows) for name, rows in tables.items()})
+
+    stored = side_by_side(spark, summaries=store_summaries, totals=store_totals)
     return MonthlyTables(stored_lines, stored["summaries"], **stored["totals"])
 
 
-def store_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Store line margins; return the whole stored table, and the part of it that was just written."""
-    reports = Observation()
-    observed = lines.observe(reports, F.collect_set("report_month"), F.collect_set("currency"))
-    stored = replace_partitions(observed, output, "line_margins", MONTHLY)
-    months, currencies = reports.get.values()
-    return stored, stored.where(F.col("report_month").isin(months) & F.col("currency").isin(currencies))
+def write_lines(
+    deliveries: DataFrame, costs: DataFrame, output: str, period: Period, currencies: Sequence[str], run_no: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Store the period's line margins; return the whole stored table, and the part of it that was just written.
+
+    The lines are written by the tasks that price them. Only an input too small to occupy the cluster is shuffled.
+    """
+    spark = deliveries.sparkSession
+    lines = line_margins(deliveries, costs, period, currencies).withColumn("run_no", F.lit(run_no))
+    is_small = input_bytes(deliveries) < _SMALL_INPUT_PER_CORE * spark.sparkContext.defaultParallelism
+    stored = replace_partitions(lines, output, "line_margins", MONTHLY, rebalance=is_small)
+    months = months_with_sales(deliveries, period)
+    return stored, stored.where(F.col("report_month").isin(months) & F.col("currency").isin(*currencies))
 
 
 def write_uncovered(

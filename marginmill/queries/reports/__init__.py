@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginmill.functions.months import month_label
-from marginmill.operators.display import format_summaries
-from marginmill.operators.lines import line_margins, posted_before
+from marginmill.operators.lines import posted_before
 from marginmill.operators.summaries import BRAND, MONTHLY, margin_summaries
 from marginmill.operators.totals import implied_fx_rates
 from marginmill.periods import Period
@@ -30,7 +29,8 @@ def monthly_margin_report(
     """Store the whole report from the landed tables and return its four summaries."""
     inputs = Inputs(spark, data_dir)
     output = output or scratch_folder(spark, "report")
-    report = run_report(inputs.deliveries, inputs.inventory_ledger, inputs.cost_overrides, output, first_month, last_month)
+    books = inputs.deliveries, inputs.inventory_ledger, inputs.cost_overrides
+    report = run_report(*books, output, first_month, last_month)
     return report.monthly.summaries.drop("run_no")
 
 
@@ -69,9 +69,8 @@ def single_month_report(
 def formatted_report_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every month's four summaries as CSV in both currencies, and return their text."""
     inputs = Inputs(spark, data_dir)
-    formatted = format_summaries(margin_summaries(inputs.deliveries, inputs.costs))
-    export_summaries(formatted, output or scratch_folder(spark, "export"))
-    return formatted
+    summaries = margin_summaries(inputs.deliveries, inputs.costs)
+    return export_summaries(summaries, output or scratch_folder(spark, "export"))
 
 
 def month_rerun(
@@ -85,8 +84,8 @@ def month_rerun(
     inputs = Inputs(spark, data_dir)
     output = output or scratch_folder(spark, "rerun")
     costs = stage(inputs.costs)
-    write_months(line_margins(inputs.deliveries.where(posted_before(first_run_on)), costs), output, run_no=1)
-    stored = write_months(line_margins(inputs.deliveries, costs, Period.months(month, month)), output, run_no=2)
+    write_months(inputs.deliveries.where(posted_before(first_run_on)), costs, output, run_no=1)
+    stored = write_months(inputs.deliveries, costs, output, Period.months(month, month), run_no=2)
     return stored.summaries.where(F.col("summary_name") == BRAND.name).selectExpr(
         *MONTHLY, "is_total", "label1 AS brand", "sales", "costed_sales", "margin", "margin_rate", "run_no"
     )

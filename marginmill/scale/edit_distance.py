@@ -1,17 +1,20 @@
-"""An exact join on edit distance that never compares all pairs.
+"""The closest text by edit distance, found exactly and without comparing all pairs.
 
-A text is cut into segments, three for each allowed edit. With k edits, all but k of the segments survive, so
-a near match must equal the text once some k segments are blanked out of both. Each way of blanking gives a
-signature, and only texts that share one are compared. Texts with a long common part, such as a family of
-items that differ in the size alone, crowd into one signature. Those are not compared; the blanked-out pieces
-are cut up and matched in the same way, until the crowd disperses or the pieces are single characters.
+A text is cut into three segments per allowed edit. k edits touch at most k segments, so a near match equals the
+text once some k segments are blanked out of both. Each way of blanking gives a *signature*, and only texts that
+share one are compared.
+
+A family of texts with a long common part, such as one tyre in all its sizes, crowds into one signature. A crowd
+is not compared but matched again on the blanked-out *rest* of its texts: by blanking while that is long, and by
+deleting characters once it is short, where each probe meets only a bounded number of representatives.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from functools import reduce
-from itertools import combinations, product
+from itertools import accumulate, combinations, pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,77 +23,111 @@ from marginmill.scale.joins import lookup
 from marginmill.storage.scratch import stage
 
 _SEGMENTS_PER_EDIT = 3
+# The longest rest that is matched by deletion; it has 137 variants for two edits.
+_SHORT_REST = 16
 
 
-def near_matches(probes: DataFrame, known: DataFrame, max_edits: int, crowd_size: int = 64) -> DataFrame:
-    """Every ``probe`` and known ``text`` at most ``max_edits`` apart, with their ``edit_count``.
+def closest_matches(probes: DataFrame, known: DataFrame, max_edits: int, crowd_size: int = 64) -> DataFrame:
+    """For each ``probe`` with a known text within ``max_edits``: the least ``edit_count`` and that text's ``entry``.
 
-    Both inputs have a column ``text``. Edits count code points. Pass the smaller input as ``probes``, since it
-    gets more signatures. ``crowd_size`` decides only when a signature is refined; no match depends on it.
+    ``probes`` has the column ``text``; ``known`` has ``text`` and ``entry``, of which the greatest wins a tie.
+    Edits count code points. ``crowd_size`` decides only how the work is done; no result depends on it.
     """
-    segments = max_edits * _SEGMENTS_PER_EDIT
-    sides = probes.selectExpr("text", "true AS is_probe").unionByName(known.selectExpr("text", "false AS is_probe"))
-    texts = sides.dropna().distinct().selectExpr("*", "0L AS signature", "text AS rest", "int(null) AS size")
+    if not 1 <= max_edits <= 4:
+        raise ValueError(f"max_edits must be from 1 to 4, not {max_edits}")
+    sides = known.selectExpr("text", "entry", "false AS is_probe").unionByName(
+        probes.selectExpr("text", "true AS is_probe"), allowMissingColumns=True
+    )
+    texts = stage(
+        sides.where("text IS NOT NULL")
+        .groupBy("text", "is_probe")
+        .agg(F.max("entry").alias("entry"))
+        .selectExpr("*", "0L AS signature", "text AS rest", "int(null) AS size")
+    )
     pairs = []
-    while True:
-        signed = _sign(stage(texts), max_edits)
+    while not pairs or not texts.isEmpty():
+        signed = _blanked(texts, max_edits)
         shared = stage(
             signed.groupBy("signature")
-            .agg(
-                F.expr("count_if(is_probe) AS probes"),
-                F.expr("count_if(NOT is_probe) AS known"),
-                F.expr("max(size) AS size"),
-            )
+            .agg(F.expr("count_if(is_probe) AS probes"), F.expr("count_if(NOT is_probe) AS known"))
             .where("probes > 0 AND known > 0")
-            .selectExpr("signature", f"greatest(probes, known) > {crowd_size} AND size > {max_edits} AS crowded")
+            .selectExpr("signature", f"greatest(probes, known) > {crowd_size} AS crowded")
         )
         members = lookup(signed, shared, ["signature"])
-        calm = members.where("NOT crowded")
-        asking = calm.where("is_probe").selectExpr("signature", "text AS probe")
-        pairs.append(asking.join(calm.where("NOT is_probe").select("signature", "text"), "signature"))
+        pairs.append(_pairs(members.where("is_probe AND NOT crowded"), members.where("NOT is_probe AND NOT crowded")))
         if shared.where("crowded").isEmpty():
             break
-        texts = members.where("crowded").drop("crowded").distinct()
+        crowds = stage(members.where("crowded").drop("crowded").distinct())
+        pairs.append(_pairs_by_deletion(crowds.where(f"size <= {_SHORT_REST}"), max_edits))
+        texts = crowds.where(f"size > {_SHORT_REST}")
+
+    return (
+        reduce(DataFrame.unionByName, pairs)
+        .withColumn("edit_count", F.levenshtein("probe", "text", max_edits))
+        .where("edit_count >= 0")
+        .groupBy("probe")
+        .agg(F.expr("max(struct(-edit_count AS closeness, entry)) AS best"))
+        .selectExpr("probe", "-best.closeness AS edit_count", "best.entry")
+    )
+
 
-    edit_count = F.levenshtein("probe", "text", max_edits).alias("edit_count")
-    compared = reduce(DataFrame.unionByName, pairs).select("probe", "text", edit_count)
-    return compared.where("edit_count >= 0").distinct()
+def _pairs(probes: DataFrame, known: DataFrame) -> DataFrame:
+    return probes.selectExpr("signature", "text AS probe").join(known.select("signature", "text", "entry"), "signature")
 
 
-def _sign(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Blank out segments of ``rest`` in every way; what is blanked out becomes the new ``rest``.
+def _blanked(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Blank out segments of ``rest`` in every way; the signature takes in what is kept.
 
-    Segments are laid out on the known text, whose ``rest`` is ``size`` long. A probe does not know how the
-    edits changed each segment's length, so it tries every possible ``growth``.
+    Segments are laid out on the known text, whose rest is ``size`` long. Edits may have made a probe's blanked
+    segments longer or shorter, so it tries every ``shift`` that they can cause in what follows each of them.
     """
     segments = max_edits * _SEGMENTS_PER_EDIT
-    blanks = range(max_edits)
-    growths = [g for g in product(range(-max_edits, max_edits + 1), repeat=max_edits) if sum(map(abs, g)) <= max_edits]
+    growths = product(range(-max_edits, max_edits + 1), repeat=max_edits)
+    any_shift = _arrays(accumulate(growth, initial=0) for growth in growths if sum(map(abs, growth)) <= max_edits)
+    no_shift = _arrays([[0] * (max_edits + 1)])
+    cuts = {
+        f"cut_{blank}_{end}": F.expr(f"int((blanks[{blank}] + {end}) * size DIV {segments}) + shift[{blank + end}]")
+        for blank in range(max_edits)
+        for end in (0, 1)
+    }
+    pieces = [f"substring(rest, {start} + 1, {end} - {start})" for start, end in pairwise([0, *cuts, "length(rest)"])]
+    kept, blanked = ", ".join(pieces[0::2]), ", ".join(pieces[1::2])
+    implied_size = f"length(rest) - shift[{max_edits}]"
+    return (
+        texts.withColumn("shift", F.expr(f"explode(if(is_probe, {any_shift}, {no_shift}))"))
+        .where(f"{implied_size} >= 0 AND (size IS NULL OR size = {implied_size})")
+        .withColumn("size", F.expr(implied_size))
+        .withColumn("blanks", F.expr(f"explode({_arrays(combinations(range(segments), max_edits))})"))
+        .withColumns(cuts)
+        .where(" AND ".join(f"{start} <= {end}" for start, end in pairwise(cuts)))
+        .withColumn("signature", F.expr(f"xxhash64(signature, size, blanks, {kept})"))
+        .withColumn("rest", F.expr(f"concat({blanked})"))
+        .selectExpr("text", "is_probe", "entry", "signature", "rest", f"{implied_size} AS size")
+    )
 
-    def literal(arrays: list[tuple[int, ...]]) -> str:
-        return f"from_json('{json.dumps(arrays)}', 'array<array<int>>')"
 
-    def growth_before(blank: int) -> str:
-        return " + ".join(["0", *(f"growth[{earlier}]" for earlier in range(blank))])
+def _pairs_by_deletion(crowds: DataFrame, max_edits: int) -> DataFrame:
+    """Pair texts whose rests agree once up to ``max_edits`` characters are deleted from each.
 
-    starts = [f"int(blanked[{n}] * laid_out DIV {segments}) + {growth_before(n)}" for n in blanks]
-    ends = [f"int((blanked[{n}] + 1) * laid_out DIV {segments}) + {growth_before(n + 1)}" for n in blanks]
+    Known texts that differ only in the deleted places are interchangeable there, so the one with the greatest
+    entry stands for them all.
+    """
+    variants = crowds.withColumn("place_0", F.lit(1))
+    places = [f"place_{no}" for no in range(max_edits + 1)]
+    for previous, place in pairwise(places):
+        # The place just past the end deletes nothing.
+        variants = variants.withColumn(place, F.expr(f"explode(sequence({previous}, length(rest) + 1))"))
+        variants = variants.withColumn("rest", F.expr(f"overlay(rest, '', {place}, 1)"))
+    variants = variants.withColumn("signature", F.xxhash64("signature", "rest"))
+    representatives = (
+        variants.where("NOT is_probe")
+        .groupBy("signature", *places)
+        .agg(F.expr("max(struct(entry, text)) AS best"))
+        .select("signature", "best.*")
+    )
+    return _pairs(variants.where("is_probe"), representatives)
 
-    def between(lows: list[str], highs: list[str]) -> str:
-        return ", ".join(f"substring(rest, {low} + 1, {high} - ({low}))" for low, high in zip(lows, highs))
 
-    kept = between(["0", *ends], [*starts, "length(rest)"])
-    return (
-        texts.withColumn("growth", F.expr(f"explode(if(is_probe, {literal(growths)}, {literal([(0,) * max_edits])}))"))
-        .withColumn("laid_out", F.expr(f"length(rest) - ({growth_before(max_edits)})"))
-        .where("laid_out = coalesce(size, abs(laid_out))")
-        .withColumn("blanked", F.expr(f"explode({literal(list(combinations(range(segments), max_edits)))})"))
-        .where(" AND ".join(f"{start} <= {end}" for start, end in zip(starts, ends)))
-        .selectExpr(
-            "text",
-            "is_probe",
-            f"xxhash64(signature, laid_out, blanked, {kept}) AS signature",
-            f"concat({between(starts, ends)}) AS rest",
-            f"{' + '.join(f'{end} - ({start})' for start, end in zip(starts, ends))} - ({growth_before(max_edits)}) AS size",
-        )
-    )
+def _arrays(values: Iterable[Iterable[int]]) -> str:
+    """A SQL constant for lists of integers."""
+    return f"from_json('{json.dumps([list(value) for value in values])}', 'array<array<int>>')"

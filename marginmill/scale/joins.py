@@ -7,23 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginmill.scale.sizes import fits_broadcast, shuffle_partitions
 from marginmill.storage.scratch import checkpoint
 
 # Share of the rows whose keys are counted to find the hot ones. It steers the layout only, never the result.
 _PROFILED_SHARE = 0.01
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate. It derives from the input files and errs on the high side after joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], profile: DataFrame | None = None) -> DataFrame:
     """Left-join ``table``, which has one row or a few per key, to ``rows``.
 
@@ -54,7 +44,7 @@ def _fan_outs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     A hot key holds more than 1/n of the sample, n being the number of shuffle partitions, so there are fewer
     than n rows. They are checkpointed because both sides of the join must see the same ones.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows)
     sample = rows.select(*keys).sample(_PROFILED_SHARE, seed=0)
     counts = checkpoint(sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).count())
     fan_out = F.ceil(F.col("count") * tasks / counts.agg(F.sum("count")).scalar()).cast("int")

@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # One report compiles a few hundred code fragments; the default cache of 100 would recompile them each run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every streaming query and every compilation looks its classes up anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -83,7 +83,10 @@ def batch_decoder(layout: Layout, schema: pa.Schema) -> Callable[[Iterator[pa.Re
 def decode_file(content: bytes, layout: Layout) -> list[dict]:
     """A verdict on the file, followed, if its ``status`` is ok, by one record per data row."""
     try:
-        sheet_name, rows = read_sheet(content, layout.sheet_prefix) if layout.sheet_prefix else (None, read_csv(content))
+        if layout.sheet_prefix is None:
+            sheet_name, rows = None, read_csv(content)
+        else:
+            sheet_name, rows = read_sheet(content, layout.sheet_prefix)
     except _BROKEN_FILE as error:
         return [{"status": UNREADABLE, "reason": f"{type(error).__name__}: {error}"}]
 

@@ -16,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marginmill.functions.numbers import parse_decimal
-from marginmill.operators.costs import override_prices, read_cells
-from marginmill.scale.joins import estimated_bytes
+from marginmill.operators.costs import read_cells, usable_prices
+from marginmill.scale.sizes import input_bytes, shuffle_partitions
 from marginmill.schemas import CURRENCIES, DELIVERIES, LEDGER_CELLS, in_currency
 from marginmill.sources import decoding
 from marginmill.sources.decoding import Layout
@@ -108,10 +108,9 @@ class Export:
 
 
 def _task_count(files: DataFrame) -> int:
-    """At least one task per core; at most the session's shuffle partitions, as estimates can be far too high."""
-    spark = files.sparkSession
-    by_size = min(estimated_bytes(files) // _BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(by_size, spark.sparkContext.defaultParallelism)
+    """At least one task per core. An input of unknown size gets as many as any other shuffle."""
+    by_size = min(input_bytes(files) // _BYTES_PER_TASK, shuffle_partitions(files))
+    return max(by_size, files.sparkSession.sparkContext.defaultParallelism)
 
 
 def _typed_deliveries(cells: DataFrame) -> DataFrame:
@@ -125,8 +124,7 @@ def _typed_ledger(cells: DataFrame) -> DataFrame:
 
 
 def _typed_overrides(cells: DataFrame) -> DataFrame:
-    prices = override_prices(cells).where("item_code IS NOT NULL AND price IS NOT NULL")
-    return prices.select("file_id", "source_row", "currency", "item_code", "price")
+    return usable_prices(cells).select("file_id", "source_row", "currency", "item_code", "price")
 
 
 DELIVERY_EXPORT = Export("delivery", DELIVERY_LAYOUT, _typed_deliveries)

@@ -24,7 +24,8 @@ def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
     names = sorted(unquote(uri.rpartition("/")[2]) for uri in files.inputFiles())
-    listing = pa.table({"file_id": pa.array(range(1, len(names) + 1), pa.int64()), "file_name": pa.array(names, "string")})
+    ids = pa.array(range(1, len(names) + 1), pa.int64())
+    listing = pa.table({"file_id": ids, "file_name": pa.array(names, pa.string())})
     return (
         spark.createDataFrame(listing)
         .join(files.selectExpr(_FILE_NAME, "content"), "file_name", "left")

@@ -23,13 +23,15 @@ def replace_table(rows: DataFrame, output: str, table: str, partition_by: Sequen
     return _read_back(rows, path)
 
 
-def replace_partitions(rows: DataFrame, output: str, table: str, partition_by: Sequence[str]) -> DataFrame:
+def replace_partitions(
+    rows: DataFrame, output: str, table: str, partition_by: Sequence[str], rebalance: bool = True
+) -> DataFrame:
     """Replace the partitions of ``output/table`` that ``rows`` fall in, and return the whole stored table.
 
-    Rebalancing spreads a large partition over many writers and gives a small one a single file.
+    Rebalancing costs a shuffle; it spreads a large partition over many writers and gives a small one one file.
     """
     path = f"{output}/{table}"
-    writer = rows.hint("rebalance", *partition_by).write.mode("overwrite")
+    writer = (rows.hint("rebalance", *partition_by) if rebalance else rows).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
     return _read_back(rows, path)
 

@@ -11,11 +11,11 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from marginmill.schemas import TableSchema
 from marginmill.storage.folders import Folder
+from marginmill.storage.scratch import checkpoint
 
 _PART = "part"
 
@@ -27,10 +27,10 @@ class VersionedTable:
     """A table under ``path`` that is rewritten only in the parts that a batch touches.
 
     ``part`` is a SQL expression over the key columns with a bounded number of values, such as a month or a
-    hash modulo a constant. It is fixed when the table is first written.
+    hash modulo a constant, or a function that derives one from the first rows. It is fixed from then on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, part: str):
+    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, part: str | Callable[[DataFrame], str]):
         self._spark = spark
         self._path = str(path)
         self._schema = schema
@@ -66,18 +66,16 @@ class VersionedTable:
             raise ValueError(f"batch numbers must rise: {self._path} expects {next_no} or more, not {batch_no}")
 
         version = self._latest(applied)
-        part, folders = F.expr(version["part"]).cast("string"), version["folders"]
+        part, folders = version["part"], version["folders"]
         if not folders:
+            part = self._part(changes) if callable(self._part) else self._part
             folders = self._write(combine(self._read_folders([]), changes), part)
         else:
-            changes.persist()
-            try:
-                touched = {name for (name,) in changes.select(part).distinct().collect()}
-                stored = self._read_folders([folders.pop(name) for name in touched & folders.keys()])
-                folders |= self._write(combine(stored, changes), part)
-            finally:
-                changes.unpersist()
-        self._versions.publish_text(f"{batch_no:020}.json", json.dumps({**version, "folders": folders}))
+            changes = checkpoint(changes)
+            touched = {name for (name,) in changes.selectExpr(f"string({part})").distinct().collect()}
+            stored = self._read_folders([folders.pop(name) for name in touched & folders.keys()])
+            folders |= self._write(combine(stored, changes), part)
+        self._versions.publish_text(f"{batch_no:020}.json", json.dumps({"part": part, "folders": folders}))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current state does not use. They can go once no reader needs an earlier state."""
@@ -91,7 +89,7 @@ class VersionedTable:
 
     def _latest(self, applied: list[int]) -> dict:
         if not applied:
-            return {"part": self._part, "folders": {}}
+            return {"part": None, "folders": {}}
         return json.loads(self._versions.read_text(f"{applied[-1]:020}.json"))
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
@@ -100,9 +98,9 @@ class VersionedTable:
             return self._schema.empty(self._spark)
         return self._spark.read.schema(self._schema.ddl).parquet(*paths)
 
-    def _write(self, rows: DataFrame, part: Column) -> dict[str, str]:
+    def _write(self, rows: DataFrame, part: str) -> dict[str, str]:
         write = uuid.uuid4().hex
-        rows = self._schema.conform(rows).select(*self._schema.columns, part.alias(_PART))
+        rows = self._schema.conform(rows).selectExpr(*self._schema.columns, f"{part} AS {_PART}")
         rows.hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{self._path}/data/{write}")
         return {name.removeprefix(f"{_PART}="): f"{write}/{name}" for name in self._part_names(write)}
 

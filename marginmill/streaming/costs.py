@@ -13,7 +13,16 @@ from marginmill.functions.text import trimmed
 from marginmill.operators.costs import OVERRIDE, cost_waterfall, last_costed_row, override_costs
 from marginmill.operators.invoices import invoice_costs
 from marginmill.operators.lines import sales_lines
-from marginmill.schemas import AMOUNT_SUM, COST_OVERRIDES, CURRENCIES, MARGIN, PRICE, QUANTITY_SUM, TableSchema, in_currency
+from marginmill.schemas import (
+    AMOUNT_SUM,
+    COST_OVERRIDES,
+    CURRENCIES,
+    MARGIN,
+    PRICE,
+    QUANTITY_SUM,
+    TableSchema,
+    in_currency,
+)
 from marginmill.storage.scratch import stage
 from marginmill.storage.versioned import DEFAULT_PARTS, VersionedTable
 from marginmill.streaming.runner import each_batch
@@ -84,7 +93,8 @@ class SnapshotMargins:
         """Both streams run as one query, so the table has a single writer and one sequence of batches."""
         manual = override_costs(COST_OVERRIDES.empty(self.spark) if overrides is None else overrides)
         manual = stage(manual.selectExpr("currency", "item_code", "unit_cost AS manual_cost"))
-        arrivals = deliveries.unionByName(snapshots, allowMissingColumns=True).where("item_code IS NOT NULL")
+        needed = deliveries.select("delivery_ts", "item_code", "qty", "amount_idr", "amount_usd")
+        arrivals = needed.unionByName(snapshots, allowMissingColumns=True).where("item_code IS NOT NULL")
         return each_batch(arrivals, self.path, partial(self._apply_batch, manual=manual))
 
     def read(self) -> DataFrame:
@@ -109,7 +119,7 @@ class SnapshotMargins:
             cost_waterfall(arrivals.where("snapshot_month IS NOT NULL"))
             .withColumnRenamed("snapshot_month", "report_month")
             .groupBy(*self.KEY)
-            .agg(last_costed_row(["source_row"]).alias("ledger_row"))
+            .agg(last_costed_row("source_row").alias("ledger_row"))
             .where("ledger_row IS NOT NULL")
         )
         changes = sold.unionByName(costed, allowMissingColumns=True)

@@ -51,7 +51,8 @@ class BrandMargins:
         self.table = VersionedTable(spark, path, self.SCHEMA, "report_month")
 
     def writer(self, deliveries: DataFrame, costs: DataFrame) -> DataStreamWriter:
-        return each_batch(deliveries, self.path, partial(self.apply_batch, costs=stage(costs)))
+        needed = deliveries.select("delivery_ts", "posted_ts", "brand", "item_code", "qty", "amount_idr", "amount_usd")
+        return each_batch(needed, self.path, partial(self.apply_batch, costs=stage(costs)))
 
     def apply_batch(self, deliveries: DataFrame, batch_no: int, costs: DataFrame) -> None:
         pools = pooled_margins(deliveries, costs, ["brand"], also=[F.max("posted_ts").alias("last_posted_ts")])
@@ -88,7 +89,8 @@ class UncoveredWatchlist:
 
     def writer(self, deliveries: DataFrame, costs: DataFrame) -> DataStreamWriter:
         covered = with_trimmed_codes(costs.where(F.col("currency") == BASE_CURRENCY)).select("item_code")
-        return each_batch(deliveries, self.path, partial(self.apply_batch, covered_codes=stage(covered)))
+        needed = deliveries.select("delivery_ts", "posted_ts", "item_code", "qty", "amount_idr")
+        return each_batch(needed, self.path, partial(self.apply_batch, covered_codes=stage(covered)))
 
     def apply_batch(self, deliveries: DataFrame, batch_no: int, covered_codes: DataFrame) -> None:
         lines = sales_lines(deliveries.where("item_code IS NOT NULL")).withColumn("item_code", trimmed("item_code"))
@@ -136,7 +138,8 @@ class MarginAlerts:
 
     def writer(self, deliveries: DataFrame, costs: DataFrame) -> DataStreamWriter:
         fixed_costs = stage(costs.where(F.col("currency") == BASE_CURRENCY))
-        return each_batch(deliveries, self.path, lambda batch, _: self.apply_batch(batch, fixed_costs))
+        needed = deliveries.select("delivery_no", "line_no", "delivery_ts", "item_code", "qty", "amount_idr")
+        return each_batch(needed, self.path, lambda batch, _: self.apply_batch(batch, fixed_costs))
 
     def apply_batch(self, deliveries: DataFrame, costs: DataFrame) -> None:
         triggered = (

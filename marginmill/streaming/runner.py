@@ -12,6 +12,7 @@ def each_batch(stream: DataFrame, path: str, apply_batch: Callable[[DataFrame, i
     """A writer that hands every micro-batch and its number to ``apply_batch``, checkpointed under ``path``.
 
     After a stop Spark offers the last batch again under the same number, so applying one twice must be harmless.
+    Columns are not pruned through a micro-batch, so select the needed ones from the stream beforehand.
     """
     return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{path}/checkpoint")
 
