@@ -6,7 +6,7 @@ from marginmill.operators.lines import line_margins, pooled_margins
 from marginmill.operators.summaries import BRAND, CUSTOMER, ITEM, PRODUCT, margin_summaries, summarize, summary_table
 from marginmill.periods import Period
 from marginmill.plans.close import close_months
-from marginmill.plans.exports import export_summaries, run_month_report
+from marginmill.plans.printing import export_report, export_summaries, run_month_report
 from marginmill.plans.report import run_report, run_report_from_folders
 from marginmill.schemas import SchemaError
 from marginmill.session import start_session
@@ -21,6 +21,7 @@ __all__ = [
     "SchemaError",
     "Tables",
     "close_months",
+    "export_report",
     "export_summaries",
     "format_summaries",
     "line_margins",

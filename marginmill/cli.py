@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +13,8 @@ from marginmill.operators.summaries import BRAND, CUSTOMER, ITEM, MONTHLY, PRODU
 from marginmill.operators.totals import report_headlines
 from marginmill.periods import Period
 from marginmill.plans.close import close_months
-from marginmill.plans.exports import export_summaries, run_month_report
 from marginmill.plans.landing import check_workbooks
+from marginmill.plans.printing import export_report, run_month_report
 from marginmill.plans.report import Report, run_report, run_report_from_folders, write_uncovered
 from marginmill.queries.catalog import all_queries
 from marginmill.queries.inputs import Inputs
@@ -114,13 +114,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _present(result: Report, args: argparse.Namespace) -> None:
-    """Export the printed summaries of the months asked for and show their headlines."""
-    asked_for = Period.months(args.first_month, args.last_month).contains("report_month")
-    export_summaries(result.monthly.summaries.where(asked_for), args.output)
-    headlines = report_headlines(result.monthly.monthly_totals.where(asked_for), datetime.now().date())
-    in_order = headlines.orderBy(*MONTHLY).select("report_name", "line_count", "sales", "margin_rate")
-    in_order.show(args.rows, truncate=False)
-    result.uncovered.totals.show(truncate=False)
+    """Export the months asked for as CSV, and show their headlines, rates, coverage and uncovered totals."""
+    period = Period.months(args.first_month, args.last_month)
+    export_report(result, args.output, period)
+    asked_for = period.contains("report_month")
+    headlines = report_headlines(result.monthly.monthly_totals.where(asked_for), date.today()).orderBy(*MONTHLY)
+    for shown in (
+        headlines.select("report_name", "line_count", "sales", "margin_rate"),
+        result.monthly.fx_rate_sheet.where(asked_for).orderBy("report_month", "row_pos").drop("row_pos", "run_no"),
+        result.uncovered.totals,
+    ):
+        shown.show(args.rows, truncate=False)
 
 
 def _data(options: argparse.ArgumentParser) -> None:

@@ -11,9 +11,10 @@ from marginmill.functions.months import month_label, month_number
 from marginmill.functions.numbers import difference, exact_sum, exact_sums, price_times_sum, ratio
 from marginmill.operators.lines import line_weight, margin_rate, margin_sums, sales_lines, with_report_labels
 from marginmill.scale.ordering import ordered_sums
+from marginmill.scale.sketches import merge_with_total
 from marginmill.schemas import AMOUNT_SUM, MARGIN, QUANTITY_SUM
 
-# 2^14 registers give a standard error of 0.8%, which puts a 5% error six deviations away.
+# 2^14 HyperLogLog registers give a standard error of 0.8%, which puts a 5% error six deviations away.
 _SKETCH_BITS = 14
 
 
@@ -138,10 +139,7 @@ def margin_cube(priced: DataFrame) -> DataFrame:
 
 
 def buyer_item_reach(deliveries: DataFrame) -> DataFrame:
-    """Estimated distinct buyers, items and pairs of the two per brand, for each month and over all months.
-
-    One HyperLogLog sketch is built per brand and month; the totals merge those instead of reading again.
-    """
+    """Estimated distinct buyers, items and pairs of the two per brand, for each month and over all months."""
     counted = {"buyer_count": ["buyer"], "item_count": ["item_code"], "pair_count": ["buyer", "item_code"]}
 
     def sketch(columns: list[str]) -> Column:
@@ -149,17 +147,15 @@ def buyer_item_reach(deliveries: DataFrame) -> DataFrame:
         present = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
         return F.hll_sketch_agg(F.when(present, F.xxhash64(*columns)), _SKETCH_BITS)
 
-    return (
-        with_report_labels(sales_lines(deliveries))
-        .groupBy("brand", "report_month")
-        .agg(F.count("*").alias("line_count"), *(sketch(columns).alias(name) for name, columns in counted.items()))
-        .groupingSets([["brand", "report_month"], ["brand"]], "brand", "report_month")
-        .agg(
-            *exact_sums(line_count="bigint"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-        )
-        .select("brand", month_label("report_month").alias("month_label"), "line_count", *counted)
+    reach = merge_with_total(
+        with_report_labels(sales_lines(deliveries)),
+        "brand",
+        "report_month",
+        build=[F.count("*").alias("line_count"), *(sketch(columns).alias(name) for name, columns in counted.items())],
+        merge=[*exact_sums(line_count="bigint"), *(F.hll_union_agg(name).alias(name) for name in counted)],
     )
+    estimates = (F.hll_sketch_estimate(name).alias(name) for name in counted)
+    return reach.select("brand", month_label("report_month").alias("month_label"), "line_count", *estimates)
 
 
 def _month_before(series: list[str], columns: list[str]) -> Column:

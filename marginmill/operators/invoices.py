@@ -71,7 +71,7 @@ def invoice_costs(invoices: DataFrame) -> DataFrame:
 
 
 def line_kinds(invoices: DataFrame) -> DataFrame:
-    """Lines grouped by item, price and ``kind``, with ``line_count``, ``latest`` and the item's median price.
+    """Lines grouped by item, price and ``kind``, with their count, quantity and latest, and the item's median price.
 
     A purchase below half the median is ``cheap``: most likely freight or duty. The median is exact, the lower
     one of an even count, and is found from running counts so that no item's prices meet in one task.
@@ -87,7 +87,7 @@ def line_kinds(invoices: DataFrame) -> DataFrame:
     prices = checkpoint(
         invoices.where("item_code IS NOT NULL")
         .groupBy("item_code", "unit_price", kind.alias("kind"))
-        .agg(F.count("*").alias("line_count"), latest_line().alias("latest"))
+        .agg(F.count("*").alias("line_count"), F.sum("qty").alias("qty"), latest_line().alias("latest"))
     )
     purchases = prices.where("kind = 'normal'").select("item_code", "unit_price", "line_count")
     medians = stage(
@@ -117,20 +117,19 @@ def cancellation_pairs(invoices: DataFrame) -> DataFrame:
     within their slice of the ordering; only the first and last of a depth in each slice look further.
     """
     twins = ["supplier_name", "item_code", "qty", "unit_price"]
-    lines = (
-        invoices.where(f"qty IS NOT NULL AND unit_price IS NOT NULL AND (qty < 0 OR unit_price < 0 OR {IS_PURCHASE})")
-        .selectExpr(
-            "supplier_name",
-            "item_code",
-            "abs(qty) AS qty",
-            "abs(unit_price) AS unit_price",
-            "invoice_date",
-            "line_id",
-            f"if({IS_PURCHASE}, 1, -1) AS step",
-        )
-        .where("step < 0 OR (supplier_name IS NOT NULL AND item_code IS NOT NULL)")
+    lines = invoices.where("qty IS NOT NULL AND unit_price IS NOT NULL AND least(qty, unit_price) != 0").selectExpr(
+        "supplier_name",
+        "item_code",
+        "abs(qty) AS qty",
+        "abs(unit_price) AS unit_price",
+        "invoice_date",
+        "line_id",
+        f"if({IS_PURCHASE}, 1, -1) AS step",
     )
-    balanced = ordered_sums(lines, twins, ["invoice_date", "line_id"], ["step"])
+    # Few purchases have a cancellation with their figures, and only those need to be put in order.
+    cancelled = stage(lines.where("step < 0").selectExpr(*twins, "true AS has_cancellation").distinct())
+    contested = lookup(lines, cancelled, twins).where("step < 0 OR has_cancellation")
+    balanced = ordered_sums(contested, twins, ["invoice_date", "line_id"], ["step"])
     previous_line = F.lag(F.struct("line_id", "invoice_date"))
     nearby = Window.partitionBy(*twins, "depth", SLICE).orderBy("row_pos")
     # Lines settled within their slice get a window of their own here.
@@ -151,6 +150,19 @@ def cancellation_pairs(invoices: DataFrame) -> DataFrame:
     )
 
 
+def net_invoice_cost(invoices: DataFrame) -> DataFrame:
+    """The weighted average price of the purchases that were not cancelled and are not cheap among those left."""
+    undone = cancellation_pairs(invoices).selectExpr("purchase_line_id AS line_id")
+    return (
+        line_kinds(invoices.where(IS_PURCHASE).join(undone, "line_id", "left_anti"))
+        .where("kind = 'normal'")
+        .withColumn("amount", price_times_sum("unit_price", "qty"))
+        .groupBy("item_code")
+        .agg(*exact_sums(line_count="bigint", qty=QUANTITY_SUM, amount=MARGIN))
+        .withColumn("unit_cost", per_unit("amount", "qty"))
+    )
+
+
 def margin_at_purchase_price(deliveries: DataFrame, invoices: DataFrame) -> DataFrame:
     """Margin per month and item, each line costed at the last purchase price known on its delivery day.
 

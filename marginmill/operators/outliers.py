@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from marginmill.functions.months import month_label
 from marginmill.functions.numbers import exact_sum, exact_sums, ratio
 from marginmill.operators.lines import OUTLIER_THRESHOLD, margin_above, margin_sums
+from marginmill.scale.sketches import merge_with_total
 from marginmill.schemas import AMOUNT_SUM, MARGIN, QUANTITY_SUM
 
 PERCENTILES = (1, 25, 50, 75, 99)
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size has a standard error of 0.03% in rank, which puts 0.2% seven deviations away.
+_SKETCH_SIZE = 4_096
 
 
 def outlier_lines(lines: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
@@ -40,18 +41,18 @@ def outlier_counts(lines: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> Da
 
 def margin_rate_quantiles(lines: DataFrame) -> DataFrame:
     """Approximate percentiles of the line margin rate per currency, for each month and over all months."""
-    quantiles = F.percentile_approx("margin_rate", [percent / 100 for percent in PERCENTILES], _QUANTILE_ACCURACY)
-    return (
-        lines.where("margin IS NOT NULL AND sales != 0")
-        .groupingSets([["currency", "report_month"], ["currency"]], "currency", "report_month")
-        .agg(F.count("*").alias("rated_lines"), quantiles.alias("quantiles"))
-        .select(
-            "currency",
-            month_label("report_month").alias("month_label"),
-            "rated_lines",
-            *(F.col("quantiles")[no].alias(f"p{percent:02}") for no, percent in enumerate(PERCENTILES)),
-        )
+    sketches = merge_with_total(
+        lines.where("margin IS NOT NULL AND sales != 0"),
+        "currency",
+        "report_month",
+        build=[F.count("*").alias("rated_lines"), F.kll_sketch_agg_double("margin_rate", _SKETCH_SIZE).alias("rates")],
+        merge=[*exact_sums(rated_lines="bigint"), F.kll_merge_agg_double("rates", _SKETCH_SIZE).alias("rates")],
+    )
+    quantiles = (
+        F.kll_sketch_get_quantile_double("rates", F.lit(percent / 100)).alias(f"p{percent:02}")
+        for percent in PERCENTILES
     )
+    return sketches.select("currency", month_label("report_month").alias("month_label"), "rated_lines", *quantiles)
 
 
 def top_loss_makers(lines: DataFrame, k: int = 20) -> DataFrame:

@@ -11,6 +11,7 @@ from marginmill.functions.numbers import exact_sum
 from marginmill.functions.text import trimmed
 from marginmill.operators.costs import cost_waterfall, last_costed_row
 from marginmill.operators.invoices import line_kinds
+from marginmill.operators.reconciliation import compare_cost_sources
 from marginmill.operators.renames import rename_links
 from marginmill.operators.uncovered import audited_sales
 from marginmill.scale.edit_distance import closest_matches
@@ -39,6 +40,13 @@ def override_proposals(deliveries: DataFrame, costs: DataFrame, invoices: DataFr
     )
 
 
+def proposal_impact(deliveries: DataFrame, costs: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Monthly margin, coverage and outliers as they are now, and as they would be with the proposed overrides."""
+    current = costs.where(F.col("currency") == BASE_CURRENCY).select("item_code", "unit_cost")
+    proposed = stage(proposals.where("price_idr IS NOT NULL").selectExpr("item_code", "price_idr AS unit_cost"))
+    return compare_cost_sources(deliveries, {"current": current, "with_proposals": current.unionByName(proposed)})
+
+
 def similar_item_costs(
     deliveries: DataFrame, costs: DataFrame, ledger: DataFrame, max_edits: int = 2, currency: str = BASE_CURRENCY
 ) -> DataFrame:

@@ -28,6 +28,11 @@ def invoice_cancellation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.cancellation_pairs(Tables(spark, data_dir).ap_invoices)
 
 
+def net_invoice_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's weighted purchase price without cancelled purchases and incidental charges."""
+    return invoices.net_invoice_cost(Tables(spark, data_dir).ap_invoices)
+
+
 def invoice_cost_at_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """IDR margin per month and item at the purchase price known on each delivery day."""
     tables = Tables(spark, data_dir)

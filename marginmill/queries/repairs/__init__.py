@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginmill.operators import renames, repairs
-from marginmill.plans.exports import export_override_proposals
+from marginmill.plans.printing import export_override_proposals
 from marginmill.queries.inputs import Inputs
-from marginmill.storage.scratch import checkpoint, scratch_folder
+from marginmill.storage.scratch import checkpoint, scratch_folder, stage
 
 
 def override_proposals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -18,6 +18,14 @@ def override_proposals(spark: SparkSession, data_dir: str, output: str | None =
     return proposals
 
 
+def override_proposal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What adopting those proposals would do to each month's IDR margin, coverage and outliers."""
+    inputs = Inputs(spark, data_dir)
+    costs = stage(inputs.costs)
+    proposals = repairs.override_proposals(inputs.deliveries, costs, inputs.ap_invoices)
+    return repairs.proposal_impact(inputs.deliveries, costs, proposals)
+
+
 def similar_item_costs(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """For each uncovered item, a costed ledger item with nearly the same description."""
     inputs = Inputs(spark, data_dir)

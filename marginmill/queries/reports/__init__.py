@@ -13,7 +13,7 @@ from marginmill.operators.summaries import BRAND, MONTHLY, margin_summaries
 from marginmill.operators.totals import implied_fx_rates
 from marginmill.periods import Period
 from marginmill.plans.close import close_months
-from marginmill.plans.exports import export_summaries, run_month_report
+from marginmill.plans.printing import export_summaries, run_month_report
 from marginmill.plans.report import run_report, run_report_from_files, write_months
 from marginmill.queries.inputs import Inputs
 from marginmill.storage.scratch import scratch_folder, stage

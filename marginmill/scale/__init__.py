@@ -1,5 +1,5 @@
 """Building blocks that stay parallel when one key holds a large share of the rows.
 
 They know nothing about margins: a skew-proof lookup join, ranks and running sums over groups of any size,
-searches in a graph of links, and matching by edit distance.
+mergeable sketches, searches in a graph of links, and matching by edit distance.
 """

@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """One row per linked ``node`` with its ``component``, which is named after an arbitrary member.
 
     In each pass every node joins the member of its neighbourhood with the lowest hash, and links inside a
-    merged node vanish (randomised contraction; Bögeholz, Brand and Todor, 2020). The graph shrinks by a
+    merged node vanish (randomised contraction; Boegeholz, Brand and Todor, 2020). The graph shrinks by a
     constant factor each time, so the passes are logarithmic in number and ever cheaper.
     """
     edges = stage(both_ways(links))

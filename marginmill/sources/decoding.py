@@ -44,7 +44,8 @@ _BROKEN_FILE = (
 )
 
 Cell = str | Decimal
-Rows = dict[int, dict[int, Cell]]
+# Row numbers, each with the row's non-empty cells by column; both count from 1.
+Rows = Iterator[tuple[int, dict[int, Cell]]]
 
 
 @dataclass(frozen=True)
@@ -84,63 +85,70 @@ def decode_file(content: bytes, layout: Layout) -> list[dict]:
     """A verdict on the file, followed, if its ``status`` is ok, by one record per data row."""
     try:
         if layout.sheet_prefix is None:
-            sheet_name, rows = None, read_csv(content)
-        else:
-            sheet_name, rows = read_sheet(content, layout.sheet_prefix)
+            return _judge(csv_rows(content), layout)
+        sheet_name, rows = open_sheet(content, layout.sheet_prefix)
+        return _judge(rows, layout, sheet_name)
     except _BROKEN_FILE as error:
         return [{"status": UNREADABLE, "reason": f"{type(error).__name__}: {error}"}]
 
-    data = {number: cells for number, cells in rows.items() if number > layout.header_row and cells}
-    verdict = {"sheet_name": sheet_name, "data_rows": len(data)}
-    columns = _locate(layout, rows.get(layout.header_row, {}))
+
+def csv_rows(content: bytes) -> Rows:
+    """The records of a UTF-8 CSV file. Empty lines do not count."""
+    text = content.decode("utf-8-sig")
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+    records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    for number, record in enumerate(records, start=1):
+        yield number, {column: value for column, value in enumerate(record, start=1) if value}
+
+
+def open_sheet(content: bytes, prefix: str) -> tuple[str, Rows]:
+    """Name and rows of the first tab of an .xlsx file that has the prefix, or else of its first tab."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    tabs = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")
+    tab = next((tab for tab in tabs if tab.attrib["name"].startswith(prefix)), tabs[0])
+    [link_id] = (value for name, value in tab.attrib.items() if name.endswith("}id"))
+    parts, strings = {}, []
+    for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
+        part = parts[link.attrib["Id"]] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
+        if link.attrib["Type"].endswith("/sharedStrings") and part in archive.namelist():
+            strings = [_rich_text(item) for item in _elements(archive, part, "si")]
+    return tab.attrib["name"], _sheet_rows(_elements(archive, parts[link_id], "row"), strings)
+
+
+def _judge(rows: Rows, layout: Layout, sheet_name: str | None = None) -> list[dict]:
+    """Read the rows to their end, even after a fault, since a rejected file's rows are counted too."""
+    columns, records, bad_dates = {}, [], []
+    for number, cells in rows:
+        if number == layout.header_row:
+            columns = _locate(layout, cells)
+        elif number > layout.header_row and cells:
+            record = {name: _as_text(cells[column]) for name, column in columns.items() if column in cells}
+            for name in record.keys() & layout.dates:
+                try:
+                    record[name] = _as_moment(cells[columns[name]])
+                except (ValueError, ArithmeticError):
+                    bad_dates.append(f"row {number}: {record[name]!r} is not a date")
+            records.append(record | {"source_row": number})
+
+    verdict = {"sheet_name": sheet_name, "data_rows": len(records)}
     missing = [text for name, text in layout.headers.items() if name not in (*columns, *layout.optional)]
     if missing:
         return [verdict | {"status": MISSING_HEADER, "reason": f"no column for {', '.join(missing)}"}]
-
-    records = [verdict | {"status": OK}]
-    for number, cells in data.items():
-        record = {name: _as_text(cells[column]) for name, column in columns.items() if column in cells}
-        for name in record.keys() & layout.dates:
-            try:
-                record[name] = _as_moment(cells[columns[name]])
-            except (ValueError, ArithmeticError):
-                return [verdict | {"status": BAD_DATE, "reason": f"row {number}: {record[name]!r} is not a date"}]
-        records.append(record | {"source_row": number})
-    return records
+    if bad_dates:
+        return [verdict | {"status": BAD_DATE, "reason": bad_dates[0]}]
+    return [verdict | {"status": OK}, *records]
 
 
-def read_csv(content: bytes) -> Rows:
-    """The non-empty fields of a UTF-8 CSV file by record and column, both from 1. Empty lines do not count."""
-    text = content.decode("utf-8-sig")
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    records = filter(None, csv.reader(io.StringIO(text, newline="")))
-    return {
-        number: {column: value for column, value in enumerate(record, start=1) if value}
-        for number, record in enumerate(records, start=1)
-    }
-
-
-def read_sheet(content: bytes, prefix: str) -> tuple[str, Rows]:
-    """Name and non-empty cells of the first tab of an .xlsx file that has the prefix, else of the first."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        tabs = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")
-        tab = next((tab for tab in tabs if tab.attrib["name"].startswith(prefix)), tabs[0])
-        parts, strings = {}, []
-        for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
-            part = parts[link.attrib["Id"]] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
-            if link.attrib["Type"].endswith("/sharedStrings") and part in archive.namelist():
-                strings = [_rich_text(item) for item in _elements(archive, part, "si")]
-
-        rows, number = {}, 0
-        [link_id] = (value for name, value in tab.attrib.items() if name.endswith("}id"))
-        for row in _elements(archive, parts[link_id], "row"):
-            number = int(row.get("r", number + 1))
-            rows[number], column = {}, 0
-            for cell in row:
-                column = _column_number(cell.get("r", "")) or column + 1
-                if (value := _cell_value(cell, strings)) != "":
-                    rows[number][column] = value
-        return tab.attrib["name"], rows
+def _sheet_rows(elements: Iterator[ElementTree.Element], strings: list[str]) -> Rows:
+    """Rows and cells may leave out their address, and then follow the one before."""
+    number = 0
+    for row in elements:
+        number, column, cells = int(row.get("r", number + 1)), 0, {}
+        for cell in row:
+            column = _column_number(cell.get("r", "")) or column + 1
+            if (value := _cell_value(cell, strings)) != "":
+                cells[column] = value
+        yield number, cells
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:

@@ -14,10 +14,27 @@ from marginmill.storage.folders import Folder
 
 T = TypeVar("T")
 
+# Just under the 1,048,576 rows that a spreadsheet opens.
+ROWS_PER_SHEET = 1_000_000
+
+
+def own_table_path(spark: SparkSession, output: str, table: str) -> str:
+    """``output/table``, provided that it is new or was written by this library.
+
+    A rerun replaces the tables of an earlier run. The register in ``output/_tables`` makes sure that a mistaken
+    output folder can never cost anything else.
+    """
+    path, register = f"{output}/{table}", f"{output}/_tables"
+    if not Folder(spark, f"{register}/{table}").exists():
+        if Folder(spark, path).exists():
+            raise FileExistsError(f"{path} exists but is not a table of this library; choose another output folder")
+        Folder(spark, register).publish_text(table, "")
+    return path
+
 
 def replace_table(rows: DataFrame, output: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the whole of ``output/table`` and return them as read from there."""
-    path = f"{output}/{table}"
+    path = own_table_path(rows.sparkSession, output, table)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return _read_back(rows, path)
@@ -30,12 +47,19 @@ def replace_partitions(
 
     Rebalancing costs a shuffle; it spreads a large partition over many writers and gives a small one one file.
     """
-    path = f"{output}/{table}"
+    path = own_table_path(rows.sparkSession, output, table)
     writer = (rows.hint("rebalance", *partition_by) if rebalance else rows).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
     return _read_back(rows, path)
 
 
+def replace_csv(rows: DataFrame, output: str, table: str) -> None:
+    """Store ``rows`` as the CSV files of ``output/table``, in a dialect that spreadsheets read without loss."""
+    dialect = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer = rows.write.mode("overwrite").options(**dialect, maxRecordsPerFile=ROWS_PER_SHEET)
+    writer.csv(own_table_path(rows.sparkSession, output, table))
+
+
 def read_or_empty(spark: SparkSession, output: str, schema: TableSchema) -> DataFrame:
     """The stored table of that schema's name, or no rows if nothing has been written to it yet."""
     path = f"{output}/{schema.name}"

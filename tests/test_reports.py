@@ -10,7 +10,6 @@ import pytest
 
 from marginmill import (
     BRAND,
-    Period,
     SchemaError,
     close_months,
     export_summaries,
@@ -22,8 +21,8 @@ from marginmill import (
 from marginmill.cli import main
 from marginmill.plans import report
 from marginmill.plans.close import closed_months
-from marginmill.plans.exports import export_override_proposals
 from marginmill.plans.landing import land_files
+from marginmill.plans.printing import export_override_proposals
 from marginmill.plans.validation import validate_deliveries
 from marginmill.queries.catalog import cross_check_sql
 from marginmill.queries.reports import workbook_margin_report
@@ -42,7 +41,7 @@ def files_of_month(output: str, month: date) -> set[Path]:
 
 
 def printed_files(output: str, month: date, currency: str, summary: str) -> list[list[list[str]]]:
-    folder = Path(output, "printed", f"report_month={month}", f"currency={currency}", f"summary_name={summary}")
+    folder = Path(output, f"printed_summaries/report_month={month}/currency={currency}/summary_name={summary}")
     texts = [file.read_bytes().decode() for file in sorted(folder.glob("part-*"))]
     return [list(csv.reader(text.splitlines(keepends=True))) for text in texts]
 
@@ -69,6 +68,15 @@ def test_a_missing_column_is_refused_before_anything_is_written(example, output)
     assert not Path(output).exists()
 
 
+def test_a_folder_that_another_program_made_is_never_replaced(example, output):
+    foreign = Path(output, "checked_deliveries", "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("keep")
+    with pytest.raises(FileExistsError):
+        validate_deliveries(example.deliveries, output)
+    assert foreign.read_text() == "keep"
+
+
 def test_a_closed_month_is_never_redone_and_a_half_written_one_is(spark, example, output, monkeypatch):
     def snapshots(june_cost: str):
         rows = records("snapshot_month item_code unit_cost", (JUNE, "A", june_cost), (JULY, "A", "90"))
@@ -190,6 +198,11 @@ class TestCommandLine:
         [[_, total, *_]] = printed_files(output, JUNE, "IDR", "brand")
         assert total == ["TOTAL", "1,000", "380", "39.6%", "96.0%", "100.0%", "100.0%"]
         assert not files_of_month(output, JULY)
+        [worklist] = Path(output, "printed_uncovered_by_code").glob("part-*")
+        assert worklist.read_text().splitlines() == [
+            "Item Code,Description,Brand,Type 3,Type 2,Qty,Sales_IDR,Rows",
+            "G,g,b3,Tire,t1,4.000,30.0000,1",
+        ]
 
     def test_the_check_names_the_broken_file(self, spark, export_options, capsys):
         main(["check", *export_options])
