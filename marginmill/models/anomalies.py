@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.operators.lines import margin_above
@@ -14,44 +14,41 @@ ANOMALY_THRESHOLD = 6.0
 
 # The standard deviation of a normal distribution per unit of median absolute deviation.
 _MAD_TO_DEVIATION = 1.4826
-# However uniform prices are, a difference of a point of margin is never more than one deviation.
+# However uniform prices are, one point of margin never counts as more than one deviation.
 _LEAST_DEVIATION = 0.01
-# Below this many lines a median cannot outvote an odd one, so the line is held against the item's peers.
-_MIN_LINES = 3
-_KEPT = ("report_month", "delivery_no", "line_no", "buyer", "item_code", "qty", "sales", "unit_cost", "margin_rate")
+# With fewer values than this a median cannot outvote an odd one, so the wider group's figure stands in for it.
+_MIN_VALUES = 3
+
+_LINE = ("report_month", "delivery_no", "line_no", "buyer", "item_code", "qty", "sales", "unit_cost", "margin_rate")
 
 
 def anomaly_scores(lines: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Score one currency's line margins by how far they are from the usual, in robust standard deviations.
 
-    A line's ``expected_rate`` is its item's median rate plus an effect of its month and one of its buyer,
-    each the median of what the earlier ones leave unexplained. ``price_score`` measures the line against that.
-    A wrong cost shifts all of an item's lines alike and so hides in the median; ``cost_score`` therefore
-    measures the item against the others of its brand and product. ``anomaly_score`` is the larger of the two
-    in size, and ``suspect`` names it from the threshold on. Lines without a margin rate are left out.
+    A line's ``expected_rate`` is its item's median rate plus an effect of its month and one of its buyer, each the
+    median of what the earlier ones leave unexplained. ``price_score`` measures the line against that. A wrong cost
+    shifts all of an item's lines alike and so hides in the median; ``cost_score`` therefore measures the item
+    against the others of its brand and product. ``anomaly_score`` is the larger of the two in size, and
+    ``suspect`` names it from the threshold on. Lines without a margin rate are left out.
     """
     rated = stage(
         lines.where("margin IS NOT NULL AND sales != 0")
         .withColumn("above_half", margin_above())
-        .select(*_KEPT, "brand", "type3", "above_half")
+        .selectExpr(*_LINE, "struct(brand, type3) AS peers", "above_half")
     )
-    against_item = stage(
-        lookup(rated.drop("brand", "type3"), _item_rates(rated), ["item_code"]).withColumn(
-            "residual", F.expr("margin_rate - usual_rate")
-        )
+    explained = stage(
+        lookup(rated.drop("peers"), _item_rates(rated), ["item_code"])
+        .withColumn("residual", F.expr("margin_rate - usual_rate"))
+        .drop("usual_rate")
     )
-    explained = against_item
     for factor in ("report_month", "buyer"):
-        effects = explained.where(F.col(factor).isNotNull()).groupBy(factor).agg(
-            F.when(F.count("*") >= _MIN_LINES, _median("residual")).alias("effect")
-        )
         explained = (
-            lookup(explained, stage(effects), [factor], profile=against_item)
-            .withColumn("residual", F.expr("residual - coalesce(effect, 0)"))
-            .drop("effect")
+            lookup(explained, stage(_medians(explained, "residual", factor)), [factor], profile=rated)
+            .withColumn("residual", F.expr("residual - coalesce(median, 0)"))
+            .drop("median")
         )
     return explained.withColumn("price_score", F.col("residual") / _deviation(explained, "residual")).selectExpr(
-        *_KEPT,
+        *_LINE,
         "margin_rate - residual AS expected_rate",
         "price_score",
         "cost_score",
@@ -63,37 +60,42 @@ def anomaly_scores(lines: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
 
 def _item_rates(rated: DataFrame) -> DataFrame:
     """Per item: the ``usual_rate`` that its lines are held against, and its ``cost_score``."""
-    labels = (
-        rated.groupBy("item_code", "brand", "type3")
-        .count()
-        .groupBy("item_code")
-        .agg(F.expr("max(struct(count, struct(brand, type3) AS peers)).peers AS peers"))
-    )
-    medians = rated.groupBy("item_code").agg(
-        _median("margin_rate").alias("item_rate"), F.count("*").alias("line_count")
-    )
-    items = stage(medians.join(labels, "item_code"))
-    overall = items.agg(_median("item_rate")).first()[0]
-    peer_rates = items.groupBy("peers").agg(F.when(F.count("*") >= _MIN_LINES, _median("item_rate")).alias("peer_rate"))
+    labellings = rated.groupBy("item_code", "peers").count()
+    usual_peers = labellings.groupBy("item_code").agg(F.expr("max(struct(count, peers)).peers AS peers"))
+    own_rates = _medians(rated, "margin_rate", "item_code").withColumnRenamed("median", "own_rate")
+    items = stage(usual_peers.join(own_rates, "item_code", "left"))
     compared = (
-        lookup(items, peer_rates, ["peers"])
-        .withColumn("peer_rate", F.coalesce("peer_rate", F.lit(overall)))
-        .withColumn("offset", F.expr(f"if(line_count >= {_MIN_LINES}, item_rate - peer_rate, null)"))
+        lookup(items, _medians(items, "own_rate", "peers"), ["peers"])
+        .withColumn("peer_rate", F.coalesce("median", F.lit(_overall_median(items, "own_rate")), "own_rate"))
+        .withColumn("offset", F.expr("own_rate - peer_rate"))
     )
-    return stage(
-        compared.select(
-            "item_code",
-            F.expr("peer_rate + coalesce(offset, 0) AS usual_rate"),
-            (F.expr("coalesce(offset, 0)") / _deviation(compared, "offset")).alias("cost_score"),
-        )
+    cost_score = F.expr("coalesce(offset, 0)") / _deviation(compared, "offset")
+    usual_rate = F.expr("coalesce(own_rate, peer_rate, 0)")
+    return stage(compared.select("item_code", usual_rate.alias("usual_rate"), cost_score.alias("cost_score")))
+
+
+def _medians(rows: DataFrame, rate: str, *groups: str) -> DataFrame:
+    """The ``median`` rate of each group that has enough values, to a tenth of a percentage point.
+
+    Rates are counted in bins first, so a group of any size comes down to at most 20,001 rows, and unlike a
+    sketch the result does not depend on how the rows are partitioned.
+    """
+    return (
+        rows.where(f"{rate} IS NOT NULL")
+        .groupBy(*groups, F.expr(f"rint(least(greatest({rate}, -10), 10) * 1000) AS bin"))
+        .count()
+        .groupBy(*groups)
+        .agg(F.expr("percentile(bin, 0.5, count) / 1000 AS median"), F.sum("count").alias("count"))
+        .where(f"count >= {_MIN_VALUES}")
+        .drop("count")
     )
 
 
-def _median(value: Column | str) -> Column:
-    return F.percentile_approx(value, 0.5, 1_000)
+def _overall_median(rows: DataFrame, rate: str) -> float | None:
+    found = _medians(rows, rate).first()
+    return None if found is None else found.median
 
 
 def _deviation(rows: DataFrame, residual: str) -> float:
     """The robust standard deviation of a residual around zero."""
-    typical = rows.agg(_median(F.abs(residual))).first()[0] or 0.0
-    return max(_MAD_TO_DEVIATION * typical, _LEAST_DEVIATION)
+    return max(_MAD_TO_DEVIATION * (_overall_median(rows, f"abs({residual})") or 0.0), _LEAST_DEVIATION)

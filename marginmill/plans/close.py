@@ -42,11 +42,12 @@ def close_months(
     output: str,
     first_month: str | None = None,
     last_month: str | None = None,
+    run_no: int | None = None,
 ) -> DataFrame:
     """Close the months of the range (``YYYY-MM``) that have lines and are still open; return the register.
 
     A month enters the register only after all its tables are written. After a stop it is therefore still
-    open, and the next run writes it again from the start.
+    open, and the next run writes it again from the start. ``run_no`` defaults to one more than the register's last.
     """
     spark = deliveries.sparkSession
     require_report_columns(deliveries)
@@ -59,7 +60,7 @@ def close_months(
         own_ledgers = snapshots.where(F.col("snapshot_month").isin(open_months))
         costs = resolve_monthly_costs(own_ledgers, overrides, open_months)
         unreported = deliveries.where(month_of("delivery_ts").isin(open_months))
-        stored = write_months(unreported, costs, output, span, run_no=max(closing_runs.values(), default=0) + 1)
+        stored = write_months(unreported, costs, output, span, run_no or max(closing_runs.values(), default=0) + 1)
         closed = stored.monthly_totals.where(F.col("report_month").isin(open_months)).select(*CLOSED_MONTHS.columns)
         # A month's currencies go into the same file, so that they are registered together or not at all.
         closed.repartition("report_month").write.mode("append").parquet(f"{output}/{CLOSED_MONTHS.name}")

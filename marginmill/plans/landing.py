@@ -10,14 +10,14 @@ from marginmill.storage.output import replace_table
 
 
 def land_files(files: DataFrame, export: Export, output: str) -> DataFrame:
-    """Store a file table's typed rows as ``<kind>_rows`` and its rejected files as ``<kind>_quarantine``.
+    """Store a file table's typed rows as an input table of the data folder ``output``, and return them.
 
-    Returns the stored rows. The quarantine names each file and the reason; the file itself stays where it is.
+    ``<kind>_quarantine`` names each rejected file and the reason; the file itself stays where it is.
     """
     decoded = export.decode(files).persist()
     try:
         replace_table(export.verdicts(decoded).where(f"status != '{OK}'"), output, f"{export.kind}_quarantine")
-        return replace_table(export.rows(decoded), output, f"{export.kind}_rows")
+        return replace_table(export.rows(decoded), output, f"{export.table}.parquet")
     finally:
         decoded.unpersist()
 

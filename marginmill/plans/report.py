@@ -20,16 +20,13 @@ from marginmill.operators.lines import line_margins, months_with_sales
 from marginmill.operators.summaries import MONTHLY, summarize
 from marginmill.periods import ALL_TIME, Period
 from marginmill.plans.landing import land_files
-from marginmill.scale.sizes import input_bytes
+from marginmill.scale.sizes import fills_cluster
 from marginmill.schemas import BASE_CURRENCY, CURRENCIES, LINE_LABELS, in_currency, require_columns
 from marginmill.sources.exports import DELIVERY_EXPORT, LEDGER_EXPORT, OVERRIDE_EXPORT
 from marginmill.sources.files import read_ledger_folders, read_override_folder, read_workbook_folder
 from marginmill.storage.output import replace_partitions, replace_table, side_by_side
 from marginmill.storage.scratch import checkpoint, stage
 
-# Spark does not cut a scan into pieces smaller than this.
-_SMALL_INPUT_PER_CORE = 4 << 20
-
 
 @dataclass(frozen=True)
 class MonthlyTables:
@@ -131,7 +128,9 @@ def write_months(
     stored_lines, written = write_lines(deliveries, costs, output, period, CURRENCIES, run_no)
 
     def store(table: str, rows: DataFrame, partition_by: Sequence[str] = ("report_month",)) -> DataFrame:
-        return replace_partitions(rows.withColumn("run_no", F.lit(run_no)), output, table, partition_by)
+        # Ranking has already clustered the summaries by month, and the totals are a few rows per month.
+        stamped = rows.withColumn("run_no", F.lit(run_no))
+        return replace_partitions(stamped, output, table, partition_by, rebalance=False)
 
     def store_summaries() -> DataFrame:
         return store("summaries", summarize(written), MONTHLY)
@@ -156,10 +155,8 @@ def write_lines(
 
     The lines are written by the tasks that price them. Only an input too small to occupy the cluster is shuffled.
     """
-    spark = deliveries.sparkSession
     lines = line_margins(deliveries, costs, period, currencies).withColumn("run_no", F.lit(run_no))
-    is_small = input_bytes(deliveries) < _SMALL_INPUT_PER_CORE * spark.sparkContext.defaultParallelism
-    stored = replace_partitions(lines, output, "line_margins", MONTHLY, rebalance=is_small)
+    stored = replace_partitions(lines, output, "line_margins", MONTHLY, rebalance=not fills_cluster(deliveries))
     months = months_with_sales(deliveries, period)
     return stored, stored.where(F.col("report_month").isin(months) & F.col("currency").isin(*currencies))
 

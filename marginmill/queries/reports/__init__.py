@@ -98,5 +98,5 @@ def month_end_close(
     inputs = Inputs(spark, data_dir)
     books = inputs.deliveries, inputs.ledger_snapshots, inputs.cost_overrides
     output = output or scratch_folder(spark, "close")
-    close_months(*books, output, last_month=first_run_through)
-    return close_months(*books, output)
+    close_months(*books, output, last_month=first_run_through, run_no=1)
+    return close_months(*books, output, run_no=2)

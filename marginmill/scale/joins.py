@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginmill.scale.sizes import fits_broadcast, shuffle_partitions
+from marginmill.scale.sizes import fits_broadcast, fits_one_task, shuffle_partitions
 from marginmill.storage.scratch import checkpoint
 
 # Share of the rows whose keys are counted to find the hot ones. It steers the layout only, never the result.
@@ -21,12 +21,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], profile: Data
     more than one task's share of the rows (the null key too) is salted over as many tasks as it needs.
 
     Hot keys are found in a sample of ``rows``. Where those are costly to compute, pass as ``profile`` the
-    cheaper rows they were aggregated from.
+    cheaper rows they were derived from.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
+    profile = rows if profile is None else profile
+    if fits_one_task(profile):
+        return rows.join(table, list(keys), "left")
 
-    fan_outs = F.broadcast(_fan_outs(rows if profile is None else profile, keys))
+    fan_outs = F.broadcast(_fan_outs(profile, keys))
 
     def with_fan_out(side: DataFrame) -> DataFrame:
         matched = side.join(fan_outs, F.xxhash64(*keys) == F.col("_key_hash"), "left")

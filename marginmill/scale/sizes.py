@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 
@@ -18,10 +19,24 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.files.openCostInBytes``, below which Spark does not split a scan."""
+    return estimated_bytes(rows) <= _settings(rows).filesOpenCostInBytes()
+
+
+def fills_cluster(rows: DataFrame) -> bool:
+    """Whether the rows' input is large enough to be scanned by a task on every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return input_bytes(rows) >= cores * _settings(rows).filesOpenCostInBytes()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _settings(rows).numShufflePartitions()
+
+
+def _settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -59,8 +59,8 @@ class TableSchema:
         require_columns(rows, (column for column in self.columns if column not in self.optional), self.name)
 
     def check(self, rows: DataFrame) -> None:
-        """Raise :class:`SchemaError` if a required column is missing or any column has another type."""
-        self.require(rows)
+        """Raise :class:`SchemaError` unless every declared column, optional or not, is there with its type."""
+        require_columns(rows, self.columns, self.name)
         wrong = [f"{name} is {found}, not {self.columns[name]}" for name, found in self._mistyped(rows)]
         if wrong:
             raise SchemaError(f"{self.name} has wrong column types: {'; '.join(wrong)}")
@@ -102,7 +102,7 @@ DELIVERIES = TableSchema(
         "amount_usd": AMOUNT,
         "remarks": "string",
     },
-    optional=("remarks",),
+    optional=("delivery_no", "line_no", "posted_ts", "remarks"),
 )
 
 INVENTORY_LEDGER = TableSchema(

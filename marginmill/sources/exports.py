@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from marginmill.functions.numbers import parse_decimal
 from marginmill.operators.costs import read_cells, usable_prices
 from marginmill.scale.sizes import input_bytes, shuffle_partitions
-from marginmill.schemas import CURRENCIES, DELIVERIES, LEDGER_CELLS, in_currency
+from marginmill.schemas import COST_OVERRIDES, DELIVERIES, INVENTORY_LEDGER, LEDGER_CELLS
 from marginmill.sources import decoding
 from marginmill.sources.decoding import Layout
 
@@ -67,15 +67,16 @@ LEDGER_LAYOUT = Layout(
 OVERRIDE_LAYOUT = Layout(
     header_row=1,
     headers={"item_code": "Item Code", "price_idr": "P_Price(IDR)", "price_usd": "P_Price(USD)"},
-    optional=tuple(in_currency("price", currency) for currency in CURRENCIES),
+    optional=("price_idr", "price_usd"),
 )
 
 
 @dataclass(frozen=True)
 class Export:
-    """One kind of export: its layout, and how its text cells become typed columns."""
+    """One kind of export: the input table it lands as, its layout, and how its cells become typed columns."""
 
     kind: str
+    table: str
     layout: Layout
     to_typed: Callable[[DataFrame], DataFrame]
 
@@ -127,6 +128,6 @@ def _typed_overrides(cells: DataFrame) -> DataFrame:
     return usable_prices(cells).select("file_id", "source_row", "currency", "item_code", "price")
 
 
-DELIVERY_EXPORT = Export("delivery", DELIVERY_LAYOUT, _typed_deliveries)
-LEDGER_EXPORT = Export("ledger", LEDGER_LAYOUT, _typed_ledger)
-OVERRIDE_EXPORT = Export("override", OVERRIDE_LAYOUT, _typed_overrides)
+DELIVERY_EXPORT = Export("delivery", DELIVERIES.name, DELIVERY_LAYOUT, _typed_deliveries)
+LEDGER_EXPORT = Export("ledger", INVENTORY_LEDGER.name, LEDGER_LAYOUT, _typed_ledger)
+OVERRIDE_EXPORT = Export("override", COST_OVERRIDES.name, OVERRIDE_LAYOUT, _typed_overrides)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def large_scale_session(spark: SparkSession) -> SparkSession:
-    """A session that treats small inputs as large ones: no table fits a broadcast and no shuffle is coalesced."""
+    """A session that treats small inputs as large ones: nothing fits a broadcast or a single task."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "5")
     return session

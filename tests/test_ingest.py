@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zipfile
 from datetime import datetime, timedelta
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from marginmill.plans.landing import check_workbooks, land_files
 from marginmill.queries import ingest
 from marginmill.schemas import DELIVERY_WORKBOOKS, LEDGER_WORKBOOKS, OVERRIDE_FILES
+from marginmill.sources.decoding import decode_file
 from marginmill.sources.exports import DELIVERY_EXPORT, LEDGER_EXPORT, OVERRIDE_EXPORT
 from marginmill.sources.files import read_ledger_folders, read_override_folder, read_workbook_folder
 from tests.support.rows import table, values
@@ -84,6 +86,17 @@ def test_bad_files_are_quarantined_and_do_not_stop_the_others(spark, output):
     assert (reasons[3], reasons[4]) == ("no column for Delivery Date", "row 9: '2026-02-30' is not a date")
 
 
+def test_no_damage_to_a_file_escapes_as_an_error():
+    intact = deliveries_file({"delivery_ts": 46174, "item_code": "A", "qty": 1})
+    chance = random.Random(6)
+    cut_off = [intact[:size] for size in range(len(intact))]
+    altered = [intact[:at] + bytes([byte]) + intact[at + 1 :] for at in range(len(intact)) for byte in (0, 12, 14, 255)]
+    for content in [*cut_off, *altered, chance.randbytes(500)]:
+        for export in (DELIVERY_EXPORT, OVERRIDE_EXPORT):
+            verdict, *rows = decode_file(content, export.layout)
+            assert verdict["status"] == "ok" or not rows
+
+
 def test_ledger_columns_go_by_header_or_by_letter(spark, output):
     sheet = ledger_sheet([{name: number for number, name in enumerate(LEDGER_COLUMNS)}, {"unit_cost": "-"}])
     moved_code = [[*row[1:2], *row[:1], *row[2:]] for row in sheet]

@@ -11,6 +11,7 @@ import pytest
 from marginmill import (
     BRAND,
     SchemaError,
+    Tables,
     close_months,
     export_summaries,
     margin_summaries,
@@ -147,18 +148,15 @@ def test_exported_proposals_can_be_read_back_as_overrides(spark, output):
 def test_the_workbook_report_equals_the_report_of_the_rows_it_landed(spark, data_root, output, tmp_path):
     result = workbook_margin_report(spark, data_root / "sf0.1", output=output).toArrow()
 
-    def landed(kind: str):
-        return spark.read.parquet(f"{output}/landed/{kind}_rows")
-
+    landed = Tables(spark, f"{output}/landed")
     in_file_order = "file_id * 10000 + source_row AS source_row"
-    cells = (f"string({cell}) AS {cell}" for cell in schemas.LEDGER_CELLS)
     prices = (f"string(if(currency = '{code}', price, null)) AS price_{code.lower()}" for code in schemas.CURRENCIES)
     tables = {
-        "deliveries": landed("delivery"),
-        "inventory_ledger": landed("ledger").selectExpr(
-            in_file_order, "currency", "item_code", "'' AS description", *cells
+        "deliveries": landed.deliveries,
+        "inventory_ledger": landed.inventory_ledger.selectExpr(
+            in_file_order, "currency", "item_code", "'' AS description", *schemas.LEDGER_CELLS
         ),
-        "cost_overrides": landed("override").selectExpr(in_file_order, "item_code", *prices),
+        "cost_overrides": landed.cost_overrides.selectExpr(in_file_order, "item_code", *prices),
     }
     for name, rows in tables.items():
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
@@ -204,6 +202,9 @@ class TestCommandLine:
             "G,g,b3,Tire,t1,4.000,30.0000,1",
         ]
 
+        main(["month", "2026", "6", "--data", f"{output}/landed", "--output", f"{output}/june"])
+        assert "|TOTAL|1,000|380|39.6%|96.0%|" in capsys.readouterr().out.replace(" ", "")
+
     def test_the_check_names_the_broken_file(self, spark, export_options, capsys):
         main(["check", *export_options])
         shown = capsys.readouterr().out
