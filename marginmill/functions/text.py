@@ -7,12 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every code point with the Unicode White_Space property. Spark's plain trim removes only U+0020.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Unicode white space at either end; Spark's plain trim removes only U+0020. The look-behind keeps the search
+# linear in a text with long gaps.
+_PADDING = r"(?U)^\s+|(?<!\s)\s+\z"
 
 # Labels that the reports put on total rows and on unclassified goods.
 TOTAL = "TOTAL"
@@ -22,7 +19,7 @@ UNCLASSIFIED = "ETC"
 
 def trimmed(column: Column | str) -> Column:
     """Text without leading and trailing Unicode white space."""
-    return F.btrim(column, F.lit(WHITE_SPACE))
+    return F.regexp_replace(column, _PADDING, "")
 
 
 def first_that_holds(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:

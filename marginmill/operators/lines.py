@@ -19,7 +19,7 @@ from marginmill.functions.numbers import difference, exact_sums, price_times_sum
 from marginmill.functions.text import UNCLASSIFIED
 from marginmill.periods import ALL_TIME, Period
 from marginmill.scale.joins import lookup
-from marginmill.schemas import AMOUNT_SUM, CURRENCIES, MARGIN, in_currency
+from marginmill.schemas import AMOUNT_SUM, CURRENCIES, DELIVERY_MONTH, MARGIN, in_currency
 
 # A line that keeps more than this share of its sales as margin points to a wrong cost.
 OUTLIER_THRESHOLD = 0.5
@@ -27,6 +27,8 @@ OUTLIER_THRESHOLD = 0.5
 
 def sales_lines(deliveries: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """The lines delivered in the period, with their ``report_month``. Undated lines belong to no period."""
+    if DELIVERY_MONTH in deliveries.columns:
+        deliveries = deliveries.where(period.from_month_start().contains(DELIVERY_MONTH)).drop(DELIVERY_MONTH)
     return deliveries.where(period.contains("delivery_ts")).withColumn("report_month", month_of("delivery_ts"))
 
 

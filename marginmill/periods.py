@@ -34,8 +34,12 @@ class Period:
 
         return cls(parse(first).first_day, parse(last).last_day)
 
+    def from_month_start(self) -> Period:
+        """The period extended back to the first day of its first month."""
+        return Period(self.first_day and self.first_day.replace(day=1), self.last_day)
+
     def contains(self, column: str) -> Column:
-        """Whether a timestamp lies in the period, written as a plain range so that it reaches the scan."""
+        """Whether a date or timestamp lies in the period, written as a plain range so that it reaches the scan."""
         timestamp = F.col(column)
         inside = timestamp.isNotNull()
         if self.first_day:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from marginmill.functions.months import month_of
+from marginmill.schemas import DELIVERY_MONTH
 from marginmill.sources.decoding import OK
 from marginmill.sources.exports import DELIVERY_EXPORT, LEDGER_EXPORT, Export
 from marginmill.storage.output import replace_table
@@ -12,12 +14,18 @@ from marginmill.storage.output import replace_table
 def land_files(files: DataFrame, export: Export, output: str) -> DataFrame:
     """Store a file table's typed rows as an input table of the data folder ``output``, and return them.
 
-    ``<kind>_quarantine`` names each rejected file and the reason; the file itself stays where it is.
+    Deliveries are partitioned by month, so that one month's report reads only that month. ``<kind>_quarantine``
+    names each rejected file and the reason; the file itself stays where it is.
     """
     decoded = export.decode(files).persist()
     try:
-        replace_table(export.verdicts(decoded).where(f"status != '{OK}'"), output, f"{export.kind}_quarantine")
-        return replace_table(export.rows(decoded), output, f"{export.table}.parquet")
+        rejected = export.verdicts(decoded).where(f"status != '{OK}'")
+        replace_table(rejected.hint("rebalance"), output, f"{export.kind}_quarantine")
+        rows, partition_by = export.rows(decoded), []
+        if export is DELIVERY_EXPORT:
+            rows, partition_by = rows.withColumn(DELIVERY_MONTH, month_of("delivery_ts")), [DELIVERY_MONTH]
+        # Parsing needs many small tasks; rebalancing keeps them from each leaving small files behind.
+        return replace_table(rows.hint("rebalance", *partition_by), output, f"{export.table}.parquet", partition_by)
     finally:
         decoded.unpersist()
 

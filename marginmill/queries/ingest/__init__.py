@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginmill.plans.landing import check_workbooks, land_files
+from marginmill.schemas import DELIVERY_MONTH
 from marginmill.sources.exports import DELIVERY_EXPORT, LEDGER_EXPORT, OVERRIDE_EXPORT
 from marginmill.sources.tables import Tables
 from marginmill.storage.scratch import scratch_folder
@@ -14,7 +15,7 @@ def ingest_delivery_workbooks(spark: SparkSession, data_dir: str, output: str |
     """Land the delivery workbooks and return their lines with the columns that every export must have."""
     files = Tables(spark, data_dir).delivery_workbooks
     lines = land_files(files, DELIVERY_EXPORT, output or scratch_folder(spark, "landed"))
-    return lines.drop(*DELIVERY_EXPORT.layout.optional)
+    return lines.drop(DELIVERY_MONTH, *DELIVERY_EXPORT.layout.optional)
 
 
 def ingest_ledger_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -87,6 +87,9 @@ LEDGER_CELLS = {
     "end_amount": AMOUNT,
 }
 
+# Deliveries may be partitioned by this column, the first day of the month of delivery_ts.
+DELIVERY_MONTH = "delivery_month"
+
 LINE_LABELS = ("buyer", "brand", "item_code", "description", "type2", "type3")
 
 DELIVERIES = TableSchema(

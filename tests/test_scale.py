@@ -60,7 +60,7 @@ class TestOrderedSums:
         assert largest_share(summed, SLICE) < 0.3
 
     def test_a_global_ranking_needs_no_scope(self, large_scale):
-        ranked = ordered_sums(large_scale.range(100), [], [F.desc("id")], few_scopes=True)
+        ranked = ordered_sums(large_scale.range(100), [], [F.desc("id")])
         assert values(ranked, "id row_pos") == [(number, 100 - number) for number in range(100)]
 
 
