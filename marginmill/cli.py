@@ -13,7 +13,7 @@ from marginmill.operators.summaries import BRAND, CUSTOMER, ITEM, MONTHLY, PRODU
 from marginmill.operators.totals import report_headlines
 from marginmill.periods import Period
 from marginmill.plans.close import close_months
-from marginmill.plans.landing import check_workbooks
+from marginmill.plans.landing import check_workbooks, land_exports
 from marginmill.plans.printing import export_report, run_month_report
 from marginmill.plans.report import Report, run_report, run_report_from_folders, write_uncovered
 from marginmill.queries.catalog import all_queries
@@ -21,7 +21,7 @@ from marginmill.queries.inputs import Inputs
 from marginmill.schemas import BASE_CURRENCY, CURRENCIES
 from marginmill.session import start_session
 from marginmill.sources.decoding import OK
-from marginmill.sources.files import read_ledger_folders, read_workbook_folder
+from marginmill.sources.files import read_ledger_folders, read_override_folder, read_workbook_folder
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -42,7 +42,13 @@ def workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the workbooks that a report would reject."""
     files = read_workbook_folder(spark, args.deliveries), read_ledger_folders(spark, dict(args.ledger))
-    check_workbooks(*files).where(f"status != '{OK}'").show(args.rows, truncate=False)
+    check_workbooks(*files).where(f"status != '{OK}'").drop("file_bytes").show(args.rows, truncate=False)
+
+
+def land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn folders of raw exports into a data folder."""
+    files = read_workbook_folder(spark, args.deliveries), read_ledger_folders(spark, dict(args.ledger))
+    land_exports(*files, read_override_folder(spark, args.overrides), args.output)
 
 
 def month(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,8 +100,9 @@ def parser() -> argparse.ArgumentParser:
         return options
 
     add(report, _data, _months, _output)
-    add(workbooks, _exports, _months, _output).add_argument("--overrides", help="folder of override CSV files")
+    add(workbooks, _exports, _overrides, _months, _output)
     add(check, _exports)
+    add(land, _exports, _overrides, _output)
     one_month = add(month, _data, _output)
     one_month.add_argument("year", type=int)
     one_month.add_argument("month", type=int, choices=range(1, 13), metavar="month")
@@ -143,6 +150,10 @@ def _months(options: argparse.ArgumentParser) -> None:
     options.add_argument("--last-month", type=month_label, metavar="YYYY-MM", help="default: the latest")
 
 
+def _overrides(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--overrides", help="folder of override CSV files")
+
+
 def _exports(options: argparse.ArgumentParser) -> None:
     options.add_argument("--deliveries", required=True, help="folder of delivery workbooks")
     options.add_argument(

@@ -17,6 +17,8 @@ from marginmill.operators.quality import LINE_KEY
 from marginmill.schemas import AMOUNT_SUM, DELIVERIES, MARGIN, PRICE, TableSchema
 from marginmill.storage.versioned import DEFAULT_PARTS, VersionedTable
 
+_MIN_DOCUMENTS_PER_PART = 1_000
+
 
 class LatestDeliveries:
     """The latest version of every delivery line, however often and in whatever order it was exported.
@@ -42,7 +44,7 @@ class LatestDeliveries:
     @staticmethod
     def _document_ranges(first_load: DataFrame, parts: int) -> str:
         low, high = first_load.approxQuantile("delivery_no", [0.25, 0.75], 0.01) or (0, 0)
-        documents = max(int(2 * (high - low)) // parts, 1)
+        documents = max(int(2 * (high - low)) // parts, _MIN_DOCUMENTS_PER_PART)
         # Once the table has grown eightfold the ranges wrap around, which bounds the number of parts.
         return f"pmod(delivery_no DIV {documents}, {8 * parts})"
 

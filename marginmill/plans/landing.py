@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from marginmill.functions.months import month_of
-from marginmill.schemas import DELIVERY_MONTH
+from marginmill.schemas import DELIVERY_MONTH, OVERRIDE_FILES
 from marginmill.sources.decoding import OK
-from marginmill.sources.exports import DELIVERY_EXPORT, LEDGER_EXPORT, Export
-from marginmill.storage.output import replace_table
+from marginmill.sources.exports import DELIVERY_EXPORT, LEDGER_EXPORT, OVERRIDE_EXPORT, Export
+from marginmill.storage.output import replace_table, side_by_side
 
 
 def land_files(files: DataFrame, export: Export, output: str) -> DataFrame:
     """Store a file table's typed rows as an input table of the data folder ``output``, and return them.
 
     Deliveries are partitioned by month, so that one month's report reads only that month. ``<kind>_quarantine``
-    names each rejected file and the reason; the file itself stays where it is.
+    holds a copy of each rejected file with the reason.
     """
     decoded = export.decode(files).persist()
     try:
@@ -30,6 +32,25 @@ def land_files(files: DataFrame, export: Export, output: str) -> DataFrame:
         decoded.unpersist()
 
 
+def land_exports(
+    delivery_files: DataFrame, ledger_files: DataFrame, override_files: DataFrame | None, output: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Land all three kinds of export and return the deliveries, the ledger and the overrides.
+
+    Without override files an empty list is landed, so that none from an earlier landing stays in force.
+    """
+    spark = delivery_files.sparkSession
+    if override_files is None:
+        override_files = OVERRIDE_FILES.empty(spark)
+    landed = side_by_side(
+        spark,
+        deliveries=partial(land_files, delivery_files, DELIVERY_EXPORT, output),
+        ledger=partial(land_files, ledger_files, LEDGER_EXPORT, output),
+        overrides=partial(land_files, override_files, OVERRIDE_EXPORT, output),
+    )
+    return landed["deliveries"], landed["ledger"], landed["overrides"]
+
+
 def check_workbooks(delivery_files: DataFrame, ledger_files: DataFrame) -> DataFrame:
     """The verdict on every workbook, without landing anything."""
     deliveries = DELIVERY_EXPORT.verdicts(DELIVERY_EXPORT.decode(delivery_files))

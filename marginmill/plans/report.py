@@ -2,7 +2,7 @@
 
 Monthly tables are partitioned by month and a run replaces only the months it has lines for. So a month can
 be re-run by itself, and a run that stopped is repaired by starting it again. All months of a run are computed
-together, in one pass over the deliveries.
+together, so the number of scans does not grow with the range.
 """
 
 from __future__ import annotations
@@ -19,10 +19,9 @@ from marginmill.operators.costs import resolve_costs
 from marginmill.operators.lines import line_margins, months_with_sales
 from marginmill.operators.summaries import MONTHLY, summarize
 from marginmill.periods import ALL_TIME, Period
-from marginmill.plans.landing import land_files
+from marginmill.plans.landing import land_exports
 from marginmill.scale.sizes import fills_cluster
 from marginmill.schemas import BASE_CURRENCY, CURRENCIES, LINE_LABELS, in_currency, require_columns
-from marginmill.sources.exports import DELIVERY_EXPORT, LEDGER_EXPORT, OVERRIDE_EXPORT
 from marginmill.sources.files import read_ledger_folders, read_override_folder, read_workbook_folder
 from marginmill.storage.output import replace_partitions, replace_table, side_by_side
 from marginmill.storage.scratch import checkpoint, stage
@@ -36,6 +35,7 @@ class MonthlyTables:
     summaries: DataFrame
     monthly_totals: DataFrame
     monthly_coverage: DataFrame
+    fx_rates: DataFrame
     fx_rate_sheet: DataFrame
 
 
@@ -51,6 +51,8 @@ class UncoveredTables:
 
 @dataclass(frozen=True)
 class Report:
+    """Everything that a report run stores."""
+
     monthly: MonthlyTables
     uncovered: UncoveredTables
 
@@ -86,14 +88,8 @@ def run_report_from_files(
     last_month: str | None = None,
 ) -> Report:
     """Land three file tables under ``output/landed`` and write the report from the files that were accepted."""
-    landed = f"{output}/landed"
-    inputs = side_by_side(
-        delivery_files.sparkSession,
-        deliveries=partial(land_files, delivery_files, DELIVERY_EXPORT, landed),
-        ledger=partial(land_files, ledger_files, LEDGER_EXPORT, landed),
-        overrides=lambda: None if override_files is None else land_files(override_files, OVERRIDE_EXPORT, landed),
-    )
-    return run_report(**inputs, output=output, first_month=first_month, last_month=last_month)
+    deliveries, ledger, overrides = land_exports(delivery_files, ledger_files, override_files, f"{output}/landed")
+    return run_report(deliveries, ledger, overrides, output, first_month, last_month)
 
 
 def run_report_from_folders(
@@ -140,6 +136,7 @@ def write_months(
         tables = {
             "monthly_totals": sums,
             "monthly_coverage": totals.monthly_coverage(sums),
+            "fx_rates": totals.implied_fx_rates(sums),
             "fx_rate_sheet": totals.fx_rate_sheet(sums),
         }
         return side_by_side(spark, **{name: partial(store, name, rows) for name, rows in tables.items()})

@@ -33,4 +33,4 @@ def ingest_override_files(spark: SparkSession, data_dir: str, output: str | None
 def workbook_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook is readable and has the right sheet, the needed headers and valid dates."""
     tables = Tables(spark, data_dir)
-    return check_workbooks(tables.delivery_workbooks, tables.ledger_workbooks).drop("reason")
+    return check_workbooks(tables.delivery_workbooks, tables.ledger_workbooks).drop("reason", "file_bytes")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from marginmill.functions.months import month_label
 from marginmill.operators.lines import posted_before
 from marginmill.operators.summaries import BRAND, MONTHLY, margin_summaries
-from marginmill.operators.totals import implied_fx_rates
 from marginmill.periods import Period
 from marginmill.plans.close import close_months
 from marginmill.plans.printing import export_summaries, run_month_report
@@ -45,11 +44,11 @@ def workbook_margin_report(
     inputs = Inputs(spark, data_dir)
     files = inputs.delivery_workbooks, inputs.ledger_workbooks, inputs.override_files
     report = run_report_from_files(*files, output or scratch_folder(spark, "report"), first_month, last_month)
-    totals = report.monthly.monthly_totals
+    stored = report.monthly
     return (
-        totals.select(*MONTHLY, "line_count", "sales", "costed_sales", "margin", "margin_rate")
-        .join(implied_fx_rates(totals).select("report_month", "sales_rate", "cost_rate"), "report_month")
-        .join(report.monthly.monthly_coverage.select(*MONTHLY, "headline_coverage"), list(MONTHLY))
+        stored.monthly_totals.select(*MONTHLY, "line_count", "sales", "costed_sales", "margin", "margin_rate")
+        .join(stored.fx_rates.select("report_month", "sales_rate", "cost_rate"), "report_month")
+        .join(stored.monthly_coverage.select(*MONTHLY, "headline_coverage"), list(MONTHLY))
         .withColumn("month_label", month_label("report_month"))
         .join(report.uncovered.summary.select("month_label", "uncovered_lines"), "month_label", "left")
         .drop("month_label")

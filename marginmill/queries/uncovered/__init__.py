@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginmill.operators import uncovered
+from marginmill.periods import Period
 from marginmill.plans.report import write_uncovered
 from marginmill.queries.inputs import Inputs
 from marginmill.storage.scratch import scratch_folder
 
 
-def uncovered_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def uncovered_audit(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: str | None = None,
+    last_month: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
     """Store the lists of sales without an IDR cost and return their monthly summary."""
     inputs = Inputs(spark, data_dir)
-    return write_uncovered(inputs.deliveries, inputs.costs, output or scratch_folder(spark, "uncovered")).summary
+    output = output or scratch_folder(spark, "uncovered")
+    return write_uncovered(inputs.deliveries, inputs.costs, output, Period.months(first_month, last_month)).summary
 
 
 def uncovered_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def batch_decoder(layout: Layout, schema: pa.Schema) -> Callable[[Iterator[pa.Re
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (batch.slice(no, 1).to_pylist()[0] for batch in batches for no in range(batch.num_rows))
-        records = (file | record for file in files for record in decode_file(file["file_bytes"], layout))
+        records = (record for file in files for record in _with_origin(file, layout))
         while chunk := list(islice(records, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 
@@ -115,6 +115,14 @@ def open_sheet(content: bytes, prefix: str) -> tuple[str, Rows]:
     return tab.attrib["name"], _sheet_rows(_elements(archive, parts[link_id], "row"), strings)
 
 
+def _with_origin(file: dict, layout: Layout) -> Iterator[dict]:
+    """A file's records with its own columns added. Its bytes go on only with a verdict that rejects it."""
+    content = file.pop("file_bytes")
+    verdict, *records = decode_file(content, layout)
+    yield file | verdict | {"file_bytes": None if verdict["status"] == OK else content}
+    yield from (file | record for record in records)
+
+
 def _judge(rows: Rows, layout: Layout, sheet_name: str | None = None) -> list[dict]:
     """Read the rows to their end, even after a fault, since a rejected file's rows are counted too."""
     columns, records, bad_dates = {}, [], []

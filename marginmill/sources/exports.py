@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from marginmill.functions.numbers import parse_decimal
 from marginmill.operators.costs import read_cells, usable_prices
 from marginmill.scale.sizes import input_bytes, shuffle_partitions
-from marginmill.schemas import COST_OVERRIDES, DELIVERIES, INVENTORY_LEDGER, LEDGER_CELLS
+from marginmill.schemas import COST_OVERRIDES, DELIVERIES, INVENTORY_LEDGER, LEDGER_CELLS, TableSchema
 from marginmill.sources import decoding
 from marginmill.sources.decoding import Layout
 
@@ -27,6 +27,14 @@ cloudpickle.register_pickle_by_value(decoding)
 # Parsing zipped XML is about a hundred times slower than scanning Parquet, so tasks get far fewer bytes.
 _BYTES_PER_TASK = 8 << 20
 
+_VERDICT = {
+    "status": "string",
+    "reason": "string",
+    "sheet_name": "string",
+    "data_rows": "bigint",
+    "file_bytes": "binary",
+}
+
 # The sheets, header rows, header texts and column letters of the exports.
 DELIVERY_LAYOUT = Layout(
     sheet_prefix="6.2.1",
@@ -82,20 +90,19 @@ class Export:
 
     def decode(self, files: DataFrame) -> DataFrame:
         """Open each file once. Split the result with :meth:`rows` and :meth:`verdicts`."""
-        kept = [(name, data_type) for name, data_type in files.dtypes if name in ("file_id", "file_name", "currency")]
-        cells = [(name, "timestamp_ntz" if name in self.layout.dates else "string") for name in self.layout.fields]
-        ddl = ", ".join(f"{name} {data_type}" for name, data_type in [*kept, ("source_row", "bigint"), *cells])
-        schema = StructType.fromDDL(f"{ddl}, status string, reason string, sheet_name string, data_rows bigint")
-        spread = files.select(*dict(kept), "file_bytes").repartition(_task_count(files), "file_id")
+        origin = {name: data_type for name, data_type in files.dtypes if name in ("file_id", "file_name", "currency")}
+        cells = {name: "timestamp_ntz" if name in self.layout.dates else "string" for name in self.layout.fields}
+        records = TableSchema(self.kind, {**origin, "source_row": "bigint", **cells, **_VERDICT})
+        schema = StructType.fromDDL(records.ddl)
+        spread = files.select(*origin, "file_bytes").repartition(_task_count(files), "file_id")
         return spread.mapInArrow(decoding.batch_decoder(self.layout, to_arrow_schema(schema)), schema)
 
     def rows(self, decoded: DataFrame) -> DataFrame:
         """The typed rows of the accepted files, identified by ``file_id`` and ``source_row``."""
-        records = decoded.where("status IS NULL").drop("file_name", "status", "reason", "sheet_name", "data_rows")
-        return self.to_typed(records)
+        return self.to_typed(decoded.where("status IS NULL").drop("file_name", *_VERDICT))
 
     def verdicts(self, decoded: DataFrame) -> DataFrame:
-        """One row per file with its ``status``, the ``reason`` if it was rejected, and what was found in it."""
+        """One row per file with its ``status`` and what was found in it; if rejected, also the reason and its bytes."""
         return decoded.where("status IS NOT NULL").select(
             F.lit(self.kind).alias("file_kind"),
             "file_id",
@@ -105,6 +112,7 @@ class Export:
             (~F.col("sheet_name").startswith(self.layout.sheet_prefix or "")).alias("used_fallback"),
             "data_rows",
             "reason",
+            "file_bytes",
         )
 
 

@@ -38,6 +38,7 @@ class WorkbookLanding:
             "sheet_name": "string",
             "data_rows": "bigint",
             "reason": "string",
+            "file_bytes": "binary",
             "status": "string",
             "batch_no": "bigint",
         },

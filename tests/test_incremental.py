@@ -65,6 +65,15 @@ def test_a_correction_wins_even_if_it_is_merged_first(spark, output):
     assert values(stored) == [(1, 1, 20, 5, None), (2, 1, 1, 8, 1)]
 
 
+def test_an_export_of_recent_documents_leaves_the_older_ones_alone(spark, output):
+    latest = LatestDeliveries(spark, output, parts=4)
+    latest.merge(table(spark, DELIVERIES, [{"delivery_no": number} for number in range(0, 100_000, 500)]))
+    before = set(latest.read().inputFiles())
+    latest.merge(table(spark, DELIVERIES, [{"delivery_no": 99_500, "qty": 1}, {"delivery_no": 99_501}]))
+    assert len(before) >= 4 and len(before - set(latest.read().inputFiles())) == 1
+    assert latest.read().count() == 201
+
+
 def test_a_real_cost_retires_its_override_and_an_older_snapshot_changes_nothing(spark, output):
     def snapshot(*rows):
         return table(spark, LEDGER_SNAPSHOTS, records("snapshot_month item_code unit_cost", *rows))

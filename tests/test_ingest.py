@@ -81,8 +81,9 @@ def test_bad_files_are_quarantined_and_do_not_stop_the_others(spark, output):
     ]
     lines = land_files(deliveries, DELIVERY_EXPORT, output)
     assert values(lines, "file_id source_row buyer") == [(1, 8, "kept"), (1, 11, None)]
-    reasons = dict(values(spark.read.parquet(f"{output}/delivery_quarantine"), "file_id reason"))
-    assert sorted(reasons) == [3, 4, 5, 6, 7]
+    quarantine = spark.read.parquet(f"{output}/delivery_quarantine")
+    assert values(quarantine, "file_id file_bytes") == values(deliveries.where("file_id > 2"), "file_id file_bytes")
+    reasons = dict(values(quarantine, "file_id reason"))
     assert (reasons[3], reasons[4]) == ("no column for Delivery Date", "row 9: '2026-02-30' is not a date")
 
 
