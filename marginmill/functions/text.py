@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,22 +18,3 @@ UNCLASSIFIED = "ETC"
 def trimmed(column: Column | str) -> Column:
     """Text without leading and trailing Unicode white space."""
     return F.regexp_replace(column, _PADDING, "")
-
-
-def first_that_holds(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
-    """The name of the first condition that is true."""
-    (name, condition), *others = conditions.items()
-    chosen = F.when(condition, name)
-    for name, condition in others:
-        chosen = chosen.when(condition, name)
-    return chosen.otherwise(otherwise)
-
-
-def choose(selector: str, options: Mapping[str, Column]) -> Column:
-    """The option that the ``selector`` column names, or null if it names none."""
-    selected = F.col(selector)
-    (name, value), *others = options.items()
-    chosen = F.when(selected == name, value)
-    for name, value in others:
-        chosen = chosen.when(selected == name, value)
-    return chosen

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginmill.operators.lines import margin_above
+from marginmill.operators.lines import has_margin_rate, margin_above
 from marginmill.scale.joins import lookup
 from marginmill.storage.scratch import stage
 
@@ -32,7 +32,7 @@ def anomaly_scores(lines: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
     ``suspect`` names it from the threshold on. Lines without a margin rate are left out.
     """
     rated = stage(
-        lines.where("margin IS NOT NULL AND sales != 0")
+        lines.where(has_margin_rate())
         .withColumn("above_half", margin_above())
         .selectExpr(*_LINE, "struct(brand, type3) AS peers", "above_half")
     )

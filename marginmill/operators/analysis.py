@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginmill.functions.cases import any_null
 from marginmill.functions.months import month_label, month_number
 from marginmill.functions.numbers import difference, exact_sum, exact_sums, price_times_sum, ratio
 from marginmill.operators.lines import line_weight, margin_rate, margin_sums, sales_lines, with_report_labels
@@ -143,9 +144,8 @@ def buyer_item_reach(deliveries: DataFrame) -> DataFrame:
     counted = {"buyer_count": ["buyer"], "item_count": ["item_code"], "pair_count": ["buyer", "item_code"]}
 
     def sketch(columns: list[str]) -> Column:
-        # Values are hashed first because a sketch ignores empty text, and a hash ignores nulls.
-        present = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-        return F.hll_sketch_agg(F.when(present, F.xxhash64(*columns)), _SKETCH_BITS)
+        # Values are hashed first because a sketch ignores empty text. A null has a hash too, so it is kept out.
+        return F.hll_sketch_agg(F.when(~any_null(columns), F.xxhash64(*columns)), _SKETCH_BITS)
 
     reach = merge_with_total(
         with_report_labels(sales_lines(deliveries)),

@@ -12,9 +12,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginmill.functions.cases import first_that_holds
 from marginmill.functions.months import month_number
 from marginmill.functions.numbers import parse_decimal, per_unit
-from marginmill.functions.text import first_that_holds, trimmed
+from marginmill.functions.text import trimmed
 from marginmill.schemas import CURRENCIES, INVENTORY_LEDGER, LEDGER_CELLS, PRICE, in_currency, require_columns
 
 UNIT = "unit"

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from marginmill.functions.cases import first_that_holds
 from marginmill.functions.months import month_of
 from marginmill.functions.numbers import difference, exact_sum, exact_sums, per_unit, price_times_sum
-from marginmill.functions.text import first_that_holds
 from marginmill.operators.lines import margin_sums, sales_lines
 from marginmill.scale.joins import lookup
 from marginmill.scale.ordering import SLICE, ordered_sums

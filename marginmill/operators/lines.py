@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginmill.functions.cases import choose
 from marginmill.functions.months import month_of
 from marginmill.functions.numbers import difference, exact_sums, price_times_sum, ratio
 from marginmill.functions.text import UNCLASSIFIED
@@ -68,12 +69,12 @@ def price_lines(lines: DataFrame, costs: DataFrame, variant: str, amounts: Mappi
 
     ``amounts`` maps each such value to the column that holds the line's sales.
     """
-    priced = _with_costs(lines, costs, variant, amounts, profile=lines)
-    return priced.selectExpr(
-        "*",
-        f"cast(unit_cost * qty AS {MARGIN}) AS cost_amount",
-        f"cast(sales - unit_cost * qty AS {MARGIN}) AS margin",
-    ).withColumn("margin_rate", ratio("margin", "sales"))
+    cost_amount = F.col("unit_cost") * F.col("qty")
+    return (
+        _with_costs(lines, costs, variant, amounts, profile=lines)
+        .withColumns({"cost_amount": cost_amount.cast(MARGIN), "margin": (F.col("sales") - cost_amount).cast(MARGIN)})
+        .withColumn("margin_rate", ratio("margin", "sales"))
+    )
 
 
 def pooled_margins(
@@ -127,6 +128,11 @@ def coverage() -> Column:
     return ratio("costed_sales", "sales").alias("coverage")
 
 
+def has_margin_rate() -> Column:
+    """Whether a line has a margin and sales to divide it by; cheaper to test than the rate itself."""
+    return F.expr("margin IS NOT NULL AND sales != 0")
+
+
 def margin_above(threshold: float = OUTLIER_THRESHOLD) -> Column:
     """Whether a line's exact margin / sales is above the threshold; false where there is no such ratio."""
     limit = f"sales * {Decimal(str(threshold)):f}BD"
@@ -142,24 +148,22 @@ def _with_costs(
 ) -> DataFrame:
     """Join all of an item's costs at once and only then make a row per variant, so lines shuffle once."""
     keys = ["report_month", "item_code"] if "report_month" in costs.columns else ["item_code"]
-    names = [f"'{name}'" for name in amounts]
-    fields = {field: [f"_{field}_{no}" for no in range(len(names))] for field in ("unit_cost", "cost_source")}
-    side_by_side = [
-        F.expr(f"max(if({variant} = {name}, {field}, null)) AS {column}")
-        for field, columns in fields.items()
-        for name, column in zip(names, columns)
-    ]
-    item_costs = costs.where(f"{variant} IN ({', '.join(names)})").groupBy(*keys).agg(*side_by_side)
-
-    def of_variant(columns: Sequence[str]) -> Column:
-        branches = " ".join(f"WHEN {name} THEN {column}" for name, column in zip(names, columns))
-        return F.expr(f"CASE {variant} {branches} END")
-
-    fields = {"sales": list(amounts.values()), **fields}
+    variants, cost_fields = list(amounts), ["unit_cost", "cost_source"]
+    item_costs = (
+        costs.where(F.col(variant).isin(variants))
+        .groupBy(*keys)
+        .pivot(variant, variants)
+        .agg(*(F.max(field).alias(field) for field in cost_fields))
+    )
+    wide = {"sales": amounts} | {field: {name: f"{name}_{field}" for name in variants} for field in cost_fields}
+    narrow = {
+        field: choose(variant, {name: F.col(column) for name, column in columns.items()})
+        for field, columns in wide.items()
+    }
     return (
         lookup(rows, item_costs, keys, profile)
-        .withColumn(variant, F.expr(f"explode(array({', '.join(names)}))"))
-        .withColumns({field: of_variant(columns) for field, columns in fields.items()})
-        .drop(*(column for columns in fields.values() for column in columns))
+        .withColumn(variant, F.explode(F.lit(variants)))
+        .withColumns(narrow)
+        .drop(*(column for columns in wide.values() for column in columns.values()))
         .withColumn("costed_sales", F.expr("if(unit_cost IS NOT NULL, sales, null)"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginmill.functions.months import month_label
 from marginmill.functions.numbers import exact_sum, exact_sums, ratio
-from marginmill.operators.lines import OUTLIER_THRESHOLD, margin_above, margin_sums
+from marginmill.operators.lines import OUTLIER_THRESHOLD, has_margin_rate, margin_above, margin_sums
 from marginmill.scale.sketches import merge_with_total
 from marginmill.schemas import AMOUNT_SUM, MARGIN, QUANTITY_SUM
 
@@ -24,7 +24,7 @@ def outlier_lines(lines: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> Dat
 def outlier_counts(lines: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
     """Per month and currency: the outliers, and the margin rate with and without them."""
     halves = lines.groupBy("report_month", "currency", margin_above(threshold).alias("is_outlier")).agg(
-        F.expr("count_if(margin IS NOT NULL AND sales != 0) AS rated_lines"), *margin_sums()
+        F.count_if(has_margin_rate()).alias("rated_lines"), *margin_sums()
     )
     is_outlier = F.col("is_outlier")
     outlying = {name: F.when(is_outlier, F.col(name)) for name in ("rated_lines", "sales", "margin")}
@@ -42,7 +42,7 @@ def outlier_counts(lines: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> Da
 def margin_rate_quantiles(lines: DataFrame) -> DataFrame:
     """Approximate percentiles of the line margin rate per currency, for each month and over all months."""
     sketches = merge_with_total(
-        lines.where("margin IS NOT NULL AND sales != 0"),
+        lines.where(has_margin_rate()),
         "currency",
         "report_month",
         build=[F.count("*").alias("rated_lines"), F.kll_sketch_agg_double("margin_rate", _SKETCH_SIZE).alias("rates")],

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginmill.functions.cases import any_null, first_that_holds
 from marginmill.functions.numbers import exact_sum, exact_sums, ratio
-from marginmill.functions.text import first_that_holds, trimmed
+from marginmill.functions.text import trimmed
 from marginmill.operators.costs import (
     cost_waterfall,
     override_prices,
@@ -39,7 +40,7 @@ _NULL_RULES = {
 
 def delivery_rules() -> dict[str, Column]:
     """For each rule, the condition under which a delivery line fails it."""
-    rules = {rule: F.expr(" OR ".join(f"{name} IS NULL" for name in names)) for rule, names in _NULL_RULES.items()}
+    rules = {rule: any_null(names) for rule, names in _NULL_RULES.items()}
     return {**rules, "padded_code": trimmed("item_code") != F.col("item_code")}
 
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginmill.functions.cases import any_null
 from marginmill.functions.months import month_label
 from marginmill.functions.numbers import difference, exact_sum, exact_sums, price_times_sum, ratio
 from marginmill.operators.costs import FALLBACK_TIERS, NO_COST, OVERRIDE, UNIT
@@ -34,7 +35,7 @@ def sales_tie_out(deliveries: DataFrame, summaries: DataFrame, currencies: Seque
     dropped = [
         F.struct(
             F.lit(summary.name).alias("summary_name"),
-            F.count_if(F.expr(" OR ".join(f"{label} IS NULL" for label in summary.labels))).alias("dropped_lines"),
+            F.count_if(any_null(summary.labels)).alias("dropped_lines"),
         )
         for summary in SUMMARIES
     ]

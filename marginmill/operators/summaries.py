@@ -6,15 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginmill.functions.numbers import exact_sums, ratio
-from marginmill.functions.text import ALL_TYPES, TOTAL, choose
+from marginmill.functions.cases import any_null, choose
+from marginmill.functions.numbers import ratio
+from marginmill.functions.text import ALL_TYPES, TOTAL
 from marginmill.operators.lines import coverage, line_margins, margin_rate, margin_sums, pooled_margins
 from marginmill.periods import ALL_TIME, Period
 from marginmill.scale.ordering import ordered_sums
-from marginmill.schemas import AMOUNT_SUM, CURRENCIES, MARGIN, QUANTITY_SUM
+from marginmill.schemas import AMOUNT_SUM, CURRENCIES, MARGIN, QUANTITY, QUANTITY_SUM
 
 
 @dataclass(frozen=True)
@@ -98,52 +99,53 @@ def summary_table(rows: DataFrame, summary: Summary, scope: Sequence[str] = MONT
 def _group_sums(
     priced: DataFrame, summaries: Sequence[Summary], scope: Sequence[str], keep_null_labels: bool
 ) -> DataFrame:
-    def entry(summary: Summary) -> str:
-        label1, label2 = (*summary.labels, "string(null)")[:2]
-        qty = "qty" if summary.has_qty else "if(false, qty, null)"
-        labelled = " AND ".join(f"{label} IS NOT NULL" for label in summary.labels)
-        return f"'{summary.name}', {label1}, {label2}, {qty}, {labelled}"
-
-    entries = f"stack({len(summaries)}, {', '.join(map(entry, summaries))})"
-    stacked = priced.selectExpr(
-        *scope, "sales", "costed_sales", "margin", f"{entries} AS (summary_name, label1, label2, qty, labelled)"
+    """Enter each row once per summary and sum. ``qty`` stays null in the summaries that do not show it."""
+
+    def entry(summary: Summary) -> Column:
+        label1, label2, *_ = *map(F.col, summary.labels), F.lit(None).cast("string")
+        return F.struct(
+            F.lit(summary.name).alias("summary_name"),
+            label1.alias("label1"),
+            label2.alias("label2"),
+            (F.expr("coalesce(qty, 0)") if summary.has_qty else F.lit(None).cast(QUANTITY)).alias("qty"),
+            any_null(summary.labels).alias("lacks_label"),
+        )
+
+    entries = priced.select(*scope, "sales", "costed_sales", "margin", F.inline(F.array(*map(entry, summaries))))
+    counted = entries if keep_null_labels else entries.where("NOT lacks_label")
+    return counted.groupBy(*scope, "summary_name", "label1", "label2").agg(
+        F.sum("qty").cast(QUANTITY_SUM).alias("qty"), *margin_sums()
     )
-    counted = stacked if keep_null_labels else stacked.where("labelled")
-    keys = [*scope, "summary_name", "label1", "label2"]
-    return counted.groupBy(*keys).agg(*exact_sums(qty=QUANTITY_SUM), *margin_sums())
 
 
 def _ranked(groups: DataFrame, summaries: Sequence[Summary], scope: Sequence[str]) -> DataFrame:
+    """Put each summary's groups in order, under a total row, and add the ratios."""
     measure = choose("summary_name", {summary.name: F.col(summary.ranked_by) for summary in summaries})
     # The double settles nearly every comparison, at a fraction of the cost of decoding two wide decimals.
     groups = groups.withColumn("rough_measure", measure.cast("double"))
     order = [F.desc("rough_measure"), measure.desc(), "label1", "label2"]
     ranked = ordered_sums(groups, [*scope, "summary_name"], order, list(_MEASURES), few_scopes=True)
 
-    def among(chosen: Sequence[Summary]) -> str:
-        return " OR ".join(["false", *(f"summary_name = '{summary.name}'" for summary in chosen)])
-
-    two_labels = among([summary for summary in summaries if len(summary.labels) == 2])
-    shows_qty = among([summary for summary in summaries if summary.has_qty])
-    # Every row knows its summary's totals, so the leading row can bring the total row along.
-    rows = ranked.withColumn("is_total", F.expr("explode(if(row_pos = 1, array(true, false), array(false)))"))
-    rows = rows.selectExpr(
-        *scope,
-        "summary_name",
-        "if(is_total, 1, row_pos + 1) AS row_pos",
-        "is_total",
-        f"if(is_total, '{TOTAL}', label1) AS label1",
-        f"if(is_total AND ({two_labels}), '{ALL_TYPES}', label2) AS label2",
-        *(f"cast(if(is_total, total_{name}, {name}) AS {to}) AS {name}" for name, to in _MEASURES.items()),
-        "total_sales",
-        "total_margin",
+    has_two_labels = F.col("summary_name").isin([summary.name for summary in summaries if len(summary.labels) == 2])
+    total_row = {
+        "label1": F.lit(TOTAL),
+        "label2": F.when(has_two_labels, ALL_TYPES),
+        **{name: F.col(f"total_{name}").cast(data_type) for name, data_type in _MEASURES.items()},
+    }
+    is_total = F.col("is_total")
+    return (
+        # Every row knows its summary's totals, so the leading row can bring the total row along.
+        ranked.withColumn("is_total", F.expr("explode(if(row_pos = 1, array(true, false), array(false)))"))
+        .withColumns({name: F.when(is_total, total).otherwise(F.col(name)) for name, total in total_row.items()})
+        .select(
+            *scope,
+            "summary_name",
+            F.expr("if(is_total, 1, row_pos + 1) AS row_pos"),
+            "is_total",
+            *total_row,
+            margin_rate(),
+            coverage(),
+            ratio("sales", "total_sales").alias("sales_share"),
+            ratio("margin", "total_margin").alias("margin_share"),
+        )
     )
-    return rows.withColumns(
-        {
-            "qty": F.expr(f"if({shows_qty}, qty, null)"),
-            "margin_rate": margin_rate(),
-            "coverage": coverage(),
-            "sales_share": ratio("sales", "total_sales"),
-            "margin_share": ratio("margin", "total_margin"),
-        }
-    ).drop("total_sales", "total_margin")

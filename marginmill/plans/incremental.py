@@ -10,7 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginmill.functions.text import first_that_holds, trimmed
+from marginmill.functions.cases import first_that_holds
+from marginmill.functions.text import trimmed
 from marginmill.operators.costs import OVERRIDE, cost_waterfall, last_costed_row, override_costs
 from marginmill.operators.lines import line_margins, margin_sums
 from marginmill.operators.quality import LINE_KEY

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from marginmill.functions.cases import first_that_holds
 from marginmill.functions.numbers import exact_sums
-from marginmill.functions.text import first_that_holds, trimmed
+from marginmill.functions.text import trimmed
 from marginmill.operators.costs import with_trimmed_codes
 from marginmill.operators.lines import (
     OUTLIER_THRESHOLD,
