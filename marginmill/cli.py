@@ -18,7 +18,7 @@ from marginmill.plans.printing import export_report, run_month_report
 from marginmill.plans.report import Report, run_report, run_report_from_folders, write_uncovered
 from marginmill.queries.catalog import all_queries
 from marginmill.queries.inputs import Inputs
-from marginmill.schemas import BASE_CURRENCY, CURRENCIES
+from marginmill.schemas import BASE_CURRENCY, CURRENCIES, SchemaError
 from marginmill.session import start_session
 from marginmill.sources.decoding import OK
 from marginmill.sources.files import read_ledger_folders, read_override_folder, read_workbook_folder
@@ -117,7 +117,10 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = parser().parse_args(argv)
-    args.command(start_session(), args)
+    try:
+        args.command(start_session(), args)
+    except (SchemaError, FileExistsError) as refusal:
+        raise SystemExit(f"marginmill: {refusal}") from refusal
 
 
 def _present(result: Report, args: argparse.Namespace) -> None:

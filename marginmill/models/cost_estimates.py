@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.functions.numbers import ratio
+from marginmill.models.tokens import token_encoder
 from marginmill.operators.costs import NO_COST, UNIT
 from marginmill.operators.lines import sales_lines, with_report_labels
 from marginmill.schemas import BASE_CURRENCY, in_currency
@@ -36,16 +36,17 @@ def estimate_missing_costs(deliveries: DataFrame, costs: DataFrame, currency: st
     training = items.where(f"cost_source = '{UNIT}'").withColumn("markup", F.expr("log_price - ln(known_cost)"))
     wanted = items.where(f"cost_source != '{UNIT}'")
 
+    # In whole percent the markups take a few thousand values at most, so their exact percentiles are cheap.
     count, spread, bounds = training.agg(
-        F.count("*"), F.stddev_pop("markup"), F.percentile_approx("markup", list(_CLIP_QUANTILES))
+        F.count("*"), F.stddev_pop("markup"), F.percentile(F.expr("floor(markup * 100)"), list(_CLIP_QUANTILES))
     ).first()
     if count:
         # Spark divides the penalty by the spread of the target and multiplies it by the number of rows.
         ridge = LinearRegression(
             labelCol="markup", solver="normal", standardization=False, regParam=_PRIOR_ITEMS * spread / count
         )
-        encoder = CountVectorizer(inputCol="labels", outputCol="features", vocabSize=_MODELLED_LABELS)
-        clipped = F.least(F.greatest("markup", F.lit(bounds[0])), F.lit(bounds[1]))
+        encoder = token_encoder(training, "labels", "features", _MODELLED_LABELS)
+        clipped = F.least(F.greatest("markup", F.lit(bounds[0] / 100)), F.lit((bounds[1] + 1) / 100))
         wanted = Pipeline(stages=[encoder, ridge]).fit(training.withColumn("markup", clipped)).transform(wanted)
     else:
         wanted = wanted.withColumn("prediction", F.lit(None).cast("double"))

@@ -6,11 +6,12 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginmill.models.tokens import token_encoder
 from marginmill.operators.costs import with_trimmed_codes
 from marginmill.operators.invoices import IS_PURCHASE
 from marginmill.scale.joins import lookup
@@ -43,13 +44,7 @@ def classify_incidental_lines(invoices: DataFrame, labelled_before: date) -> Dat
     count, share = training.agg(F.count("*"), F.avg("label")).first()
     if count and 0 < share < 1:
         steps = [
-            CountVectorizer(
-                inputCol="words",
-                outputCol="memo",
-                binary=True,
-                vocabSize=_MEMO_WORDS,
-                minDF=min(_MIN_LINES_PER_WORD, count),
-            ),
+            token_encoder(training, "words", "memo", _MEMO_WORDS, _MIN_LINES_PER_WORD),
             VectorAssembler(inputCols=[*_SIGNALS, "memo"], outputCol="features"),
             LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4),
         ]
@@ -73,7 +68,6 @@ def _features(purchases: DataFrame) -> DataFrame:
         .where("lines_on_invoice > 1")
     )
     in_context = lookup(lookup(lines, by_item, ["item_code"]), by_invoice, ["invoice_no", "item_code"], profile=lines)
-    # The leading space gives every line the empty word, so the vocabulary is never empty.
-    words = F.split(F.lower(F.concat_ws(" ", F.lit(""), "memo")), r"[^\p{L}\p{N}]+")
+    words = F.regexp_extract_all(F.expr("lower(coalesce(memo, ''))"), F.lit(r"([\p{L}\p{N}]+)"))
     signals = (F.expr(f"double({formula}) AS {name}") for name, formula in _SIGNALS.items())
     return in_context.select("line_id", "label", words.alias("words"), *signals)

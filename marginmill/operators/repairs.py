@@ -76,15 +76,14 @@ def similar_item_costs(
 
 def renamed_item_costs(costs: DataFrame, renames: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
     """For each renamed code without a cost, the cost of the code that is the fewest renames away."""
-    links = rename_links(renames)
-    donors = stage(
-        costs.where(F.col("currency").isin(*currencies)).selectExpr("currency", "item_code AS source", "unit_cost")
+    # Each currency has its own donors, so a node is a code in a currency.
+    links = (
+        rename_links(renames)
+        .withColumn("currency", F.explode(F.lit(list(currencies))))
+        .selectExpr(*(f"struct(currency, {end} AS item_code) AS {end}" for end in ("node", "neighbour")))
     )
-    nearest = nearest_sources(links, donors.selectExpr("currency", "source AS node"), layer="currency")
-    linked_codes = links.selectExpr("explode(array(node, neighbour)) AS node").distinct()
-    return (
-        linked_codes.withColumn("currency", F.explode(F.lit(list(currencies))))
-        .join(lookup(nearest, donors, ["currency", "source"]), ["currency", "node"], "left")
-        .where("hops IS NULL OR hops > 0")
-        .selectExpr("currency", "node AS item_code", "source AS donor_code", "int(hops) AS hops", "unit_cost")
+    donors = stage(costs.selectExpr("struct(currency, item_code) AS source", "unit_cost"))
+    nearest = nearest_sources(links, donors.selectExpr("source AS node")).where("hops IS NULL OR hops > 0")
+    return lookup(nearest, donors, ["source"]).selectExpr(
+        "node.*", "source.item_code AS donor_code", "int(hops) AS hops", "unit_cost"
     )

@@ -52,32 +52,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame, layer: str) -> DataFrame:
-    """For each linked node and layer: the ``source`` fewest ``hops`` away, the smallest one on a tie.
+def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each linked ``node``: the ``source`` fewest ``hops`` away, the smallest one on a tie, or nulls.
 
-    ``sources`` has the columns ``node`` and ``layer``; each layer is a search of its own over the same links.
-    Nodes that reach no source are left out. Distances spread over whole chains at a time, so the number of
-    passes depends on the forks along a route and not on its length.
+    ``sources`` has the column ``node``. Distances spread over whole chains at a time, so the number of passes
+    depends on the forks along a route and not on its length.
     """
     edges = stage(both_ways(links))
-    linked = sources.join(edges.select("node").distinct(), "node", "left_semi")
-    best = stage(linked.selectExpr(layer, "node", "0L AS hops", "node AS source", "true AS improved"))
+    nodes = edges.select("node").distinct()
+    starts = nodes.join(sources, "node", "left_semi")
+    best = stage(starts.selectExpr("node", "0L AS hops", "node AS source", "true AS improved"))
     chains = _chains(edges, stops=best.select("node"))
     while not (frontier := best.where("improved")).isEmpty():
-        reached = frontier.selectExpr(layer, "node AS far_end", "hops AS hops_beyond", "source")
+        reached = frontier.selectExpr("node AS far_end", "hops AS hops_beyond", "source")
         offers = (
             lookup(chains, reached, ["far_end"])
             .where("source IS NOT NULL")
-            .selectExpr(layer, "node", "hops + hops_beyond AS hops", "source", "true AS improved")
+            .selectExpr("node", "hops + hops_beyond AS hops", "source", "true AS improved")
         )
         # False sorts first, so an offer that only equals the known route does not count as an improvement.
         best = stage(
             offers.unionByName(best.withColumn("improved", F.lit(False)))
-            .groupBy(layer, "node")
+            .groupBy("node")
             .agg(F.expr("min(struct(hops, source, improved)) AS route"))
-            .select(layer, "node", "route.*")
+            .select("node", "route.*")
         )
-    return best.drop("improved")
+    return nodes.join(best.drop("improved"), "node", "left")
 
 
 def _chains(edges: DataFrame, stops: DataFrame) -> DataFrame:

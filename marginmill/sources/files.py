@@ -54,7 +54,10 @@ def read_override_folder(spark: SparkSession, folder: str | None) -> DataFrame |
 
 
 def stream_workbook_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The .xlsx files that arrive in a folder, as a stream. A file's id is the hash of its path."""
+    """The .xlsx files that arrive in a folder, as a stream. A file's id is the hash of its path.
+
+    Move files into the folder only when they are complete. Spark passes over those without any bytes.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("pathGlobFilter", "*.xlsx")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -17,6 +17,15 @@ T = TypeVar("T")
 # Just under the 1,048,576 rows that a spreadsheet opens.
 ROWS_PER_SHEET = 1_000_000
 
+# Commas, quotes, line breaks and padding all survive, in the way that spreadsheets expect.
+_LOSSLESS_CSV = {
+    "header": True,
+    "quoteAll": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def own_table_path(spark: SparkSession, output: str, table: str) -> str:
     """``output/table``, provided that it is new or was written by this library.
@@ -53,10 +62,12 @@ def replace_partitions(
     return _read_back(rows, path)
 
 
-def replace_csv(rows: DataFrame, output: str, table: str) -> None:
-    """Store ``rows`` as the CSV files of ``output/table``, in a dialect that spreadsheets read without loss."""
-    dialect = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    writer = rows.write.mode("overwrite").options(**dialect, maxRecordsPerFile=ROWS_PER_SHEET)
+def replace_csv(
+    rows: DataFrame, output: str, table: str, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_SHEET
+) -> None:
+    """Store ``rows`` as CSV files that each have a header, replacing the partitions they fall in or else the table."""
+    writer = rows.write.mode("overwrite").options(**_LOSSLESS_CSV, maxRecordsPerFile=rows_per_file)
+    writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.csv(own_table_path(rows.sparkSession, output, table))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
@@ -26,7 +27,7 @@ from marginmill.plans.landing import land_files
 from marginmill.plans.printing import export_override_proposals
 from marginmill.plans.validation import validate_deliveries
 from marginmill.queries.catalog import cross_check_sql
-from marginmill.queries.reports import workbook_margin_report
+from marginmill.queries.reports import formatted_report_export, workbook_margin_report
 from marginmill.sources.exports import OVERRIDE_EXPORT
 from marginmill.sources.files import read_override_folder
 from tests.support import example as example_rows
@@ -42,9 +43,13 @@ def files_of_month(output: str, month: date) -> set[Path]:
 
 
 def printed_files(output: str, month: date, currency: str, summary: str) -> list[list[list[str]]]:
-    folder = Path(output, f"printed_summaries/report_month={month}/currency={currency}/summary_name={summary}")
-    texts = [file.read_bytes().decode() for file in sorted(folder.glob("part-*"))]
-    return [list(csv.reader(text.splitlines(keepends=True))) for text in texts]
+    files = sorted(Path(output, f"printed_{summary}/report_month={month}/currency={currency}").glob("*.csv"))
+    return [csv_records(file) for file in files]
+
+
+def csv_records(file: Path) -> list[list[str]]:
+    with file.open(encoding="utf-8", newline="") as text:
+        return list(csv.reader(text))
 
 
 def test_a_rerun_replaces_its_month_everywhere_and_touches_no_other(spark, example, output):
@@ -102,7 +107,7 @@ def test_a_closed_month_is_never_redone_and_a_half_written_one_is(spark, example
 
 
 def test_printed_files_keep_awkward_labels_their_order_and_a_header_each(spark, example, output):
-    buyers = ['Smith, "Bob"', "two\nlines", " padded ", "", "back\\slash", "\N{TRACTOR}"]
+    buyers = ['Smith, "Bob"', "two\nlines", "a\rb\r\nc", " padded ", "", "back\\slash", "\N{TRACTOR}"]
     rows = [{"buyer": buyer, "item_code": "A", "qty": 1, "amount_idr": 9_000 - no} for no, buyer in enumerate(buyers)]
     uncosted_in_usd = {"buyer": None, "item_code": "H", "amount_usd": 1}
     deliveries = table(spark, schemas.DELIVERIES, [*rows, uncosted_in_usd])
@@ -117,6 +122,15 @@ def test_printed_files_keep_awkward_labels_their_order_and_a_header_each(spark,
     assert header[:7] == ["Product", "Type", "Q'ty", "Sales(USD)", "Margin(USD)", "Margin(%)", "Coverage(%)"]
 
 
+def test_the_printed_files_hold_every_formatted_row_in_order(large_scale, data_dir, output):
+    reports = defaultdict(list)
+    for month, currency, summary, _, _, *texts in values(formatted_report_export(large_scale, data_dir, output)):
+        reports[month, currency, summary].append([text for text in texts if text is not None])
+    assert len(list(Path(output).glob("printed_*/*/currency=*"))) == len(reports)
+    for key, rows in reports.items():
+        assert [record for file in printed_files(output, *key) for record in file[1:]] == rows
+
+
 def test_a_month_without_lines_gives_empty_tables(example, output):
     month = run_month_report(example.deliveries, example.inventory_ledger, example.cost_overrides, 2020, 1, output)
     assert month.table(BRAND).isEmpty()
@@ -197,7 +211,7 @@ class TestCommandLine:
         assert total == ["TOTAL", "1,000", "380", "39.6%", "96.0%", "100.0%", "100.0%"]
         assert not files_of_month(output, JULY)
         [worklist] = Path(output, "printed_uncovered_by_code").glob("part-*")
-        assert worklist.read_text().splitlines() == [
+        assert [",".join(record) for record in csv_records(worklist)] == [
             "Item Code,Description,Brand,Type 3,Type 2,Qty,Sales_IDR,Rows",
             "G,g,b3,Tire,t1,4.000,30.0000,1",
         ]

@@ -101,19 +101,18 @@ class TestGraphs:
         assert all(set(nodes) == self.distances(links, name).keys() for name, nodes in members.items())
 
     def test_nearest_sources_agree_with_a_search_from_each(self, spark, links):
-        sources = [("x", node) for node in (links[0][0], "spoke 7", "spoke 10", "l1", "l3", links[-1][0], links[-2][1])]
-        sources += [("y", node) for node in (links[200][0], links[402][0], "hub")]
-        best = {}
-        for layer, source in sources:
+        sources = [links[0][0], links[202][0], "spoke 7", "spoke 10", "l1", "l3", links[-1][0], links[-2][1]]
+        routes = {node: [] for link in links for node in link}
+        for source in sources:
             for node, hops in self.distances(links, source).items():
-                best[layer, node] = min(best.get((layer, node), (hops, source)), (hops, source))
+                routes[node].append((hops, source))
 
         nearest = nearest_sources(
             spark.createDataFrame(links, ["node", "neighbour"]),
-            spark.createDataFrame([*sources, ("x", "unlinked")], ["layer", "node"]),
-            "layer",
+            spark.createDataFrame([(source,) for source in [*sources, "unlinked"]], ["node"]),
         )
-        assert values(nearest, "layer node hops source") == sorted((*key, *route) for key, route in best.items())
+        expected = [(node, *min(routes[node], default=(None, None))) for node in sorted(routes)]
+        assert values(nearest, "node hops source") == expected
 
 
 class TestClosestMatches:
