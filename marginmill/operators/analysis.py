@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +12,10 @@ from marginmill.functions.months import month_label, month_number
 from marginmill.functions.numbers import difference, exact_sum, exact_sums, price_times_sum, ratio
 from marginmill.operators.lines import line_weight, margin_rate, margin_sums, sales_lines, with_report_labels
 from marginmill.scale.ordering import ordered_sums
+from marginmill.scale.sizes import fits_one_task
 from marginmill.scale.sketches import merge_with_total
 from marginmill.schemas import AMOUNT_SUM, MARGIN, QUANTITY_SUM
+from marginmill.storage.scratch import stage
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%, which puts a 5% error six deviations away.
 _SKETCH_BITS = 14
@@ -110,33 +112,30 @@ def margin_cube(priced: DataFrame) -> DataFrame:
     """Sums per currency for all 16 subsets of month, brand, product and buyer.
 
     ``rolled_up`` adds 8, 4, 2 and 1 for those four being summed over, which tells such a null from a missing
-    label. The lines are summed to the finest cells first, and the half of the cube without buyers is built
-    from the far fewer cells that remain once buyers are summed over.
+    label. The lines are summed once, to the finest cells. The half of the cube without buyers is built from the
+    far fewer cells that remain when buyers are summed over.
     """
-    coarse = ["report_month", "brand", "type3"]
-    subsets = [subset for size in range(len(coarse) + 1) for subset in combinations(coarse, size)]
+    bits = {"report_month": 8, "brand": 4, "type3": 2}
     sums = [*exact_sums(line_count="bigint"), *margin_sums()]
-    by_buyer = priced.withColumn("line_count", line_weight(priced)).groupBy("currency", *coarse, "buyer").agg(*sums)
-    over_buyers = by_buyer.groupBy("currency", *coarse).agg(*sums)
-    cells = by_buyer.withColumn("all_buyers", F.lit(0)).unionByName(
-        over_buyers.withColumn("all_buyers", F.lit(1)), allowMissingColumns=True
-    )
-    fixed = ["currency", "all_buyers", "buyer"]
-    return (
-        cells.groupingSets([[*fixed, *subset] for subset in subsets], *fixed, *coarse)
-        .agg(F.grouping_id().alias("summed_over"), *sums)
-        .select(
-            "currency",
-            F.expr("int(summed_over * 2 + all_buyers) AS rolled_up"),
-            *coarse,
-            "buyer",
-            "line_count",
-            "sales",
-            "costed_sales",
-            "margin",
-            margin_rate(),
+
+    def coarser(cells: DataFrame) -> DataFrame:
+        return (
+            cells.withColumn("rolled_up", F.expr("explode(sequence(rolled_up + 2, 15, 2))"))
+            .withColumns({name: F.expr(f"if(rolled_up & {bit} = 0, {name}, null)") for name, bit in bits.items()})
+            .groupBy("currency", "rolled_up", *bits, "buyer")
+            .agg(*sums)
         )
+
+    lines = priced.withColumns({"line_count": line_weight(priced), "rolled_up": F.lit(0)})
+    by_buyer = stage(lines.groupBy("currency", "rolled_up", *bits, "buyer").agg(*sums))
+    over_buyers = stage(
+        by_buyer.groupBy("currency", *bits).agg(*sums).selectExpr("*", "string(null) AS buyer", "1 AS rolled_up")
     )
+    # No buyer has more cells than all buyers together. If those fit one task, each buyer's cells can be brought
+    # together first, and their seven copies are then summed in place instead of being shuffled.
+    clustered = by_buyer.repartition("currency", "buyer") if fits_one_task(over_buyers) else by_buyer
+    parts = [coarser(clustered), coarser(over_buyers), by_buyer, over_buyers]
+    return reduce(DataFrame.unionByName, parts).select("*", margin_rate())
 
 
 def buyer_item_reach(deliveries: DataFrame) -> DataFrame:

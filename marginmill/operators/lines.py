@@ -93,21 +93,28 @@ def pooled_margins(
     lists further aggregates to keep per pool.
     """
     lines = with_report_labels(sales_lines(deliveries, period))
-    amounts = _amounts(currencies)
-    measures = ["qty", *amounts.values()]
-    gaps = [F.expr(f"{name} IS NULL AS lacks_{name}") for name in measures]
-    pools = (
-        lines.groupBy("report_month", "item_code", *labels, *gaps)
-        .agg(F.expr("count(*) AS line_count"), *(F.expr(f"sum({name}) AS {name}") for name in measures), *also)
-        .drop(*(f"lacks_{name}" for name in measures))
-    )
+    pools = pool_lines(lines, labels, currencies, also)
     return (
-        _with_costs(pools, costs, "currency", amounts, profile=lines)
+        _with_costs(pools, costs, "currency", _amounts(currencies), profile=lines)
         .withColumn("cost_amount", price_times_sum("unit_cost", "qty"))
         .withColumn("margin", difference("sales", "cost_amount"))
     )
 
 
+def pool_lines(
+    lines: DataFrame, labels: Sequence[str] = (), currencies: Sequence[str] = CURRENCIES, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Sum sales lines that share month, item code and labels, and that lack the same quantity or amounts."""
+    measures = ["qty", *_amounts(currencies).values()]
+    gaps = {f"lacks_{name}": F.isnull(name) for name in measures}
+    return (
+        lines.withColumns(gaps)
+        .groupBy("report_month", "item_code", *labels, *gaps)
+        .agg(F.count("*").alias("line_count"), *(F.sum(name).alias(name) for name in measures), *also)
+        .drop(*gaps)
+    )
+
+
 def line_weight(priced: DataFrame) -> Column:
     """How many lines a priced row stands for."""
     return F.col("line_count") if "line_count" in priced.columns else F.lit(1)

@@ -78,7 +78,7 @@ class VersionedTable:
         self._versions.publish_text(f"{batch_no:020}.json", json.dumps({"part": part, "folders": folders}))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current state does not use. They can go once no reader needs an earlier state."""
+        """Folders that the current state does not use. They can go while no merge or older read is running."""
         current = set(self._latest(self.batch_numbers())["folders"].values())
         return [
             f"{self._path}/data/{write}/{name}"

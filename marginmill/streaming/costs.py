@@ -12,7 +12,7 @@ from marginmill.functions.numbers import difference, exact_sums, price_times_sum
 from marginmill.functions.text import trimmed
 from marginmill.operators.costs import OVERRIDE, cost_waterfall, last_costed_row, override_costs
 from marginmill.operators.invoices import invoice_costs
-from marginmill.operators.lines import sales_lines
+from marginmill.operators.lines import pool_lines, sales_lines
 from marginmill.schemas import (
     AMOUNT_SUM,
     COST_OVERRIDES,
@@ -104,16 +104,15 @@ class SnapshotMargins:
     def _apply_batch(self, arrivals: DataFrame, batch_no: int, manual: DataFrame) -> None:
         amounts = ", ".join(f"'{currency}', {in_currency('amount', currency)}" for currency in CURRENCIES)
         sold = (
-            sales_lines(arrivals)
-            .selectExpr("report_month", "item_code", "qty", f"stack({len(CURRENCIES)}, {amounts}) AS (currency, sales)")
+            pool_lines(sales_lines(arrivals))
+            .selectExpr("*", f"stack({len(CURRENCIES)}, {amounts}) AS (currency, sales)")
             .selectExpr(
-                "*",
-                "1 AS line_count",
+                *self.KEY,
+                "line_count",
+                "sales",
                 "if(qty IS NOT NULL, sales, null) AS measured_sales",
                 "if(sales IS NOT NULL, qty, null) AS measured_qty",
             )
-            .groupBy(*self.KEY)
-            .agg(*exact_sums(**self.SUMS))
         )
         costed = (
             cost_waterfall(arrivals.where("snapshot_month IS NOT NULL"))
