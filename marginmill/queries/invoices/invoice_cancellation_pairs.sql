@@ -11,7 +11,6 @@ WITH lines AS (
 )
 SELECT c.line_id, c.item_code, p.line_id AS purchase_line_id, (c.invoice_date - p.invoice_date)::INT AS days_between
 FROM (FROM lines WHERE step = -1) c
-LEFT JOIN (FROM lines WHERE step = 1) p
+ASOF LEFT JOIN (FROM lines WHERE step = 1) p
     ON p.supplier_name = c.supplier_name AND p.item_code = c.item_code AND p.size = c.size AND p.price = c.price
-    AND p.position < c.position AND p.balance = c.balance + 1
-QUALIFY row_number() OVER (PARTITION BY c.line_id ORDER BY p.position DESC) = 1
+    AND p.balance = c.balance + 1 AND c.position > p.position

@@ -27,9 +27,9 @@ def ordered_sums(
 ) -> DataFrame:
     """Add ``row_pos``, from 1 within each scope, and ``running_<m>`` and ``total_<m>`` for each measure.
 
-    An empty ``scope`` takes all rows as one. ``order`` must leave no ties, and measures must not be null. Spark
-    skips the work for added columns that the caller does not use. The column ``slice_no`` rises with the order,
-    and no slice outgrows a task.
+    An empty ``scope`` takes all rows as one. ``order`` must leave no ties, and a running sum needs a measure
+    without nulls. Spark skips the work for added columns that the caller does not use. The column ``slice_no``
+    rises with the order, and no slice outgrows a task.
 
     Set ``few_scopes`` if the number of scopes is bounded, as months and currencies are. There is then at most
     one carry per scope and partition boundary, and these are broadcast.

@@ -27,7 +27,9 @@ MISSING_HEADER = "missing_header"
 BAD_DATE = "bad_date"
 
 _ROWS_PER_BATCH = 10_000
+# What day numbers count from, normally and in a workbook that is set to the 1904 date system.
 _DAY_ZERO = datetime(1899, 12, 30)
+_DAY_ZERO_1904 = datetime(1904, 1, 1)
 _DATE_TEXT = re.compile(r"\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?", re.ASCII)
 # What a cut-off or foreign file can raise while it is unzipped, parsed and its parts are looked up.
 _BROKEN_FILE = (
@@ -69,6 +71,15 @@ class Layout:
         return [*self.headers, *self.letters]
 
 
+@dataclass(frozen=True)
+class Sheet:
+    """The rows of an opened file. Those of a CSV file have no sheet name."""
+
+    rows: Rows
+    name: str | None = None
+    day_zero: datetime = _DAY_ZERO
+
+
 def batch_decoder(layout: Layout, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A ``mapInArrow`` function that turns rows with ``file_bytes`` into the records of :func:`decode_file`."""
 
@@ -84,10 +95,8 @@ def batch_decoder(layout: Layout, schema: pa.Schema) -> Callable[[Iterator[pa.Re
 def decode_file(content: bytes, layout: Layout) -> list[dict]:
     """A verdict on the file, followed, if its ``status`` is ok, by one record per data row."""
     try:
-        if layout.sheet_prefix is None:
-            return _judge(csv_rows(content), layout)
-        sheet_name, rows = open_sheet(content, layout.sheet_prefix)
-        return _judge(rows, layout, sheet_name)
+        is_csv = layout.sheet_prefix is None
+        return _examine(Sheet(csv_rows(content)) if is_csv else open_sheet(content, layout.sheet_prefix), layout)
     except _BROKEN_FILE as error:
         return [{"status": UNREADABLE, "reason": f"{type(error).__name__}: {error}"}]
 
@@ -101,10 +110,12 @@ def csv_rows(content: bytes) -> Rows:
         yield number, {column: value for column, value in enumerate(record, start=1) if value}
 
 
-def open_sheet(content: bytes, prefix: str) -> tuple[str, Rows]:
-    """Name and rows of the first tab of an .xlsx file that has the prefix, or else of its first tab."""
+def open_sheet(content: bytes, prefix: str) -> Sheet:
+    """The first tab of an .xlsx file that has the prefix, or else its first tab."""
     archive = zipfile.ZipFile(io.BytesIO(content))
-    tabs = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")
+    workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+    is_1904 = any(settings.get("date1904") in ("1", "true") for settings in workbook.findall("{*}workbookPr"))
+    tabs = workbook.findall("{*}sheets/{*}sheet")
     tab = next((tab for tab in tabs if tab.attrib["name"].startswith(prefix)), tabs[0])
     [link_id] = (value for name, value in tab.attrib.items() if name.endswith("}id"))
     parts, strings = {}, []
@@ -112,7 +123,8 @@ def open_sheet(content: bytes, prefix: str) -> tuple[str, Rows]:
         part = parts[link.attrib["Id"]] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
         if link.attrib["Type"].endswith("/sharedStrings") and part in archive.namelist():
             strings = [_rich_text(item) for item in _elements(archive, part, "si")]
-    return tab.attrib["name"], _sheet_rows(_elements(archive, parts[link_id], "row"), strings)
+    rows = _sheet_rows(_elements(archive, parts[link_id], "row"), strings)
+    return Sheet(rows, tab.attrib["name"], _DAY_ZERO_1904 if is_1904 else _DAY_ZERO)
 
 
 def _with_origin(file: dict, layout: Layout) -> Iterator[dict]:
@@ -123,22 +135,22 @@ def _with_origin(file: dict, layout: Layout) -> Iterator[dict]:
     yield from (file | record for record in records)
 
 
-def _judge(rows: Rows, layout: Layout, sheet_name: str | None = None) -> list[dict]:
+def _examine(sheet: Sheet, layout: Layout) -> list[dict]:
     """Read the rows to their end, even after a fault, since a rejected file's rows are counted too."""
     columns, records, bad_dates = {}, [], []
-    for number, cells in rows:
+    for number, cells in sheet.rows:
         if number == layout.header_row:
             columns = _locate(layout, cells)
         elif number > layout.header_row and cells:
             record = {name: _as_text(cells[column]) for name, column in columns.items() if column in cells}
             for name in record.keys() & layout.dates:
                 try:
-                    record[name] = _as_moment(cells[columns[name]])
+                    record[name] = _as_moment(cells[columns[name]], sheet.day_zero)
                 except (ValueError, ArithmeticError):
                     bad_dates.append(f"row {number}: {record[name]!r} is not a date")
             records.append(record | {"source_row": number})
 
-    verdict = {"sheet_name": sheet_name, "data_rows": len(records)}
+    verdict = {"sheet_name": sheet.name, "data_rows": len(records)}
     missing = [text for name, text in layout.headers.items() if name not in (*columns, *layout.optional)]
     if missing:
         return [verdict | {"status": MISSING_HEADER, "reason": f"no column for {', '.join(missing)}"}]
@@ -221,9 +233,9 @@ def _as_text(value: Cell) -> str:
     return f"{whole}.{fraction}".rstrip("0").rstrip(".")
 
 
-def _as_moment(value: Cell) -> datetime:
+def _as_moment(value: Cell, day_zero: datetime) -> datetime:
     if isinstance(value, Decimal):
-        return _DAY_ZERO + timedelta(seconds=int((value * 86_400).quantize(1, ROUND_HALF_UP)))
+        return day_zero + timedelta(seconds=int((value * 86_400).quantize(1, ROUND_HALF_UP)))
     if not _DATE_TEXT.fullmatch(value):
         raise ValueError(value)
     return datetime.fromisoformat(value)

@@ -45,7 +45,7 @@ class Raw(str):
     """A cell given as XML, from just after its address to just before its end tag."""
 
 
-def workbook(sheets: Mapping[str, Sequence[Sequence]]) -> bytes:
+def workbook(sheets: Mapping[str, Sequence[Sequence]], settings: str = "") -> bytes:
     """An .xlsx file with these tabs, whose parts are numbered in the opposite order. Text is shared."""
     strings: list[str] = []
 
@@ -70,7 +70,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]]) -> bytes:
         links += f'<Relationship Id="r{position}" Type="{_LINKS}/worksheet" Target="{target}"/>'
     shared = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in strings)
     parts["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}">{shared}</sst>'
-    parts["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+    index = f"<workbookPr {settings}/><sheets>{tabs}</sheets>"
+    parts["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{index}</workbook>'
     parts["xl/_rels/workbook.xml.rels"] = f'<Relationships xmlns="{_PACKAGE}">{links}</Relationships>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -3,11 +3,12 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from marginmill import SchemaError, Tables, resolve_costs, resolve_monthly_costs
 from marginmill.operators.costs import cost_history
 from marginmill.operators.quality import override_audit
-from marginmill.schemas import COST_OVERRIDES, INVENTORY_LEDGER, LEDGER_SNAPSHOTS
+from marginmill.schemas import COST_OVERRIDES, INVENTORY_LEDGER, LEDGER_CELLS, LEDGER_SNAPSHOTS
 from tests.support.rows import records, table, values
 
 JANUARY, FEBRUARY, MARCH, APRIL, MAY = (date(2026, month, 1) for month in range(1, 6))
@@ -61,6 +62,13 @@ def test_a_missing_override_table_means_no_overrides(spark, example, tmp_path):
     assert resolve_costs(example.inventory_ledger, overrides).count() == 10
 
 
+def test_a_ledger_stored_with_numeric_cells_gives_the_same_costs(spark, example, tmp_path):
+    numeric = example.inventory_ledger.withColumns({cell: F.col(cell).try_cast("double") for cell in LEDGER_CELLS})
+    numeric.write.parquet(f"{tmp_path}/inventory_ledger.parquet")
+    costs = resolve_costs(Tables(spark, tmp_path).inventory_ledger, example.cost_overrides)
+    assert values(costs) == values(example.costs)
+
+
 def test_a_ledger_without_one_of_its_cells_is_refused(example):
     with pytest.raises(SchemaError, match="landed_amount"):
         resolve_costs(example.inventory_ledger.drop("landed_amount"))

@@ -56,6 +56,12 @@ def test_every_kind_of_cell_is_read(spark, output):
     ]
 
 
+def test_day_numbers_follow_the_workbooks_date_system():
+    content = workbook({"6.2.1": delivery_sheet([{"delivery_ts": 44712}])}, settings='date1904="1"')
+    _, line = decode_file(content, DELIVERY_EXPORT.layout)
+    assert line["delivery_ts"] == datetime(2026, 6, 1)
+
+
 def test_bad_files_are_quarantined_and_do_not_stop_the_others(spark, output):
     good = delivery_sheet([{"delivery_ts": "2026-06-01", "buyer": "kept"}])
     with_footer = [*good, [], [None, "", Raw(' s="1">')], [None] * 20 + ["footer"]]

@@ -224,6 +224,16 @@ class TestCommandLine:
         shown = capsys.readouterr().out
         assert "broken.xlsx" in shown and "june.xlsx" not in shown
 
+    def test_a_table_without_a_needed_column_ends_the_run_with_a_plain_message(self, example, tmp_path, output):
+        example.deliveries.drop("qty").write.parquet(f"{tmp_path}/deliveries.parquet")
+        with pytest.raises(SystemExit, match="deliveries lacks required columns: qty"):
+            main(["report", "--data", str(tmp_path), "--output", output])
+
+    def test_landing_without_overrides_leaves_the_manual_item_uncovered(self, spark, export_options, output, capsys):
+        main(["land", *export_options, "--output", output])
+        main(["uncovered", "--data", output, "--output", output])
+        assert "|140.0000|3|3|" in capsys.readouterr().out.replace(" ", "")
+
     def test_a_query_is_saved_under_its_name(self, spark, example, output):
         main(["query", "cost_table", "--data", example.folder, "--output", output])
         assert values(spark.read.parquet(f"{output}/cost_table")) == values(example.costs)
