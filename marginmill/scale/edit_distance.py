@@ -20,18 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.scale.joins import lookup
+from marginmill.scale.sizes import spread
 from marginmill.storage.scratch import stage
 
 _SEGMENTS_PER_EDIT = 3
+# The most comparisons that one signature may cost its task.
+_MOST_PAIRS = 100_000
 # The longest rest that is matched by deletion; it has 137 variants for two edits.
 _SHORT_REST = 16
+# Each text turns into about a hundred signatures, so tasks get about a hundredth of the usual input.
+_BYTES_PER_TASK = 1 << 20
 
 
 def closest_matches(probes: DataFrame, known: DataFrame, max_edits: int, crowd_size: int = 64) -> DataFrame:
     """For each ``probe`` with a known text within ``max_edits``: the least ``edit_count`` and that text's ``entry``.
 
     ``probes`` has the column ``text``; ``known`` has ``text`` and ``entry``, of which the greatest wins a tie.
-    Edits count code points. ``crowd_size`` decides only how the work is done; no result depends on it.
+    Edits count code points. A signature is a crowd from ``crowd_size`` comparisons per text on; that decides only
+    how the work is done, and no result depends on it.
     """
     if not 1 <= max_edits <= 4:
         raise ValueError(f"max_edits must be from 1 to 4, not {max_edits}")
@@ -44,6 +50,7 @@ def closest_matches(probes: DataFrame, known: DataFrame, max_edits: int, crowd_s
         .agg(F.max("entry").alias("entry"))
         .selectExpr("*", "0L AS signature", "text AS rest", "int(null) AS size")
     )
+    is_crowded = f"probes * known > least({crowd_size} * (probes + known), {_MOST_PAIRS})"
     pairs = []
     while not pairs or not texts.isEmpty():
         signed = _blanked(texts, max_edits)
@@ -51,7 +58,7 @@ def closest_matches(probes: DataFrame, known: DataFrame, max_edits: int, crowd_s
             signed.groupBy("signature")
             .agg(F.expr("count_if(is_probe) AS probes"), F.expr("count_if(NOT is_probe) AS known"))
             .where("probes > 0 AND known > 0")
-            .selectExpr("signature", f"greatest(probes, known) > {crowd_size} AS crowded")
+            .selectExpr("signature", f"{is_crowded} AS crowded")
         )
         members = lookup(signed, shared, ["signature"])
         pairs.append(_pairs(members.where("is_probe AND NOT crowded"), members.where("NOT is_probe AND NOT crowded")))
@@ -94,7 +101,8 @@ def _blanked(texts: DataFrame, max_edits: int) -> DataFrame:
     kept, blanked = ", ".join(pieces[0::2]), ", ".join(pieces[1::2])
     implied_size = f"length(rest) - shift[{max_edits}]"
     return (
-        texts.withColumn("shift", F.expr(f"explode(if(is_probe, {any_shift}, {no_shift}))"))
+        spread(texts, "text", _BYTES_PER_TASK)
+        .withColumn("shift", F.expr(f"explode(if(is_probe, {any_shift}, {no_shift}))"))
         .where(f"{implied_size} >= 0 AND (size IS NULL OR size = {implied_size})")
         .withColumn("size", F.expr(implied_size))
         .withColumn("blanks", F.expr(f"explode({_arrays(combinations(range(segments), max_edits))})"))
@@ -112,7 +120,7 @@ def _pairs_by_deletion(crowds: DataFrame, max_edits: int) -> DataFrame:
     Known texts that differ only in the deleted places are interchangeable there, so the one with the greatest
     entry stands for them all.
     """
-    variants = crowds.withColumn("place_0", F.lit(1))
+    variants = spread(crowds, "text", _BYTES_PER_TASK).withColumn("place_0", F.lit(1))
     places = [f"place_{no}" for no in range(max_edits + 1)]
     for previous, place in pairwise(places):
         # The place just past the end deletes nothing.

@@ -1,4 +1,4 @@
-"""How large a DataFrame is, as far as Spark can tell without running it."""
+"""How large a DataFrame is, as far as Spark can tell without running it, and how many tasks it needs."""
 
 from __future__ import annotations
 
@@ -38,5 +38,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
+def spread(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
+    """Repartition ahead of a step that costs far more per byte than a scan, for which Spark sizes its tasks.
+
+    There is at least one task per core, and at most as many as in any other shuffle beyond that.
+    """
+    by_size = min(input_bytes(rows) // bytes_per_task, shuffle_partitions(rows))
+    return rows.repartition(max(by_size, rows.sparkSession.sparkContext.defaultParallelism), key)
+
+
 def _settings(rows: DataFrame) -> JavaObject:
     return rows.sparkSession._jsparkSession.sessionState().conf()

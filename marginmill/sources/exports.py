@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from marginmill.functions.numbers import parse_decimal
 from marginmill.operators.costs import read_cells, usable_prices
-from marginmill.scale.sizes import input_bytes, shuffle_partitions
+from marginmill.scale.sizes import spread
 from marginmill.schemas import COST_OVERRIDES, DELIVERIES, INVENTORY_LEDGER, LEDGER_CELLS, TableSchema
 from marginmill.sources import decoding
 from marginmill.sources.decoding import Layout
@@ -94,8 +94,8 @@ class Export:
         cells = {name: "timestamp_ntz" if name in self.layout.dates else "string" for name in self.layout.fields}
         records = TableSchema(self.kind, {**origin, "source_row": "bigint", **cells, **_VERDICT})
         schema = StructType.fromDDL(records.ddl)
-        spread = files.select(*origin, "file_bytes").repartition(_task_count(files), "file_id")
-        return spread.mapInArrow(decoding.batch_decoder(self.layout, to_arrow_schema(schema)), schema)
+        contents = spread(files.select(*origin, "file_bytes"), "file_id", _BYTES_PER_TASK)
+        return contents.mapInArrow(decoding.batch_decoder(self.layout, to_arrow_schema(schema)), schema)
 
     def rows(self, decoded: DataFrame) -> DataFrame:
         """The typed rows of the accepted files, identified by ``file_id`` and ``source_row``."""
@@ -116,12 +116,6 @@ class Export:
         )
 
 
-def _task_count(files: DataFrame) -> int:
-    """At least one task per core. An input of unknown size gets as many as any other shuffle."""
-    by_size = min(input_bytes(files) // _BYTES_PER_TASK, shuffle_partitions(files))
-    return max(by_size, files.sparkSession.sparkContext.defaultParallelism)
-
-
 def _typed_deliveries(cells: DataFrame) -> DataFrame:
     types = DELIVERIES.columns
     numbers = {name: parse_decimal(name, types[name]) for name in ("qty", "amount_idr", "amount_usd")}
