@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.scale.joins import lookup
-from marginmill.storage.scratch import stage
+from marginmill.storage.scratch import stage, workspace
+
+_PASSES_BY_NAME = 3
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -23,33 +25,41 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """One row per linked ``node`` with its ``component``, which is named after an arbitrary member.
+    """One row per linked ``node`` with its ``component``, which is named after its smallest member.
 
-    In each pass every node joins the member of its neighbourhood with the lowest hash, and links inside a
-    merged node vanish (randomised contraction; Boegeholz, Brand and Todor, 2020). The graph shrinks by a
-    constant factor each time, so the passes are logarithmic in number and ever cheaper.
+    In each pass every node joins the first member of its neighbourhood, and links inside a merged node vanish.
+    The first passes order the nodes by name, which collapses stars at once. Later ones order them by a hash
+    (randomised contraction; Boegeholz, Brand and Todor, 2020), which shrinks any graph by a constant factor, so
+    the passes are logarithmic in number and ever cheaper.
     """
-    edges = stage(both_ways(links))
-    merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        own, other = (f"struct(xxhash64({len(merges)}, {end}), {end} AS name)" for end in ("node", "neighbour"))
-        merged = stage(edges.groupBy("node").agg(F.expr(f"min(least({own}, {other})).name AS component")))
-        merges.append(merged)
-        # Renaming one end and turning the link around, twice, renames both ends.
-        renamed = edges
-        for _ in range(2):
-            renamed = lookup(renamed, merged, ["node"], profile=edges).selectExpr(
-                "neighbour AS node", "component AS neighbour"
-            )
-        edges = stage(renamed.where("node != neighbour").distinct())
-
-    components = merges.pop()
-    for merged in reversed(merges):
-        onward = components.selectExpr("node AS component", "component AS final")
-        components = stage(
-            lookup(merged, onward, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
-        )
-    return components
+    with workspace(links.sparkSession) as keep:
+        edges = stage(both_ways(links))
+        merges: list[DataFrame] = []
+        while not merges or not edges.isEmpty():
+            rank = "0" if len(merges) < _PASSES_BY_NAME else f"xxhash64({len(merges)}, {{}})"
+            own, other = (f"struct({rank.format(end)}, {end} AS name)" for end in ("node", "neighbour"))
+            merged = stage(edges.groupBy("node").agg(F.expr(f"min(least({own}, {other})).name AS component")))
+            merges.append(merged)
+            # Renaming one end and turning the link around, twice, renames both ends.
+            renamed = edges
+            for _ in range(2):
+                renamed = lookup(renamed, merged, ["node"], profile=edges).selectExpr(
+                    "neighbour AS node", "component AS neighbour"
+                )
+            edges = stage(renamed.where("node != neighbour").distinct())
+
+        components = merges[-1]
+        for merged in reversed(merges[:-1]):
+            onward = components.selectExpr("node AS component", "component AS final")
+            components = stage(_relabelled(merged, onward))
+        if len(merges) > _PASSES_BY_NAME:
+            smallest = stage(components.groupBy("component").agg(F.min("node").alias("final")))
+            components = _relabelled(components, smallest)
+        return keep(components)
+
+
+def _relabelled(components: DataFrame, finals: DataFrame) -> DataFrame:
+    return lookup(components, finals, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that the innermost open workspace has staged.
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -18,7 +24,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="marginmill-")
     if context.getCheckpointDir() is None:
@@ -43,7 +49,31 @@ def stage(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the estimate of its plan, which every join multiplies. Loops and lookup tables are
     staged so that the choice between broadcast and shuffle rests on measured bytes.
     """
+    return _stage(rows, _staged.get())
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are staged inside the block when it ends.
+
+    The block gets a function that stages a result which is to outlive it.
+    """
+    outer, own = _staged.get(), []
+    opened = _staged.set(own)
+    try:
+        yield lambda result: _stage(result, outer)
+    finally:
+        _staged.reset(opened)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, own):
+            folder.getFileSystem(settings).delete(folder, True)
+
+
+def _stage(rows: DataFrame, register: list[str] | None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
+    # The writer refuses a path that exists, so only a folder made right here is ever registered for removal.
     rows.write.parquet(path)
+    if register is not None:
+        register.append(path)
     return spark.read.schema(rows.schema).parquet(path)
