@@ -50,7 +50,7 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = 200_000,
     penalty: float = 3.0,
-    min_evidence: float = 15.0,
+    min_evidence: float = 6.63,
     min_ratio: float = 1.0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -60,7 +60,8 @@ def train_toxicity(
 
     Of more than ``max_examples`` labels, those with the lowest hash of their id are used. This bound lets the labels
     be broadcast, so the corpus is not shuffled. A ratio counts as zero if it is within ``min_ratio`` of that, or if
-    its G statistic is under ``min_evidence``. ``penalty`` weighs the squared weights against the summed loss.
+    its G statistic is under ``min_evidence``, by default the 1% level. ``penalty`` weighs the squared weights against
+    the summed loss.
 
     - Labels that are null or have no id or no document are ignored. Of several for one id, toxic wins.
     - A null text is empty. Documents that share an id are each an example.
