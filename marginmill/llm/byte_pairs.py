@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 from marginmill.llm.batches import flat_bytes, offsets_of, ranges
-from marginmill.llm.pretokens import PreTokenizer
+from marginmill.llm.pretokens import PreTokenizer, UnsupportedTokenizer
 
 # The more text is tokenized at once, the more of its pre-tokens are repeats that need no merging.
 TOKENIZER_CHUNK_BYTES = 4 << 20
@@ -19,13 +20,13 @@ _LONGEST_SIDE_BY_SIDE = 32
 
 
 class BytePairs:
-    """A byte-level BPE tokenizer from the text of a ``tokenizer.json``. Other kinds raise ``ValueError``."""
+    """A byte-level BPE tokenizer from the text of a ``tokenizer.json``. Other kinds are refused."""
 
     def __init__(self, definition: bytes):
         config = json.loads(definition)
         model = config["model"]
         if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
-            raise ValueError("the tokenizer is not a plain BPE model")
+            raise UnsupportedTokenizer("the tokenizer is not a plain BPE model")
         self._library = Tokenizer.from_buffer(definition)
         self.splitter = PreTokenizer(config, self._library)
         self._word_end = model["end_of_word_suffix"] or ""
@@ -36,7 +37,7 @@ class BytePairs:
         self._letters = [chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256)]
         ids = model["vocab"]
         if not all(letter in ids and letter + self._word_end in ids for letter in self._letters):
-            raise ValueError("the vocabulary lacks some single bytes")
+            raise UnsupportedTokenizer("the vocabulary lacks some single bytes")
         self._byte_ids = np.array([ids[letter] for letter in self._letters], np.int32)
         self._last_byte_ids = np.array([ids[letter + self._word_end] for letter in self._letters], np.int32)
 
@@ -93,3 +94,24 @@ class BytePairs:
             merged = [token.id for token in self._library.model.tokenize(spelled)]
             ids[offsets[owner] : offsets[owner] + len(merged)], counts[owner] = merged, len(merged)
         return pa.LargeListArray.from_arrays(offsets_of(counts), ids[ranges(offsets[:-1], counts)])
+
+
+class LibraryTokenizer:
+    """Any tokenizer of the ``tokenizers`` library, with the ``encode`` of :class:`BytePairs` but far slower."""
+
+    def __init__(self, definition: bytes):
+        self._library = Tokenizer.from_buffer(definition)
+        self._library.no_truncation()
+        self._library.no_padding()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._library.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids)))
+
+
+def any_tokenizer(definition: bytes) -> BytePairs | LibraryTokenizer:
+    """The fastest encoder that gives this tokenizer's ids."""
+    try:
+        return BytePairs(definition)
+    except UnsupportedTokenizer:
+        return LibraryTokenizer(definition)

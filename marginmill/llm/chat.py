@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginmill.llm.batches import chunks, offsets_of, share, with_fields
+from marginmill.llm.byte_pairs import TOKENIZER_CHUNK_BYTES, any_tokenizer
+from marginmill.llm.vocabularies import read_vocabulary
 from marginmill.scale.joins import lookup
 from marginmill.storage.scratch import stage
 
@@ -63,9 +69,10 @@ def rotate_perspectives(
 
     def rendered(message: Column) -> Column:
         is_own = message.speaker == F.col("perspective")
-        role = F.when(is_own, "assistant").when(message.speaker.isin(*system_speakers), "system")
-        head = F.concat(F.lit(template.start), role.otherwise(F.concat(F.lit("user name="), message.speaker)), F.lit("\n"))
-        return F.struct(head.alias("head"), F.concat(message.content, F.lit(template.end)).alias("body"), is_own.alias("own"))
+        user = F.concat(F.lit("user name="), message.speaker)
+        role = F.when(is_own, "assistant").when(message.speaker.isin(*system_speakers), "system").otherwise(user)
+        head, body = F.concat(F.lit(template.start), role, F.lit("\n")), F.concat(message.content, F.lit(template.end))
+        return F.struct(head.alias("head"), body.alias("body"), is_own.alias("own"))
 
     spans = """aggregate(
         messages,
@@ -90,6 +97,29 @@ def rotate_perspectives(
     return result.withColumn("n_loss_chars", F.expr("aggregate(loss_spans, 0, (n, span) -> n + span.end - span.start)"))
 
 
+def with_token_masks(dialogues: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add to rendered dialogues their ``token_ids``, and a ``loss_mask`` that is true for the tokens to learn.
+
+    The text is tokenized stretch by stretch, so no token lies partly inside a span.
+    """
+    tokenizer = share(dialogues.sparkSession, any_tokenizer(read_vocabulary(tokenizer_path)))
+
+    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        cuts = [[0, *(span[end] for span in own for end in ("start", "end")), None] for own in spans.to_pylist()]
+        stretches = [text[start:end] for text, own in zip(texts.to_pylist(), cuts) for start, end in pairwise(own)]
+        is_learnt = [no % 2 == 1 for own in cuts for no in range(len(own) - 1)]
+        ids, offsets = tokenizer.value.encode(pa.array(stretches, pa.string()))
+        first_token = offsets[offsets_of([len(own) - 1 for own in cuts])]
+        lists = [pa.ListArray.from_arrays(first_token, flat) for flat in (ids, np.repeat(is_learnt, np.diff(offsets)))]
+        return pa.StructArray.from_arrays(lists, ["token_ids", "loss_mask"])
+
+    @F.arrow_udf("token_ids array<int>, loss_mask array<boolean>")
+    def tokens(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.concat_arrays([masked(texts[rows], spans[rows]) for rows in chunks(texts, TOKENIZER_CHUNK_BYTES)])
+
+    return with_fields(dialogues, tokens.asNondeterministic()("text", "loss_spans"))
+
+
 def _harmless(text: Column, template: ChatTemplate) -> Column:
     return F.replace(text, F.lit(template.reserved), F.lit(f"{template.reserved[:1]} {template.reserved[1:]}"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.llm.batches import binary_array, chunks, offsets_of, on_all_cores, share
-from marginmill.llm.byte_pairs import TOKENIZER_CHUNK_BYTES, BytePairs
+from marginmill.llm.byte_pairs import TOKENIZER_CHUNK_BYTES, any_tokenizer
 from marginmill.llm.vocabularies import read_vocabulary
 
 ID_BYTES = 4
@@ -124,7 +124,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError(f"a sequence must hold at least one token, not {capacity}")
-    tokenizer = share(docs.sparkSession, BytePairs(read_vocabulary(tokenizer_path)))
+    tokenizer = share(docs.sparkSession, any_tokenizer(read_vocabulary(tokenizer_path)))
     texts = on_all_cores(docs.select(id_col, text_col).toDF("doc_id", "text"), "text")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:

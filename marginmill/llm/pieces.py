@@ -57,6 +57,7 @@ class PieceModel:
 
         self._splits_words = not any(re.search(f"[^{_SPACE}]{_SPACE}", piece) for piece in self._ids)
         self._adds_space = library.normalize("a").startswith(_SPACE)
+        self._spellings = pa.array(map(self._spelling, range(len(self._pieces))), pa.large_binary())
         self._words: dict[bytes, bytes] = {}
         self._neighbours: dict[int, bool] = {}
 
@@ -85,8 +86,6 @@ class PieceModel:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
-        if not hasattr(self, "_spellings"):
-            self._spellings = pa.array(map(self._spelling, range(len(self._pieces))), pa.large_binary())
         flat = ids.flatten().cast(pa.int64()).fill_null(-1).to_numpy()
         flat = np.where((flat >= 0) & (flat < len(self._pieces)), flat, self._unknown)
         data, offsets = flat_bytes(self._spellings.take(flat))
@@ -159,10 +158,13 @@ class PieceModel:
     def _merged(self, text: str) -> list[str]:
         """What BPE makes of one piece or two: the best-scoring pair merges first, and of equal ones the leftmost."""
         symbols, ids, scores = list(text), self._ids, self._scores
-        while pairs := [(-scores[ids[pair]], at) for at, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in ids]:
-            at = min(pairs)[1]
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
+        while True:
+            joined = enumerate(map(str.__add__, symbols, symbols[1:]))
+            merges = [(-scores[ids[piece]], at, piece) for at, piece in joined if piece in ids]
+            if not merges:
+                return symbols
+            _, at, piece = min(merges)
+            symbols[at : at + 2] = [piece]
 
 
 def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", output_col: str = "ids") -> DataFrame:

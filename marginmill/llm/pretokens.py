@@ -32,21 +32,25 @@ _LOWER_CASE = {
     ],
 }
 # The first byte of the first combining mark. Below it, text is in NFC and every Unicode version has the same cases.
-_FIRST_MARK_BYTE = "̀".encode()[0]
+_FIRST_MARK_BYTE = "\N{COMBINING GRAVE ACCENT}".encode()[0]
 
 _UNSEEN, _OTHER, _LETTER, _NUMBER, _SPACE = range(5)
 
 
+class UnsupportedTokenizer(ValueError):
+    """The tokenizer file describes something other than the byte-level BPE that is implemented here."""
+
+
 class PreTokenizer:
-    """Splits as the tokenizer file says, for the two usual rules of byte-level BPE. Others raise ``ValueError``."""
+    """Splits as the tokenizer file says, for the two usual rules of byte-level BPE. Others are refused."""
 
     def __init__(self, config: dict, library: Tokenizer):
         rule = (config["normalizer"], config["pre_tokenizer"])
         flags = ("single_word", "lstrip", "rstrip", "normalized")
         if rule not in ((None, _SPACES_KEPT), (_LOWER_CASE, _SPACES_DROPPED)):
-            raise ValueError("the tokenizer splits or normalises text in a way that is not supported")
+            raise UnsupportedTokenizer("the tokenizer splits or normalises text in a way that is not supported")
         if any(token[flag] for token in config["added_tokens"] for flag in flags):
-            raise ValueError("only added tokens that are matched as they stand are supported")
+            raise UnsupportedTokenizer("only added tokens that are matched as they stand are supported")
         self._library = library
         self._keeps_spaces = rule[1] == _SPACES_KEPT
         self._special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}

@@ -6,10 +6,12 @@ looked up in the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginmill.llm.chat import rotate_perspectives
+from marginmill.llm.chat import rotate_perspectives, with_token_masks
 from marginmill.llm.near_duplicates import near_duplicate_classes
 from marginmill.llm.packing import pack_documents, sequence_pieces
 from marginmill.llm.pieces import round_trip_pieces
@@ -29,6 +31,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def cross_check_sql(name: str) -> str | None:
+    """The DuckDB statement for a query's result, over views named after the input tables, if it has one."""
+    statement = resources.files(__package__) / f"{name}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies at a similarity of 0.85, and whether it is the one to keep."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"), threshold=0.85)
@@ -55,8 +63,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation in ChatML from the side of each participant, with the spans to train on."""
-    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    """Every conversation in ChatML from the side of each participant, with the spans and tokens to train on."""
+    return with_token_masks(rotate_perspectives(read_table(spark, data_dir, "conversations")), COUNTING_TOKENIZER)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

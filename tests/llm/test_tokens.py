@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marginmill.llm.byte_pairs import BytePairs
+from marginmill.llm.byte_pairs import BytePairs, any_tokenizer
 from marginmill.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, document_token_counts
 from marginmill.llm.token_counts import TokenCounter, count_tokens
 from marginmill.llm.vocabularies import read_vocabulary
@@ -79,7 +79,10 @@ def test_a_vocabulary_string_that_merges_otherwise_is_not_taken_as_whole():
     assert counter.count(pa.array(["abc", "bc"])).to_pylist() == [2, 1]
 
 
-def test_a_tokenizer_that_splits_otherwise_is_refused():
+def test_a_tokenizer_that_splits_otherwise_is_left_to_the_library():
     config = json.loads(read_vocabulary(COUNTING_TOKENIZER)) | {"pre_tokenizer": {"type": "Whitespace"}}
+    definition = json.dumps(config).encode()
     with pytest.raises(ValueError, match="not supported"):
-        BytePairs(json.dumps(config).encode())
+        TokenCounter(definition)
+    ids, offsets = any_tokenizer(definition).encode(pa.array([None, "a b"]))
+    assert (ids.tolist(), offsets.tolist()) == (Tokenizer.from_buffer(definition).encode("a b").ids, [0, 0, 2])
