@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from marginmill.scale.sizes import fills_cluster, input_bytes
+from marginmill.scale.sizes import fills_cluster, input_bytes, shuffle_partitions
 
 # About so much text is worked on at once: the arrays of one step then stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
@@ -53,6 +53,14 @@ def on_all_cores(docs: DataFrame, text_col: str) -> DataFrame:
     return docs if tasks < 2 or fills_cluster(docs) else docs.repartition(tasks, text_col)
 
 
+def in_blocks(rows: DataFrame, n_blocks: int, *keys: str) -> GroupedData:
+    """Group rows that are small for the work they stand for, so that Spark must not merge their tasks by size.
+
+    Each block has a task, up to a thousand or the session's shuffle partitions. Beyond that a task takes several in turn.
+    """
+    return rows.repartition(min(n_blocks, max(shuffle_partitions(rows), 1000)), *keys).groupBy(*keys)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object of bounded size together with its class. Each Python worker loads it once."""
     return spark.sparkContext.broadcast(_WithClass(model))

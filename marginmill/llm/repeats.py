@@ -20,14 +20,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginmill.llm.batches import CHUNK_BYTES, ROW_BYTES, binary_array, chunks, flat_bytes, offsets_of, run_starts
+from marginmill.llm.batches import (
+    CHUNK_BYTES,
+    ROW_BYTES,
+    binary_array,
+    chunks,
+    flat_bytes,
+    in_blocks,
+    offsets_of,
+    run_starts,
+)
 from marginmill.llm.gaps import pack_runs, unpack_runs
 from marginmill.llm.words import Words, mix
 
-BLOCK_BYTES = 6 << 20
+# Every block sends a row to every shard. Within these sizes, blocks grow so that a row stands for this much text.
+_SMALLEST_BLOCK, _LARGEST_BLOCK, _BYTES_PER_ROW = 6 << 20, 64 << 20, 512
 # With a counter per byte of text in each row, two rows let under 2% of the unrepeated windows through.
 _SKETCH_ROWS = 2
 # Counters are only ever compared with one, so they need not count further than this.
@@ -39,7 +49,11 @@ _LATER = "block long, windows binary"
 
 
 def remove_repeats(
-    docs: DataFrame, window_words: int = 20, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    window_words: int = 20,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Cut from each text the words of every window that also starts earlier, and add ``n_words`` and ``n_removed``.
 
@@ -52,11 +66,12 @@ def remove_repeats(
       same in every run, so of a repeated row one copy keeps its words.
     - Other columns are passed on, but for those named like the two added. No rows give no rows.
 
-    A task needs about 30 times ``block_bytes`` of memory. Every block sends a row to every shard, so beyond some
-    100 GB of text the blocks should be made as large as the executors allow.
+    A task needs about 30 times ``block_bytes`` of memory. Unless given, blocks have 6 MB for up to 80 GB of text
+    and grow to 64 MB at 9 TB. Beyond that, larger ones shuffle less if the executors can hold them.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_BYTES)).first()[0] or 1
+    block_bytes = block_bytes or min(max(math.isqrt(size * _BYTES_PER_ROW), _SMALLEST_BLOCK), _LARGEST_BLOCK)
     count = max(math.ceil(size / block_bytes), min(size // CHUNK_BYTES, spark.sparkContext.defaultParallelism))
     steps = _Steps(window_words, shards=count, sketch_width=size)
 
@@ -66,25 +81,22 @@ def remove_repeats(
         F.col(text_col).alias("text"),
         F.struct("*").withField(text_col, F.lit("")).alias("row"),
     )
-    blocks = _by(placed, "block", count)
+    blocks = in_blocks(placed, count, "block")
     sketches = blocks.applyInArrow(lambda block: steps.sketch(block), _COUNTERS)
-    raised = _by(sketches, "shard", count).applyInArrow(lambda shard: steps.merge(shard), _COUNTERS)
-    candidates = blocks.cogroup(_by(raised, "block", count)).applyInArrow(
+    raised = in_blocks(sketches, count, "shard").applyInArrow(lambda shard: steps.merge(shard), _COUNTERS)
+    candidates = blocks.cogroup(in_blocks(raised, count, "block")).applyInArrow(
         lambda block, counters: steps.candidates(block, counters), _CANDIDATES
     )
-    later = _by(candidates, "shard", count).applyInArrow(_later_occurrences, _LATER)
+    later = in_blocks(candidates, count, "shard").applyInArrow(_later_occurrences, _LATER)
 
     schema = placed.selectExpr("row", "text", "0L AS n_words", "0L AS n_removed").schema
-    cut = blocks.cogroup(_by(later, "block", count)).applyInArrow(lambda block, rows: steps.cut(block, rows), schema)
+    cut = blocks.cogroup(in_blocks(later, count, "block")).applyInArrow(
+        lambda block, windows: steps.cut(block, windows), schema
+    )
     row = cut.row.withField(text_col, cut.text).withField("n_words", cut.n_words).withField("n_removed", cut.n_removed)
     return cut.select(row.alias("row")).select("row.*")
 
 
-def _by(rows: DataFrame, key: str, tasks: int) -> GroupedData:
-    # Most of these rows are small for the work they stand for, so Spark must not merge their tasks by size.
-    return rows.repartition(tasks, key).groupBy(key)
-
-
 @dataclass(frozen=True)
 class _Steps:
     """The work of the tasks. A window is known by its number within its block, with the documents in order."""
@@ -195,7 +207,8 @@ class _Steps:
 
 def _later_occurrences(shard: pa.Table) -> pa.Table:
     """Group one shard's windows by fingerprint, and name to each block those that are not first in their group."""
-    high, low, ids = (flat_bytes(shard[name])[0].view(kind) for name, kind in (("high", "u8"), ("low", "u4"), ("ids", "i8")))
+    kinds = {"high": np.uint64, "low": np.uint32, "ids": np.int64}
+    high, low, ids = (flat_bytes(shard[name])[0].view(kind) for name, kind in kinds.items())
     windows, offsets = unpack_runs(shard["windows"])
     order = np.lexsort((np.repeat(shard["block"].to_numpy(), np.diff(offsets)), ids, low, high))
     is_later = np.zeros(len(windows), bool)

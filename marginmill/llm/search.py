@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from marginmill.llm.batches import offsets_of, run_starts
+from marginmill.llm.batches import in_blocks, offsets_of, run_starts
 
 BLOCK_BYTES = 32 << 20
 # The queries and candidates of one matrix product, whose scores then fit the processor's cache.
@@ -60,18 +60,13 @@ def top_k_search(
     blocks, shards = max(math.ceil(n_queries / block_rows), 1), max(math.ceil(n_candidates / block_rows), busy, 1)
 
     def search(key: tuple, block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _top_lists(*_matrix(block, size), *_matrix(shard, size), k, exclude_own, key[1].as_py())
-
-    asked, offered = (
-        side.withColumns({own: F.pmod(F.xxhash64("id"), F.lit(parts)), other: _each_of(copies)})
-        .repartition(blocks * shards, "block", "shard")
-        .groupBy("block", "shard")
-        for side, own, parts, other, copies in (
-            (queries, "block", blocks, "shard", shards),
-            (candidates, "shard", shards, "block", blocks),
-        )
-    )
-    lists = asked.cogroup(offered).applyInArrow(lambda key, a, b: search(key, a, b), _LISTS.format(number))
+        found = _top_lists(*_matrix(block, size), *_matrix(shard, size), k, exclude_own)
+        return found.append_column("shard", pa.repeat(key[1], len(found)))
+
+    asked = queries.withColumns({"block": _one_of(blocks), "shard": _each_of(shards)})
+    offered = candidates.withColumns({"block": _each_of(blocks), "shard": _one_of(shards)})
+    asked, offered = (in_blocks(side, blocks * shards, "block", "shard") for side in (asked, offered))
+    lists = asked.cogroup(offered).applyInArrow(search, _LISTS.format(number))
 
     # With the scores negated, the natural order of the hits is best first and smaller id first.
     lists = lists.withColumn("hits", F.expr("transform(hits, hit -> struct(-hit.score AS loss, hit.vec_id AS vec_id))"))
@@ -93,6 +88,10 @@ def _is_finite(x: Column) -> Column:
     return F.abs(x.cast("double")) < math.inf
 
 
+def _one_of(count: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(count))
+
+
 def _each_of(count: int) -> Column:
     return F.expr(f"explode(sequence(0L, {count - 1}L))")
 
@@ -116,7 +115,7 @@ def _matrix(rows: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _top_lists(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, exclude_own: bool, shard: int
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, exclude_own: bool
 ) -> pa.Table:
     nothing = _LONG.min if queries.dtype.kind == "i" else -np.inf
     k = min(k, len(ids))
@@ -138,7 +137,7 @@ def _top_lists(
     found = best_scores != nothing
     hits = pa.StructArray.from_arrays([best_scores[found], best_ids[found]], ["score", "vec_id"])
     lists = pa.ListArray.from_arrays(offsets_of(found.sum(axis=1)), hits)
-    return pa.table({"query_id": query_ids, "shard": np.full(len(query_ids), shard), "hits": lists})
+    return pa.table({"query_id": query_ids, "hits": lists})
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
