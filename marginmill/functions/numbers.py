@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from marginmill.schemas import MARGIN, PRICE
 
-# ASCII digits with optional sign, point and exponent. The exponent has at most four significant digits:
-# a longer one fits no decimal, and expanding it would stall a task for minutes.
-_NUMBER = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?0*[0-9]{1,4})?)\s*\z"
+# ASCII digits with optional sign, point and exponent. An exponent of five digits or more is looked at before the
+# number is converted, because expanding it could stall a task for minutes.
+_DIGITS = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+_NUMBER = rf"(?U)^\s*({_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})?)\s*\z"
+_EXTREME_NUMBER = rf"(?U)^\s*({_DIGITS}[eE]([+-]?[0-9]{{5,}}))\s*\z"
+# No decimal has this many digits on either side of its point.
+_BEYOND_DECIMALS = 40
 
 # One digit less than MARGIN, which leaves room for the carry of a sum or difference.
 _MARGIN_OPERAND = "decimal(37,9)"
@@ -25,7 +29,12 @@ def _column(value: Column | str) -> Column:
 
 def parse_decimal(cell: Column | str, data_type: str) -> Column:
     """Read a text cell as a decimal. Dashes, separators, error codes, ``NaN`` and overflow give null."""
-    return F.get(F.regexp_extract_all(cell, F.lit(_NUMBER)), 0).try_cast(data_type)
+    cell = _column(cell)
+    exponent, reach = F.regexp_extract(cell, _EXTREME_NUMBER, 2).try_cast("double"), F.length(cell) + _BEYOND_DECIMALS
+    is_zero = (exponent < -reach) | ~cell.rlike("[1-9].*[eE]")
+    extreme = F.when(is_zero, "0").when(exponent <= reach, F.regexp_extract(cell, _EXTREME_NUMBER, 1))
+    usual = F.get(F.regexp_extract_all(cell, F.lit(_NUMBER)), 0)
+    return F.coalesce(usual, F.when(cell.rlike(_EXTREME_NUMBER), extreme)).try_cast(data_type)
 
 
 def exact_sum(value: Column | str, data_type: str) -> Column:

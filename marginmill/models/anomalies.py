@@ -1,4 +1,8 @@
-"""Lines whose price or cost looks wrong although their margin passes the fixed outlier threshold."""
+"""Lines whose price or cost looks wrong although their margin passes the fixed outlier threshold.
+
+Lines are compared by their *level*, the signed logarithm of cost per sales. A cost that is wrong by any factor moves
+all of an item's lines by the same distance on that scale and leaves them as close together as they were.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +11,18 @@ from pyspark.sql import functions as F
 
 from marginmill.operators.lines import has_margin_rate, margin_above
 from marginmill.scale.joins import lookup
-from marginmill.storage.scratch import stage
+from marginmill.storage.scratch import stage, workspace
 
 # Robust standard deviations from which a line is flagged.
 ANOMALY_THRESHOLD = 6.0
 
 # The standard deviation of a normal distribution per unit of median absolute deviation.
 _MAD_TO_DEVIATION = 1.4826
-# However uniform prices are, one point of margin never counts as more than one deviation.
+# However uniform prices are, a difference of one percent never counts as more than one deviation.
 _LEAST_DEVIATION = 0.01
-# With fewer values than this a median cannot outvote an odd one, so the wider group's figure stands in for it.
-_MIN_VALUES = 3
+# Below this cost per sales the logarithm turns into a straight line, so that zero and negative costs have a level.
+_LINEAR_BELOW = 0.001
+_BINS_PER_UNIT = 1000
 
 _LINE = ("report_month", "delivery_no", "line_no", "buyer", "item_code", "qty", "sales", "unit_cost", "margin_rate")
 
@@ -25,31 +30,30 @@ _LINE = ("report_month", "delivery_no", "line_no", "buyer", "item_code", "qty",
 def anomaly_scores(lines: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Score one currency's line margins by how far they are from the usual, in robust standard deviations.
 
-    A line's ``expected_rate`` is its item's median rate plus an effect of its month and one of its buyer, each the
+    A line's ``expected_rate`` is its item's median plus an effect of its month and one of its buyer, each the
     median of what the earlier ones leave unexplained. ``price_score`` measures the line against that. A wrong cost
     shifts all of an item's lines alike and so hides in the median; ``cost_score`` therefore measures the item
-    against the others of its brand and product. ``anomaly_score`` is the larger of the two in size, and
-    ``suspect`` names it from the threshold on. Lines without a margin rate are left out.
+    against the others of its brand and product. Both are positive where the margin is too high. ``anomaly_score``
+    is the larger of the two in size, and ``suspect`` names it from the threshold on. Lines without a margin rate are
+    left out.
+
+    Every median also counts the wider group's figure, which decides in small groups and fades in large ones. An
+    item's peers count as one line: two lines that agree outvote them, and of two that differ the usual one wins.
     """
     rated = stage(
         lines.where(has_margin_rate())
         .withColumn("above_half", margin_above())
-        .selectExpr(*_LINE, "struct(brand, type3) AS peers", "above_half")
-    )
-    explained = stage(
-        lookup(rated.drop("peers"), _item_rates(rated), ["item_code"])
-        .withColumn("residual", F.expr("margin_rate - usual_rate"))
-        .drop("usual_rate")
-    )
+        .selectExpr(*_LINE, "xxhash64(brand, isnull(brand), type3) AS peers", "above_half")
+    ).withColumn("level", F.expr(f"asinh((margin_rate - 1) / {_LINEAR_BELOW})"))
+
+    explained = lookup(rated, _item_levels(rated), ["item_code"]).withColumn("residual", F.expr("level - usual_level"))
     for factor in ("report_month", "buyer"):
-        explained = (
-            lookup(explained, stage(_medians(explained, "residual", factor)), [factor], profile=rated)
-            .withColumn("residual", F.expr("residual - coalesce(median, 0)"))
-            .drop("median")
-        )
+        effects = stage(_medians(_bins(explained, "residual", factor), factor, prior="0", prior_count=2))
+        explained = lookup(explained, effects, [factor], profile=rated)
+        explained = explained.withColumn("residual", F.expr("residual - coalesce(median, 0)")).drop("median")
     return explained.withColumn("price_score", F.col("residual") / _deviation(explained, "residual")).selectExpr(
         *_LINE,
-        "margin_rate - residual AS expected_rate",
+        f"1 + sinh(level - residual) * {_LINEAR_BELOW} AS expected_rate",
         "price_score",
         "cost_score",
         "greatest(abs(price_score), abs(cost_score)) AS anomaly_score",
@@ -58,44 +62,45 @@ def anomaly_scores(lines: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
     )
 
 
-def _item_rates(rated: DataFrame) -> DataFrame:
-    """Per item: the ``usual_rate`` that its lines are held against, and its ``cost_score``."""
-    labellings = rated.groupBy("item_code", "peers").count()
-    usual_peers = labellings.groupBy("item_code").agg(F.expr("max(struct(count, peers)).peers AS peers"))
-    own_rates = _medians(rated, "margin_rate", "item_code").withColumnRenamed("median", "own_rate")
-    items = stage(usual_peers.join(own_rates, "item_code", "left"))
-    compared = (
-        lookup(items, _medians(items, "own_rate", "peers"), ["peers"])
-        .withColumn("peer_rate", F.coalesce("median", F.lit(_overall_median(items, "own_rate")), "own_rate"))
-        .withColumn("offset", F.expr("own_rate - peer_rate"))
-    )
-    cost_score = F.expr("coalesce(offset, 0)") / _deviation(compared, "offset")
-    usual_rate = F.expr("coalesce(own_rate, peer_rate, 0)")
-    return stage(compared.select("item_code", usual_rate.alias("usual_rate"), cost_score.alias("cost_score")))
+def _item_levels(rated: DataFrame) -> DataFrame:
+    """Per item: the ``usual_level`` that its lines are held against, and its ``cost_score``."""
+    with workspace(rated.sparkSession) as keep:
+        bins = stage(_bins(rated, "level", "item_code", "peers"))
+        labellings = bins.groupBy("item_code", "peers").agg(F.sum("count").alias("count"))
+        usual_peers = labellings.groupBy("item_code").agg(F.expr("max(struct(count, peers)).peers AS peers"))
+        items = stage(usual_peers.join(_medians(bins, "item_code"), "item_code"))
+        overall = _overall_median(items, "median")
+        peers = _medians(_bins(items, "median", "peers"), "peers", prior=f"{overall}D", prior_count=2)
+        yardsticks = lookup(items.drop("median"), peers, ["peers"]).selectExpr("item_code", "median AS peer_level")
+        compared = stage(
+            _medians(bins.join(yardsticks, "item_code"), "item_code", "peer_level", prior="peer_level", prior_count=1)
+            .selectExpr("item_code", "median AS usual_level", "median - peer_level AS offset")
+        )
+        cost_score = F.col("offset") / _deviation(compared, "offset")
+        return keep(compared.select("item_code", "usual_level", cost_score.alias("cost_score")))
 
 
-def _medians(rows: DataFrame, rate: str, *groups: str) -> DataFrame:
-    """The ``median`` rate of each group that has enough values, to a tenth of a percentage point.
+def _bins(rows: DataFrame, level: str, *groups: str) -> DataFrame:
+    """How many rows of each group lie at each level, to a thousandth.
 
-    Rates are counted in bins first, so a group of any size comes down to at most 20,001 rows, and unlike a
-    sketch the result does not depend on how the rows are partitioned.
+    The scale is logarithmic, so a group of any size has few bins, and unlike a sketch they do not depend on how the
+    rows are partitioned.
     """
-    return (
-        rows.where(f"{rate} IS NOT NULL")
-        .groupBy(*groups, F.expr(f"rint(least(greatest({rate}, -10), 10) * 1000) AS bin"))
-        .count()
-        .groupBy(*groups)
-        .agg(F.expr("percentile(bin, 0.5, count) / 1000 AS median"), F.sum("count").alias("count"))
-        .where(f"count >= {_MIN_VALUES}")
-        .drop("count")
-    )
+    return rows.groupBy(*groups, F.expr(f"rint({level} * {_BINS_PER_UNIT}) / {_BINS_PER_UNIT} AS bin")).count()
+
+
+def _medians(bins: DataFrame, *groups: str, prior: str = "0", prior_count: int = 0) -> DataFrame:
+    """The ``median`` of each group's bins, with ``prior_count`` more values at ``prior``."""
+    if prior_count:
+        priors = bins.select(*groups).distinct().selectExpr("*", f"double({prior}) AS bin", f"{prior_count}L AS count")
+        bins = bins.select(priors.columns).union(priors)
+    return bins.groupBy(*groups).agg(F.expr("percentile(bin, 0.5, count) AS median"))
 
 
-def _overall_median(rows: DataFrame, rate: str) -> float | None:
-    found = _medians(rows, rate).first()
-    return None if found is None else found.median
+def _overall_median(rows: DataFrame, level: str) -> float:
+    return _medians(_bins(rows, level)).first().median or 0.0
 
 
 def _deviation(rows: DataFrame, residual: str) -> float:
     """The robust standard deviation of a residual around zero."""
-    return max(_MAD_TO_DEVIATION * (_overall_median(rows, f"abs({residual})") or 0.0), _LEAST_DEVIATION)
+    return max(_MAD_TO_DEVIATION * _overall_median(rows, f"abs({residual})"), _LEAST_DEVIATION)

@@ -15,9 +15,6 @@ from marginmill.schemas import BASE_CURRENCY, in_currency
 from marginmill.storage.scratch import checkpoint
 
 _LABELS = ("brand", "type3", "type2")
-# The commonest labels get a markup of their own and the others the overall one. Up to this many the
-# regression is solved in a single pass.
-_MODELLED_LABELS = 2_000
 # A label's markup is pulled towards the overall one as if this many average items also carried it.
 _PRIOR_ITEMS = 1.0
 # Training markups are clipped to these quantiles, since the ledger has wrong costs too.
@@ -42,10 +39,9 @@ def estimate_missing_costs(deliveries: DataFrame, costs: DataFrame, currency: st
     ).first()
     if count:
         # Spark divides the penalty by the spread of the target and multiplies it by the number of rows.
-        ridge = LinearRegression(
-            labelCol="markup", solver="normal", standardization=False, regParam=_PRIOR_ITEMS * spread / count
-        )
-        encoder = token_encoder(training, "labels", "features", _MODELLED_LABELS)
+        penalty = _PRIOR_ITEMS * spread / count
+        ridge = LinearRegression(labelCol="markup", solver="l-bfgs", standardization=False, regParam=penalty)
+        encoder = token_encoder("labels", "features")
         clipped = F.least(F.greatest("markup", F.lit(bounds[0] / 100)), F.lit((bounds[1] + 1) / 100))
         wanted = Pipeline(stages=[encoder, ridge]).fit(training.withColumn("markup", clipped)).transform(wanted)
     else:

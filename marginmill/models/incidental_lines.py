@@ -17,8 +17,8 @@ from marginmill.operators.invoices import IS_PURCHASE
 from marginmill.scale.joins import lookup
 from marginmill.storage.scratch import checkpoint, stage
 
-_MEMO_WORDS = 500
-_MIN_LINES_PER_WORD = 5
+# Every weight is pulled towards zero about as hard as by this many lines, so a rare memo word earns little trust.
+_PRIOR_LINES = 0.5
 
 # An incidental charge is a small part of the goods' price, often sits on the goods' own invoice, and is a
 # calculated share rather than a round list price.
@@ -44,9 +44,9 @@ def classify_incidental_lines(invoices: DataFrame, labelled_before: date) -> Dat
     count, share = training.agg(F.count("*"), F.avg("label")).first()
     if count and 0 < share < 1:
         steps = [
-            token_encoder(training, "words", "memo", _MEMO_WORDS, _MIN_LINES_PER_WORD),
+            token_encoder("words", "memo"),
             VectorAssembler(inputCols=[*_SIGNALS, "memo"], outputCol="features"),
-            LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4),
+            LogisticRegression(regParam=_PRIOR_LINES / count, standardization=False, maxIter=50, tol=1e-4),
         ]
         scored = Pipeline(stages=steps).fit(training).transform(lines)
         score = F.round(vector_to_array(F.col("probability"))[1], 6)

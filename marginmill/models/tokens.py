@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.feature import HashingTF
 
+_HASHED_FEATURES = 1 << 16
 
-def token_encoder(rows: DataFrame, tokens: str, output: str, size: int, min_rows: int = 1) -> CountVectorizerModel:
-    """An encoder that marks which of the ``size`` commonest tokens occur in a row's array of ``tokens``.
 
-    Spark's own fitting breaks ties by the order in which tasks finish; here the same rows always give the same
-    vocabulary, and so the same model.
-    """
-    counts = rows.select(F.explode(F.array_distinct(tokens)).alias("token")).groupBy("token").count()
-    commonest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "token").limit(size)
-    vocabulary = [row.token for row in commonest.collect()] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol=tokens, outputCol=output, binary=True)
+def token_encoder(tokens: str, output: str) -> HashingTF:
+    """An encoder that marks the tokens in a row's array. They are hashed, so every token counts, however rare."""
+    return HashingTF(inputCol=tokens, outputCol=output, numFeatures=_HASHED_FEATURES, binary=True)

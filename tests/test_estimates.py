@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from statistics import median
 
@@ -100,6 +100,15 @@ class TestCostEstimates:
         flat_error = median(abs(row.average_price * flat / float(row.known_cost) - 1) for row in held_out)
         assert len(held_out) >= 300 and model_error <= 0.8 * flat_error
 
+    def test_a_rare_brand_among_thousands_has_a_markup_of_its_own(self, spark):
+        items = [(f"item {no}", f"brand {no // 2}", 80) for no in range(4_200)]
+        items += [(f"cheap {no}", f"rare {no}", 40) for no in range(100)]
+        ledger = [{"item_code": code, "unit_cost": str(cost)} for code, _, cost in items]
+        sold = [(code, brand, 1, 100) for code, brand, _ in [*items, ("new", "rare 7", None)]]
+        lines = table(spark, DELIVERIES, records("item_code brand qty amount_idr", *sold))
+        [estimate] = estimate_missing_costs(lines, resolve_costs(table(spark, INVENTORY_LEDGER, ledger))).collect()
+        assert 40 < estimate.estimated_cost < 62
+
     @pytest.mark.parametrize(("unit_cost", "expected"), [("80", approx(40)), (None, None)])
     def test_one_costed_item_is_enough_and_none_gives_null(self, spark, unit_cost, expected):
         costs = resolve_costs(table(spark, INVENTORY_LEDGER, [{"item_code": "known", "unit_cost": unit_cost}]))
@@ -125,6 +134,14 @@ class TestIncidentalLines:
         flipped = invoices.withColumn("is_incidental", scrambled)
         assert values(classify_incidental_lines(flipped, APRIL)) == values(classify_incidental_lines(invoices, APRIL))
 
+    def test_a_rare_memo_word_counts_among_many_commoner_ones(self, spark):
+        memos = [(f"goods{no % 600}", False) for no in range(3_000)] + [("demurrage", True)] * 4
+        memos += [("demurrage", None), ("unheard", None)]
+        alike = {"invoice_date": "2026-01-01", "item_code": "A", "qty": 1, "unit_price": 100}
+        lines = table(spark, AP_INVOICES, [row | alike for row in records("memo is_incidental", *memos)])
+        *_, (_, rare), (_, unknown) = values(classify_incidental_lines(lines, APRIL), "line_id score")
+        assert rare > 20 * unknown
+
     @pytest.mark.parametrize("labels", [(None, None), (False, False), (True, False)])
     def test_every_purchase_is_scored_however_few_labels_there_are(self, spark, labels):
         labelled = [{"invoice_date": "2026-01-01", "item_code": "A", "is_incidental": label} for label in labels]
@@ -175,3 +192,22 @@ def test_planted_price_and_cost_errors_stand_out_below_the_fixed_threshold(spark
     assert len(scored) == len(lines) and not any(row.above_half for row in scored)
     assert [row.delivery_no for row in scored if row.suspect == "price"] == [1]
     assert [row.item_code for row in scored if row.suspect == "cost"] == ["item 9"] * 12
+
+
+def test_a_hundredfold_cost_and_the_wrong_cost_of_a_rare_item_are_blamed_on_the_cost(spark):
+    chance = random.Random(7)
+    sold = {f"item {no}": (12, "100") for no in range(30)}
+    sold |= {"hundredfold": (12, "10000"), "rare": (2, "70"), "rare but right": (2, "100"), "rare and slipped": (2, "100")}
+    lines = [
+        {"item_code": code, "qty": 1, "amount_idr": round(chance.gauss(125, 2), 2)}
+        for code, (count, _) in sold.items()
+        for _ in range(count)
+    ]
+    lines[-1]["amount_idr"] = 1250
+    ledger = [{"item_code": code, "unit_cost": cost} for code, (_, cost) in sold.items()]
+    costs = resolve_costs(table(spark, INVENTORY_LEDGER, ledger))
+    scored = anomaly_scores(line_margins(table(spark, DELIVERIES, lines), costs, currencies=["IDR"])).collect()
+
+    suspects = Counter((row.item_code, row.suspect) for row in scored if row.suspect)
+    assert suspects == {("hundredfold", "cost"): 12, ("rare", "cost"): 2, ("rare and slipped", "price"): 1}
+    assert all(row.expected_rate == approx(-79, rel=0.03) for row in scored if row.item_code == "hundredfold")

@@ -43,12 +43,17 @@ def test_cells_are_numbers_only_in_plain_notation(spark):
         "7.": "7",
         "9.8E+01": "98",
         "1e-7": "0",
+        "1e-10000": "0",
+        "-1e-999999999": "0",
+        "0.0e10000": "0",
+        f"0E+{'9' * 400}": "0",
+        f"0.{'0' * 9_999}25e10000": "2.5",
         "0.0000005": "0.000001",
         "-0.0000005": "-0.000001",
         "99999999999999.9999994": "99999999999999.999999",
     }
     junk = [None, "", "-", ".", "1,200", "$5", "NaN", "Infinity", "#DIV/0!", "1 2", "1e", "0x10", "1d", "1\n2"]
-    junk += ["\N{FULLWIDTH DIGIT ONE}", "1e14", "99999999999999.9999995", "1e-999999999"]
+    junk += ["\N{FULLWIDTH DIGIT ONE}", "1e14", "99999999999999.9999995", "1e10000", "1e999999999"]
     parsed = evaluate(spark, parse_decimal("cell", PRICE), "cell string", [*numbers, *junk])
     assert parsed == [*map(Decimal, numbers.values()), *[None] * len(junk)]
 
