@@ -151,12 +151,30 @@ def cancellation_pairs(invoices: DataFrame) -> DataFrame:
 
 
 def net_invoice_cost(invoices: DataFrame) -> DataFrame:
-    """The weighted average price of the purchases that were not cancelled and are not cheap among those left."""
+    """The weighted average price of the purchases that were neither cancelled nor an incidental charge.
+
+    A line's ``is_incidental`` label decides. Without one it counts as a charge if it costs less than half the price
+    at or above which half of the item's money was spent. Charges are small, so even a majority of them cannot set
+    that price.
+    """
+    label = F.col("is_incidental") if "is_incidental" in invoices.columns else F.lit(None).cast("boolean")
     undone = cancellation_pairs(invoices).selectExpr("purchase_line_id AS line_id")
+    prices = checkpoint(
+        invoices.withColumn("is_incidental", label)
+        .where(f"item_code IS NOT NULL AND {IS_PURCHASE} AND is_incidental IS NOT TRUE")
+        .join(undone, "line_id", "left_anti")
+        .groupBy("item_code", "unit_price", "is_incidental")
+        .agg(F.count("*").alias("line_count"), F.sum("qty").alias("qty"), F.expr("sum(qty * unit_price) AS amount"))
+    )
+    yardsticks = stage(
+        ordered_sums(prices, ["item_code"], [F.desc("unit_price"), "is_incidental"], ["amount"])
+        .where(F.col("running_amount") >= difference("total_amount", "running_amount"))
+        .groupBy("item_code")
+        .agg(F.max("unit_price").alias("yardstick"))
+    )
     return (
-        line_kinds(invoices.where(IS_PURCHASE).join(undone, "line_id", "left_anti"))
-        .where("kind = 'normal'")
-        .withColumn("amount", price_times_sum("unit_price", "qty"))
+        lookup(prices, yardsticks, ["item_code"])
+        .where("is_incidental IS FALSE OR unit_price * 2 >= yardstick")
         .groupBy("item_code")
         .agg(*exact_sums(line_count="bigint", qty=QUANTITY_SUM, amount=MARGIN))
         .withColumn("unit_cost", per_unit("amount", "qty"))

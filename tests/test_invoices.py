@@ -100,3 +100,22 @@ def test_a_line_is_costed_at_the_price_known_on_its_day(spark):
         table(spark, AP_INVOICES, [row | one_unit for row in bought]),
     )
     assert values(margins, "line_count costed_lines costed_sales margin") == [(3, 2, 200, Decimal(160))]
+
+
+def test_incidental_charges_stay_out_of_the_net_cost_with_or_without_a_label(spark):
+    rows = records(
+        "item_code unit_price is_incidental",
+        ("labelled", 100, None),
+        ("labelled", 15, True),
+        ("labelled dear", 100, None),
+        ("labelled dear", 90, True),
+        ("outnumbered", 100, None),
+        ("outnumbered", 15, None),
+        ("outnumbered", 10, None),
+        ("reviewed bargain", 100, None),
+        ("reviewed bargain", 40, False),
+        ("unlabelled", 100, None),
+        ("unlabelled", 15, None),
+    )
+    costs = invoices.net_invoice_cost(table(spark, AP_INVOICES, [row | {"qty": 1} for row in rows]))
+    assert dict(values(costs, "item_code unit_cost")) == {row["item_code"]: 100 for row in rows} | {"reviewed bargain": 70}
