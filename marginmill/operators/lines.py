@@ -7,7 +7,7 @@ Each currency is computed from its own amounts and costs; no exchange rate is ev
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -71,7 +71,7 @@ def price_lines(lines: DataFrame, costs: DataFrame, variant: str, amounts: Mappi
     """
     cost_amount = F.col("unit_cost") * F.col("qty")
     return (
-        _with_costs(lines, costs, variant, amounts, profile=lines)
+        _with_costs(lines, costs, variant, amounts, join=lookup)
         .withColumns({"cost_amount": cost_amount.cast(MARGIN), "margin": (F.col("sales") - cost_amount).cast(MARGIN)})
         .withColumn("margin_rate", ratio("margin", "sales"))
     )
@@ -92,10 +92,10 @@ def pooled_margins(
     shuffled, joined or doubled per currency, so use this for any total whose labels follow the item. ``also``
     lists further aggregates to keep per pool.
     """
-    lines = with_report_labels(sales_lines(deliveries, period))
-    pools = pool_lines(lines, labels, currencies, also)
+    pools = pool_lines(with_report_labels(sales_lines(deliveries, period)), labels, currencies, also)
+    # Summing has left no item with many rows, so a plain join will do.
     return (
-        _with_costs(pools, costs, "currency", _amounts(currencies), profile=lines)
+        _with_costs(pools, costs, "currency", _amounts(currencies), join=_left_join)
         .withColumn("cost_amount", price_times_sum("unit_cost", "qty"))
         .withColumn("margin", difference("sales", "cost_amount"))
     )
@@ -150,8 +150,12 @@ def _amounts(currencies: Sequence[str]) -> dict[str, str]:
     return {currency: in_currency("amount", currency) for currency in currencies}
 
 
+def _left_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.join(table, keys, "left")
+
+
 def _with_costs(
-    rows: DataFrame, costs: DataFrame, variant: str, amounts: Mapping[str, str], profile: DataFrame
+    rows: DataFrame, costs: DataFrame, variant: str, amounts: Mapping[str, str], join: Callable[..., DataFrame]
 ) -> DataFrame:
     """Join all of an item's costs at once and only then make a row per variant, so lines shuffle once."""
     keys = ["report_month", "item_code"] if "report_month" in costs.columns else ["item_code"]
@@ -168,7 +172,7 @@ def _with_costs(
         for field, columns in wide.items()
     }
     return (
-        lookup(rows, item_costs, keys, profile)
+        join(rows, item_costs, keys)
         .withColumn(variant, F.explode(F.lit(variants)))
         .withColumns(narrow)
         .drop(*(column for columns in wide.values() for column in columns.values()))

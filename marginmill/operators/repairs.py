@@ -17,7 +17,7 @@ from marginmill.operators.uncovered import audited_sales
 from marginmill.scale.edit_distance import closest_matches
 from marginmill.scale.graphs import nearest_sources
 from marginmill.scale.joins import lookup
-from marginmill.schemas import AMOUNT_SUM, BASE_CURRENCY, CURRENCIES
+from marginmill.schemas import AMOUNT_SUM, BASE_CURRENCY, CURRENCIES, require_columns
 from marginmill.storage.scratch import stage
 
 
@@ -54,6 +54,7 @@ def similar_item_costs(
 
     The later ledger row wins a tie. Items without one within ``max_edits`` are listed with nulls.
     """
+    require_columns(ledger, ["description"], "inventory_ledger")
     description = trimmed("description").alias("description")
     uncovered = stage(
         audited_sales(deliveries, costs, currency=currency, labels=["description"])
@@ -69,7 +70,7 @@ def similar_item_costs(
         .where("entry IS NOT NULL AND text != ''")
     )
     closest = closest_matches(uncovered.selectExpr("description AS text").where("text != ''"), candidates, max_edits)
-    return lookup(uncovered, stage(closest.withColumnRenamed("probe", "description")), ["description"]).selectExpr(
+    return lookup(uncovered, closest.withColumnRenamed("probe", "description"), ["description"]).selectExpr(
         "item_code", "description", "entry.item_code AS match_code", "edit_count", "entry.unit_cost"
     )
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginmill.functions.cases import any_null, choose
@@ -23,7 +23,7 @@ class Summary:
     """How one summary groups, ranks and names its rows.
 
     ``labels`` are one or two columns of the lines; ``columns`` and ``headers`` are their names in the
-    summary's own table and in a printed report.
+    summary's own table and in a printed report. A summary ``is_short`` if its labels come from a fixed list.
     """
 
     name: str
@@ -32,12 +32,15 @@ class Summary:
     headers: tuple[str, ...]
     ranked_by: str = "margin"
     has_qty: bool = False
+    is_short: bool = False
 
 
 CUSTOMER = Summary("customer", ("buyer",), ("buyer",), ("Buyer",))
-PRODUCT = Summary("product", ("type3", "type2"), ("product", "product_type"), ("Product", "Type"), has_qty=True)
+PRODUCT = Summary(
+    "product", ("type3", "type2"), ("product", "product_type"), ("Product", "Type"), has_qty=True, is_short=True
+)
 ITEM = Summary("item", ("description",), ("description",), ("Description",), has_qty=True)
-BRAND = Summary("brand", ("brand",), ("brand",), ("Brand",), ranked_by="sales")
+BRAND = Summary("brand", ("brand",), ("brand",), ("Brand",), ranked_by="sales", is_short=True)
 SUMMARIES = (CUSTOMER, PRODUCT, ITEM, BRAND)
 
 MONTHLY = ("report_month", "currency")
@@ -96,6 +99,17 @@ def summary_table(rows: DataFrame, summary: Summary, scope: Sequence[str] = MONT
     return own_rows.selectExpr(*scope, "is_total", *labels, *measures, *_RATIOS, "row_pos")
 
 
+def unranked_summary(priced: DataFrame, label: str, scope: Sequence[str] = MONTHLY) -> DataFrame:
+    """Sums and rates per value of a label, null included, and a total row, for when no order is needed."""
+    groups = priced.groupBy(*scope, label).agg(*margin_sums())
+    return (
+        groups.withColumn("is_total", F.explode(F.lit([False, True])))
+        .groupBy(*scope, "is_total", F.expr(f"if(is_total, '{TOTAL}', {label}) AS {label}"))
+        .agg(*margin_sums())
+        .select("*", margin_rate(), coverage())
+    )
+
+
 def _group_sums(
     priced: DataFrame, summaries: Sequence[Summary], scope: Sequence[str], keep_null_labels: bool
 ) -> DataFrame:
@@ -124,7 +138,12 @@ def _ranked(groups: DataFrame, summaries: Sequence[Summary], scope: Sequence[str
     # The double settles nearly every comparison, at a fraction of the cost of decoding two wide decimals.
     groups = groups.withColumn("rough_measure", measure.cast("double"))
     order = [F.desc("rough_measure"), measure.desc(), "label1", "label2"]
-    ranked = ordered_sums(groups, [*scope, "summary_name"], order, list(_MEASURES), few_scopes=True)
+    if all(summary.is_short for summary in summaries):
+        own = Window.partitionBy(*scope, "summary_name")
+        totals = {f"total_{name}": F.sum(name).over(own) for name in _MEASURES}
+        ranked = groups.withColumns(totals | {"row_pos": F.row_number().over(own.orderBy(*order)).cast("bigint")})
+    else:
+        ranked = ordered_sums(groups, [*scope, "summary_name"], order, list(_MEASURES), few_scopes=True)
 
     has_two_labels = F.col("summary_name").isin([summary.name for summary in summaries if len(summary.labels) == 2])
     total_row = {

@@ -51,8 +51,9 @@ def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store margin for every combination of month, brand, product and buyer, and return the stored table."""
+    levels = ["currency", "rolled_up"]
     cube = analysis.margin_cube(Inputs(spark, data_dir).lines())
-    return replace_table(cube, output or scratch_folder(spark, "cube"), "margin_cube")
+    return replace_table(cube, output or scratch_folder(spark, "cube"), "margin_cube", levels)
 
 
 def approx_buyer_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:

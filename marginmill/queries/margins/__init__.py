@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginmill.operators import lines as pricing
 from marginmill.operators.costs import resolve_costs, with_trimmed_codes
 from marginmill.operators.summaries import (
     BRAND,
@@ -16,6 +17,7 @@ from marginmill.operators.summaries import (
     Summary,
     margin_summaries,
     summary_table,
+    unranked_summary,
 )
 from marginmill.periods import Period
 from marginmill.queries.inputs import Inputs
@@ -62,8 +64,7 @@ def margin_with_clean_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer summary with padded codes costed and missing buyers kept, so that it ties to the source."""
     inputs = Inputs(spark, data_dir)
     costs = resolve_costs(with_trimmed_codes(inputs.inventory_ledger), inputs.cost_overrides)
-    rows = margin_summaries(with_trimmed_codes(inputs.deliveries), costs, [CUSTOMER], keep_null_labels=True)
-    return summary_table(rows, CUSTOMER).drop("sales_share", "margin_share", "row_pos")
+    return unranked_summary(pricing.line_margins(with_trimmed_codes(inputs.deliveries), costs), "buyer")
 
 
 def _summary(spark: SparkSession, data_dir: str, summary: Summary) -> DataFrame:

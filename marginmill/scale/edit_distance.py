@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marginmill.scale.joins import lookup
 from marginmill.scale.sizes import spread
-from marginmill.storage.scratch import stage
+from marginmill.storage.scratch import stage, workspace
 
 _SEGMENTS_PER_EDIT = 3
 # The most comparisons that one signature may cost its task.
@@ -44,42 +44,57 @@ def closest_matches(probes: DataFrame, known: DataFrame, max_edits: int, crowd_s
     sides = known.selectExpr("text", "entry", "false AS is_probe").unionByName(
         probes.selectExpr("text", "true AS is_probe"), allowMissingColumns=True
     )
-    texts = stage(
-        sides.where("text IS NOT NULL")
-        .groupBy("text", "is_probe")
-        .agg(F.max("entry").alias("entry"))
-        .selectExpr("*", "0L AS signature", "text AS rest", "int(null) AS size")
-    )
+    with workspace(probes.sparkSession) as keep:
+        # Signatures carry a text's number in place of the text. It is fixed by being written before it is used.
+        texts = stage(
+            sides.where("text IS NOT NULL")
+            .groupBy("text")
+            .agg(*map(F.expr, ["max(entry) AS entry", "any(is_probe) AS asked", "every(is_probe) AS is_probe"]))
+            .withColumn("text_no", F.monotonically_increasing_id())
+        )
+        # A probe that is itself known needs no search.
+        exact = texts.where("asked AND NOT is_probe").selectExpr("text AS probe", "0 AS edit_count", "entry")
+        pairs = stage(_candidates(texts, max_edits, crowd_size))
+        probed = pairs.join(texts.selectExpr("text_no AS probe_no", "text AS probe"), "probe_no")
+        near = (
+            lookup(probed, texts.select("text_no", "text", "entry"), ["text_no"], profile=pairs)
+            .withColumn("edit_count", F.levenshtein("probe", "text", max_edits))
+            .where("edit_count >= 0")
+            .groupBy("probe")
+            .agg(F.expr("max(struct(-edit_count AS closeness, entry)) AS best"))
+            .selectExpr("probe", "-best.closeness AS edit_count", "best.entry")
+        )
+        return keep(near.union(exact))
+
+
+def _candidates(texts: DataFrame, max_edits: int, crowd_size: int) -> DataFrame:
+    """The distinct pairs of ``probe_no`` and ``text_no`` among which each probe's best match is."""
     is_crowded = f"probes * known > least({crowd_size} * (probes + known), {_MOST_PAIRS})"
+    unsettled = texts.selectExpr("text_no", "is_probe", "0L AS signature", "text AS rest", "int(null) AS size")
     pairs = []
-    while not pairs or not texts.isEmpty():
-        signed = _blanked(texts, max_edits)
+    while not pairs or not unsettled.isEmpty():
+        signed = _blanked(unsettled, max_edits)
         shared = stage(
             signed.groupBy("signature")
             .agg(F.expr("count_if(is_probe) AS probes"), F.expr("count_if(NOT is_probe) AS known"))
             .where("probes > 0 AND known > 0")
             .selectExpr("signature", f"{is_crowded} AS crowded")
         )
-        members = lookup(signed, shared, ["signature"])
+        members = lookup(signed, shared, ["signature"]).where("crowded IS NOT NULL")
+        members = stage(members.withColumn("rest", F.expr("if(crowded, rest, null)")))
         pairs.append(_pairs(members.where("is_probe AND NOT crowded"), members.where("NOT is_probe AND NOT crowded")))
         if shared.where("crowded").isEmpty():
             break
-        crowds = stage(members.where("crowded").drop("crowded").distinct())
-        pairs.append(_pairs_by_deletion(crowds.where(f"size <= {_SHORT_REST}"), max_edits))
-        texts = crowds.where(f"size > {_SHORT_REST}")
-
-    return (
-        reduce(DataFrame.unionByName, pairs)
-        .withColumn("edit_count", F.levenshtein("probe", "text", max_edits))
-        .where("edit_count >= 0")
-        .groupBy("probe")
-        .agg(F.expr("max(struct(-edit_count AS closeness, entry)) AS best"))
-        .selectExpr("probe", "-best.closeness AS edit_count", "best.entry")
-    )
+        crowds = members.where("crowded").drop("crowded").distinct()
+        short = crowds.where(f"size <= {_SHORT_REST}").join(texts.select("text_no", "entry"), "text_no")
+        pairs.append(_pairs_by_deletion(short, max_edits))
+        unsettled = crowds.where(f"size > {_SHORT_REST}")
+    return reduce(DataFrame.unionByName, pairs).distinct()
 
 
 def _pairs(probes: DataFrame, known: DataFrame) -> DataFrame:
-    return probes.selectExpr("signature", "text AS probe").join(known.select("signature", "text", "entry"), "signature")
+    asking = probes.selectExpr("signature", "text_no AS probe_no")
+    return asking.join(known.select("signature", "text_no"), "signature").drop("signature")
 
 
 def _blanked(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -101,7 +116,7 @@ def _blanked(texts: DataFrame, max_edits: int) -> DataFrame:
     kept, blanked = ", ".join(pieces[0::2]), ", ".join(pieces[1::2])
     implied_size = f"length(rest) - shift[{max_edits}]"
     return (
-        spread(texts, "text", _BYTES_PER_TASK)
+        spread(texts, "text_no", _BYTES_PER_TASK)
         .withColumn("shift", F.expr(f"explode(if(is_probe, {any_shift}, {no_shift}))"))
         .where(f"{implied_size} >= 0 AND (size IS NULL OR size = {implied_size})")
         .withColumn("size", F.expr(implied_size))
@@ -110,7 +125,7 @@ def _blanked(texts: DataFrame, max_edits: int) -> DataFrame:
         .where(" AND ".join(f"{start} <= {end}" for start, end in pairwise(cuts)))
         .withColumn("signature", F.expr(f"xxhash64(signature, size, blanks, {kept})"))
         .withColumn("rest", F.expr(f"concat({blanked})"))
-        .selectExpr("text", "is_probe", "entry", "signature", "rest", f"{implied_size} AS size")
+        .selectExpr("text_no", "is_probe", "signature", "rest", f"{implied_size} AS size")
     )
 
 
@@ -120,7 +135,7 @@ def _pairs_by_deletion(crowds: DataFrame, max_edits: int) -> DataFrame:
     Known texts that differ only in the deleted places are interchangeable there, so the one with the greatest
     entry stands for them all.
     """
-    variants = spread(crowds, "text", _BYTES_PER_TASK).withColumn("place_0", F.lit(1))
+    variants = spread(crowds, "text_no", _BYTES_PER_TASK).withColumn("place_0", F.lit(1))
     places = [f"place_{no}" for no in range(max_edits + 1)]
     for previous, place in pairwise(places):
         # The place just past the end deletes nothing.
@@ -130,7 +145,7 @@ def _pairs_by_deletion(crowds: DataFrame, max_edits: int) -> DataFrame:
     representatives = (
         variants.where("NOT is_probe")
         .groupBy("signature", *places)
-        .agg(F.expr("max(struct(entry, text)) AS best"))
+        .agg(F.expr("max(struct(entry, text_no)) AS best"))
         .select("signature", "best.*")
     )
     return _pairs(variants.where("is_probe"), representatives)

@@ -16,6 +16,7 @@ from marginmill.scale.joins import lookup
 from marginmill.storage.scratch import stage, workspace
 
 _PASSES_BY_NAME = 3
+_PASSES_PER_RETIREMENT = 4
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -66,28 +67,43 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For each linked ``node``: the ``source`` fewest ``hops`` away, the smallest one on a tie, or nulls.
 
     ``sources`` has the column ``node``. Distances spread over whole chains at a time, so the number of passes
-    depends on the forks along a route and not on its length.
+    depends on the forks along a route and not on its length. A pass writes only the routes that it improved, and
+    nodes whose route is final are taken out of the search.
     """
-    edges = stage(both_ways(links))
-    nodes = edges.select("node").distinct()
-    starts = nodes.join(sources, "node", "left_semi")
-    best = stage(starts.selectExpr("node", "0L AS hops", "node AS source", "true AS improved"))
-    chains = _chains(edges, stops=best.select("node"))
-    while not (frontier := best.where("improved")).isEmpty():
-        reached = frontier.selectExpr("node AS far_end", "hops AS hops_beyond", "source")
-        offers = (
-            lookup(chains, reached, ["far_end"])
-            .where("source IS NOT NULL")
-            .selectExpr("node", "hops + hops_beyond AS hops", "source", "true AS improved")
-        )
-        # False sorts first, so an offer that only equals the known route does not count as an improvement.
-        best = stage(
-            offers.unionByName(best.withColumn("improved", F.lit(False)))
-            .groupBy("node")
-            .agg(F.expr("min(struct(hops, source, improved)) AS route"))
-            .select("node", "route.*")
-        )
-    return nodes.join(best.drop("improved"), "node", "left")
+    with workspace(links.sparkSession) as keep:
+        edges = stage(both_ways(links))
+        nodes = edges.select("node").distinct()
+        frontier = stage(nodes.join(sources, "node", "left_semi").selectExpr("node", "0L AS hops", "node AS source"))
+        chains = _chains(edges, stops=frontier.select("node")).join(frontier, "node", "left_anti")
+        settled, open_routes = [frontier], []
+        while not frontier.isEmpty():
+            frontier = stage(_improvements(chains, frontier, open_routes))
+            open_routes.append(frontier)
+            if len(open_routes) > _PASSES_PER_RETIREMENT and (bar := frontier.agg(F.min("hops")).first()[0]):
+                # Every later offer is longer than the frontier's shortest route, so routes up to that are final.
+                routes = stage(_best_routes(reduce(DataFrame.union, open_routes)))
+                settled.append(routes.where(F.col("hops") <= bar))
+                open_routes = [routes.where(F.col("hops") > bar)]
+                chains = stage(chains.join(settled[-1], "node", "left_anti"))
+        return keep(nodes.join(_best_routes(reduce(DataFrame.union, settled + open_routes)), "node", "left"))
+
+
+def _best_routes(routes: DataFrame) -> DataFrame:
+    route = F.struct(*routes.drop("node").columns)
+    return routes.groupBy("node").agg(F.min(route).alias("route")).select("node", "route.*")
+
+
+def _improvements(chains: DataFrame, frontier: DataFrame, known: list[DataFrame]) -> DataFrame:
+    """The routes by way of the frontier that beat those known."""
+    reached = frontier.selectExpr("node AS far_end", "hops AS hops_beyond", "source")
+    offers = (
+        lookup(chains, reached, ["far_end"])
+        .where("source IS NOT NULL")
+        .selectExpr("node", "hops + hops_beyond AS hops", "source", "true AS is_new")
+    )
+    # False sorts first, so an offer that only equals the known route does not count as an improvement.
+    rivals = (routes.withColumn("is_new", F.lit(False)) for routes in known)
+    return _best_routes(reduce(DataFrame.union, rivals, offers)).where("is_new").drop("is_new")
 
 
 def _chains(edges: DataFrame, stops: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that the innermost open workspace has staged.
-_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+# The folders that the innermost open workspace has staged, each with its file system.
+_staged: ContextVar[list[tuple] | None] = ContextVar("staged", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -47,7 +47,8 @@ def stage(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, so that Spark knows the result's real size.
 
     A checkpoint inherits the estimate of its plan, which every join multiplies. Loops and lookup tables are
-    staged so that the choice between broadcast and shuffle rests on measured bytes.
+    staged so that the choice between broadcast and shuffle rests on measured bytes. The table is removed
+    when the enclosing :func:`workspace` ends, or else when the application does.
     """
     return _stage(rows, _staged.get())
 
@@ -64,16 +65,19 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         yield lambda result: _stage(result, outer)
     finally:
         _staged.reset(opened)
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, own):
-            folder.getFileSystem(settings).delete(folder, True)
+        for files, folder in own:
+            files.delete(folder, True)
 
 
-def _stage(rows: DataFrame, register: list[str] | None) -> DataFrame:
+def _stage(rows: DataFrame, register: list[tuple] | None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
     # The writer refuses a path that exists, so only a folder made right here is ever registered for removal.
     rows.write.parquet(path)
-    if register is not None:
-        register.append(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if register is None:
+        files.deleteOnExit(folder)
+    else:
+        register.append((files, folder))
     return spark.read.schema(rows.schema).parquet(path)

@@ -99,6 +99,15 @@ class TestGraphs:
             members[component].append(node)
         assert sum(map(len, members.values())) == len({node for link in links for node in link})
         assert all(set(nodes) == self.distances(links, name).keys() for name, nodes in members.items())
+        assert all(name == min(nodes) for name, nodes in members.items())
+
+    def test_routes_stay_right_when_settled_nodes_leave_a_long_search(self, spark):
+        rails = [(f"{side}{no}", f"{side}{no + 1}") for side in "ab" for no in range(8)]
+        ladder = [*rails, *((f"a{no}", f"b{no}") for no in range(9)), *pairwise(["a0", *"stuvwxyzST", "b7"])]
+        nearest = nearest_sources(
+            spark.createDataFrame(ladder, ["node", "neighbour"]), spark.createDataFrame([("a0",)], ["node"])
+        )
+        assert values(nearest, "node hops") == sorted(self.distances(ladder, "a0").items())
 
     def test_nearest_sources_agree_with_a_search_from_each(self, spark, links):
         sources = [links[0][0], links[202][0], "spoke 7", "spoke 10", "l1", "l3", links[-1][0], links[-2][1]]
