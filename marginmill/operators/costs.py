@@ -80,7 +80,7 @@ def override_prices(overrides: DataFrame, currencies: Sequence[str] = CURRENCIES
     cells = {currency: in_currency("price", currency) for currency in currencies}
     pairs = ", ".join(f"'{cur}', string({cell if cell in columns else 'null'})" for cur, cell in cells.items())
     return overrides.selectExpr(
-        *_file_order(overrides), "item_code", f"stack({len(cells)}, {pairs}) AS (currency, price)"
+        *file_order(overrides), "item_code", f"stack({len(cells)}, {pairs}) AS (currency, price)"
     ).withColumns({"item_code": trimmed("item_code"), "price": parse_decimal("price", PRICE)})
 
 
@@ -94,7 +94,7 @@ def override_costs(overrides: DataFrame, currencies: Sequence[str] = CURRENCIES)
     return (
         usable_prices(overrides, currencies)
         .groupBy("currency", "item_code")
-        .agg(F.expr(f"max_by(price, {_position(overrides)}) AS unit_cost"), F.lit(OVERRIDE).alias("cost_source"))
+        .agg(F.expr(f"max_by(price, {file_position(overrides)}) AS unit_cost"), F.lit(OVERRIDE).alias("cost_source"))
     )
 
 
@@ -169,14 +169,14 @@ def _resolve(ledger: DataFrame, prices: DataFrame | None, scope: Sequence[str] =
             *scope,
             "currency",
             F.expr("spelling AS item_code"),
-            F.expr(f"if(spelling = item_code, {_position(ledger)}, null) AS ledger_position"),
+            F.expr(f"if(spelling = item_code, {file_position(ledger)}, null) AS ledger_position"),
             "unit_cost",
             F.array_position(tiers, F.col("cost_source")).alias("tier"),
         )
     )
     manual_cost = "null"
     if prices is not None:
-        manual = prices.selectExpr(*keys, "price", f"{_position(prices)} AS list_position")
+        manual = prices.selectExpr(*keys, "price", f"{file_position(prices)} AS list_position")
         entries = entries.unionByName(manual, allowMissingColumns=True)
         manual_cost = "if(count(unit_cost) = 0, max_by(price, list_position), null)"
     ledger_source = F.get(tiers, F.expr("int(max_by(tier, ledger_position)) - 1"))
@@ -199,11 +199,11 @@ def _cell_values(ledger: DataFrame) -> dict[str, Column]:
     }
 
 
-def _file_order(rows: DataFrame) -> list[str]:
+def file_order(rows: DataFrame) -> list[str]:
     """Rows landed from several files are ordered by file first."""
     return ["file_id", "source_row"] if "file_id" in rows.columns else ["source_row"]
 
 
-def _position(rows: DataFrame) -> str:
+def file_position(rows: DataFrame) -> str:
     """The file order as one SQL value: a number, or a pair of them."""
-    return f"({', '.join(_file_order(rows))})"
+    return f"({', '.join(file_order(rows))})"

@@ -12,6 +12,8 @@ from marginmill.functions.numbers import exact_sum, exact_sums, ratio
 from marginmill.functions.text import trimmed
 from marginmill.operators.costs import (
     cost_waterfall,
+    file_order,
+    file_position,
     override_prices,
     read_cells,
     resolve_costs,
@@ -21,6 +23,7 @@ from marginmill.operators.costs import (
 from marginmill.operators.lines import sales_lines
 from marginmill.scale.joins import lookup
 from marginmill.schemas import AMOUNT_SUM, CURRENCIES, QUANTITY_SUM
+from marginmill.storage.scratch import stage
 
 LINE_KEY = ("delivery_no", "line_no")
 
@@ -75,10 +78,15 @@ def rule_failures(checked: DataFrame) -> DataFrame:
 def duplicate_delivery_lines(deliveries: DataFrame) -> DataFrame:
     """Lines that were exported more than once, and the sales counted beyond their latest version.
 
-    Versions are told apart by a SHA-256 digest of the whole row, which keeps long remarks out of the shuffle.
+    Keys are counted first, and only the rows of the few that repeat are told apart, by a SHA-256 digest. Rows
+    without a document or line number repeat nothing.
     """
+    repeated = stage(deliveries.dropna(subset=LINE_KEY).groupBy(*LINE_KEY).count().where("count > 1"))
+    if "remarks" in deliveries.columns:
+        deliveries = deliveries.withColumn("remarks", F.sha2("remarks", 256))
+    suspects = lookup(deliveries, repeated.selectExpr(*LINE_KEY, "true AS _repeats"), LINE_KEY).where("_repeats")
     version = F.unhex(F.sha2(F.to_json(F.struct(*map(_as_text, deliveries.columns))), 256))
-    versions = deliveries.groupBy(*LINE_KEY, "posted_ts", "amount_idr", version.alias("version")).agg(
+    versions = suspects.groupBy(*LINE_KEY, "posted_ts", "amount_idr", version.alias("version")).agg(
         F.count("*").alias("row_count"), F.sum("amount_idr").alias("counted_idr")
     )
     return (
@@ -89,7 +97,6 @@ def duplicate_delivery_lines(deliveries: DataFrame) -> DataFrame:
             F.min("posted_ts").alias("first_posted_ts"),
             F.expr("max(struct(posted_ts, amount_idr)) AS latest"),
         )
-        .where("row_count > 1")
         .selectExpr(
             *LINE_KEY,
             "row_count",
@@ -203,7 +210,7 @@ def ledger_rollforward_breaks(snapshots: DataFrame) -> DataFrame:
 
 def override_audit(ledger: DataFrame, overrides: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
     """For every manual cost and currency: whether it is applied, or why not, and whether another contradicts it."""
-    prices = override_prices(overrides, currencies)
+    prices = override_prices(overrides, currencies).withColumn("position", F.expr(file_position(overrides)))
     in_ledger = with_trimmed_codes(resolve_costs(ledger)).select("currency", "item_code", "unit_cost")
     items = (
         usable_prices(prices)
@@ -211,7 +218,7 @@ def override_audit(ledger: DataFrame, overrides: DataFrame, currencies: Sequence
         .groupBy("currency", "item_code")
         .agg(
             F.expr("count(unit_cost) > 0 AS ledger_has_cost"),
-            F.expr("max(source_row) AS last_row"),
+            F.expr("max(position) AS last_position"),
             F.expr("min(price) < max(price) AS prices_differ"),
         )
     )
@@ -220,12 +227,12 @@ def override_audit(ledger: DataFrame, overrides: DataFrame, currencies: Sequence
             "no_code": F.expr("item_code IS NULL"),
             "no_price": F.expr("price IS NULL"),
             "ledger_has_cost": F.col("ledger_has_cost"),
-            "superseded": F.expr("source_row < last_row"),
+            "superseded": F.expr("position < last_position"),
         },
         otherwise="applied",
     )
     return lookup(prices, items, ["currency", "item_code"]).select(
-        "source_row",
+        *file_order(overrides),
         "currency",
         "item_code",
         "price",

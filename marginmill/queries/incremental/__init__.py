@@ -22,7 +22,7 @@ def delivery_upsert(
 ) -> DataFrame:
     """Merge successive delivery exports into a table of each line's latest version, and return it."""
     table = LatestDeliveries(spark, output or scratch_folder(spark, "latest-deliveries"))
-    pending = Inputs(spark, data_dir).deliveries
+    pending = Inputs(spark, data_dir).posted_deliveries
     for day in export_days:
         table.merge(pending.where(posted_before(day)))
         pending = pending.where(~posted_before(day))
@@ -51,6 +51,6 @@ def late_line_refresh(
     inputs = Inputs(spark, data_dir)
     table = CustomerSums(spark, output or scratch_folder(spark, "customer-sums"))
     costs = stage(inputs.costs)
-    table.add(inputs.deliveries.where(posted_before(published_on)), costs, batch_no=1)
-    table.add(inputs.deliveries.where(~posted_before(published_on)), costs, batch_no=2)
+    table.add(inputs.posted_deliveries.where(posted_before(published_on)), costs, batch_no=1)
+    table.add(inputs.posted_deliveries.where(~posted_before(published_on)), costs, batch_no=2)
     return table.read()

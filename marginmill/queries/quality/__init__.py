@@ -19,7 +19,7 @@ def delivery_validation(spark: SparkSession, data_dir: str, output: str | None =
 
 def duplicate_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery lines that were exported more than once, and the IDR sales counted too often."""
-    return quality.duplicate_delivery_lines(Tables(spark, data_dir).deliveries)
+    return quality.duplicate_delivery_lines(Tables(spark, data_dir).posted_deliveries)
 
 
 def item_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

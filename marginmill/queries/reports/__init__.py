@@ -83,7 +83,7 @@ def month_rerun(
     inputs = Inputs(spark, data_dir)
     output = output or scratch_folder(spark, "rerun")
     costs = stage(inputs.costs)
-    write_months(inputs.deliveries.where(posted_before(first_run_on)), costs, output, run_no=1)
+    write_months(inputs.posted_deliveries.where(posted_before(first_run_on)), costs, output, run_no=1)
     stored = write_months(inputs.deliveries, costs, output, Period.months(month, month), run_no=2)
     return stored.summaries.where(F.col("summary_name") == BRAND.name).selectExpr(
         *MONTHLY, "is_total", "label1 AS brand", "sales", "costed_sales", "margin", "margin_rate", "run_no"

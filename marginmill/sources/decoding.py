@@ -11,8 +11,8 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -31,19 +31,8 @@ _ROWS_PER_BATCH = 10_000
 _DAY_ZERO = datetime(1899, 12, 30)
 _DAY_ZERO_1904 = datetime(1904, 1, 1)
 _DATE_TEXT = re.compile(r"\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?", re.ASCII)
-# What a cut-off or foreign file can raise while it is unzipped, parsed and its parts are looked up.
-_BROKEN_FILE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    csv.Error,
-    EOFError,
-    OSError,
-    LookupError,
-    ValueError,
-    ArithmeticError,
-    RuntimeError,
-)
+# Far more rows than a sheet can have; a row number from here on is damage.
+ROW_LIMIT = 2**31
 
 Cell = str | Decimal
 # Row numbers, each with the row's non-empty cells by column; both count from 1.
@@ -56,6 +45,7 @@ class Layout:
 
     ``headers`` maps a field to the text over its column, the leftmost unless ``occurrence`` says which.
     ``letters`` maps a field to a fixed sheet column. A layout without a ``sheet_prefix`` describes CSV files.
+    A file is rejected if one of its ``dates`` is none, while ``informal_dates`` are then kept as they were typed.
     """
 
     header_row: int
@@ -65,6 +55,7 @@ class Layout:
     letters: Mapping[str, str] = field(default_factory=dict)
     optional: tuple[str, ...] = ()
     dates: tuple[str, ...] = ()
+    informal_dates: tuple[str, ...] = ()
 
     @property
     def fields(self) -> list[str]:
@@ -97,7 +88,8 @@ def decode_file(content: bytes, layout: Layout) -> list[dict]:
     try:
         is_csv = layout.sheet_prefix is None
         return _examine(Sheet(csv_rows(content)) if is_csv else open_sheet(content, layout.sheet_prefix), layout)
-    except _BROKEN_FILE as error:
+    except Exception as error:
+        # Every decompressor and parser has errors of its own, and none of them may stop the other files.
         return [{"status": UNREADABLE, "reason": f"{type(error).__name__}: {error}"}]
 
 
@@ -148,6 +140,9 @@ def _examine(sheet: Sheet, layout: Layout) -> list[dict]:
                     record[name] = _as_moment(cells[columns[name]], sheet.day_zero)
                 except (ValueError, ArithmeticError):
                     bad_dates.append(f"row {number}: {record[name]!r} is not a date")
+            for name in record.keys() & layout.informal_dates:
+                with suppress(ValueError, ArithmeticError):
+                    record[name] = _as_moment(cells[columns[name]], sheet.day_zero).date().isoformat()
             records.append(record | {"source_row": number})
 
     verdict = {"sheet_name": sheet.name, "data_rows": len(records)}
@@ -164,6 +159,8 @@ def _sheet_rows(elements: Iterator[ElementTree.Element], strings: list[str]) ->
     number = 0
     for row in elements:
         number, column, cells = int(row.get("r", number + 1)), 0, {}
+        if not 0 < number < ROW_LIMIT:
+            raise ValueError(f"{number} is not a row number")
         for cell in row:
             column = _column_number(cell.get("r", "")) or column + 1
             if (value := _cell_value(cell, strings)) != "":

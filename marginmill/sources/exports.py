@@ -21,12 +21,14 @@ from marginmill.scale.sizes import spread
 from marginmill.schemas import COST_OVERRIDES, DELIVERIES, INVENTORY_LEDGER, LEDGER_CELLS, TableSchema
 from marginmill.sources import decoding
 from marginmill.sources.decoding import Layout
+from marginmill.sources.files import source_folder
 
 cloudpickle.register_pickle_by_value(decoding)
 
 # Parsing zipped XML is about a hundred times slower than scanning Parquet, so tasks get far fewer bytes.
 _BYTES_PER_TASK = 8 << 20
 
+_ORIGIN = ("file_id", "file_name", "landed_ts", "currency")
 _VERDICT = {
     "status": "string",
     "reason": "string",
@@ -42,6 +44,7 @@ DELIVERY_LAYOUT = Layout(
     headers={
         "delivery_no": "Doc No",
         "line_no": "Line",
+        "planned_date": "Delivery Date",
         "delivery_ts": "Delivery Date",
         "buyer": "Buyer",
         "brand": "Brand",
@@ -56,8 +59,9 @@ DELIVERY_LAYOUT = Layout(
     },
     # The first 'Delivery Date' is the planned one.
     occurrence={"delivery_ts": 2},
-    optional=("delivery_no", "line_no", "remarks"),
+    optional=("delivery_no", "line_no", "planned_date", "remarks"),
     dates=("delivery_ts",),
+    informal_dates=("planned_date",),
 )
 LEDGER_LAYOUT = Layout(
     sheet_prefix="9.2",
@@ -90,11 +94,14 @@ class Export:
 
     def decode(self, files: DataFrame) -> DataFrame:
         """Open each file once. Split the result with :meth:`rows` and :meth:`verdicts`."""
-        origin = {name: data_type for name, data_type in files.dtypes if name in ("file_id", "file_name", "currency")}
+        origin = {name: data_type for name, data_type in files.dtypes if name in _ORIGIN}
         cells = {name: "timestamp_ntz" if name in self.layout.dates else "string" for name in self.layout.fields}
         records = TableSchema(self.kind, {**origin, "source_row": "bigint", **cells, **_VERDICT})
         schema = StructType.fromDDL(records.ddl)
-        contents = spread(files.select(*origin, "file_bytes"), "file_id", _BYTES_PER_TASK)
+        contents = files.select(*origin, "file_bytes")
+        # The scan of a folder already gives each task only a few files.
+        if source_folder(files) is None:
+            contents = spread(contents, "file_id", _BYTES_PER_TASK)
         return contents.mapInArrow(decoding.batch_decoder(self.layout, to_arrow_schema(schema)), schema)
 
     def rows(self, decoded: DataFrame) -> DataFrame:
@@ -119,7 +126,9 @@ class Export:
 def _typed_deliveries(cells: DataFrame) -> DataFrame:
     types = DELIVERIES.columns
     numbers = {name: parse_decimal(name, types[name]) for name in ("qty", "amount_idr", "amount_usd")}
-    return cells.withColumns(numbers | {name: F.col(name).try_cast(types[name]) for name in ("delivery_no", "line_no")})
+    ids = {name: F.col(name).try_cast(types[name]) for name in ("delivery_no", "line_no")}
+    # A workbook does not say when a line was booked, so the arrival of its file stands in for that.
+    return cells.withColumns(numbers | ids).withColumnRenamed("landed_ts", "posted_ts")
 
 
 def _typed_ledger(cells: DataFrame) -> DataFrame:

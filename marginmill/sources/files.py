@@ -1,41 +1,39 @@
-"""Folders of raw exports as *file tables*: one row per file with ``file_id``, ``file_name`` and ``file_bytes``."""
+"""Folders of raw exports as *file tables*: one row per file with ``file_id``, ``file_name`` and ``file_bytes``.
+
+Subfolders are read too. A file is identified by its whole ``file_path`` and named by the part of it below the
+folder, so exports that all have the same name can lie side by side. ``landed_ts`` is its last change, in UTC.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from marginmill.scale.ordering import ordered_sums
 from marginmill.storage.folders import Folder
+from marginmill.storage.scratch import stage
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-_FILE_NAME = "substring_index(path, '/', -1) AS file_name"
+_WORKBOOKS = "*.xlsx"
+# Spark's streams silently skip files that are older than the newest by more than an age, a week unless told.
+_ANY_AGE = "36500d"
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The folder's files that match the pattern, numbered in order of their names.
-
-    Spark's scan passes over files without bytes, which a check must report, so the numbering comes from the
-    listing that Spark has already made. Only the executors read contents.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
-    names = sorted(unquote(uri.rpartition("/")[2]) for uri in files.inputFiles())
-    ids = pa.array(range(1, len(names) + 1), pa.int64())
-    listing = pa.table({"file_id": ids, "file_name": pa.array(names, pa.string())})
-    return (
-        spark.createDataFrame(listing)
-        .join(files.selectExpr(_FILE_NAME, "content"), "file_name", "left")
-        .selectExpr("file_id", "file_name", "coalesce(content, X'') AS file_bytes")
-    )
+    """The folder's files that match the pattern, numbered in order of their paths. Only the executors read them."""
+    scan = _scan(spark, folder, pattern)
+    ids = stage(ordered_sums(_listing(scan), [], ["file_path"]).selectExpr("row_pos AS file_id", "file_path"))
+    files = _contents(scan).unionByName(_without_bytes(scan), allowMissingColumns=True)
+    return _file_table(files.join(ids, "file_path", "left"), folder)
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's .xlsx files."""
-    return read_folder(spark, folder, "*.xlsx")
+    return read_folder(spark, folder, _WORKBOOKS)
 
 
 def read_ledger_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
@@ -53,12 +51,62 @@ def read_override_folder(spark: SparkSession, folder: str | None) -> DataFrame |
     return read_folder(spark, folder, "*.csv")
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files that takes each of them once, however old it is."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_workbook_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The .xlsx files that arrive in a folder, as a stream. A file's id is the hash of its path.
 
-    Move files into the folder only when they are complete. Spark passes over those without any bytes.
+    Move files into the folder only when they are complete. Those without any bytes are in :func:`empty_workbooks`.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("pathGlobFilter", "*.xlsx")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(str(folder)).selectExpr("xxhash64(path) AS file_id", _FILE_NAME, "content AS file_bytes")
+    reader = file_stream(spark, _BINARY_FILES, files_per_batch).format("binaryFile")
+    scan = reader.load(str(folder), pathGlobFilter=_WORKBOOKS, recursiveFileLookup=True)
+    return _file_table(_contents(scan).withColumn("file_id", F.xxhash64("file_path")), folder)
+
+
+def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that :func:`stream_workbook_folder` has so far passed over for having no bytes."""
+    empty = _without_bytes(_scan(spark, folder, _WORKBOOKS)).withColumn("landed_ts", F.lit(None).cast("timestamp_ntz"))
+    return _file_table(empty.withColumn("file_id", F.xxhash64("file_path")), folder)
+
+
+def source_folder(files: DataFrame) -> str | None:
+    """The folder that a file table or stream is read from, or ``None`` if it is a stored table."""
+    return files.schema["file_path"].metadata.get("folder") if "file_path" in files.columns else None
+
+
+def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def _contents(scan: DataFrame) -> DataFrame:
+    changed = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS landed_ts"
+    return scan.select(_path_of("_metadata.file_path"), F.expr(changed), F.col("content").alias("file_bytes"))
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The paths that Spark has listed for the scan, handed over inside the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(_path_of("value"))
+
+
+def _without_bytes(scan: DataFrame) -> DataFrame:
+    """Spark lists empty files but does not scan them, although a check must report them."""
+    unread = _listing(scan).join(_contents(scan).select("file_path"), "file_path", "left_anti")
+    return unread.withColumn("file_bytes", F.lit(b""))
+
+
+def _path_of(uri: str) -> Column:
+    return F.expr(f"url_decode(replace(regexp_replace({uri}, '^[^/]*(//[^/]*)?', ''), '+', '%2B')) AS file_path")
+
+
+def _file_table(files: DataFrame, folder: str) -> DataFrame:
+    root, path = Folder(files.sparkSession, folder).absolute_path().rstrip("/") + "/", F.col("file_path")
+    name = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
+    marked_path = path.alias("file_path", metadata={"folder": str(folder)})
+    return files.select("file_id", name.alias("file_name"), marked_path, "landed_ts", "file_bytes")

@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from marginmill import schemas
-from marginmill.schemas import TableSchema
+from marginmill.schemas import TableSchema, require_columns
+from marginmill.sources.files import file_stream
 from marginmill.storage.folders import Folder
 
 
@@ -27,9 +28,7 @@ class Tables:
 
     def stream(self, schema: TableSchema, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it, with its declared schema."""
-        reader = self.spark.readStream.schema(schema.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, schema.ddl, files_per_batch)
         if Folder(self.spark, self.path(schema)).is_file():
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             return reader.parquet(f"{self.folder}/{{{schema.name}.parquet}}")
@@ -39,6 +38,12 @@ class Tables:
     def deliveries(self) -> DataFrame:
         return self.read(schemas.DELIVERIES)
 
+    @cached_property
+    def posted_deliveries(self) -> DataFrame:
+        """The deliveries, for a job that needs to know which line a row is and when it was booked."""
+        require_columns(self.deliveries, ["delivery_no", "line_no", "posted_ts"], schemas.DELIVERIES.name)
+        return self.deliveries
+
     @cached_property
     def inventory_ledger(self) -> DataFrame:
         return self.read(schemas.INVENTORY_LEDGER)

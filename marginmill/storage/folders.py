@@ -25,6 +25,14 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._root)
 
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._files.makeQualified(self._root).toUri().getPath()
+
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def names(self) -> list[str]:
         """Sorted names of the files and folders directly inside; none if the folder is missing."""
         if not self.exists():

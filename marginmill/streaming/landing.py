@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,8 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from marginmill.functions.numbers import exact_sum
 from marginmill.schemas import AMOUNT_SUM, DELIVERIES, TableSchema
 from marginmill.sources.decoding import OK
-from marginmill.sources.exports import DELIVERY_EXPORT, DELIVERY_LAYOUT
+from marginmill.sources.exports import DELIVERY_EXPORT
+from marginmill.sources.files import empty_workbooks, source_folder
 from marginmill.storage.output import read_or_empty, replace_partitions
+from marginmill.storage.scratch import stage
 from marginmill.streaming.runner import each_batch
 
 
@@ -26,7 +30,8 @@ class WorkbookLanding:
         {
             "file_id": "bigint",
             "source_row": "bigint",
-            **{name: DELIVERIES.columns[name] for name in DELIVERY_LAYOUT.fields},
+            **DELIVERIES.columns,
+            "planned_date": "string",
             "batch_no": "bigint",
         },
     )
@@ -49,9 +54,13 @@ class WorkbookLanding:
         self.path = path
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
-        return each_batch(files, self.path, self.apply_batch)
+        return each_batch(files, self.path, partial(self.apply_batch, folder=source_folder(files)))
 
-    def apply_batch(self, files: DataFrame, batch_no: int) -> None:
+    def apply_batch(self, files: DataFrame, batch_no: int, folder: str | None = None) -> None:
+        """Land the files, and with them the empty ones in their ``folder`` that no other batch has reported."""
+        if folder is not None:
+            reported = self.quarantine().where(F.col("batch_no") != batch_no)
+            files = files.unionByName(stage(empty_workbooks(self.spark, folder).join(reported, "file_id", "left_anti")))
         decoded = DELIVERY_EXPORT.decode(files).persist()
         try:
             lines = DELIVERY_EXPORT.rows(decoded).withColumn("batch_no", F.lit(batch_no))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import random
 import re
 import zipfile
@@ -10,13 +11,16 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 
+from marginmill.operators.costs import resolve_costs
+from marginmill.operators.quality import override_audit
 from marginmill.plans.landing import check_workbooks, land_files
 from marginmill.queries import ingest
-from marginmill.schemas import DELIVERY_WORKBOOKS, LEDGER_WORKBOOKS, OVERRIDE_FILES
+from marginmill.schemas import DELIVERY_WORKBOOKS, INVENTORY_LEDGER, LEDGER_WORKBOOKS, OVERRIDE_FILES
 from marginmill.sources.decoding import decode_file
 from marginmill.sources.exports import DELIVERY_EXPORT, LEDGER_EXPORT, OVERRIDE_EXPORT
 from marginmill.sources.files import read_ledger_folders, read_override_folder, read_workbook_folder
 from tests.support.rows import table, values
+from tests.support.sessions import plan_of
 from tests.support.workbooks import (
     DELIVERY_HEADERS,
     LEDGER_COLUMNS,
@@ -139,8 +143,48 @@ def test_a_folders_files_are_numbered_by_name_and_empty_ones_are_kept(spark, tmp
     for name, content in {"b 100%.xlsx": b"second", "a+.xlsx": b"first", "c.xlsx": b"", "notes.txt": b"x"}.items():
         (tmp_path / name).write_bytes(content)
     expected = [(1, "a+.xlsx", b"first"), (2, "b 100%.xlsx", b"second"), (3, "c.xlsx", b"")]
-    assert values(read_workbook_folder(spark, tmp_path)) == expected
-    assert values(read_ledger_folders(spark, {"USD": tmp_path})) == [(*row, "USD") for row in expected]
+    assert values(read_workbook_folder(spark, tmp_path), "file_id file_name file_bytes") == expected
+    ledgers = read_ledger_folders(spark, {"USD": tmp_path})
+    assert values(ledgers, "file_id file_name file_bytes currency") == [(*row, "USD") for row in expected]
+
+
+def test_files_of_the_same_name_land_once_each_and_their_bytes_move_at_most_once(large_scale, tmp_path, output):
+    for branch, amount in (("branch=a", 100), ("branch=b", 5), ("Süd", 2)):
+        (tmp_path / "in" / branch).mkdir(parents=True)
+        (tmp_path / "in" / branch / "export.xlsx").write_bytes(deliveries_file({"amount_idr": amount}))
+    exports = read_workbook_folder(large_scale, tmp_path / "in")
+    assert values(land_files(exports, DELIVERY_EXPORT, output), "file_id amount_idr") == [(1, 2), (2, 100), (3, 5)]
+    assert len(re.findall(r"Exchange\nInput.*file_bytes", plan_of(DELIVERY_EXPORT.decode(exports)))) == 1
+
+
+def test_a_damaged_lzma_archive_and_a_huge_row_number_are_quarantined(spark, output):
+    def repacked(method: int, old: bytes = b"", new: bytes = b"") -> bytes:
+        source, content = zipfile.ZipFile(io.BytesIO(deliveries_file({"qty": 1}))), io.BytesIO()
+        with zipfile.ZipFile(content, "w", method) as archive:
+            for name in source.namelist():
+                archive.writestr(name, source.read(name).replace(old, new))
+        return content.getvalue()
+
+    intact = repacked(zipfile.ZIP_LZMA)
+    huge_row = repacked(zipfile.ZIP_STORED, b'<row r="8">', b'<row r="%d">' % 2**64)
+    exports = files(spark, DELIVERY_WORKBOOKS, intact, intact[:80] + bytes(40) + intact[120:], huge_row)
+    assert values(land_files(exports, DELIVERY_EXPORT, output), "file_id qty") == [(1, 1)]
+    reasons = dict(values(spark.read.parquet(f"{output}/delivery_quarantine"), "file_id reason"))
+    assert reasons[2].startswith("LZMAError") and reasons[3].endswith("is not a row number")
+
+
+def test_the_planned_date_is_kept_even_where_it_is_no_date():
+    sheet = delivery_sheet([{"qty": 1}, {"qty": 2}])
+    sheet[-1][1] = 46174
+    _, *lines = decode_file(workbook({"6.2.1": sheet}), DELIVERY_EXPORT.layout)
+    assert [line["planned_date"] for line in lines] == ["planned", "2026-06-01"]
+
+
+def test_the_override_audit_follows_the_order_of_the_files(spark, output):
+    lists = files(spark, OVERRIDE_FILES, b"Item Code,P_Price(IDR)\nB,1\nA,10\n", b"Item Code,P_Price(IDR)\nA,20\n")
+    overrides, ledger = land_files(lists, OVERRIDE_EXPORT, output), INVENTORY_LEDGER.empty(spark)
+    applied = values(override_audit(ledger, overrides).where("status = 'applied'"), "item_code price")
+    assert applied == values(resolve_costs(ledger, overrides), "item_code unit_cost") == [("A", 20), ("B", 1)]
 
 
 def test_a_missing_or_empty_override_folder_means_no_overrides(spark, tmp_path, output):
