@@ -1,63 +1,50 @@
 """Stored tables that are kept current batch by batch instead of being rebuilt.
 
-Each batch rewrites only the parts of its table that it touches, and takes effect all at once or not at all.
+Each batch writes only its own rows, and takes effect all at once or not at all.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginmill.functions.cases import first_that_holds
+from marginmill.functions.cases import any_null, first_that_holds
+from marginmill.functions.numbers import difference
 from marginmill.functions.text import trimmed
 from marginmill.operators.costs import OVERRIDE, cost_waterfall, last_costed_row, override_costs
 from marginmill.operators.lines import line_margins, margin_sums
 from marginmill.operators.quality import LINE_KEY
-from marginmill.schemas import AMOUNT_SUM, DELIVERIES, MARGIN, PRICE, TableSchema
-from marginmill.storage.versioned import DEFAULT_PARTS, VersionedTable
-
-_MIN_DOCUMENTS_PER_PART = 1_000
+from marginmill.schemas import AMOUNT_SUM, DELIVERIES, MARGIN, PRICE, TableSchema, require_columns
+from marginmill.storage.versioned import VersionedTable
 
 
 class LatestDeliveries:
     """The latest version of every delivery line, however often and in whatever order it was exported.
 
-    Parts are ranges of document numbers, so an export of recent documents leaves the older ones untouched.
-    The ranges are sized to cut the first load into about ``parts`` pieces.
+    A row without a document or line number can correct nothing, so each distinct one is kept.
     """
 
     SCHEMA = TableSchema("latest_deliveries", {**DELIVERIES.columns, "first_posted_ts": "timestamp_ntz"})
     # What decides between two versions of a line, in this order; the greatest value wins.
     PRECEDENCE = ("posted_ts", "amount_idr", "amount_usd", "qty", "delivery_ts", "item_code", "buyer")
 
-    def __init__(self, spark: SparkSession, path: str, parts: int = DEFAULT_PARTS):
-        self.table = VersionedTable(spark, path, self.SCHEMA, partial(self._document_ranges, parts=parts))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = VersionedTable(spark, path, self.SCHEMA, LINE_KEY, self._latest)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Insert new lines and replace corrected ones. Merging the same export again changes nothing."""
-        self.table.merge(DELIVERIES.conform(deliveries).withColumn("first_posted_ts", F.col("posted_ts")), self._latest)
+        require_columns(deliveries, [*LINE_KEY, "posted_ts"], DELIVERIES.name)
+        self.table.merge(DELIVERIES.conform(deliveries).withColumn("first_posted_ts", F.col("posted_ts")))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    @staticmethod
-    def _document_ranges(first_load: DataFrame, parts: int) -> str:
-        low, high = first_load.approxQuantile("delivery_no", [0.25, 0.75], 0.01) or (0, 0)
-        documents = max(int(2 * (high - low)) // parts, _MIN_DOCUMENTS_PER_PART)
-        # Once the table has grown eightfold the ranges wrap around, which bounds the number of parts.
-        return f"pmod(delivery_no DIV {documents}, {8 * parts})"
-
-    def _latest(self, stored: DataFrame, exported: DataFrame) -> DataFrame:
+    def _latest(self, versions: DataFrame) -> DataFrame:
         others = [name for name in DELIVERIES.columns if name not in (*LINE_KEY, *self.PRECEDENCE)]
+        content = F.struct(*self.PRECEDENCE, *others)
         return (
-            stored.unionByName(exported, allowMissingColumns=True)
-            .groupBy(*LINE_KEY)
-            .agg(
-                F.max(F.struct(*self.PRECEDENCE, *others)).alias("latest"),
-                F.min("first_posted_ts").alias("first_posted_ts"),
-            )
+            versions.groupBy(*LINE_KEY, F.when(any_null(LINE_KEY), F.sha2(F.to_json(content), 256)))
+            .agg(F.max(content).alias("latest"), F.min("first_posted_ts").alias("first_posted_ts"))
             .select(*LINE_KEY, "latest.*", "first_posted_ts")
         )
 
@@ -81,9 +68,9 @@ class LastKnownCosts:
         },
     )
 
-    def __init__(self, spark: SparkSession, path: str, parts: int = DEFAULT_PARTS):
-        # All paddings of a code share a part, so a ledger cost always meets the override it retires.
-        self.table = VersionedTable(spark, path, self.SCHEMA, f"pmod(xxhash64(trimmed_code), {parts})")
+    def __init__(self, spark: SparkSession, path: str):
+        # All paddings of a code share a key, so a ledger cost always meets the override it retires.
+        self.table = VersionedTable(spark, path, self.SCHEMA, ["currency", "trimmed_code"], self._newest)
 
     def merge(self, snapshots: DataFrame, overrides: DataFrame | None = None) -> None:
         """Take in the costs of one or more snapshots, and with the first of them the overrides."""
@@ -97,18 +84,17 @@ class LastKnownCosts:
         )
         if overrides is not None:
             costs = costs.unionByName(override_costs(overrides), allowMissingColumns=True)
-        self.table.merge(costs.withColumn("trimmed_code", trimmed("item_code")), self._newest)
+        self.table.merge(costs.withColumn("trimmed_code", trimmed("item_code")))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("source_row", "trimmed_code")
 
     @staticmethod
-    def _newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _newest(costs: DataFrame) -> DataFrame:
         keys = ["currency", "item_code", "trimmed_code"]
         newest = F.expr("max(struct(cost_month, source_row, unit_cost, cost_source)) AS newest")
         return (
-            stored.unionByName(arrived)
-            .groupBy(*keys)
+            costs.groupBy(*keys)
             .agg(newest)
             .select(*keys, "newest.*")
             .withColumn("spellings", F.count("*").over(Window.partitionBy("currency", "trimmed_code")))
@@ -129,56 +115,40 @@ class CustomerSums:
             "sales": AMOUNT_SUM,
             "costed_sales": AMOUNT_SUM,
             "margin": MARGIN,
-            "sales_before": AMOUNT_SUM,
-            "margin_before": MARGIN,
-            "added_lines": "bigint",
-            "batch_no": "bigint",
+            "first_batch": "bigint",
+            "last_added": f"struct<batch_no:bigint,lines:bigint,sales:{AMOUNT_SUM},margin:{MARGIN}>",
         },
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, self.SCHEMA, "report_month")
+        self.table = VersionedTable(spark, path, self.SCHEMA, self.KEY, self._add_up)
 
     def add(self, deliveries: DataFrame, costs: DataFrame, batch_no: int) -> None:
         """Add a batch of lines. Batch numbers must rise, and one that was already added is skipped."""
         sums = (
             line_margins(deliveries.where("buyer IS NOT NULL"), costs)
             .groupBy(*self.KEY)
-            .agg(*margin_sums(), F.count("*").alias("new_lines"))
+            .agg(*margin_sums(), F.count("*").alias("lines"), F.expr(f"{batch_no}L AS batch_no"))
+            .selectExpr("*", "batch_no AS first_batch", "struct(batch_no, lines, sales, margin) AS last_added")
         )
-
-        def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(added, allowMissingColumns=True)
-                .groupBy(*self.KEY)
-                .agg(
-                    *margin_sums(),
-                    F.expr("max(if(new_lines IS NULL, sales, null)) AS sales_before"),
-                    F.expr("max(if(new_lines IS NULL, margin, null)) AS margin_before"),
-                    F.expr("coalesce(sum(new_lines), 0) AS added_lines"),
-                    F.lit(batch_no).alias("batch_no"),
-                )
-            )
-
-        self.table.merge(sums, add_up, batch_no)
+        self.table.merge(sums, batch_no)
 
     def read(self) -> DataFrame:
         """The current sums beside those before the last batch, and the ``change_kind`` that batch made."""
-        # Months that the last batch did not rewrite still describe an earlier batch's changes.
-        rewritten = f"batch_no = {max(self.table.batch_numbers(), default=0)}"
-        kind = first_that_holds(
-            {"inserted": F.expr("sales_before IS NULL"), "updated": F.expr("added_lines > 0")}, otherwise="unchanged"
-        )
-        return (
-            self.table.read()
-            .selectExpr(
-                *self.KEY,
-                "sales",
-                "costed_sales",
-                "margin",
-                f"if({rewritten}, sales_before, sales) AS sales_before",
-                f"if({rewritten}, margin_before, margin) AS margin_before",
-                f"if({rewritten}, added_lines, 0) AS added_lines",
-            )
-            .withColumn("change_kind", kind)
+        last_batch = max(self.table.batch_numbers(), default=0)
+        is_new, is_changed = F.col("first_batch") == last_batch, F.col("last_added.batch_no") == last_batch
+        added = {name: F.when(is_changed, F.col("last_added")[name]).otherwise(0) for name in ("lines", "sales", "margin")}
+        return self.table.read().select(
+            *self.KEY,
+            "sales",
+            "costed_sales",
+            "margin",
+            F.when(~is_new, F.col("sales") - added["sales"]).cast(AMOUNT_SUM).alias("sales_before"),
+            F.when(~is_new, difference("margin", added["margin"])).alias("margin_before"),
+            added["lines"].alias("added_lines"),
+            first_that_holds({"inserted": is_new, "updated": is_changed}, otherwise="unchanged").alias("change_kind"),
         )
+
+    def _add_up(self, sums: DataFrame) -> DataFrame:
+        batches = F.min("first_batch").alias("first_batch"), F.max("last_added").alias("last_added")
+        return sums.groupBy(*self.KEY).agg(*margin_sums(), *batches)

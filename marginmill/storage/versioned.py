@@ -1,40 +1,54 @@
-"""Parquet tables that take batches of changes all or nothing.
+"""Parquet tables that take batches of changes all or nothing, at a cost that follows the batch.
 
-Spark cannot overwrite the files it is reading, and an overwrite that stops halfway loses data. A merge
-therefore writes the parts it changes to a new folder and then publishes a small file that lists the current
-folder of every part. Until that file exists, readers see the earlier state. A table has one writer at a time.
+Spark cannot overwrite the files it is reading, and an overwrite that stops halfway loses data. A merge therefore
+writes its batch to a new folder, a *layer*, and then publishes a small file that lists the current layers. Until
+that file exists, readers see the earlier state. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marginmill.scale.sizes import fits_broadcast
 from marginmill.schemas import TableSchema
 from marginmill.storage.folders import Folder
-from marginmill.storage.scratch import checkpoint
 
-_PART = "part"
+# Fewer layers than this are never compacted.
+_LAYERS_PER_COMPACTION = 4
 
-# Enough parts for a few hundred gigabytes; pass more when creating a larger table.
-DEFAULT_PARTS = 16
+
+class _Layer(NamedTuple):
+    folder: str
+    size: int
 
 
 class VersionedTable:
-    """A table under ``path`` that is rewritten only in the parts that a batch touches.
+    """A table under ``path`` whose rows are settled by ``resolve`` when they are read.
 
-    ``part`` is a SQL expression over the key columns with a bounded number of values, such as a month or a
-    hash modulo a constant, or a function that derives one from the first rows. It is fixed from then on.
+    ``resolve`` reduces the rows that share a ``key``, such as to their sum or their latest. It must give the same
+    result however the rows are grouped into batches. Once the newer layers together outweigh an older one they are
+    compacted with it, which keeps the number of layers, and of times that a row is rewritten, logarithmic.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, part: str | Callable[[DataFrame], str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: TableSchema,
+        key: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame],
+    ):
         self._spark = spark
         self._path = str(path)
         self._schema = schema
-        self._part = part
+        self._key = key
+        self._resolve = resolve
         self._versions = Folder(spark, f"{path}/versions")
 
     def batch_numbers(self) -> list[int]:
@@ -43,19 +57,13 @@ class VersionedTable:
 
     def read(self, as_of_batch: int | None = None) -> DataFrame:
         """The current rows, or those stored when batch ``as_of_batch`` had been applied."""
-        applied = [no for no in self.batch_numbers() if as_of_batch is None or no <= as_of_batch]
-        return self._read_folders(self._latest(applied)["folders"].values())
+        return self._rows(self._layers([no for no in self.batch_numbers() if as_of_batch is None or no <= as_of_batch]))
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_no: int | None = None,
-    ) -> None:
-        """Replace each part that ``changes`` touch with ``combine(stored rows of those parts, changes)``.
+    def merge(self, changes: DataFrame, batch_no: int | None = None) -> None:
+        """Add a batch of rows, in which the table's missing columns count as null.
 
         A ``batch_no`` that was already applied is skipped, which makes additive merges safe to repeat. Leave
-        it out where ``combine`` itself gives the same result when a batch comes twice.
+        it out where ``resolve`` itself gives the same result when a batch comes twice.
         """
         applied = self.batch_numbers()
         next_no = applied[-1] + 1 if applied else 0
@@ -65,45 +73,46 @@ class VersionedTable:
         if batch_no < next_no:
             raise ValueError(f"batch numbers must rise: {self._path} expects {next_no} or more, not {batch_no}")
 
-        version = self._latest(applied)
-        part, folders = version["part"], version["folders"]
-        if not folders:
-            part = self._part(changes) if callable(self._part) else self._part
-            folders = self._write(combine(self._read_folders([]), changes), part)
-        else:
-            changes = checkpoint(changes)
-            touched = {name for (name,) in changes.selectExpr(f"string({part})").distinct().collect()}
-            stored = self._read_folders([folders.pop(name) for name in touched & folders.keys()])
-            folders |= self._write(combine(stored, changes), part)
-        self._versions.publish_text(f"{batch_no:020}.json", json.dumps({"part": part, "folders": folders}))
+        absent = {name: F.lit(None).cast(kind) for name, kind in self._schema.columns.items() if name not in changes.columns}
+        layers = [*self._layers(applied), self._write(self._resolved(changes.withColumns(absent)))]
+        for first in range(len(layers) - _LAYERS_PER_COMPACTION + 1):
+            if layers[first].size <= sum(layer.size for layer in layers[first + 1 :]):
+                layers[first:] = [self._write(self._rows(layers[first:]))]
+                break
+        self._versions.publish_text(f"{batch_no:020}.json", json.dumps({"layers": layers}))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current state does not use. They can go while no merge or older read is running."""
-        current = set(self._latest(self.batch_numbers())["folders"].values())
-        return [
-            f"{self._path}/data/{write}/{name}"
-            for write in Folder(self._spark, f"{self._path}/data").names()
-            for name in self._part_names(write)
-            if f"{write}/{name}" not in current
-        ]
-
-    def _latest(self, applied: list[int]) -> dict:
+        current = {layer.folder for layer in self._layers(self.batch_numbers())}
+        return [self._folder(name) for name in Folder(self._spark, self._folder("")).names() if name not in current]
+
+    def _folder(self, name: str) -> str:
+        return f"{self._path}/data/{name}"
+
+    def _layers(self, applied: list[int]) -> list[_Layer]:
         if not applied:
-            return {"part": None, "folders": {}}
-        return json.loads(self._versions.read_text(f"{applied[-1]:020}.json"))
-
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/data/{folder}" for folder in folders]
-        if not paths:
-            return self._schema.empty(self._spark)
-        return self._spark.read.schema(self._schema.ddl).parquet(*paths)
-
-    def _write(self, rows: DataFrame, part: str) -> dict[str, str]:
-        write = uuid.uuid4().hex
-        rows = self._schema.conform(rows).selectExpr(*self._schema.columns, f"{part} AS {_PART}")
-        rows.hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{self._path}/data/{write}")
-        return {name.removeprefix(f"{_PART}="): f"{write}/{name}" for name in self._part_names(write)}
-
-    def _part_names(self, write: str) -> list[str]:
-        names = Folder(self._spark, f"{self._path}/data/{write}").names()
-        return [name for name in names if name.startswith(f"{_PART}=")]
+            return []
+        return [_Layer(*layer) for layer in json.loads(self._versions.read_text(f"{applied[-1]:020}.json"))["layers"]]
+
+    def _rows(self, layers: list[_Layer]) -> DataFrame:
+        if len(layers) < 2:
+            return self._scan(layers) if layers else self._schema.empty(self._spark)
+        oldest, newer = self._scan(layers[:1]), self._scan(layers[1:])
+        changed = newer.select(F.xxhash64(*self._key).alias("changed_key"))
+        if not fits_broadcast(changed):
+            return self._resolved(oldest.union(newer))
+        # While few keys have changed, the other rows are passed through without a shuffle.
+        same_key = F.xxhash64(*self._key) == F.col("changed_key")
+        untouched, touched = (oldest.join(F.broadcast(changed), same_key, how) for how in ("left_anti", "left_semi"))
+        return untouched.union(self._resolved(touched.union(newer)))
+
+    def _scan(self, layers: list[_Layer]) -> DataFrame:
+        return self._spark.read.schema(self._schema.ddl).parquet(*(self._folder(layer.folder) for layer in layers))
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        return self._schema.conform(self._resolve(rows)).select(*self._schema.columns)
+
+    def _write(self, rows: DataFrame) -> _Layer:
+        name = uuid.uuid4().hex
+        rows.write.parquet(self._folder(name))
+        return _Layer(name, Folder(self._spark, self._folder(name)).size())

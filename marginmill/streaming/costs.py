@@ -24,7 +24,7 @@ from marginmill.schemas import (
     in_currency,
 )
 from marginmill.storage.scratch import stage
-from marginmill.storage.versioned import DEFAULT_PARTS, VersionedTable
+from marginmill.storage.versioned import VersionedTable
 from marginmill.streaming.runner import each_batch
 
 
@@ -46,9 +46,9 @@ class InvoiceCosts:
         },
     )
 
-    def __init__(self, spark: SparkSession, path: str, parts: int = DEFAULT_PARTS):
+    def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.table = VersionedTable(spark, path, self.SCHEMA, f"pmod(xxhash64(item_code), {parts})")
+        self.table = VersionedTable(spark, path, self.SCHEMA, ["item_code"], self._newest)
 
     def writer(self, invoices: DataFrame) -> DataStreamWriter:
         return each_batch(invoice_costs(invoices), self.path, self._upsert).outputMode("update")
@@ -58,14 +58,19 @@ class InvoiceCosts:
 
     def _upsert(self, updated: DataFrame, _batch_no: int) -> None:
         # A replayed batch is merged again rather than skipped: running it is what commits its state.
-        self.table.merge(updated, lambda stored, new: stored.join(new, "item_code", "left_anti").unionByName(new))
+        self.table.merge(updated)
+
+    @staticmethod
+    def _newest(states: DataFrame) -> DataFrame:
+        """An item's newest state is the one that has seen the most lines."""
+        return states.groupBy("item_code").agg(F.max_by(F.struct("*"), "line_count").alias("state")).select("state.*")
 
 
 class SnapshotMargins:
     """Sales and margin per month and item under that month's own ledger, whichever of the two arrives first.
 
-    The table keeps each item's summed sales and quantity beside its best ledger row so far. Margin is linear
-    in those sums, so a late ledger reprices a month without another look at its lines.
+    The table keeps each item's summed sales and quantity beside its best ledger row so far and its manual cost.
+    Margin is linear in those sums, so a late ledger reprices a month without another look at its lines.
     """
 
     KEY = ("report_month", "currency", "item_code")
@@ -78,16 +83,14 @@ class SnapshotMargins:
             "item_code": "string",
             **SUMS,
             "ledger_row": f"struct<source_row:bigint,unit_cost:{PRICE},cost_source:string>",
-            "unit_cost": PRICE,
-            "cost_source": "string",
-            "margin": MARGIN,
+            "manual_cost": PRICE,
         },
     )
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.table = VersionedTable(spark, path, self.SCHEMA, "report_month")
+        self.table = VersionedTable(spark, path, self.SCHEMA, self.KEY, self._add_up)
 
     def writer(self, deliveries: DataFrame, snapshots: DataFrame, overrides: DataFrame | None) -> DataStreamWriter:
         """Both streams run as one query, so the table has a single writer and one sequence of batches."""
@@ -98,8 +101,20 @@ class SnapshotMargins:
         return each_batch(arrivals, self.path, partial(self._apply_batch, manual=manual))
 
     def read(self) -> DataFrame:
-        sold = self.table.read().where("line_count > 0")
-        return sold.select(*self.KEY, "line_count", "unit_cost", "cost_source", "sales", "margin")
+        same_item = Window.partitionBy("report_month", "currency", trimmed("item_code"))
+        margin = difference("measured_sales", price_times_sum("unit_cost", "measured_qty"))
+        return (
+            self.table.read()
+            .withColumn("manual_cost", F.when(F.count("ledger_row").over(same_item) == 0, F.col("manual_cost")))
+            .where("line_count > 0")
+            .selectExpr(
+                "*",
+                "coalesce(ledger_row.unit_cost, manual_cost) AS unit_cost",
+                f"if(manual_cost IS NOT NULL, '{OVERRIDE}', ledger_row.cost_source) AS cost_source",
+            )
+            .withColumn("margin", F.coalesce(margin, F.lit(0)).cast(MARGIN))
+            .select(*self.KEY, "line_count", "unit_cost", "cost_source", "sales", "margin")
+        )
 
     def _apply_batch(self, arrivals: DataFrame, batch_no: int, manual: DataFrame) -> None:
         amounts = ", ".join(f"'{currency}', {in_currency('amount', currency)}" for currency in CURRENCIES)
@@ -113,6 +128,7 @@ class SnapshotMargins:
                 "if(qty IS NOT NULL, sales, null) AS measured_sales",
                 "if(sales IS NOT NULL, qty, null) AS measured_qty",
             )
+            .join(manual, ["currency", "item_code"], "left")
         )
         costed = (
             cost_waterfall(arrivals.where("snapshot_month IS NOT NULL"))
@@ -121,22 +137,8 @@ class SnapshotMargins:
             .agg(last_costed_row("source_row").alias("ledger_row"))
             .where("ledger_row IS NOT NULL")
         )
-        changes = sold.unionByName(costed, allowMissingColumns=True)
-        self.table.merge(changes, partial(self._restate, manual=manual), batch_no)
+        self.table.merge(sold.unionByName(costed, allowMissingColumns=True), batch_no)
 
-    def _restate(self, stored: DataFrame, changes: DataFrame, manual: DataFrame) -> DataFrame:
-        same_item = Window.partitionBy("report_month", "currency", trimmed("item_code"))
-        margin = difference("measured_sales", price_times_sum("unit_cost", "measured_qty"))
-        return (
-            stored.unionByName(changes, allowMissingColumns=True)
-            .groupBy(*self.KEY)
-            .agg(*exact_sums(**self.SUMS), F.max("ledger_row").alias("ledger_row"))
-            .join(manual, ["currency", "item_code"], "left")
-            .withColumn("manual_cost", F.when(F.count("ledger_row").over(same_item) == 0, F.col("manual_cost")))
-            .selectExpr(
-                "*",
-                "coalesce(ledger_row.unit_cost, manual_cost) AS unit_cost",
-                f"if(manual_cost IS NOT NULL, '{OVERRIDE}', ledger_row.cost_source) AS cost_source",
-            )
-            .withColumn("margin", F.coalesce(margin, F.lit(0)))
-        )
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        costs = (F.max(name).alias(name) for name in ("ledger_row", "manual_cost"))
+        return rows.groupBy(*self.KEY).agg(*exact_sums(**self.SUMS), *costs)

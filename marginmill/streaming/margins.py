@@ -25,12 +25,12 @@ from marginmill.operators.lines import (
 from marginmill.schemas import AMOUNT_SUM, BASE_CURRENCY, MARGIN, PRICE, QUANTITY_SUM, TableSchema
 from marginmill.storage.output import read_or_empty
 from marginmill.storage.scratch import stage
-from marginmill.storage.versioned import DEFAULT_PARTS, VersionedTable
+from marginmill.storage.versioned import VersionedTable
 from marginmill.streaming.runner import each_batch
 
 
 class BrandMargins:
-    """Month-to-date sales, margin and coverage per brand. A batch rewrites only the months it has lines for."""
+    """Month-to-date sales, margin and coverage per brand."""
 
     KEY = ("report_month", "currency", "brand")
     SCHEMA = TableSchema(
@@ -49,7 +49,7 @@ class BrandMargins:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.table = VersionedTable(spark, path, self.SCHEMA, "report_month")
+        self.table = VersionedTable(spark, path, self.SCHEMA, self.KEY, self._sum)
 
     def writer(self, deliveries: DataFrame, costs: DataFrame) -> DataStreamWriter:
         needed = deliveries.select("delivery_ts", "posted_ts", "brand", "item_code", "qty", "amount_idr", "amount_usd")
@@ -57,7 +57,7 @@ class BrandMargins:
 
     def apply_batch(self, deliveries: DataFrame, batch_no: int, costs: DataFrame) -> None:
         pools = pooled_margins(deliveries, costs, ["brand"], also=[F.max("posted_ts").alias("last_posted_ts")])
-        self.table.merge(self._sum(pools), lambda stored, added: self._sum(stored.unionByName(added)), batch_no)
+        self.table.merge(pools, batch_no)
 
     def read(self) -> DataFrame:
         return self.table.read().select("*", margin_rate(), coverage())
@@ -84,9 +84,9 @@ class UncoveredWatchlist:
         },
     )
 
-    def __init__(self, spark: SparkSession, path: str, parts: int = DEFAULT_PARTS):
+    def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.table = VersionedTable(spark, path, self.SCHEMA, f"pmod(xxhash64(item_code), {parts})")
+        self.table = VersionedTable(spark, path, self.SCHEMA, ["item_code"], self._sum)
 
     def writer(self, deliveries: DataFrame, costs: DataFrame) -> DataStreamWriter:
         covered = with_trimmed_codes(costs.where(F.col("currency") == BASE_CURRENCY)).select("item_code")
@@ -105,7 +105,7 @@ class UncoveredWatchlist:
             "delivery_ts AS first_delivery_ts",
         )
         uncovered = self._sum(sold).join(covered_codes, "item_code", "left_anti")
-        self.table.merge(uncovered, lambda stored, added: self._sum(stored.unionByName(added)), batch_no)
+        self.table.merge(uncovered, batch_no)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -58,6 +58,11 @@ def write_table(folder: Path, schema: TableSchema, rows: Iterable[Mapping] | pa.
     pq.write_table(content, dataset / f"{len(list(dataset.iterdir())):03}.parquet")
 
 
+def stored_rows(path: str | Path) -> int:
+    """The rows in all Parquet files under a folder, whether still in use or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("part-*.parquet"))
+
+
 def records(columns: str, *values: tuple) -> list[dict]:
     """Rows from a line of column names and one tuple per row."""
     return [dict(zip(columns.split(), row, strict=True)) for row in values]

@@ -3,61 +3,80 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginmill.plans.incremental import CustomerSums, LastKnownCosts, LatestDeliveries
-from marginmill.schemas import COST_OVERRIDES, DELIVERIES, LEDGER_SNAPSHOTS, TableSchema
+from marginmill.schemas import COST_OVERRIDES, CURRENCIES, DELIVERIES, LEDGER_SNAPSHOTS, TableSchema
 from marginmill.storage.versioned import VersionedTable
-from tests.support.rows import records, table, values
+from tests.support.rows import records, stored_rows, table, values
 
 APRIL, MAY, JUNE = (date(2026, month, 1) for month in (4, 5, 6))
 
 
 class TestVersionedTable:
+    @staticmethod
+    def tally(session, output) -> VersionedTable:
+        def add_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("id").agg(F.sum("times").alias("times")).where("times != 0")
+
+        return VersionedTable(session, output, TableSchema("tally", {"id": "bigint", "times": "bigint"}), ["id"], add_up)
+
+    @staticmethod
+    def batch(session, first: int, end: int, times: int = 1) -> DataFrame:
+        return session.range(first, end).withColumn("times", F.lit(times))
+
     @pytest.fixture
     def numbers(self, spark, output):
-        stored = VersionedTable(spark, output, TableSchema("numbers", {"id": "bigint"}), "id DIV 10")
-        stored.merge(spark.range(8, 12), DataFrame.union, batch_no=3)
+        stored = self.tally(spark, output)
+        stored.merge(self.batch(spark, 8, 12), batch_no=3)
         return stored
 
-    def test_only_the_touched_parts_are_rewritten(self, spark, numbers):
-        before = set(numbers.read().inputFiles())
-        numbers.merge(spark.range(12, 13), DataFrame.union)
-        assert values(numbers.read()) == [(number,) for number in range(8, 13)]
-        [kept] = before & set(numbers.read().inputFiles())
-        [superseded] = numbers.superseded_folders()
-        assert "part=0" in kept and superseded.endswith("part=1")
+    def test_only_the_batch_is_written(self, spark, large_scale, numbers, output):
+        numbers.merge(self.batch(spark, 11, 13))
+        assert stored_rows(output) == 4 + 2
+        for session in (spark, large_scale):
+            assert values(self.tally(session, output).read()) == [(8, 1), (9, 1), (10, 1), (11, 2), (12, 1)]
         assert numbers.read(as_of_batch=3).count() == 4
 
-    def test_a_part_can_lose_all_its_rows(self, spark, numbers):
-        numbers.merge(spark.range(10), DataFrame.subtract)
-        assert values(numbers.read()) == [(10,), (11,)]
+    def test_a_key_can_lose_its_row(self, spark, numbers):
+        numbers.merge(self.batch(spark, 8, 10, times=-1))
+        assert values(numbers.read(), "id") == [(10,), (11,)]
 
-    def test_a_stop_within_a_merge_leaves_the_earlier_state(self, spark, numbers):
-        def failing(stored, changes):
-            return stored.union(changes).selectExpr("if(id = 12, raise_error('stop'), id) AS id")
+    def test_small_layers_are_compacted_without_rewriting_a_large_one(self, spark, output):
+        stored = self.tally(spark, output)
+        stored.merge(self.batch(spark, 0, 50_000))
+        for _ in range(9):
+            stored.merge(self.batch(spark, 0, 2))
+        assert values(stored.read().where("id < 3")) == [(0, 10), (1, 10), (2, 1)]
+        assert len({Path(file).parent for file in stored.read().inputFiles()}) <= 4
+        assert stored_rows(output) < 50_050
+        assert len(stored.superseded_folders()) == 8
 
+    def test_a_stop_within_a_merge_leaves_the_earlier_state(self, spark, numbers):
+        failing = self.batch(spark, 10, 13).withColumn("id", F.expr("if(id = 12, raise_error('stop'), id)"))
         with pytest.raises(PySparkException):
-            numbers.merge(spark.range(12, 13), failing, batch_no=4)
+            numbers.merge(failing, batch_no=4)
         assert (numbers.read().count(), numbers.batch_numbers()) == (4, [3])
-        numbers.merge(spark.range(12, 13), DataFrame.union, batch_no=4)
+        numbers.merge(self.batch(spark, 12, 13), batch_no=4)
         assert numbers.read().count() == 5
 
     def test_a_repeated_batch_is_skipped_and_an_overtaken_one_refused(self, spark, numbers):
-        numbers.merge(spark.range(8, 12), DataFrame.union, batch_no=3)
-        assert numbers.read().count() == 4
+        numbers.merge(self.batch(spark, 8, 12), batch_no=3)
+        assert values(numbers.read(), "times") == [(1,)] * 4
         with pytest.raises(ValueError, match="must rise"):
-            numbers.merge(spark.range(1), DataFrame.union, batch_no=2)
+            numbers.merge(self.batch(spark, 0, 1), batch_no=2)
 
 
 def test_a_correction_wins_even_if_it_is_merged_first(spark, output):
     def export(*lines):
         return table(spark, DELIVERIES, records("delivery_no posted_ts amount_idr qty", *lines))
 
-    latest = LatestDeliveries(spark, output, parts=2)
+    latest = LatestDeliveries(spark, output)
     corrections = export((1, "2026-06-20", None, 9), (1, "2026-06-20", 5, None))
     for batch in (corrections, export((1, "2026-06-01", 7, 1), (2, "2026-06-01", 8, 1)), corrections):
         latest.merge(batch)
@@ -65,13 +84,12 @@ def test_a_correction_wins_even_if_it_is_merged_first(spark, output):
     assert values(stored) == [(1, 1, 20, 5, None), (2, 1, 1, 8, 1)]
 
 
-def test_an_export_of_recent_documents_leaves_the_older_ones_alone(spark, output):
-    latest = LatestDeliveries(spark, output, parts=4)
+def test_an_export_writes_only_its_own_lines_and_keeps_those_without_a_number(spark, output):
+    latest = LatestDeliveries(spark, output)
     latest.merge(table(spark, DELIVERIES, [{"delivery_no": number} for number in range(0, 100_000, 500)]))
-    before = set(latest.read().inputFiles())
-    latest.merge(table(spark, DELIVERIES, [{"delivery_no": 99_500, "qty": 1}, {"delivery_no": 99_501}]))
-    assert len(before) >= 4 and len(before - set(latest.read().inputFiles())) == 1
-    assert latest.read().count() == 201
+    latest.merge(table(spark, DELIVERIES, records("delivery_no qty", (0, 1), (99_501, 1), (None, 1), (None, 2))))
+    assert stored_rows(output) == 200 + 4
+    assert latest.read().count() == 203
 
 
 def test_a_real_cost_retires_its_override_and_an_older_snapshot_changes_nothing(spark, output):
@@ -92,7 +110,6 @@ def test_late_lines_restate_only_their_own_month(spark, example, output):
 
     sums = CustomerSums(spark, output)
     sums.add(lines(("2026-04-01", "X", 1), ("2026-05-01", "X", 2), ("2026-05-01", "Y", 3)), example.costs, batch_no=1)
-    april = [file for file in sums.read().inputFiles() if str(APRIL) in file]
     for _ in range(2):
         sums.add(lines(("2026-05-09", "X", 10), ("2026-06-01", "X", 20)), example.costs, batch_no=2)
     in_rupiah = sums.read().where("currency = 'IDR'")
@@ -102,4 +119,4 @@ def test_late_lines_restate_only_their_own_month(spark, example, output):
         (MAY, "Y", 3, 3, 0, "unchanged"),
         (JUNE, "X", 20, None, 1, "inserted"),
     ]
-    assert april and set(april) <= set(sums.read().inputFiles())
+    assert stored_rows(output) == (3 + 2) * len(CURRENCIES)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ from marginmill.sources.files import stream_workbook_folder
 from marginmill.streaming.landing import WorkbookLanding
 from marginmill.streaming.runner import catch_up
 from tests.support.comparison import assert_same_table, run_sql
-from tests.support.rows import values, write_table
+from tests.support.rows import stored_rows, values, write_table
 from tests.support.workbooks import delivery_sheet, workbook
 
 
@@ -27,6 +29,18 @@ def halves(data_dir: str, schema: schemas.TableSchema) -> list[pa.Table]:
     return [rows.take(order[0::2]), rows.take(order[1::2])]
 
 
+def backdate(file: Path, days: int) -> None:
+    then = time.time() - days * 86_400
+    os.utime(file, (then, then))
+
+
+def arrive(folder: Path, schema: schemas.TableSchema, piece: pa.Table) -> None:
+    """Add a file that is 90 days older than the one before it, as one moved in from an archive would be."""
+    write_table(folder, schema, piece)
+    files = sorted((folder / f"{schema.name}.parquet").iterdir())
+    backdate(files[-1], 90 * (len(files) - 1))
+
+
 def forget_last_commit(output: str) -> None:
     """Leave the checkpoint as a crash would just after the sink had finished its batch."""
     commits = Path(output, "checkpoint", "commits")
@@ -56,7 +70,7 @@ def arriving(data_dir, tmp_path) -> Path:
 )
 def test_the_table_is_right_after_every_batch(spark, data_dir, arriving, output, query, source):
     for piece in halves(data_dir, source):
-        write_table(arriving, source, piece)
+        arrive(arriving, source, piece)
         assert_same_table(query(spark, arriving, output).toArrow(), run_sql(cross_check_sql(query.__name__), arriving))
         forget_last_commit(output)
 
@@ -65,7 +79,7 @@ def test_sales_are_repriced_when_their_ledger_arrives_late_and_in_pieces(spark,
     sales, ledgers = halves(data_dir, schemas.DELIVERIES), halves(data_dir, schemas.LEDGER_SNAPSHOTS)
     for no in range(2):
         for schema, piece in ((schemas.DELIVERIES, sales[no]), (schemas.LEDGER_SNAPSHOTS, ledgers[no])):
-            write_table(arriving, schema, piece)
+            arrive(arriving, schema, piece)
             stored = live.stream_snapshot_costing(spark, arriving, output).toArrow()
             assert_same_table(stored, run_sql(cross_check_sql("stream_snapshot_costing"), arriving))
         forget_last_commit(output)
@@ -73,7 +87,7 @@ def test_sales_are_repriced_when_their_ledger_arrives_late_and_in_pieces(spark,
 
 def test_each_workbook_lands_once(spark, data_dir, arriving, output):
     for piece in halves(data_dir, schemas.DELIVERY_WORKBOOKS):
-        write_table(arriving, schemas.DELIVERY_WORKBOOKS, piece)
+        arrive(arriving, schemas.DELIVERY_WORKBOOKS, piece)
         landed = live.stream_workbook_landing(spark, arriving, output)
         forget_last_commit(output)
 
@@ -91,10 +105,31 @@ def test_each_workbook_lands_once(spark, data_dir, arriving, output):
     assert rejected and values(WorkbookLanding(spark, output).quarantine(), "file_id status") == rejected
 
 
-def test_workbooks_can_arrive_in_a_plain_folder(spark, tmp_path, output):
+def test_old_empty_and_same_named_workbooks_in_a_plain_folder_each_count_once(spark, tmp_path, output):
     inbox, landing = tmp_path / "inbox", WorkbookLanding(spark, output)
-    inbox.mkdir()
-    for name in ("first.xlsx", "same bytes.xlsx"):
-        (inbox / name).write_bytes(workbook({"6.2.1": delivery_sheet([{"amount_idr": 5}])}))
+    content = workbook({"6.2.1": delivery_sheet([{"amount_idr": 5}])})
+    for name, size, days in (("a/export.xlsx", None, 0), ("a/empty one.xlsx", 0, 0), ("b/export.xlsx", None, 90)):
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(content[:size])
+        backdate(inbox / name, days)
         catch_up(landing.writer(stream_workbook_folder(spark, inbox)))
-    assert values(landing.file_totals(), "accepted line_count sales_idr") == [(True, 1, 5)] * 2
+        forget_last_commit(output)
+    assert values(landing.file_totals(), "accepted line_count sales_idr") == [(False, 0, 0), (True, 1, 5), (True, 1, 5)]
+    assert values(landing.quarantine(), "file_name status") == [("a/empty one.xlsx", "unreadable")]
+
+
+@pytest.mark.parametrize(
+    ("query", "source"),
+    [
+        (live.stream_uncovered_watchlist, schemas.DELIVERIES),
+        (live.stream_snapshot_costing, schemas.DELIVERIES),
+        (live.stream_invoice_costs, schemas.AP_INVOICES),
+    ],
+)
+def test_a_small_batch_writes_few_rows(spark, arriving, output, query, source):
+    written = []
+    for items in (2_000, 20):
+        write_table(arriving, source, [{"item_code": f"new {no}", "qty": 1} for no in range(items)])
+        query(spark, arriving, output)
+        written.append(stored_rows(output) - sum(written))
+    assert 0 < written[1] == written[0] / 100
