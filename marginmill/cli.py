@@ -13,7 +13,7 @@ from marginmill.operators.summaries import BRAND, CUSTOMER, ITEM, MONTHLY, PRODU
 from marginmill.operators.totals import report_headlines
 from marginmill.periods import Period
 from marginmill.plans.close import close_months
-from marginmill.plans.landing import check_workbooks, land_exports
+from marginmill.plans.landing import check_workbooks, land_exports, land_month
 from marginmill.plans.printing import export_report, run_month_report
 from marginmill.plans.report import Report, run_report, run_report_from_folders, write_uncovered
 from marginmill.queries.catalog import all_queries
@@ -46,9 +46,13 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn folders of raw exports into a data folder."""
+    """Turn folders of raw exports into a data folder, or add them to one as a single month."""
     files = read_workbook_folder(spark, args.deliveries), read_ledger_folders(spark, dict(args.ledger))
-    land_exports(*files, read_override_folder(spark, args.overrides), args.output)
+    overrides = read_override_folder(spark, args.overrides)
+    if args.month:
+        land_month(*files, overrides, args.output, args.month)
+    else:
+        land_exports(*files, overrides, args.output)
 
 
 def month(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,7 +106,8 @@ def parser() -> argparse.ArgumentParser:
     add(report, _data, _months, _output)
     add(workbooks, _exports, _overrides, _months, _output)
     add(check, _exports)
-    add(land, _exports, _overrides, _output)
+    landing = add(land, _exports, _overrides, _output)
+    landing.add_argument("--month", type=_month_label, metavar="YYYY-MM", help="keep the other months as they are")
     one_month = add(month, _data, _output)
     one_month.add_argument("year", type=int)
     one_month.add_argument("month", type=int, choices=range(1, 13), metavar="month")
@@ -145,12 +150,13 @@ def _output(options: argparse.ArgumentParser) -> None:
     options.add_argument("--output", required=True, help="folder for the job's tables")
 
 
-def _months(options: argparse.ArgumentParser) -> None:
-    def month_label(text: str) -> str:
-        return f"{datetime.strptime(text, '%Y-%m'):%Y-%m}"
+def _month_label(text: str) -> str:
+    return f"{datetime.strptime(text, '%Y-%m'):%Y-%m}"
 
-    options.add_argument("--first-month", type=month_label, metavar="YYYY-MM", help="default: the earliest")
-    options.add_argument("--last-month", type=month_label, metavar="YYYY-MM", help="default: the latest")
+
+def _months(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--first-month", type=_month_label, metavar="YYYY-MM", help="default: the earliest")
+    options.add_argument("--last-month", type=_month_label, metavar="YYYY-MM", help="default: the latest")
 
 
 def _overrides(options: argparse.ArgumentParser) -> None:

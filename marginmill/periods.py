@@ -38,6 +38,9 @@ class Period:
         """The period extended back to the first day of its first month."""
         return Period(self.first_day and self.first_day.replace(day=1), self.last_day)
 
+    def __contains__(self, day: date) -> bool:
+        return (self.first_day or day) <= day <= (self.last_day or day)
+
     def contains(self, column: str) -> Column:
         """Whether a date or timestamp lies in the period, written as a plain range so that it reaches the scan."""
         timestamp = F.col(column)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginmill.functions.months import month_of
 from marginmill.operators.costs import resolve_monthly_costs
 from marginmill.operators.lines import months_with_sales
 from marginmill.periods import Period
@@ -59,8 +58,8 @@ def close_months(
         span = Period.months(f"{open_months[0]:%Y-%m}", f"{open_months[-1]:%Y-%m}")
         own_ledgers = snapshots.where(F.col("snapshot_month").isin(open_months))
         costs = resolve_monthly_costs(own_ledgers, overrides, open_months)
-        unreported = deliveries.where(month_of("delivery_ts").isin(open_months))
-        stored = write_months(unreported, costs, output, span, run_no or max(closing_runs.values(), default=0) + 1)
+        run_no = run_no or max(closing_runs.values(), default=0) + 1
+        stored = write_months(deliveries, costs, output, span, run_no, spared=list(closing_runs))
         closed = stored.monthly_totals.where(F.col("report_month").isin(open_months)).select(*CLOSED_MONTHS.columns)
         # A month's currencies go into the same file, so that they are registered together or not at all.
         closed.repartition("report_month").write.mode("append").parquet(f"{output}/{CLOSED_MONTHS.name}")

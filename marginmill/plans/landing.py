@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginmill.functions.months import month_of
-from marginmill.schemas import DELIVERY_MONTH, OVERRIDE_FILES
-from marginmill.sources.decoding import OK
+from marginmill.periods import Period
+from marginmill.schemas import DELIVERIES, DELIVERY_MONTH, INVENTORY_LEDGER, LEDGER_SNAPSHOTS, OVERRIDE_FILES
+from marginmill.sources.decoding import OK, ROW_LIMIT
 from marginmill.sources.exports import DELIVERY_EXPORT, LEDGER_EXPORT, OVERRIDE_EXPORT, Export
-from marginmill.storage.output import replace_table, side_by_side
+from marginmill.storage.output import replace_partitions, replace_table, side_by_side
 
 
 def land_files(files: DataFrame, export: Export, output: str) -> DataFrame:
@@ -19,17 +23,40 @@ def land_files(files: DataFrame, export: Export, output: str) -> DataFrame:
     Deliveries are partitioned by month, so that one month's report reads only that month. ``<kind>_quarantine``
     holds a copy of each rejected file with the reason.
     """
-    decoded = export.decode(files).persist()
-    try:
-        rejected = export.verdicts(decoded).where(f"status != '{OK}'")
-        replace_table(rejected.hint("rebalance"), output, f"{export.kind}_quarantine")
-        rows, partition_by = export.rows(decoded), []
+    with _accepted_rows(files, export, output) as rows:
+        partition_by = []
         if export is DELIVERY_EXPORT:
             rows, partition_by = rows.withColumn(DELIVERY_MONTH, month_of("delivery_ts")), [DELIVERY_MONTH]
         # Parsing needs many small tasks; rebalancing keeps them from each leaving small files behind.
         return replace_table(rows.hint("rebalance", *partition_by), output, f"{export.table}.parquet", partition_by)
-    finally:
-        decoded.unpersist()
+
+
+def land_month(
+    delivery_files: DataFrame, ledger_files: DataFrame, override_files: DataFrame | None, output: str, month: str
+) -> None:
+    """Add one month's exports (``YYYY-MM``) to the data folder ``output``, and leave its other months as they are.
+
+    The ledger becomes that month's snapshot, and also the current ledger unless a later month has been landed.
+    Overrides, if given, replace the list. What is not landed goes to ``set_aside/<month>``: the rejected files, and
+    the lines that are undated or belong to another month.
+    """
+    first_day, aside = Period.months(month).first_day, f"{output}/set_aside/{month}"
+
+    def store(rows: DataFrame, table: str, column: str) -> DataFrame:
+        rows, own = rows.withColumn(column, F.lit(first_day)), {column: str(first_day)}
+        return replace_partitions(rows, output, f"{table}.parquet", [column], scope=lambda partition: partition == own)
+
+    with _accepted_rows(delivery_files, DELIVERY_EXPORT, aside) as lines:
+        in_month = month_of("delivery_ts").eqNullSafe(first_day)
+        replace_table(lines.where(~in_month).hint("rebalance"), aside, "other_deliveries")
+        store(lines.where(in_month), DELIVERIES.name, DELIVERY_MONTH)
+    with _accepted_rows(ledger_files, LEDGER_EXPORT, aside) as ledger:
+        in_one_order = ledger.withColumn("source_row", F.expr(f"file_id * {ROW_LIMIT} + source_row"))
+        snapshot = LEDGER_SNAPSHOTS.conform(in_one_order.withColumn("snapshot_month", F.lit(first_day)))
+        if store(snapshot, LEDGER_SNAPSHOTS.name, "snapshot_month").where(F.col("snapshot_month") > first_day).isEmpty():
+            replace_table(ledger.hint("rebalance"), output, f"{INVENTORY_LEDGER.name}.parquet")
+    if override_files is not None:
+        land_files(override_files, OVERRIDE_EXPORT, output)
 
 
 def land_exports(
@@ -55,3 +82,15 @@ def check_workbooks(delivery_files: DataFrame, ledger_files: DataFrame) -> DataF
     """The verdict on every workbook, without landing anything."""
     deliveries = DELIVERY_EXPORT.verdicts(DELIVERY_EXPORT.decode(delivery_files))
     return deliveries.unionByName(LEDGER_EXPORT.verdicts(LEDGER_EXPORT.decode(ledger_files)))
+
+
+@contextmanager
+def _accepted_rows(files: DataFrame, export: Export, output: str) -> Iterator[DataFrame]:
+    """Parse the files once, quarantine the rejected ones under ``output``, and lend the rows of the others."""
+    decoded = export.decode(files).persist()
+    try:
+        rejected = export.verdicts(decoded).where(f"status != '{OK}'")
+        replace_table(rejected.hint("rebalance"), output, f"{export.kind}_quarantine")
+        yield export.rows(decoded)
+    finally:
+        decoded.unpersist()

@@ -1,14 +1,15 @@
 """The stored margin report.
 
-Monthly tables are partitioned by month and a run replaces only the months it has lines for. So a month can
+Monthly tables are partitioned by month and a run replaces exactly the months of its range. So a month can
 be re-run by itself, and a run that stopped is repaired by starting it again. All months of a run are computed
 together, so the number of scans does not grow with the range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,33 @@ from pyspark.sql import functions as F
 
 from marginmill.operators import totals, uncovered
 from marginmill.operators.costs import resolve_costs
-from marginmill.operators.lines import line_margins, months_with_sales
+from marginmill.operators.lines import line_margins
 from marginmill.operators.summaries import MONTHLY, summarize
 from marginmill.periods import ALL_TIME, Period
 from marginmill.plans.landing import land_exports
 from marginmill.scale.sizes import fills_cluster
-from marginmill.schemas import BASE_CURRENCY, CURRENCIES, LINE_LABELS, in_currency, require_columns
+from marginmill.schemas import BASE_CURRENCY, CURRENCIES, DELIVERY_MONTH, LINE_LABELS, in_currency, require_columns
 from marginmill.sources.files import read_ledger_folders, read_override_folder, read_workbook_folder
 from marginmill.storage.output import replace_partitions, replace_table, side_by_side
-from marginmill.storage.scratch import checkpoint, stage
+from marginmill.storage.scratch import checkpoint, stage, workspace
+
+
+@dataclass(frozen=True)
+class MonthScope:
+    """The stored partitions that a run stands for: the period's months in these currencies, but for ``spared``."""
+
+    period: Period = ALL_TIME
+    currencies: Sequence[str] = CURRENCIES
+    spared: Collection[date] = ()
+
+    def __call__(self, partition: Mapping[str, str]) -> bool:
+        month = date.fromisoformat(partition["report_month"])
+        in_currencies = "currency" not in partition or partition["currency"] in self.currencies
+        return month in self.period.from_month_start() and month not in self.spared and in_currencies
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        in_months = self.period.from_month_start().contains("report_month") & ~F.col("report_month").isin(*self.spared)
+        return table.where(in_months & F.col("currency").isin(*self.currencies))
 
 
 @dataclass(frozen=True)
@@ -68,15 +87,15 @@ def run_report(
 ) -> Report:
     """Write the whole report for a range of months (``YYYY-MM``; all by default), priced with one ledger."""
     require_report_columns(deliveries)
-    costs = stage(resolve_costs(ledger, overrides))
     period = Period.months(first_month, last_month)
-    return Report(
-        **side_by_side(
+    with workspace(deliveries.sparkSession):
+        costs = stage(resolve_costs(ledger, overrides))
+        stored = side_by_side(
             deliveries.sparkSession,
             monthly=partial(write_months, deliveries, costs, output, period, run_no),
             uncovered=partial(write_uncovered, deliveries, costs, output, period),
         )
-    )
+    return Report(**stored)
 
 
 def run_report_from_files(
@@ -113,20 +132,27 @@ def run_report_from_folders(
 
 
 def write_months(
-    deliveries: DataFrame, costs: DataFrame, output: str, period: Period = ALL_TIME, run_no: int = 1
+    deliveries: DataFrame,
+    costs: DataFrame,
+    output: str,
+    period: Period = ALL_TIME,
+    run_no: int = 1,
+    spared: Collection[date] = (),
 ) -> MonthlyTables:
-    """Replace, in every monthly table, the months of the period that have lines. Rows carry their ``run_no``.
+    """Replace the months of the period, but for those ``spared``, in every monthly table. Rows carry their ``run_no``.
 
     The other tables are summed from the lines as stored: the costs are joined only once, and the figures agree
     with the lines even if the inputs change during the run.
     """
     spark = deliveries.sparkSession
-    stored_lines, written = write_lines(deliveries, costs, output, period, CURRENCIES, run_no)
+    scope = MonthScope(period, CURRENCIES, spared)
+    stored_lines = write_lines(deliveries, costs, output, scope, run_no)
+    written = scope.rows_of(stored_lines)
 
     def store(table: str, rows: DataFrame, partition_by: Sequence[str] = ("report_month",)) -> DataFrame:
         # Ranking has already clustered the summaries by month, and the totals are a few rows per month.
         stamped = rows.withColumn("run_no", F.lit(run_no))
-        return replace_partitions(stamped, output, table, partition_by, rebalance=False)
+        return replace_partitions(stamped, output, table, partition_by, rebalance=False, scope=scope)
 
     def store_summaries() -> DataFrame:
         return store("summaries", summarize(written), MONTHLY)
@@ -145,17 +171,16 @@ def write_months(
     return MonthlyTables(stored_lines, stored["summaries"], **stored["totals"])
 
 
-def write_lines(
-    deliveries: DataFrame, costs: DataFrame, output: str, period: Period, currencies: Sequence[str], run_no: int = 1
-) -> tuple[DataFrame, DataFrame]:
-    """Store the period's line margins; return the whole stored table, and the part of it that was just written.
+def write_lines(deliveries: DataFrame, costs: DataFrame, output: str, scope: MonthScope, run_no: int = 1) -> DataFrame:
+    """Replace the scope's stored line margins, and return the whole stored table.
 
-    The lines are written by the tasks that price them. Only an input too small to occupy the cluster is shuffled.
+    The lines are brought together by month and currency, so that the number of files follows their size. A large
+    input that is partitioned by month needs no such shuffle, and is written by the tasks that price it.
     """
-    lines = line_margins(deliveries, costs, period, currencies).withColumn("run_no", F.lit(run_no))
-    stored = replace_partitions(lines, output, "line_margins", MONTHLY, rebalance=not fills_cluster(deliveries))
-    months = months_with_sales(deliveries, period)
-    return stored, stored.where(F.col("report_month").isin(months) & F.col("currency").isin(*currencies))
+    lines = line_margins(deliveries, costs, scope.period, scope.currencies).withColumn("run_no", F.lit(run_no))
+    lines = lines.where(~F.col("report_month").isin(*scope.spared))
+    is_clustered = DELIVERY_MONTH in deliveries.columns and fills_cluster(deliveries)
+    return replace_partitions(lines, output, "line_margins", MONTHLY, rebalance=not is_clustered, scope=scope)
 
 
 def write_uncovered(

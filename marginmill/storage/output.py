@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ from marginmill.schemas import TableSchema
 from marginmill.storage.folders import Folder
 
 T = TypeVar("T")
+# Tells from a partition's values, as text, whether a write stands for it even if it has no rows for it.
+Scope = Callable[[Mapping[str, str]], bool]
 
 # Just under the 1,048,576 rows that a spreadsheet opens.
 ROWS_PER_SHEET = 1_000_000
@@ -50,15 +53,23 @@ def replace_table(rows: DataFrame, output: str, table: str, partition_by: Sequen
 
 
 def replace_partitions(
-    rows: DataFrame, output: str, table: str, partition_by: Sequence[str], rebalance: bool = True
+    rows: DataFrame,
+    output: str,
+    table: str,
+    partition_by: Sequence[str],
+    rebalance: bool = True,
+    scope: Scope | None = None,
 ) -> DataFrame:
-    """Replace the partitions of ``output/table`` that ``rows`` fall in, and return the whole stored table.
+    """Replace the partitions of ``output/table`` that ``rows`` fall in or ``scope`` names; return the whole table.
 
     Rebalancing costs a shuffle; it spreads a large partition over many writers and gives a small one one file.
     """
     path = own_table_path(rows.sparkSession, output, table)
     writer = (rows.hint("rebalance", *partition_by) if rebalance else rows).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    with _passed_over(rows.sparkSession, path, partition_by, scope) as vacated:
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    for partition in vacated:
+        rows.drop(*partition_by).limit(0).write.mode("overwrite").parquet(partition)
     return _read_back(rows, path)
 
 
@@ -71,6 +82,24 @@ def replace_csv(
     writer.csv(own_table_path(rows.sparkSession, output, table))
 
 
+def replace_csv_partitions(
+    parts: Sequence[DataFrame],
+    headers: DataFrame,
+    output: str,
+    table: str,
+    partition_by: Sequence[str],
+    scope: Scope | None,
+    rows_per_file: int = ROWS_PER_SHEET,
+) -> None:
+    """Store ``parts``, whose headers may differ, as CSV. Other partitions in ``scope`` get only ``headers``."""
+    path = own_table_path(headers.sparkSession, output, table)
+    with _passed_over(headers.sparkSession, path, partition_by, scope) as vacated:
+        for part in parts:
+            replace_csv(part, output, table, partition_by, rows_per_file)
+    for partition in vacated:
+        headers.limit(0).write.mode("overwrite").options(**_LOSSLESS_CSV).csv(partition)
+
+
 def read_or_empty(spark: SparkSession, output: str, schema: TableSchema) -> DataFrame:
     """The stored table of that schema's name, or no rows if nothing has been written to it yet."""
     path = f"{output}/{schema.name}"
@@ -84,6 +113,25 @@ def side_by_side(spark: SparkSession, **actions: Callable[[], T]) -> dict[str, T
         return {name: future.result() for name, future in running.items()}
 
 
+@contextmanager
+def _passed_over(
+    spark: SparkSession, path: str, partition_by: Sequence[str], scope: Scope | None
+) -> Iterator[list[str]]:
+    """A list that, after the block, holds the partitions in ``scope`` which still have the files they had before."""
+    partitions = [(path, {})] if scope else []
+    for column in partition_by:
+        partitions = [
+            (f"{folder}/{name}", values | {column: name.removeprefix(f"{column}=")})
+            for folder, values in partitions
+            for name in Folder(spark, folder).names()
+            if name.startswith(f"{column}=")
+        ]
+    before = {folder: Folder(spark, folder).names() for folder, values in partitions if scope(values)}
+    unchanged: list[str] = []
+    yield unchanged
+    unchanged += [folder for folder, files in before.items() if Folder(spark, folder).names() == files]
+
+
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     # The schema is given because a partitioned table without rows has no file to infer it from.
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*map("`{}`".format, rows.columns))

@@ -11,9 +11,11 @@ import pytest
 
 from marginmill import (
     BRAND,
+    Period,
     SchemaError,
     Tables,
     close_months,
+    export_report,
     export_summaries,
     margin_summaries,
     run_month_report,
@@ -26,7 +28,8 @@ from marginmill.plans.close import closed_months
 from marginmill.plans.landing import land_files
 from marginmill.plans.printing import export_override_proposals
 from marginmill.plans.validation import validate_deliveries
-from marginmill.queries.catalog import cross_check_sql
+from marginmill.queries.catalog import all_queries, cross_check_sql
+from marginmill.queries.inputs import Inputs
 from marginmill.queries.reports import formatted_report_export, workbook_margin_report
 from marginmill.sources.exports import OVERRIDE_EXPORT
 from marginmill.sources.files import read_override_folder
@@ -35,7 +38,7 @@ from tests.support.comparison import assert_same_table, run_sql
 from tests.support.rows import records, table, values, write_table
 from tests.support.workbooks import delivery_sheet, ledger_sheet, workbook
 
-JUNE, JULY = date(2026, 6, 1), date(2026, 7, 1)
+MAY, JUNE, JULY = (date(2026, month, 1) for month in (5, 6, 7))
 
 
 def files_of_month(output: str, month: date) -> set[Path]:
@@ -68,6 +71,25 @@ def test_a_rerun_replaces_its_month_everywhere_and_touches_no_other(spark, examp
     assert second.uncovered.by_code.isEmpty() and second.uncovered.detail.isEmpty()
 
 
+def test_a_rerun_empties_a_month_of_its_range_that_lost_its_lines(spark, example, output):
+    for moved_to in ("2026-06-09", "2026-05-09"):
+        lines = table(spark, schemas.DELIVERIES, records("delivery_ts amount_idr", (moved_to, 80), ("2026-07-01", 5)))
+        last_month = None if moved_to == "2026-06-09" else "2026-06"
+        stored = run_report(lines, example.inventory_ledger, None, output, last_month=last_month)
+        export_report(stored, output, Period.months(last=last_month))
+    for name in vars(stored.monthly):
+        assert values(spark.read.parquet(f"{output}/{name}").select("report_month").distinct()) == [(MAY,), (JULY,)]
+    for printed in ("brand", "lines", "header"):
+        assert [len(file) for file in printed_files(output, JUNE, "IDR", printed)] == [1]
+        assert len(printed_files(output, JULY, "IDR", printed)[0]) > 1
+
+
+def test_the_number_of_stored_files_does_not_grow_with_the_tasks(large_scale, data_dir, output):
+    inputs = Inputs(large_scale, data_dir)
+    report.write_lines(inputs.deliveries.repartition(16), inputs.costs, output, report.MonthScope())
+    assert len(files_of_month(output, JUNE)) == len(schemas.CURRENCIES)
+
+
 def test_a_missing_column_is_refused_before_anything_is_written(example, output):
     with pytest.raises(SchemaError, match="amount_usd"):
         run_report(example.deliveries.drop("amount_usd"), example.inventory_ledger, None, output)
@@ -210,6 +232,14 @@ class TestCommandLine:
         [[_, total, *_]] = printed_files(output, JUNE, "IDR", "brand")
         assert total == ["TOTAL", "1,000", "380", "39.6%", "96.0%", "100.0%", "100.0%"]
         assert not files_of_month(output, JULY)
+        [[_, (title, _, sales_rate, cost_rate, warning)]] = printed_files(output, JUNE, "USD", "header")
+        assert (title, sales_rate, cost_rate) == ("SALES ANALYSIS for Jun 2026 (USD)", "10", "8")
+        assert warning.startswith("Coverage 96.0%")
+        [[headers, *lines]] = printed_files(output, JUNE, "IDR", "lines")
+        first = dict(zip(headers, min(lines)))
+        assert (len(lines), first["Planned Date"], first["Delivery Date"]) == (8, "planned", "2026-06-01 00:00:00")
+        assert [float(first[f"{name}(IDR)"]) for name in ("P_Price", "P_Amount", "Margin")] == [60, 120, 80]
+        assert first["Margin(%)"] == "40.0%"
         [worklist] = Path(output, "printed_uncovered_by_code").glob("part-*")
         assert [",".join(record) for record in csv_records(worklist)] == [
             "Item Code,Description,Brand,Type 3,Type 2,Qty,Sales_IDR,Rows",
@@ -219,6 +249,35 @@ class TestCommandLine:
         main(["month", "2026", "6", "--data", f"{output}/landed", "--output", f"{output}/june"])
         assert "|TOTAL|1,000|380|39.6%|96.0%|" in capsys.readouterr().out.replace(" ", "")
 
+    def test_months_are_landed_one_by_one_and_closed_with_their_own_ledgers(self, spark, tmp_path, output):
+        data, files_after = tmp_path / "data", []
+        for month, cost in (("2026-05", 60), ("2026-06", 70)):
+            sold = [(f"{month}-09", "A", 1, 100), ("2026-04-30", "A", 1, 100)]
+            sheets = {
+                "sales": {"6.2.1": delivery_sheet(records("delivery_ts item_code qty amount_idr", *sold))},
+                "stock": {"9.2": ledger_sheet([{"item_code": "A", "unit_cost": cost}])},
+            }
+            for kind, content in sheets.items():
+                (tmp_path / month / kind).mkdir(parents=True)
+                (tmp_path / month / kind / "export.xlsx").write_bytes(workbook(content))
+            exports = f"--deliveries {tmp_path}/{month}/sales --ledger IDR {tmp_path}/{month}/stock"
+            main(f"land {exports} --month {month} --output {data}".split())
+            files_after.append(set(data.glob(f"*/*_month={MAY}/*.parquet")))
+        assert len(files_after[0]) == 2 and files_after[0] == files_after[1]
+        assert spark.read.parquet(f"{data}/set_aside/2026-06/other_deliveries").count() == 1
+
+        main(["close", "--data", str(data), "--output", output])
+        register = closed_months(spark, output).where("currency = 'IDR'")
+        assert values(register, "report_month margin") == [(MAY, 40), (JUNE, 30)]
+
+        queries = all_queries()
+        assert values(queries["cost_table"](spark, data), "unit_cost") == [(70,)]
+        sizes = {"duplicate_delivery_lines": 0, "delivery_validation": 10, "delivery_upsert": 2, "late_line_refresh": 0}
+        assert {name: queries[name](spark, data).count() for name in sizes} == sizes
+        assert not queries["month_rerun"](spark, data).isEmpty()
+        with pytest.raises(SchemaError, match="description"):
+            queries["similar_item_costs"](spark, data)
+
     def test_the_check_names_the_broken_file(self, spark, export_options, capsys):
         main(["check", *export_options])
         shown = capsys.readouterr().out
