@@ -138,7 +138,8 @@ def _tile_links(
     tiles = (
         blocks.join(texts, "doc_id")
         .selectExpr("*", "explode(array_remove(sequence(0, partners - 1), block)) AS partner")
-        .selectExpr("bucket", "least(block, partner) AS low", "greatest(block, partner) AS high", "component_id", "text")
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select("bucket", "low", "high", "component_id", "text")
     )
     links = classes.selectExpr("node", "node AS neighbour").schema
     return tiles.groupBy("bucket", "low", "high").applyInArrow(lambda tile: _merging_links(tile, width, least), links)

@@ -56,7 +56,7 @@ def on_all_cores(docs: DataFrame, text_col: str) -> DataFrame:
 def in_blocks(rows: DataFrame, n_blocks: int, *keys: str) -> GroupedData:
     """Group rows that are small for the work they stand for, so that Spark must not merge their tasks by size.
 
-    Each block has a task, up to a thousand or the session's shuffle partitions. Beyond that a task takes several in turn.
+    There is a task per block, up to a thousand or the session's shuffle partitions. A task takes its blocks in turn.
     """
     return rows.repartition(min(n_blocks, max(shuffle_partitions(rows), 1000)), *keys).groupBy(*keys)
 

@@ -52,8 +52,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     sequences = pack_documents(read_table(spark, data_dir, "documents"), PACKING_TOKENIZER, PACKING_END_ID)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return sequence_pieces(sequences).select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    pieces = sequence_pieces(sequences).withColumn("ids_crc32", F.crc32("token_ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

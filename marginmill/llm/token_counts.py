@@ -33,7 +33,9 @@ class TokenCounter:
         return pa.array(np.diff(offsets_of(counts)[offsets]))
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", output_col: str = "n_tokens") -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str, text_col: str = "text", output_col: str = "n_tokens"
+) -> DataFrame:
     """Add the number of tokens of each whole text, as the ``tokenizers`` library counts them without added ones.
 
     A special token's string inside a text is one token. Null and empty texts have none. Every row is counted by

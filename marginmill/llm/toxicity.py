@@ -8,7 +8,7 @@ weigh as much as in a short one.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -96,7 +96,9 @@ def train_toxicity(
     return ToxicityModel(features, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", output_col: str = "score") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text_col: str = "text", output_col: str = "score"
+) -> DataFrame:
     """Add the probability that each whole text is toxic, which depends on nothing but the text.
 
     Null and empty texts score as a text without any telling n-gram. Every row is scored by itself, repeated ones
@@ -110,7 +112,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
     return on_all_cores(docs, text_col).where(_scorer(docs, model)(text_col) < threshold)
 
 
-def _scorer(docs: DataFrame, model: ToxicityModel):
+def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[str], Column]:
     shared = share(docs.sparkSession, model)
     return text_function(lambda texts: shared.value.scores(texts), "double", _CHUNK_BYTES)
 
@@ -168,7 +170,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"feature": (seen - 1).astype(np.int32), "toxic": toxic, "clean": clean})
 
 
-def _scaled_vectors(batches: Iterator[pa.RecordBatch], features: np.ndarray, ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _scaled_vectors(
+    batches: Iterator[pa.RecordBatch], features: np.ndarray, ratios: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Each example as a sparse vector in Spark's stored form: kind 0, length, places and values."""
     fields = list(to_arrow_type(VectorUDT()))
     for batch in batches:

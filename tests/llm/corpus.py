@@ -64,7 +64,7 @@ def components(rows: list[tuple[int, str | None]], threshold: str) -> dict[int,
     """The smallest id that each id leads to, from comparing every pair."""
     label = {doc_id: doc_id for doc_id, _ in rows}
     for (one, first), (other, second) in combinations([(doc_id, shingles(text)) for doc_id, text in rows], 2):
-        if label[one] != label[other] and not first.isdisjoint(second) and jaccard(first, second) >= Fraction(threshold):
+        if not first.isdisjoint(second) and jaccard(first, second) >= Fraction(threshold):
             low, high = sorted([label[one], label[other]])
             label = {doc_id: low if found == high else found for doc_id, found in label.items()}
     return label

@@ -60,7 +60,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
     found = near_duplicate_classes(docs, 0.85).collect()
     expected = components(rows, "0.85") | {None: None}
     assert len(found) == len(rows) + 3
-    assert all((row.component_id, row.kept) == (expected[row.doc_id], expected[row.doc_id] == row.doc_id) for row in found)
+    for row in found:
+        assert (row.component_id, row.kept) == (expected[row.doc_id], expected[row.doc_id] == row.doc_id)
     assert [expected[doc_id] for doc_id, _ in rows[-9:]] == [11, 12, 3, 4, 15, 15, 17, 17, 19]
 
 
@@ -99,7 +100,8 @@ def test_bands_follow_the_threshold():
 def test_fingerprints_estimate_overlap_and_depend_on_the_text_alone(spark):
     text, long = prose(5, 400), prose(6, 200_000)
     pairs = [(text, edited(text, edits, 0)) for edits in (0, 5, 20, 60)]
-    pairs += [(text, prose(7, 400)), (long, long[: len(long) // 2]), *((odd, odd) for odd in AWKWARD_TEXTS), (None, " ")]
+    pairs += [(text, prose(7, 400)), (long, long[: len(long) // 2]), (None, " ")]
+    pairs += [(odd, odd) for odd in AWKWARD_TEXTS]
     rows = spark.createDataFrame(pairs, "a string, b string").coalesce(2)
     prints = rows.select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
     for (one, other), row in zip(pairs, prints.withColumn("alike", likeness("a", "b")).collect()):

@@ -28,7 +28,8 @@ def library():
 
 def test_sample_documents_get_the_ids_of_the_library_and_round_trip(spark, data_dir, sample_texts, library):
     found = sentencepiece_ids(spark, data_dir).toArrow().to_pylist()
-    assert {row["doc_id"]: row["ids"] for row in found} == {no: library.encode(text) for no, text in sample_texts.items()}
+    expected = {doc_id: library.encode(text) for doc_id, text in sample_texts.items()}
+    assert {row["doc_id"]: row["ids"] for row in found} == expected
     assert all(row["round_trips"] and row["n_tokens"] == len(row["ids"]) for row in found)
 
 

@@ -21,7 +21,8 @@ def test_sample_documents_fill_all_shards_without_python(spark, data_dir, sample
     result = document_shards(spark, data_dir)
     rows = result.collect()
     assert sorted(row[:4] for row in rows) == [
-        (doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "key") for doc_id, text in sorted(sample_texts.items())
+        (doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "key")
+        for doc_id, text in sorted(sample_texts.items())
     ]
     assert_gapless(rows)
     assert {row.shard for row in rows} == set(range(24))

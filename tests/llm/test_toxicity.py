@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -65,7 +66,7 @@ def test_odd_rows_are_scored_and_clean_ones_kept_unchanged(spark, model):
     docs = documents(spark, [*clean, (50, "what a grumbok")]).withColumn("score", F.lit("clash"))
     scores = {row.doc_id: row.score for row in score_toxicity(docs, model).collect()}
     assert 0 < scores[0] == scores[1] < 0.5 < scores[50]
-    assert sorted(drop_toxic(docs, model).collect(), key=repr) == sorted(docs.where("NOT doc_id <=> 50").collect(), key=repr)
+    assert Counter(drop_toxic(docs, model).collect()) == Counter((*row, "clash") for row in clean)
     assert drop_toxic(docs.limit(0), model).collect() == []
 
 

@@ -28,7 +28,7 @@ def test_long_words_differ_in_any_byte_and_in_the_order_of_their_parts():
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a", "A", "b", "É", "é"]), max_size=12).map(" ".join), min_size=2, max_size=4))
+@given(st.lists(st.lists(st.sampled_from("aAbÉé"), max_size=12).map(" ".join), min_size=2, max_size=4))
 def test_shingle_sets_overlap_like_the_shingles_themselves(texts):
     values, offsets = shingle_sets(pa.array(texts), 3)
     sets = [set(part) for part in np.split(values, offsets[1:-1])]
