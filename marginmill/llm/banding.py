@@ -8,6 +8,8 @@ but no bucket is capped, gathered or expanded into pairs:
    settles a group of near copies of any size.
 3. Where members still lie in different classes, they are compared in tiles of bounded size. The bucket's largest
    class is not compared with itself, and a tile returns only the links that merge classes.
+4. A bucket can also be crowded by documents that share boilerplate and little else. Before such a bucket is tiled,
+   each member's unshared shingles are counted, which proves most pairs too different without comparing them.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginmill.llm.batches import CHUNK_BYTES, ROW_BYTES, chunks, offsets_of, on_all_cores, text_function
@@ -29,6 +31,8 @@ from marginmill.storage.scratch import stage, workspace
 
 # The accepted chance that a pair right at the threshold shares no band. It falls steeply for closer pairs.
 MISS_CHANCE = 1e-5
+# Beyond this many blocks to compare with all others, counting a bucket's shingles is cheaper than tiling it.
+_CROWDED_BLOCKS = 4
 
 
 def band_size(signature_length: int, threshold: float) -> int:
@@ -67,7 +71,10 @@ def similarity_classes(docs: DataFrame, signer: Signer, threshold: float, tile_b
         members = stage(_shared_buckets(originals))
         texts = stage(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
         classes = connected_components(copy_links.unionByName(_pivot_links(members, texts, width, least)))
-        merges = connected_components(_tile_links(members, classes, texts, width, least, tile_bytes))
+        others = stage(_with_class(members.where("size > 2 AND doc_id != pivot"), classes, "doc_id"))
+        tiles = _tiles(others, texts, width, least, tile_bytes).groupBy("bucket", "low", "high")
+        links = classes.selectExpr("node", "node AS neighbour").schema
+        merges = connected_components(tiles.applyInArrow(lambda tile: _merging_links(tile, width, least), links))
 
         result = _with_class(signed.select("doc_id", "n_shingles"), classes, "doc_id")
         return keep(_with_class(result, merges, "component_id"))
@@ -104,45 +111,89 @@ def _pivot_links(members: DataFrame, texts: DataFrame, width: int, least: Fracti
     return compared.where(similar("text", "pivot_text")).selectExpr("doc_id AS node", "pivot AS neighbour")
 
 
-def _tile_links(
-    members: DataFrame, classes: DataFrame, texts: DataFrame, width: int, least: Fraction, tile_bytes: int
-) -> DataFrame:
-    """Links between the classes that still meet in a bucket.
+def _tiles(members: DataFrame, texts: DataFrame, width: int, least: Fraction, tile_bytes: int) -> DataFrame:
+    """The texts of the classes that still meet in a bucket, once for each tile, which is named ``low`` and ``high``.
 
-    A bucket is cut into blocks: first those of its minor classes, then those of its largest one. There is a tile
-    for every two blocks of which at least one is minor.
+    A bucket's *major* part is its largest set of members that need not be compared with each other. The bucket is cut
+    into blocks, first the minor ones and then the major. There is a tile for every two blocks unless both are major.
     """
-    others = stage(_with_class(members.where("size > 2 AND doc_id != pivot"), classes, "doc_id"))
-    unsettled = stage(
-        others.groupBy("bucket", "component_id")
-        .agg(F.sum("n_bytes").alias("n_bytes"))
-        .groupBy("bucket")
-        .agg(
-            F.expr("max(struct(n_bytes, component_id)).component_id AS largest"),
-            F.expr(f"ceil((sum(n_bytes) - max(n_bytes)) / {tile_bytes}) AS minor"),
-            F.expr(f"ceil(max(n_bytes) / {tile_bytes}) AS major"),
-        )
-        .where("minor > 0")
-    )
+    members = members.withColumn("is_loose", F.lit(False))
+    unsettled = _unsettled(members, tile_bytes)
+    crowded = unsettled.where(F.col("minor") > _CROWDED_BLOCKS).selectExpr("bucket", "true AS is_crowded")
+    if not crowded.isEmpty():
+        members = lookup(members.drop("is_loose"), crowded, ["bucket"])
+        crowd = texts.join(members.where("is_crowded").select("doc_id").distinct(), "doc_id")
+        outsiders = _outsiders(crowd, width, least).withColumn("is_crowded", F.lit(True))
+        members = members.join(outsiders, ["doc_id", "is_crowded"], "left").where("is_alone IS NOT TRUE")
+        members = stage(members.fillna({"is_loose": False}))
+        unsettled = _unsettled(members, tile_bytes)
+
     blocks = (
-        lookup(others, unsettled, ["bucket"])
+        lookup(members, unsettled, ["bucket"])
         .where("minor > 0")
         .selectExpr(
             "bucket",
             "doc_id",
             "component_id",
-            "if(component_id = largest, minor + pmod(xxhash64(doc_id), major), pmod(xxhash64(doc_id), minor)) AS block",
-            "if(component_id = largest, minor, minor + major) AS partners",
+            "if(mostly_loose, is_loose, component_id = largest) AS is_major",
+            "if(is_major, minor + pmod(xxhash64(doc_id), major), pmod(xxhash64(doc_id), minor)) AS block",
+            "if(is_major, minor, minor + major) AS partners",
         )
     )
-    tiles = (
+    return (
         blocks.join(texts, "doc_id")
         .selectExpr("*", "explode(array_remove(sequence(0, partners - 1), block)) AS partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("bucket", "low", "high", "component_id", "text")
     )
-    links = classes.selectExpr("node", "node AS neighbour").schema
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(lambda tile: _merging_links(tile, width, least), links)
+
+
+def _unsettled(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """The buckets with pairs left to compare. Their major part is the largest class, or else the loose members."""
+    return stage(
+        members.groupBy("bucket", "component_id")
+        .agg(F.sum("n_bytes").alias("n_bytes"), F.expr("sum(if(is_loose, n_bytes, 0)) AS loose"))
+        .groupBy("bucket")
+        .agg(
+            F.expr("max(struct(n_bytes, component_id)).component_id AS largest"),
+            F.expr("sum(loose) > max(n_bytes) AS mostly_loose"),
+            F.expr(f"ceil((sum(n_bytes) - greatest(max(n_bytes), sum(loose))) / {tile_bytes}) AS minor"),
+            F.expr(f"ceil(greatest(max(n_bytes), sum(loose)) / {tile_bytes}) AS major"),
+        )
+        .where("minor > 0")
+    )
+
+
+def _outsiders(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
+    """The documents with so many shingles that none of the other texts has that they are *loose* or even *alone*.
+
+    Two documents with ``a`` and ``b`` shingles of their own and at most ``s`` in common have a similarity of at most
+    ``s / (s + a + b)``. One is alone if that misses the threshold with ``b = 0``, and loose if it does with ``b = a``.
+    So a lone document is similar to no other, and no two loose ones are similar.
+    """
+
+    def listed(chunk: pa.Array) -> pa.Array:
+        shingles, offsets = shingle_sets(chunk, width)
+        return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+
+    def misses(union: str) -> Column:
+        return F.expr(f"(size - count) * {least.denominator} < ({union}) * {least.numerator}L")
+
+    # A document with several texts is never an outsider, as any of them may link it.
+    owner = F.when(F.count("*").over(Window.partitionBy("doc_id")) == 1, F.col("doc_id"))
+    return (
+        texts.select(owner.alias("doc_id"), "text")
+        .withColumn("shingles", text_function(listed, "array<long>")("text"))
+        .selectExpr("doc_id", "size(shingles) AS size", "shingles")
+        .selectExpr("doc_id", "size", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+        .where("holders = 1")
+        .groupBy("doc_id", "size")
+        .count()
+        .select("doc_id", misses("size + count").alias("is_loose"), misses("size").alias("is_alone"))
+        .where("is_loose")
+    )
 
 
 def _reaches(common: np.ndarray, size_sums: np.ndarray, least: Fraction) -> np.ndarray:

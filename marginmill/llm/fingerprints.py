@@ -27,9 +27,16 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
     It estimates the Jaccard similarity of the two shingle sets without bias.
     """
-    starts = F.sequence(F.lit(1), F.length(one), F.lit(VALUE_BYTES))
-    agreeing = F.filter(starts, lambda at: F.substring(one, at, VALUE_BYTES) == F.substring(other, at, VALUE_BYTES))
-    return F.array_size(agreeing) * VALUE_BYTES / F.length(other)
+
+    def share_agreeing(pair: Column) -> Column:
+        def agrees(at: Column) -> Column:
+            return F.substring(pair[0], at, VALUE_BYTES) == F.substring(pair[1], at, VALUE_BYTES)
+
+        starts = F.sequence(F.lit(1), F.length(pair[0]), F.lit(VALUE_BYTES))
+        return F.array_size(F.filter(starts, agrees)) * VALUE_BYTES / F.length(pair[1])
+
+    # As the item of an array, the two fingerprints are computed once and not again for every place.
+    return F.transform(F.array(F.array(one, other)), share_agreeing)[0]
 
 
 def matching_documents(

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marginmill.llm.banding import band_size, similarity_classes
+from marginmill.llm.banding import _tiles, band_size, similarity_classes
 from marginmill.llm.fingerprints import fingerprint, likeness, matching_documents
 from marginmill.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from marginmill.llm.queries import near_duplicate_documents
@@ -43,11 +44,23 @@ def test_tiles_find_the_links_that_miss_the_pivot(spark):
         def _extremes(self, shingles, starts):
             return np.zeros((self.length, len(starts)), np.uint32)
 
-    rows = list(enumerate([prose(0, 50), *(edited(prose(1 + no % 9, 150), no % 4, no) for no in range(60))]))
+    rows = list(enumerate([prose(0, 50), *(edited(prose(1 + no % 9, 150), no % 6, no) for no in range(90))]))
+    rows.append((5, prose(99, 150)))
     found = similarity_classes(documents(spark, rows), OneBucket(8), 0.85, tile_bytes=10_000)
     assert {row.doc_id: row.component_id for row in found.collect()} == components(rows, "0.85")
 
 
+def test_a_bucket_crowded_by_boilerplate_is_not_compared_pair_by_pair(spark):
+    boilerplate = prose(0, 104)
+    own_words = [0, *[12] * 150, *[40] * 150]
+    rows = [(no, f"{boilerplate} {prose(no + 1, count, 10**9)}") for no, count in enumerate(own_words)]
+    texts = documents(spark, rows)
+    members = texts.selectExpr("0L AS bucket", "doc_id", "doc_id AS component_id", "length(text) AS n_bytes")
+    tiled = Counter(row.component_id for row in _tiles(members, texts, 5, Fraction("0.85"), 5_000).collect())
+    # Those with 12 words of their own resemble only the bare boilerplate, and those with 40 nothing at all.
+    assert tiled.pop(0) > 1 and tiled == dict.fromkeys(range(1, 151), 1)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     numbered = [f"n{no}" for no in range(104)]
     long = prose(3, 150_000)
@@ -103,8 +116,8 @@ def test_fingerprints_estimate_overlap_and_depend_on_the_text_alone(spark):
     pairs += [(text, prose(7, 400)), (long, long[: len(long) // 2]), (None, " ")]
     pairs += [(odd, odd) for odd in AWKWARD_TEXTS]
     rows = spark.createDataFrame(pairs, "a string, b string").coalesce(2)
-    prints = rows.select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
-    for (one, other), row in zip(pairs, prints.withColumn("alike", likeness("a", "b")).collect()):
+    prints = {name: fingerprint(name) for name in "ab"}
+    for (one, other), row in zip(pairs, rows.withColumns(prints | {"alike": likeness(*prints.values())}).collect()):
         assert len(row.a) == 640
         if shingles(one) == shingles(other):
             assert (row.a, row.alike) == (row.b, 1)
