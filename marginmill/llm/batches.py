@@ -31,13 +31,14 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
 def text_function(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that calls ``kernel`` on one chunk of texts at a time."""
+    """A column function that calls ``kernel`` on one chunk of texts at a time. Invalid UTF-8 is read as U+FFFD."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[rows]) for rows in chunks(texts, chunk_bytes)])
 
     # Spark would otherwise compute the function anew for each filter or field that uses its result.
-    return F.arrow_udf(in_chunks, result_type).asNondeterministic()
+    function = F.arrow_udf(in_chunks, result_type).asNondeterministic()
+    return lambda text: function(F.make_valid_utf8(text))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:

@@ -117,7 +117,7 @@ def with_token_masks(dialogues: DataFrame, tokenizer_path: str) -> DataFrame:
     def tokens(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.concat_arrays([masked(texts[rows], spans[rows]) for rows in chunks(texts, TOKENIZER_CHUNK_BYTES)])
 
-    return with_fields(dialogues, tokens.asNondeterministic()("text", "loss_spans"))
+    return with_fields(dialogues, tokens.asNondeterministic()(F.make_valid_utf8("text"), "loss_spans"))
 
 
 def _harmless(text: Column, template: ChatTemplate) -> Column:

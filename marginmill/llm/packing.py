@@ -8,12 +8,11 @@ that most items find one which they fill exactly. Every partition is packed by i
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,8 +134,10 @@ def pack_documents(
                     yield Piece(doc_id, end - start + 1, 0, np.append(ids[start:end], np.int32(end_id)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = Packer(capacity, fill_gaps).pack(documents(batches))
-        next_id = TaskContext.get().partitionId() << 32
+        if (first := next(batches, None)) is None:
+            return
+        sequences = Packer(capacity, fill_gaps).pack(documents(chain([first], batches)))
+        next_id = first["partition"][0].as_py() << 32
         while some := list(islice(sequences, max(_TOKENS_PER_BATCH // capacity, 1))):
             yield _as_batch(some, next_id)
             next_id += len(some)
@@ -144,7 +145,9 @@ def pack_documents(
     piece = f"doc_id {texts.dtypes[0][1]}, doc_tokens long, start long, length long, offset long"
     schema = f"sequence_id long, n_tokens long, token_ids binary, pieces array<struct<{piece}>>"
     # In a fixed order, a task that is run again after a loss makes the same sequences.
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, schema)
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    numbered = in_order.selectExpr("doc_id", "make_valid_utf8(text) AS text", "spark_partition_id() AS partition")
+    return numbered.mapInArrow(pack, schema)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:

@@ -68,6 +68,12 @@ def test_odd_rows_are_counted(spark):
     assert count_tokens(documents(spark, []), COUNTING_TOKENIZER).collect() == []
 
 
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
+    # A text that is corrupted on purpose.
+    docs = spark.range(1).selectExpr("string(X'61FF62') AS text")
+    assert [count_tokens(docs, COUNTING_TOKENIZER).first().n_tokens] == library_counts(["a\N{REPLACEMENT CHARACTER}b"])
+
+
 def test_a_vocabulary_string_that_merges_otherwise_is_not_taken_as_whole():
     config = json.loads(read_vocabulary(COUNTING_TOKENIZER))
     singles = [token for token in config["model"]["vocab"] if len(token) == 1]
