@@ -137,7 +137,8 @@ class CustomerSums:
         """The current sums beside those before the last batch, and the ``change_kind`` that batch made."""
         last_batch = max(self.table.batch_numbers(), default=0)
         is_new, is_changed = F.col("first_batch") == last_batch, F.col("last_added.batch_no") == last_batch
-        added = {name: F.when(is_changed, F.col("last_added")[name]).otherwise(0) for name in ("lines", "sales", "margin")}
+        measures = ("lines", "sales", "margin")
+        added = {name: F.when(is_changed, F.col("last_added")[name]).otherwise(0) for name in measures}
         return self.table.read().select(
             *self.KEY,
             "sales",

@@ -53,7 +53,8 @@ def land_month(
     with _accepted_rows(ledger_files, LEDGER_EXPORT, aside) as ledger:
         in_one_order = ledger.withColumn("source_row", F.expr(f"file_id * {ROW_LIMIT} + source_row"))
         snapshot = LEDGER_SNAPSHOTS.conform(in_one_order.withColumn("snapshot_month", F.lit(first_day)))
-        if store(snapshot, LEDGER_SNAPSHOTS.name, "snapshot_month").where(F.col("snapshot_month") > first_day).isEmpty():
+        snapshots = store(snapshot, LEDGER_SNAPSHOTS.name, "snapshot_month")
+        if snapshots.where(F.col("snapshot_month") > first_day).isEmpty():
             replace_table(ledger.hint("rebalance"), output, f"{INVENTORY_LEDGER.name}.parquet")
     if override_files is not None:
         land_files(override_files, OVERRIDE_EXPORT, output)

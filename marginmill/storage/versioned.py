@@ -73,7 +73,8 @@ class VersionedTable:
         if batch_no < next_no:
             raise ValueError(f"batch numbers must rise: {self._path} expects {next_no} or more, not {batch_no}")
 
-        absent = {name: F.lit(None).cast(kind) for name, kind in self._schema.columns.items() if name not in changes.columns}
+        types = self._schema.columns
+        absent = {name: F.lit(None).cast(types[name]) for name in types.keys() - set(changes.columns)}
         layers = [*self._layers(applied), self._write(self._resolved(changes.withColumns(absent)))]
         for first in range(len(layers) - _LAYERS_PER_COMPACTION + 1):
             if layers[first].size <= sum(layer.size for layer in layers[first + 1 :]):

@@ -7,20 +7,20 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
-from tempfile import mkdtemp
 
 from pyspark.sql import SparkSession
 
 
 @contextmanager
-def scanned_rows(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the rows that its jobs read, by the location of each scan."""
-    context, folder = spark.sparkContext._jsc.sc(), Path(mkdtemp(prefix="events-"))
+def scanned_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """After the block, the rows that its jobs read, by the location of each scan. The log goes to ``folder``."""
+    context = spark.sparkContext._jsc.sc()
     settings = context.conf().clone()
     for option in ("compress", "rolling.enabled"):
         settings.set(f"spark.eventLog.{option}", "false")
+    address = spark._jvm.java.net.URI(folder.as_uri())
     log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", context.applicationAttemptId(), spark._jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+        "events", context.applicationAttemptId(), address, settings, context.hadoopConfiguration()
     )
     log.start()
     context.addSparkListener(log)
@@ -43,6 +43,7 @@ def scanned_rows(spark: SparkSession) -> Iterator[Counter]:
 
 def _scans(node: dict) -> Iterator[tuple[int, str]]:
     if location := node["metadata"].get("Location"):
-        yield from ((row["accumulatorId"], location) for row in node["metrics"] if row["name"] == "number of output rows")
+        counters = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
+        yield counters["number of output rows"], location
     for child in node["children"]:
         yield from _scans(child)

@@ -197,7 +197,8 @@ def test_planted_price_and_cost_errors_stand_out_below_the_fixed_threshold(spark
 def test_a_hundredfold_cost_and_the_wrong_cost_of_a_rare_item_are_blamed_on_the_cost(spark):
     chance = random.Random(7)
     sold = {f"item {no}": (12, "100") for no in range(30)}
-    sold |= {"hundredfold": (12, "10000"), "rare": (2, "70"), "rare but right": (2, "100"), "rare and slipped": (2, "100")}
+    sold |= {"hundredfold": (12, "10000"), "rare": (2, "70")}
+    sold |= {"rare but right": (2, "100"), "rare and slipped": (2, "100")}
     lines = [
         {"item_code": code, "qty": 1, "amount_idr": round(chance.gauss(125, 2), 2)}
         for code, (count, _) in sold.items()

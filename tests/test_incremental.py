@@ -24,7 +24,8 @@ class TestVersionedTable:
         def add_up(rows: DataFrame) -> DataFrame:
             return rows.groupBy("id").agg(F.sum("times").alias("times")).where("times != 0")
 
-        return VersionedTable(session, output, TableSchema("tally", {"id": "bigint", "times": "bigint"}), ["id"], add_up)
+        schema = TableSchema("tally", {"id": "bigint", "times": "bigint"})
+        return VersionedTable(session, output, schema, ["id"], add_up)
 
     @staticmethod
     def batch(session, first: int, end: int, times: int = 1) -> DataFrame:

@@ -118,4 +118,5 @@ def test_incidental_charges_stay_out_of_the_net_cost_with_or_without_a_label(spa
         ("unlabelled", 15, None),
     )
     costs = invoices.net_invoice_cost(table(spark, AP_INVOICES, [row | {"qty": 1} for row in rows]))
-    assert dict(values(costs, "item_code unit_cost")) == {row["item_code"]: 100 for row in rows} | {"reviewed bargain": 70}
+    expected = {row["item_code"]: 100 for row in rows} | {"reviewed bargain": 70}
+    assert dict(values(costs, "item_code unit_cost")) == expected
