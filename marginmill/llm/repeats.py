@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from marginmill.llm.batches import (
     CHUNK_BYTES,
@@ -90,8 +91,10 @@ def remove_repeats(
     later = in_blocks(candidates, count, "shard").applyInArrow(_later_occurrences, _LATER)
 
     schema = placed.selectExpr("row", "text", "0L AS n_words", "0L AS n_removed").schema
+    # Timestamps arrive marked with the session's time zone but must go back marked as UTC.
+    returned = to_arrow_schema(schema)
     cut = blocks.cogroup(in_blocks(later, count, "block")).applyInArrow(
-        lambda block, windows: steps.cut(block, windows), schema
+        lambda block, windows: steps.cut(block, windows).cast(returned), schema
     )
     row = cut.row.withField(text_col, cut.text).withField("n_words", cut.n_words).withField("n_removed", cut.n_removed)
     return cut.select(row.alias("row")).select("row.*")

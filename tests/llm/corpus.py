@@ -20,14 +20,14 @@ AWKWARD_TEXTS = [
     "one",
     "  two\t\twords \n",
     "it's they'LL we're 'd ''s don't've 'll'",
-    "a b   c　　d e\x1cf\x85g\x00h",
-    "é É İstanbul ΟΔΟΣ ß ǅ ﬁ",
+    "a\u00a0b \u00a0 c\u3000\u3000d\u2028e\x1cf\x85g\x00h",
+    "e\u0301 É İstanbul ΟΔΟΣ ß ǅ ﬁ",
     "日本語のテキスト、한국어 🙂🙂 ٣٤ ½ 12345",
     "a <|endoftext|>  <|endoftext|><|startoftext|>b <|ENDOFTEXT|> <s> <unk>",
     "x" * 300 + " " * 70 + "=" * 90,
 ]
 
-_FRAGMENTS = [*"  \n\t'astdm1é.", "re", "ve", "ll", " ", " ", "́", "Σ", "İ", "<|endoftext|>", "the"]
+_FRAGMENTS = [*"  \n\t'astdm1é.ΣİÉ\u00a0\u2028\u3000\u0301", "re", "ve", "ll", "<|endoftext|>", "the"]
 tricky_texts = st.lists(st.sampled_from(_FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
 
 
