@@ -1,7 +1,9 @@
 """From raw documents to training sequences: drop toxic ones and near copies, cut repeated passages, and pack.
 
 Each stage is a function of (spark, docs, sf_dir). All but the last return the columns of ``documents``. Null and
-empty texts pass every stage and are packed as an end token alone; an empty table gives no sequences.
+empty texts pass every stage and are packed as an end token alone, and long texts are used whole. A row without an id
+is never a near copy and counts as the last for repeated passages. Further columns, whatever their names, are passed on
+until packing. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -38,8 +40,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of up to 2,048 tokens, each with its ids and the pieces of documents that they came from."""
-    return pack_documents(docs, PACKING_TOKENIZER, PACKING_END_ID)
+    """Sequences of up to 2,048 tokens, each with its token ids, its ``doc_ids`` and their pieces."""
+    return pack_documents(docs, PACKING_TOKENIZER, PACKING_END_ID).withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
 STAGES = [
