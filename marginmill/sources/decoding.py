@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import posixpath
 import re
 import zipfile
@@ -46,6 +47,7 @@ class Layout:
     ``headers`` maps a field to the text over its column, the leftmost unless ``occurrence`` says which.
     ``letters`` maps a field to a fixed sheet column. A layout without a ``sheet_prefix`` describes CSV files.
     A file is rejected if one of its ``dates`` is none, while ``informal_dates`` are then kept as they were typed.
+    ``rest`` names a field for the cells under all other headers, as a JSON object.
     """
 
     header_row: int
@@ -56,10 +58,11 @@ class Layout:
     optional: tuple[str, ...] = ()
     dates: tuple[str, ...] = ()
     informal_dates: tuple[str, ...] = ()
+    rest: str | None = None
 
     @property
     def fields(self) -> list[str]:
-        return [*self.headers, *self.letters]
+        return [*self.headers, *self.letters, *filter(None, [self.rest])]
 
 
 @dataclass(frozen=True)
@@ -129,10 +132,11 @@ def _with_origin(file: dict, layout: Layout) -> Iterator[dict]:
 
 def _examine(sheet: Sheet, layout: Layout) -> list[dict]:
     """Read the rows to their end, even after a fault, since a rejected file's rows are counted too."""
-    columns, records, bad_dates = {}, [], []
+    columns, others, records, bad_dates = {}, {}, [], []
     for number, cells in sheet.rows:
         if number == layout.header_row:
             columns = _locate(layout, cells)
+            others = {column: _as_text(text) for column, text in cells.items() if column not in columns.values()}
         elif number > layout.header_row and cells:
             record = {name: _as_text(cells[column]) for name, column in columns.items() if column in cells}
             for name in record.keys() & layout.dates:
@@ -143,6 +147,9 @@ def _examine(sheet: Sheet, layout: Layout) -> list[dict]:
             for name in record.keys() & layout.informal_dates:
                 with suppress(ValueError, ArithmeticError):
                     record[name] = _as_moment(cells[columns[name]], sheet.day_zero).date().isoformat()
+            if layout.rest and (further := sorted(others.keys() & cells.keys())):
+                by_header = {others[column]: _as_text(cells[column]) for column in further}
+                record[layout.rest] = json.dumps(by_header, ensure_ascii=False)
             records.append(record | {"source_row": number})
 
     verdict = {"sheet_name": sheet.name, "data_rows": len(records)}

@@ -62,6 +62,7 @@ DELIVERY_LAYOUT = Layout(
     optional=("delivery_no", "line_no", "planned_date", "remarks"),
     dates=("delivery_ts",),
     informal_dates=("planned_date",),
+    rest="other_cells",
 )
 LEDGER_LAYOUT = Layout(
     sheet_prefix="9.2",

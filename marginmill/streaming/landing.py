@@ -14,7 +14,7 @@ from marginmill.sources.decoding import OK
 from marginmill.sources.exports import DELIVERY_EXPORT
 from marginmill.sources.files import empty_workbooks, source_folder
 from marginmill.storage.output import read_or_empty, replace_partitions
-from marginmill.storage.scratch import stage
+from marginmill.storage.scratch import stage, workspace
 from marginmill.streaming.runner import each_batch
 
 
@@ -32,6 +32,7 @@ class WorkbookLanding:
             "source_row": "bigint",
             **DELIVERIES.columns,
             "planned_date": "string",
+            "other_cells": "string",
             "batch_no": "bigint",
         },
     )
@@ -54,13 +55,17 @@ class WorkbookLanding:
         self.path = path
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
-        return each_batch(files, self.path, partial(self.apply_batch, folder=source_folder(files)))
+        folder = source_folder(files)
+        return each_batch(files, self.path, partial(self._apply_folder_batch, folder) if folder else self.apply_batch)
 
-    def apply_batch(self, files: DataFrame, batch_no: int, folder: str | None = None) -> None:
-        """Land the files, and with them the empty ones in their ``folder`` that no other batch has reported."""
-        if folder is not None:
-            reported = self.quarantine().where(F.col("batch_no") != batch_no)
-            files = files.unionByName(stage(empty_workbooks(self.spark, folder).join(reported, "file_id", "left_anti")))
+    def _apply_folder_batch(self, folder: str, files: DataFrame, batch_no: int) -> None:
+        """Land the files, and with them the empty ones in their folder that no other batch has reported."""
+        reported = self.quarantine().where(F.col("batch_no") != batch_no)
+        with workspace(self.spark):
+            empty = stage(empty_workbooks(self.spark, folder).join(reported, "file_id", "left_anti"))
+            self.apply_batch(files.unionByName(empty), batch_no)
+
+    def apply_batch(self, files: DataFrame, batch_no: int) -> None:
         decoded = DELIVERY_EXPORT.decode(files).persist()
         try:
             lines = DELIVERY_EXPORT.rows(decoded).withColumn("batch_no", F.lit(batch_no))

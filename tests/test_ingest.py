@@ -173,11 +173,14 @@ def test_a_damaged_lzma_archive_and_a_huge_row_number_are_quarantined(spark, out
     assert reasons[2].startswith("LZMAError") and reasons[3].endswith("is not a row number")
 
 
-def test_the_planned_date_is_kept_even_where_it_is_no_date():
+def test_the_planned_date_and_further_columns_are_kept_whatever_they_hold():
     sheet = delivery_sheet([{"qty": 1}, {"qty": 2}])
     sheet[-1][1] = 46174
+    sheet[-3] += ["Truck", "Seats"]
+    sheet[-1] += ["blue", 2]
     _, *lines = decode_file(workbook({"6.2.1": sheet}), DELIVERY_EXPORT.layout)
     assert [line["planned_date"] for line in lines] == ["planned", "2026-06-01"]
+    assert [line.get("other_cells") for line in lines] == [None, '{"Truck": "blue", "Seats": "2"}']
 
 
 def test_the_override_audit_follows_the_order_of_the_files(spark, output):
