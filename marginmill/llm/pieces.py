@@ -10,9 +10,8 @@ That gives the very ids of the ``sentencepiece`` library.
 from __future__ import annotations
 
 import math
-import re
 from array import array
-from collections.abc import Iterator
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -22,7 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from marginmill.llm.batches import binary_array, flat_bytes, on_all_cores, share, text_function, with_fields
+from marginmill.llm.batches import (
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    on_all_cores,
+    run_starts,
+    share,
+    text_function,
+    with_fields,
+)
 from marginmill.llm.vocabularies import read_vocabulary
 
 # The character that stands for a space in pieces.
@@ -35,7 +43,10 @@ _CHUNK_BYTES = 2 << 20
 
 
 class PieceModel:
-    """A unigram or BPE model from the bytes of a ``.model`` file. The library only reads it and normalises text."""
+    """A unigram or BPE model from the bytes of a ``.model`` file. The library only reads it and normalises text.
+
+    User-defined symbols count as ordinary pieces here, so texts that hold one may get other ids than the library's.
+    """
 
     def __init__(self, definition: bytes):
         self._definition = definition
@@ -53,9 +64,18 @@ class PieceModel:
         for piece, no in self._ids.items():
             if self._is_unigram or self._merged(piece) == [piece]:
                 self._automaton.add_word(piece, (no, len(piece)))
+        inner = sorted({letter for piece in self._ids if len(piece) > 1 for letter in piece})
+        for letter in inner - self._ids.keys():
+            self._automaton.add_word(letter, (self._unknown, 1))
         self._automaton.make_automaton()
 
-        self._splits_words = not any(re.search(f"[^{_SPACE}]{_SPACE}", piece) for piece in self._ids)
+        # Which two characters stand side by side in some piece. Those that occur in no longer piece are number 0.
+        self._letter_nos = np.zeros(0x110000, np.int32)
+        self._letter_nos[list(map(ord, inner))] = np.arange(1, len(inner) + 1)
+        self._adjacent = np.zeros((len(inner) + 1,) * 2, bool)
+        pairs = self._letters_of("".join({left + right for piece in self._ids for left, right in pairwise(piece)}))
+        self._adjacent[pairs[0::2], pairs[1::2]] = True
+
         self._adds_space = library.normalize("a").startswith(_SPACE)
         self._spellings = pa.array(map(self._spelling, range(len(self._pieces))), pa.large_binary())
         self._words: dict[bytes, bytes] = {}
@@ -65,14 +85,16 @@ class PieceModel:
         return type(self), (self._definition,)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Where no piece spans two words, each distinct word is encoded once."""
-        normalised = pa.array([self._library.normalize(text or "") for text in texts.to_pylist()], pa.large_string())
-        data, edges = flat_bytes(normalised)
+        """The ids of each text.
+
+        Every path passes between two characters that no piece spans. The texts are cut into *words* at those places,
+        and each distinct word is encoded once.
+        """
+        normalised = [self._library.normalize(text or "") for text in texts.to_pylist()]
+        data, edges = flat_bytes(pa.array(normalised, pa.large_string()))
+        letters = self._letters_of("".join(normalised))
         is_start = np.zeros(len(data) + 1, bool)
-        if self._splits_words:
-            first, second, third = _SPACE.encode()
-            spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-            is_start[spaces[np.diff(spaces, prepend=-4) > 3]] = True
+        is_start[1:-1][data[1:] & 0xC0 != 0x80] = ~self._adjacent.take(letters[:-1] * len(self._adjacent) + letters[1:])
         is_start[edges] = True
         starts = np.flatnonzero(is_start)
 
@@ -81,8 +103,12 @@ class PieceModel:
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = pa.array([known(word) or self._encode_word(word) for word in distinct], pa.large_binary())
         ids, offsets = flat_bytes(encoded.take(words.indices))
-        offsets = pa.array(offsets[np.searchsorted(starts, edges)] // 4, pa.int32())
-        return pa.ListArray.from_arrays(offsets, ids.view(np.int32), mask=texts.is_null())
+        ids, offsets = ids.view(np.int32), offsets[np.searchsorted(starts, edges)] // 4
+        if not self._byte_ids:
+            # Without byte pieces, a run of unknown characters is a single id.
+            stays = (ids != self._unknown) | run_starts(ids, np.repeat(np.arange(len(texts)), np.diff(offsets)))
+            ids, offsets = ids[stays], offsets_of(stays)[offsets]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids, mask=texts.is_null())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -105,54 +131,47 @@ class PieceModel:
             return bytes([int(piece[1:-1], 16)])
         return (piece.replace(_SPACE, " ") if piece in self._ids else self._library.decode([no])).encode()
 
+    def _letters_of(self, text: str) -> np.ndarray:
+        return self._letter_nos.take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+
     def _encode_word(self, word: bytes) -> bytes:
-        text, ids = word.decode(), []
-        for no, start in self._best_path(text):
+        text, ids = word.decode(), array("i")
+        last, end = self._last_pieces(text), len(text)
+        while end:
+            no = last[end - 1]
             if no != self._unknown:
                 ids.append(no)
-            elif self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in reversed(text[start].encode()))
-            elif ids[-1:] != [no]:
-                ids.append(no)
-        packed = array("i", reversed(ids)).tobytes()
+                end -= len(self._pieces[no])
+                continue
+            end -= 1
+            ids.extend(map(self._byte_ids.get, reversed(text[end].encode())) if self._byte_ids else [no])
+        packed = ids[::-1].tobytes()
         if len(self._words) < _REMEMBERED and len(word) <= _LONGEST_REMEMBERED:
             self._words[word] = packed
         return packed
 
-    def _best_path(self, text: str) -> Iterator[tuple[int, int]]:
-        """The pieces of the best path with their starts, from the last to the first."""
+    def _last_pieces(self, text: str) -> list[int]:
+        """For each character, the last piece of the best path that ends with it."""
         unknown, scores, neighbours, is_unigram = self._unknown, self._scores, self._neighbours, self._is_unigram
-        best = [0.0] + [-math.inf] * len(text)
-        # Until something better is found, a position is reached by an unknown character.
-        last, origins, reached = [unknown] * len(best), list(range(-1, len(text))), 0
+        n_pieces = len(scores)
+        # The extra place at the end, reached as -1, stands for the start of the word.
+        best, last = [-math.inf] * len(text) + [0.0], [unknown] * (len(text) + 1)
         for end, (no, size) in self._automaton.iter(text):
-            end += 1
-            while reached < end:
-                reached += 1
-                if text[reached - 1] not in self._ids:
-                    best[reached] = best[reached - 1] + scores[unknown]
-            start = end - size
             if is_unigram:
-                score = best[start] + scores[no]
-            elif best[end] == 0:
-                continue
-            else:
-                fits = last[start] == unknown or neighbours.get(last[start] << 32 | no)
-                if fits is None:
-                    fits = self._stay_apart(last[start], no)
-                score = 0.0 if fits else -math.inf
-            if score > best[end]:
-                best[end], last[end], origins[end] = score, no, start
-        end = len(text)
-        while end:
-            yield last[end], origins[end]
-            end = origins[end]
+                if (score := best[end - size] + scores[no]) > best[end]:
+                    best[end], last[end] = score, no
+            elif best[end]:
+                before = last[end - size]
+                fits = before == unknown or neighbours.get(before * n_pieces + no)
+                if fits or fits is None and self._stay_apart(before, no):
+                    best[end], last[end] = 0.0, no
+        return last
 
     def _stay_apart(self, left: int, right: int) -> bool:
         if len(self._neighbours) >= _REMEMBERED:
             self._neighbours.clear()
         pair = [self._pieces[left], self._pieces[right]]
-        self._neighbours[left << 32 | right] = apart = self._merged("".join(pair)) == pair
+        self._neighbours[left * len(self._pieces) + right] = apart = self._merged("".join(pair)) == pair
         return apart
 
     def _merged(self, text: str) -> list[str]:
