@@ -118,6 +118,9 @@ def _tiles(members: DataFrame, texts: DataFrame, width: int, least: Fraction, ti
     into blocks, first the minor ones and then the major. There is a tile for every two blocks unless both are major.
     """
     members = members.withColumn("is_loose", F.lit(False))
+    # A large class fills a bucket in every band. Those buckets are taken as one, so that its texts travel once.
+    members = lookup(members, _unsettled(members, tile_bytes), ["bucket"]).where("minor > 0")
+    members = stage(members.selectExpr("largest AS bucket", "doc_id", "component_id", "n_bytes", "is_loose").distinct())
     unsettled = _unsettled(members, tile_bytes)
     crowded = unsettled.where(F.col("minor") > _CROWDED_BLOCKS).selectExpr("bucket", "true AS is_crowded")
     if not crowded.isEmpty():

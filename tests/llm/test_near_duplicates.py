@@ -61,6 +61,15 @@ def test_a_bucket_crowded_by_boilerplate_is_not_compared_pair_by_pair(spark):
     assert tiled.pop(0) > 1 and tiled == dict.fromkeys(range(1, 151), 1)
 
 
+def test_a_large_class_is_tiled_once_however_many_of_its_buckets_hold_a_stranger(spark):
+    texts = documents(spark, [(no, prose(no, 20)) for no in range(110)])
+    rows = [(band, no, 0, 100) for band in range(10) for no in range(100)]
+    rows += [(band, 100 + band, 100 + band, 100) for band in range(10)]
+    members = spark.createDataFrame(rows, "bucket long, doc_id long, component_id long, n_bytes int").coalesce(2)
+    tiled = Counter(row.component_id for row in _tiles(members, texts, 5, Fraction("0.85"), 2_500).collect())
+    assert tiled == {0: 100} | dict.fromkeys(range(100, 110), 4)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     numbered = [f"n{no}" for no in range(104)]
     long = prose(3, 150_000)
