@@ -70,30 +70,11 @@ def train_toxicity(
     """
     marks = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") > 0).alias("toxic")).dropna()
     marks = marks.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    texts = on_all_cores(docs.select(id_col, text_col).toDF("id", "text"), "text")
-    examples = texts.join(F.broadcast(marks), "id").select("toxic", "text")
-
-    counts = examples.mapInArrow(_count_features, "feature int, toxic long, clean long")
-    # There is at most one row per hash value, whatever the size of the corpus.
-    counts = counts.groupBy("feature").sum("toxic", "clean").toArrow().sort_by("feature")
-    features, toxic, clean = (column.to_numpy() for column in counts.columns)
-    n_toxic, n_clean = toxic[:1].sum(), clean[:1].sum()
-    telling = np.zeros(0, bool)
-    if toxic[1:].any() and clean[1:].any():
-        ratios, evidence = _log_count_ratios(toxic[1:], clean[1:])
-        telling = (np.abs(ratios) >= min_ratio) & (evidence >= min_evidence)
-    if not telling.any():
-        return ToxicityModel(features[:0], np.zeros(0), math.log((n_toxic + 1) / (n_clean + 2)))
-
-    features, ratios = features[1:][telling], ratios[telling]
-    scales = share(docs.sparkSession, (features, ratios))
-    schema = StructType().add("label", "double").add("features", VectorUDT())
+    labelled = docs.select(id_col, text_col).toDF("id", "text").join(F.broadcast(marks), "id")
     with workspace(docs.sparkSession):
-        vectors = stage(examples.mapInArrow(lambda batches: _scaled_vectors(batches, *scales.value), schema))
-        # Standardising the features would undo their scaling.
-        learner = LogisticRegression(regParam=penalty / (n_toxic + n_clean), standardization=False, maxIter=60)
-        fitted = learner.fit(vectors)
-    return ToxicityModel(features, fitted.coefficients.toArray() * ratios, fitted.intercept)
+        # The corpus is read once, and the passes of the fit read only the examples.
+        examples = stage(labelled.select("toxic", F.make_valid_utf8("text").alias("text")).hint("rebalance", "text"))
+        return _fit(examples, penalty, min_evidence, min_ratio)
 
 
 def score_toxicity(
@@ -117,6 +98,29 @@ def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[str], Column]:
     return text_function(lambda texts: shared.value.scores(texts), "double", _CHUNK_BYTES)
 
 
+def _fit(examples: DataFrame, penalty: float, min_evidence: float, min_ratio: float) -> ToxicityModel:
+    counts = examples.mapInArrow(_count_features, "feature int, toxic long, clean long")
+    # There is at most one row per hash value, whatever the size of the corpus.
+    counts = counts.groupBy("feature").sum("toxic", "clean").toArrow().sort_by("feature")
+    features, toxic, clean = (column.to_numpy() for column in counts.columns)
+    n_toxic, n_clean = toxic[:1].sum(), clean[:1].sum()
+    uninformed = ToxicityModel(features[:0], np.zeros(0), math.log((n_toxic + 1) / (n_clean + 2)))
+    if not (toxic[1:].any() and clean[1:].any()):
+        return uninformed
+    ratios, evidence = _log_count_ratios(toxic[1:], clean[1:])
+    telling = (np.abs(ratios) >= min_ratio) & (evidence >= min_evidence)
+    if not telling.any():
+        return uninformed
+
+    features, ratios = features[1:][telling], ratios[telling]
+    scales = share(examples.sparkSession, (features, ratios))
+    schema = StructType().add("label", "double").add("features", VectorUDT())
+    vectors = stage(examples.mapInArrow(lambda batches: _scaled_vectors(batches, *scales.value), schema))
+    # Standardising the features would undo their scaling.
+    fitted = LogisticRegression(regParam=penalty / (n_toxic + n_clean), standardization=False, maxIter=60).fit(vectors)
+    return ToxicityModel(features, fitted.coefficients.toArray() * ratios, fitted.intercept)
+
+
 def _log_count_ratios(toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each feature's log-count ratio, and the G statistic of its counts against a ratio of zero.
 
