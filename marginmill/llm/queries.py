@@ -20,6 +20,7 @@ from marginmill.llm.search import quantized, top_k_search
 from marginmill.llm.sharding import assign_shards, shard_of
 from marginmill.llm.token_counts import count_tokens
 from marginmill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from marginmill.storage.scratch import stage
 
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
@@ -94,7 +95,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(records, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+    # Numbering the slots reads its input twice, which the texts are spared.
+    return assign_shards(stage(records), SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
