@@ -27,14 +27,15 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def parse_decimal(cell: Column | str, data_type: str) -> Column:
-    """Read a text cell as a decimal. Dashes, separators, error codes, ``NaN`` and overflow give null."""
-    cell = _column(cell)
-    exponent, reach = F.regexp_extract(cell, _EXTREME_NUMBER, 2).try_cast("double"), F.length(cell) + _BEYOND_DECIMALS
-    is_zero = (exponent < -reach) | ~cell.rlike("[1-9].*[eE]")
-    extreme = F.when(is_zero, "0").when(exponent <= reach, F.regexp_extract(cell, _EXTREME_NUMBER, 1))
-    usual = F.get(F.regexp_extract_all(cell, F.lit(_NUMBER)), 0)
-    return F.coalesce(usual, F.when(cell.rlike(_EXTREME_NUMBER), extreme)).try_cast(data_type)
+def parse_decimal(cell: str, data_type: str) -> Column:
+    """Read a text column as a decimal. Dashes, separators, error codes, ``NaN`` and overflow give null."""
+    number, exponent = (f"regexp_extract({cell}, r'{_EXTREME_NUMBER}', {group})" for group in (1, 2))
+    extreme = f"""CASE
+        WHEN {cell} IS NULL OR {cell} NOT RLIKE r'{_EXTREME_NUMBER}' THEN null
+        WHEN abs(try_cast({exponent} AS double)) <= length({cell}) + {_BEYOND_DECIMALS} THEN {number}
+        WHEN {cell} RLIKE '[eE]-|^[^1-9]*[eE]' THEN '0'
+    END"""
+    return F.expr(f"coalesce(get(regexp_extract_all({cell}, r'{_NUMBER}'), 0), {extreme})").try_cast(data_type)
 
 
 def exact_sum(value: Column | str, data_type: str) -> Column:
