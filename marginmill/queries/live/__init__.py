@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginmill.queries.inputs import Inputs
-from marginmill.schemas import AP_INVOICES, DELIVERIES, DELIVERY_WORKBOOKS, LEDGER_SNAPSHOTS
+from marginmill.schemas import AP_INVOICES, COST_OVERRIDES, DELIVERIES, DELIVERY_WORKBOOKS, LEDGER_SNAPSHOTS
 from marginmill.storage.scratch import scratch_folder
 from marginmill.streaming.costs import InvoiceCosts, SnapshotMargins
 from marginmill.streaming.landing import WorkbookLanding
 from marginmill.streaming.margins import BrandMargins, MarginAlerts, UncoveredWatchlist
+from marginmill.streaming.repairs import RepairWatchlist
 from marginmill.streaming.runner import catch_up
 
 
@@ -39,6 +40,15 @@ def stream_uncovered_watchlist(spark: SparkSession, data_dir: str, output: str |
     return job.read()
 
 
+def stream_watchlist_repairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Items sold without an IDR cost in their month's ledger, and the later ledger or override that supplied one."""
+    inputs = Inputs(spark, data_dir)
+    job = RepairWatchlist(spark, output or scratch_folder(spark, "repair-watchlist"))
+    overrides = None if inputs.cost_overrides is None else inputs.stream(COST_OVERRIDES)
+    catch_up(job.writer(inputs.stream(DELIVERIES), inputs.stream(LEDGER_SNAPSHOTS), overrides))
+    return job.read()
+
+
 def stream_margin_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One alert per delivery line whose IDR margin is above half its sales or below zero."""
     inputs = Inputs(spark, data_dir)
