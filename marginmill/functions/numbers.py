@@ -38,6 +38,12 @@ def parse_decimal(cell: str, data_type: str) -> Column:
     return F.expr(f"coalesce(get(regexp_extract_all({cell}, r'{_NUMBER}'), 0), {extreme})").try_cast(data_type)
 
 
+def parse_whole_number(cell: str, data_type: str) -> Column:
+    """Like :func:`parse_decimal` for an integer type. A number with a fraction gives null."""
+    number = parse_decimal(cell, "decimal(38,18)")
+    return F.when(number % 1 == 0, number).try_cast(data_type)
+
+
 def exact_sum(value: Column | str, data_type: str) -> Column:
     """Aggregate: the sum as ``data_type``, and 0 where there are only nulls."""
     return F.coalesce(F.sum(value), F.lit(0)).cast(data_type)

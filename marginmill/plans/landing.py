@@ -23,7 +23,7 @@ def land_files(files: DataFrame, export: Export, output: str) -> DataFrame:
     Deliveries are partitioned by month, so that one month's report reads only that month. ``<kind>_quarantine``
     holds a copy of each rejected file with the reason.
     """
-    with _accepted_rows(files, export, output) as rows:
+    with accepted_rows(files, export, output) as rows:
         partition_by = []
         if export is DELIVERY_EXPORT:
             rows, partition_by = rows.withColumn(DELIVERY_MONTH, month_of("delivery_ts")), [DELIVERY_MONTH]
@@ -46,11 +46,11 @@ def land_month(
         rows, own = rows.withColumn(column, F.lit(first_day)), {column: str(first_day)}
         return replace_partitions(rows, output, f"{table}.parquet", [column], scope=lambda partition: partition == own)
 
-    with _accepted_rows(delivery_files, DELIVERY_EXPORT, aside) as lines:
+    with accepted_rows(delivery_files, DELIVERY_EXPORT, aside) as lines:
         in_month = month_of("delivery_ts").eqNullSafe(first_day)
         replace_table(lines.where(~in_month).hint("rebalance"), aside, "other_deliveries")
         store(lines.where(in_month), DELIVERIES.name, DELIVERY_MONTH)
-    with _accepted_rows(ledger_files, LEDGER_EXPORT, aside) as ledger:
+    with accepted_rows(ledger_files, LEDGER_EXPORT, aside) as ledger:
         in_one_order = ledger.withColumn("source_row", F.expr(f"file_id * {ROW_LIMIT} + source_row"))
         snapshot = LEDGER_SNAPSHOTS.conform(in_one_order.withColumn("snapshot_month", F.lit(first_day)))
         snapshots = store(snapshot, LEDGER_SNAPSHOTS.name, "snapshot_month")
@@ -86,7 +86,7 @@ def check_workbooks(delivery_files: DataFrame, ledger_files: DataFrame) -> DataF
 
 
 @contextmanager
-def _accepted_rows(files: DataFrame, export: Export, output: str) -> Iterator[DataFrame]:
+def accepted_rows(files: DataFrame, export: Export, output: str) -> Iterator[DataFrame]:
     """Parse the files once, quarantine the rejected ones under ``output``, and lend the rows of the others."""
     decoded = export.decode(files).persist()
     try:

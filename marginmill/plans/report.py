@@ -23,7 +23,7 @@ from marginmill.periods import ALL_TIME, Period
 from marginmill.plans.landing import land_exports
 from marginmill.scale.sizes import fills_cluster
 from marginmill.schemas import BASE_CURRENCY, CURRENCIES, DELIVERY_MONTH, LINE_LABELS, in_currency, require_columns
-from marginmill.sources.files import read_ledger_folders, read_override_folder, read_workbook_folder
+from marginmill.sources.files import read_export_folders
 from marginmill.storage.output import replace_partitions, replace_table, side_by_side
 from marginmill.storage.scratch import checkpoint, stage, workspace
 
@@ -121,14 +121,8 @@ def run_report_from_folders(
     last_month: str | None = None,
 ) -> Report:
     """Write the report from a folder of delivery workbooks, one of ledgers per currency and one of overrides."""
-    return run_report_from_files(
-        read_workbook_folder(spark, delivery_folder),
-        read_ledger_folders(spark, ledger_folders),
-        read_override_folder(spark, override_folder),
-        output,
-        first_month,
-        last_month,
-    )
+    files = read_export_folders(spark, delivery_folder, ledger_folders, override_folder)
+    return run_report_from_files(*files, output, first_month, last_month)
 
 
 def write_months(

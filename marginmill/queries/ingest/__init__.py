@@ -15,7 +15,8 @@ def ingest_delivery_workbooks(spark: SparkSession, data_dir: str, output: str |
     """Land the delivery workbooks and return their lines with the columns that every export must have."""
     files = Tables(spark, data_dir).delivery_workbooks
     lines = land_files(files, DELIVERY_EXPORT, output or scratch_folder(spark, "landed"))
-    return lines.drop(DELIVERY_MONTH, "posted_ts", DELIVERY_EXPORT.layout.rest, *DELIVERY_EXPORT.layout.optional)
+    layout = DELIVERY_EXPORT.layout
+    return lines.drop(DELIVERY_MONTH, "posted_ts", layout.rest, layout.rest_headers, *layout.optional)
 
 
 def ingest_ledger_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

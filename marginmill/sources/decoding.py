@@ -12,7 +12,7 @@ import json
 import posixpath
 import re
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -47,7 +47,8 @@ class Layout:
     ``headers`` maps a field to the text over its column, the leftmost unless ``occurrence`` says which.
     ``letters`` maps a field to a fixed sheet column. A layout without a ``sheet_prefix`` describes CSV files.
     A file is rejected if one of its ``dates`` is none, while ``informal_dates`` are then kept as they were typed.
-    ``rest`` names a field for the cells under all other headers, as a JSON object.
+    ``rest`` names a field for the cells under all other headers, as a JSON object, and ``rest_headers`` one for the
+    JSON list of those headers, which includes the ones over empty cells.
     """
 
     header_row: int
@@ -59,10 +60,11 @@ class Layout:
     dates: tuple[str, ...] = ()
     informal_dates: tuple[str, ...] = ()
     rest: str | None = None
+    rest_headers: str | None = None
 
     @property
     def fields(self) -> list[str]:
-        return [*self.headers, *self.letters, *filter(None, [self.rest])]
+        return [*self.headers, *self.letters, *filter(None, [self.rest, self.rest_headers])]
 
 
 @dataclass(frozen=True)
@@ -122,6 +124,19 @@ def open_sheet(content: bytes, prefix: str) -> Sheet:
     return Sheet(rows, tab.attrib["name"], _DAY_ZERO_1904 if is_1904 else _DAY_ZERO)
 
 
+def distinct_headers(headers: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """The headers, with ``(2)``, ``(3)`` and so on after any that repeats or is ``taken``, whatever its case."""
+    used, distinct = {header.lower() for header in taken}, []
+    for header in headers:
+        numbered, no = header, 1
+        while numbered.lower() in used:
+            no += 1
+            numbered = f"{header} ({no})"
+        used.add(numbered.lower())
+        distinct.append(numbered)
+    return distinct
+
+
 def _with_origin(file: dict, layout: Layout) -> Iterator[dict]:
     """A file's records with its own columns added. Its bytes go on only with a verdict that rejects it."""
     content = file.pop("file_bytes")
@@ -132,11 +147,13 @@ def _with_origin(file: dict, layout: Layout) -> Iterator[dict]:
 
 def _examine(sheet: Sheet, layout: Layout) -> list[dict]:
     """Read the rows to their end, even after a fault, since a rejected file's rows are counted too."""
-    columns, others, records, bad_dates = {}, {}, [], []
+    columns, others, of_sheet, records, bad_dates = {}, {}, {}, [], []
     for number, cells in sheet.rows:
         if number == layout.header_row:
             columns = _locate(layout, cells)
-            others = {column: _as_text(text) for column, text in cells.items() if column not in columns.values()}
+            others = _other_headers(cells, columns.values())
+            if layout.rest_headers and others:
+                of_sheet = {layout.rest_headers: json.dumps(list(others.values()), ensure_ascii=False)}
         elif number > layout.header_row and cells:
             record = {name: _as_text(cells[column]) for name, column in columns.items() if column in cells}
             for name in record.keys() & layout.dates:
@@ -146,11 +163,11 @@ def _examine(sheet: Sheet, layout: Layout) -> list[dict]:
                     bad_dates.append(f"row {number}: {record[name]!r} is not a date")
             for name in record.keys() & layout.informal_dates:
                 with suppress(ValueError, ArithmeticError):
-                    record[name] = _as_moment(cells[columns[name]], sheet.day_zero).date().isoformat()
+                    record[name] = str(_as_moment(cells[columns[name]], sheet.day_zero)).removesuffix(" 00:00:00")
             if layout.rest and (further := sorted(others.keys() & cells.keys())):
                 by_header = {others[column]: _as_text(cells[column]) for column in further}
                 record[layout.rest] = json.dumps(by_header, ensure_ascii=False)
-            records.append(record | {"source_row": number})
+            records.append(record | of_sheet | {"source_row": number})
 
     verdict = {"sheet_name": sheet.name, "data_rows": len(records)}
     missing = [text for name, text in layout.headers.items() if name not in (*columns, *layout.optional)]
@@ -227,6 +244,13 @@ def _locate(layout: Layout, header: Mapping[int, Cell]) -> dict[str, int]:
     return columns
 
 
+def _other_headers(header: Mapping[int, Cell], located: Iterable[int]) -> dict[int, str]:
+    """A distinct header for each headed column that is none of the layout's."""
+    texts = {column: _as_text(header[column]) for column in sorted(header)}
+    taken = [texts.pop(column) for column in located if column in texts]
+    return dict(zip(texts, distinct_headers(texts.values(), taken)))
+
+
 def _as_text(value: Cell) -> str:
     """Numbers become their plain digits, so that a code stored as 7.0000372E7 reads 70000372."""
     if isinstance(value, str):

@@ -10,12 +10,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marginmill.functions.numbers import parse_decimal
+from marginmill.functions.numbers import parse_decimal, parse_whole_number
 from marginmill.operators.costs import read_cells, usable_prices
 from marginmill.scale.sizes import spread
 from marginmill.schemas import COST_OVERRIDES, DELIVERIES, INVENTORY_LEDGER, LEDGER_CELLS, TableSchema
@@ -63,6 +63,7 @@ DELIVERY_LAYOUT = Layout(
     dates=("delivery_ts",),
     informal_dates=("planned_date",),
     rest="other_cells",
+    rest_headers="other_headers",
 )
 LEDGER_LAYOUT = Layout(
     sheet_prefix="9.2",
@@ -83,6 +84,14 @@ OVERRIDE_LAYOUT = Layout(
     optional=("price_idr", "price_usd"),
 )
 
+# The columns of a delivery line that was landed from a workbook.
+LANDED_LINE_COLUMNS = {
+    "file_id": "bigint",
+    "source_row": "bigint",
+    **DELIVERIES.columns,
+    **dict.fromkeys(("planned_date", "other_cells", "other_headers"), "string"),
+}
+
 
 @dataclass(frozen=True)
 class Export:
@@ -124,10 +133,16 @@ class Export:
         )
 
 
+def planned_moment() -> Column:
+    """A landed line's ``planned_date`` as a timestamp, or null where the cell held no date."""
+    typed = F.col("planned_date")
+    return F.when(typed.rlike(r"^(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"), typed).try_cast("timestamp_ntz")
+
+
 def _typed_deliveries(cells: DataFrame) -> DataFrame:
     types = DELIVERIES.columns
     numbers = {name: parse_decimal(name, types[name]) for name in ("qty", "amount_idr", "amount_usd")}
-    ids = {name: F.col(name).try_cast(types[name]) for name in ("delivery_no", "line_no")}
+    ids = {name: parse_whole_number(name, types[name]) for name in ("delivery_no", "line_no")}
     # A workbook does not say when a line was booked, so the arrival of its file stands in for that.
     return cells.withColumns(numbers | ids).withColumnRenamed("landed_ts", "posted_ts")
 

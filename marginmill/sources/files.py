@@ -51,6 +51,17 @@ def read_override_folder(spark: SparkSession, folder: str | None) -> DataFrame |
     return read_folder(spark, folder, "*.csv")
 
 
+def read_export_folders(
+    spark: SparkSession, delivery_folder: str, ledger_folders: Mapping[str, str], override_folder: str | None
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The file tables of the deliveries, the ledgers and the overrides."""
+    return (
+        read_workbook_folder(spark, delivery_folder),
+        read_ledger_folders(spark, ledger_folders),
+        read_override_folder(spark, override_folder),
+    )
+
+
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     """A reader of arriving files that takes each of them once, however old it is."""
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marginmill.functions.numbers import exact_sum
-from marginmill.schemas import AMOUNT_SUM, DELIVERIES, TableSchema
+from marginmill.schemas import AMOUNT_SUM, TableSchema
 from marginmill.sources.decoding import OK
-from marginmill.sources.exports import DELIVERY_EXPORT
+from marginmill.sources.exports import DELIVERY_EXPORT, LANDED_LINE_COLUMNS
 from marginmill.sources.files import empty_workbooks, source_folder
 from marginmill.storage.output import read_or_empty, replace_partitions
 from marginmill.storage.scratch import stage, workspace
@@ -25,17 +25,7 @@ class WorkbookLanding:
     written and no file lands twice.
     """
 
-    LINES = TableSchema(
-        "delivery_rows",
-        {
-            "file_id": "bigint",
-            "source_row": "bigint",
-            **DELIVERIES.columns,
-            "planned_date": "string",
-            "other_cells": "string",
-            "batch_no": "bigint",
-        },
-    )
+    LINES = TableSchema("delivery_rows", {**LANDED_LINE_COLUMNS, "batch_no": "bigint"})
     VERDICTS = TableSchema(
         "delivery_verdicts",
         {
