@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +26,7 @@ _LOSSLESS_CSV = {
     "header": True,
     "quoteAll": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -91,15 +93,26 @@ def replace_csv_partitions(
     scope: Scope | None,
     rows_per_file: int = ROWS_PER_SHEET,
 ) -> None:
-    """Store ``parts``, whose headers may differ, as CSV. Other partitions in ``scope`` get only ``headers``."""
-    path = own_table_path(headers.sparkSession, output, table)
-    with _passed_over(headers.sparkSession, path, partition_by, scope) as vacated:
-        for part in parts:
-            replace_csv(part, output, table, partition_by, rows_per_file)
+    """Store ``parts`` as CSV, each in partitions and with headers of its own. Others in ``scope`` get ``headers``."""
+    spark = headers.sparkSession
+    path = own_table_path(spark, output, table)
+    write = partial(replace_csv, output=output, table=table, partition_by=partition_by, rows_per_file=rows_per_file)
+    with _passed_over(spark, path, partition_by, scope) as vacated:
+        side_by_side(spark, **{f"part_{no}": partial(write, part) for no, part in enumerate(parts)})
     for partition in vacated:
         headers.limit(0).write.mode("overwrite").options(**_LOSSLESS_CSV).csv(partition)
 
 
+def read_csv(
+    spark: SparkSession, output: str, table: str, columns: Sequence[str], partitions: Mapping[str, str]
+) -> DataFrame:
+    """A stored CSV table as text, with ``columns`` named by position and the typed ``partitions``. Empty is null."""
+    path, schema = f"{output}/{table}", TableSchema(table, {**dict.fromkeys(columns, "string"), **partitions})
+    if not Folder(spark, path).exists():
+        return schema.empty(spark)
+    return spark.read.schema(schema.ddl).options(**_LOSSLESS_CSV, multiLine=True).csv(path)
+
+
 def read_or_empty(spark: SparkSession, output: str, schema: TableSchema) -> DataFrame:
     """The stored table of that schema's name, or no rows if nothing has been written to it yet."""
     path = f"{output}/{schema.name}"
@@ -108,7 +121,7 @@ def read_or_empty(spark: SparkSession, output: str, schema: TableSchema) -> Data
 
 def side_by_side(spark: SparkSession, **actions: Callable[[], T]) -> dict[str, T]:
     """Run independent Spark actions at the same time, so that small writes do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(run)) for name, run in actions.items()}
         return {name: future.result() for name, future in running.items()}
 
