@@ -6,8 +6,11 @@ from marginmill.operators.lines import line_margins, pooled_margins
 from marginmill.operators.summaries import BRAND, CUSTOMER, ITEM, PRODUCT, margin_summaries, summarize, summary_table
 from marginmill.periods import Period
 from marginmill.plans.close import close_months
+from marginmill.plans.pack import publish_reports
 from marginmill.plans.printing import export_report, export_summaries, run_month_report
 from marginmill.plans.report import run_report, run_report_from_folders
+from marginmill.plans.routine import MonthlyBooks, close_month_from_folders
+from marginmill.plans.row_data import export_row_data_from_folders
 from marginmill.schemas import SchemaError
 from marginmill.session import start_session
 from marginmill.sources.tables import Tables
@@ -17,16 +20,20 @@ __all__ = [
     "CUSTOMER",
     "ITEM",
     "PRODUCT",
+    "MonthlyBooks",
     "Period",
     "SchemaError",
     "Tables",
+    "close_month_from_folders",
     "close_months",
     "export_report",
+    "export_row_data_from_folders",
     "export_summaries",
     "format_summaries",
     "line_margins",
     "margin_summaries",
     "pooled_margins",
+    "publish_reports",
     "resolve_costs",
     "resolve_monthly_costs",
     "run_month_report",

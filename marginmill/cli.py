@@ -14,8 +14,11 @@ from marginmill.operators.totals import report_headlines
 from marginmill.periods import Period
 from marginmill.plans.close import close_months
 from marginmill.plans.landing import check_workbooks, land_exports, land_month
+from marginmill.plans.pack import publish_reports
 from marginmill.plans.printing import export_report, run_month_report
 from marginmill.plans.report import Report, run_report, run_report_from_folders, write_uncovered
+from marginmill.plans.routine import close_month_from_folders
+from marginmill.plans.row_data import export_row_data_from_folders
 from marginmill.queries.catalog import all_queries
 from marginmill.queries.inputs import Inputs
 from marginmill.schemas import BASE_CURRENCY, CURRENCIES, SchemaError
@@ -39,6 +42,27 @@ def workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     _present(run_report_from_folders(spark, *folders, args.output, args.first_month, args.last_month), args)
 
 
+def pack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a folder of CSV sheets for each month and currency."""
+    inputs = Inputs(spark, args.data)
+    books = inputs.deliveries, inputs.inventory_ledger, inputs.cost_overrides
+    published = publish_reports(*books, args.output, args.first_month, args.last_month, args.run_date)
+    published.orderBy(*MONTHLY).select("report_name", "data_rows", "coverage_text").show(args.rows, truncate=False)
+
+
+def rows(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export every line of the raw exports with all its columns, its cost and its margin."""
+    folders = args.deliveries, dict(args.ledger), args.overrides
+    exported = export_row_data_from_folders(spark, *folders, args.output, args.first_month, args.last_month)
+    exported.groupBy(*MONTHLY).count().orderBy(*MONTHLY).show(args.rows, truncate=False)
+
+
+def routine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the new delivery workbooks, file the ledger as a month's snapshot and close that month."""
+    folders = args.deliveries, dict(args.ledger), args.overrides
+    close_month_from_folders(spark, args.month, *folders, args.output).orderBy(*MONTHLY).show(args.rows, truncate=False)
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the workbooks that a report would reject."""
     files = read_workbook_folder(spark, args.deliveries), read_ledger_folders(spark, dict(args.ledger))
@@ -105,6 +129,10 @@ def parser() -> argparse.ArgumentParser:
 
     add(report, _data, _months, _output)
     add(workbooks, _exports, _overrides, _months, _output)
+    publishing = add(pack, _data, _months, _output)
+    publishing.add_argument("--run-date", type=date.fromisoformat, metavar="YYYY-MM-DD", help="default: today")
+    add(rows, _exports, _overrides, _months, _output)
+    add(routine, _exports, _overrides, _output).add_argument("month", type=_month_label, metavar="YYYY-MM")
     add(check, _exports)
     landing = add(land, _exports, _overrides, _output)
     landing.add_argument("--month", type=_month_label, metavar="YYYY-MM", help="keep the other months as they are")

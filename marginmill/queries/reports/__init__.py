@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,11 @@ from marginmill.operators.lines import posted_before
 from marginmill.operators.summaries import BRAND, MONTHLY, margin_summaries
 from marginmill.periods import Period
 from marginmill.plans.close import close_months
+from marginmill.plans.pack import publish_reports
 from marginmill.plans.printing import export_summaries, run_month_report
 from marginmill.plans.report import run_report, run_report_from_files, write_months
+from marginmill.plans.routine import MonthlyBooks
+from marginmill.plans.row_data import export_row_data
 from marginmill.queries.inputs import Inputs
 from marginmill.storage.scratch import scratch_folder, stage
 
@@ -72,6 +75,33 @@ def formatted_report_export(spark: SparkSession, data_dir: str, output: str | No
     return export_summaries(summaries, output or scratch_folder(spark, "export"))
 
 
+def printed_report_pack(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: str | None = None,
+    last_month: str | None = None,
+    run_date: date = date(2026, 7, 1),
+    output: str | None = None,
+) -> DataFrame:
+    """Publish a folder of CSV sheets per month and currency, and return each one's heading and row counts."""
+    inputs = Inputs(spark, data_dir)
+    books = inputs.deliveries, inputs.inventory_ledger, inputs.cost_overrides
+    return publish_reports(*books, output or scratch_folder(spark, "pack"), first_month, last_month, run_date)
+
+
+def workbook_row_data(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: str | None = None,
+    last_month: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Export every workbook line with all its columns, its cost and its margin as CSV, and return the export."""
+    inputs = Inputs(spark, data_dir)
+    files = inputs.delivery_workbooks, inputs.ledger_workbooks, inputs.override_files
+    return export_row_data(*files, output or scratch_folder(spark, "row-data"), first_month, last_month)
+
+
 def month_rerun(
     spark: SparkSession,
     data_dir: str,
@@ -99,3 +129,16 @@ def month_end_close(
     output = output or scratch_folder(spark, "close")
     close_months(*books, output, last_month=first_run_through, run_no=1)
     return close_months(*books, output, run_no=2)
+
+
+def workbook_month_close(
+    spark: SparkSession, data_dir: str, month: str = "2026-06", output: str | None = None
+) -> DataFrame:
+    """Close the months before one, then that month from its raw exports, and return their totals and late lines."""
+    inputs = Inputs(spark, data_dir)
+    books = MonthlyBooks(spark, output or scratch_folder(spark, "books"))
+    first_day = Period.months(month).first_day
+    earlier_files = inputs.delivery_workbooks.where(F.col("landed_ts") < F.lit(first_day).cast("timestamp_ntz"))
+    books.take_over(earlier_files, inputs.ledger_snapshots, last_month=f"{first_day - timedelta(days=1):%Y-%m}")
+    books.close_month(month, inputs.delivery_workbooks, inputs.ledger_workbooks, inputs.override_files)
+    return books.register()
