@@ -2,7 +2,8 @@
 
 This is NBSVM (Wang and Manning, 2012) with a logistic loss, so that its scores are probabilities. N-grams are hashed,
 which bounds the model's size without a vocabulary, and count once per text, so that a few insults in a long text
-weigh as much as in a short one.
+weigh as much as in a short one. They stay within a word and the spaces around it: those that span words are far more
+numerous, and with few labels they mostly fit chance.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ from pyspark.sql.types import StructType
 from marginmill.llm.batches import chunks, flat_bytes, on_all_cores, run_starts, share, text_function
 from marginmill.storage.scratch import stage, workspace
 
-NGRAM_SIZES = range(3, 6)
+SHORTEST_NGRAM, LONGEST_NGRAM = 3, 8
 _HASH_BITS = 22
 # The 32-bit FNV prime, which folds characters into a hash, and the golden-ratio factor, which spreads that hash.
 _FOLD, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 _CHUNK_BYTES = 256 << 10
+_SPACE = ord(" ")
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = 200_000,
     penalty: float = 3.0,
-    min_evidence: float = 6.63,
+    min_evidence: float = 15.14,
     min_ratio: float = 1.0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -60,8 +62,8 @@ def train_toxicity(
 
     Of more than ``max_examples`` labels, those with the lowest hash of their id are used. This bound lets the labels
     be broadcast, so the corpus is not shuffled. A ratio counts as zero if it is within ``min_ratio`` of that, or if
-    its G statistic is under ``min_evidence``, by default the 1% level. ``penalty`` weighs the squared weights against
-    the summed loss.
+    its G statistic is under ``min_evidence``, by default the 0.01% level, since very many n-grams are tested.
+    ``penalty`` weighs the squared weights against the summed loss.
 
     - Labels that are null or have no id or no document are ignored. Of several for one id, toxic wins.
     - A null text is empty. Documents that share an id are each an example.
@@ -136,26 +138,28 @@ def _log_count_ratios(toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray,
 def _present(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of row and hashed n-gram, in order, of all n-grams or only the ``wanted`` ones.
 
-    Texts are put in lower case between two spaces, and control characters are read as spaces.
+    Texts are put in lower case between two spaces, so no n-gram spans two of them. Control characters count as spaces.
     """
     texts = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string()).fill_null("")), "", " ")
-    ends = np.cumsum(pc.utf8_length(texts).to_numpy())
-    letters = np.maximum(np.frombuffer(flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4"), ord(" "))
+    letters = np.maximum(np.frombuffer(flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4"), _SPACE)
     is_wanted = np.full(1 << _HASH_BITS, wanted is None)
     if wanted is not None:
         is_wanted[wanted] = True
-    row_bits = np.repeat(np.arange(len(ends)) << _HASH_BITS, np.diff(ends, prepend=0))
-
-    pairs, folded = [], letters
-    for size in range(2, NGRAM_SIZES.stop):
-        folded = folded[:-1] * _FOLD + letters[size - 1 :]
-        if size in NGRAM_SIZES:
+    row_bits = np.repeat(np.arange(len(texts)) << _HASH_BITS, pc.utf8_length(texts).to_numpy())
+
+    # Every n-gram grows by a letter at a time, until it ends in a space.
+    pairs, ends = [], np.flatnonzero(letters != _SPACE)
+    folded = letters[ends - 1] * _FOLD + letters[ends]
+    for size in range(3, LONGEST_NGRAM + 1):
+        ends += 1
+        last = letters.take(ends)
+        folded = folded * _FOLD + last
+        if size >= SHORTEST_NGRAM:
             features = folded * _SPREAD >> 32 - _HASH_BITS
-            counts = is_wanted.take(features)
-            straddling = (ends[:, None] - np.arange(1, size)).ravel()
-            counts[straddling[(straddling >= 0) & (straddling < len(counts))]] = False
-            at = np.flatnonzero(counts)
-            pairs.append(row_bits[at] | features[at])
+            at = np.flatnonzero(is_wanted.take(features))
+            pairs.append(row_bits[ends[at]] | features[at])
+        growing = np.flatnonzero(last != _SPACE)
+        folded, ends = folded.take(growing), ends.take(growing)
     pairs = np.sort(np.concatenate(pairs))
     pairs = pairs[run_starts(pairs)]
     return pairs >> _HASH_BITS, pairs & (1 << _HASH_BITS) - 1

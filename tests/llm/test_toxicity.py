@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginmill.llm.queries import toxicity_scores
-from marginmill.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from marginmill.llm.toxicity import LONGEST_NGRAM, SHORTEST_NGRAM, _present, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
 
 ROWS = [(no, f"{prose(no, 30)} {'grumbok' if no % 5 == 0 else ''} {prose(-no, 30)}") for no in range(200)]
@@ -36,7 +36,7 @@ def test_held_out_sample_documents_are_told_apart(spark, data_root):
     held = scored[scored.held_out].merge(pq.read_table(f"{folder}/labels.parquet").to_pandas())
     toxic, clean = (held.score[held.toxic == label].to_numpy() for label in (1, 0))
     assert (toxic[:, None] > clean).mean() > 0.93
-    assert (toxic >= 0.5).mean() > 0.7 and (clean >= 0.5).mean() < 0.015
+    assert (toxic >= 0.5).mean() > 0.8 and (clean >= 0.5).mean() < 0.015
 
 
 def test_held_out_labels_do_not_reach_the_scores(spark, tmp_path):
@@ -55,6 +55,17 @@ def test_an_insult_counts_in_any_case_and_at_the_end_of_a_long_text(model):
     assert [score >= 0.5 for score in scores] == [True, True, False, False, False, False]
 
 
+def test_the_features_are_the_distinct_ngrams_of_each_spaced_word():
+    texts = [None, "", "a", " \t", "Grumbok  grumbok\nGRUMBOKS!", "d\xe9j\xe0 \N{TRACTOR} incomprehensibilities"]
+    expected = Counter()
+    for row, text in enumerate(texts):
+        words = [f" {word} " for word in (text or "").lower().split()]
+        sizes = range(SHORTEST_NGRAM, LONGEST_NGRAM + 1)
+        expected[row] = len({word[at : at + n] for word in words for n in sizes for at in range(len(word) - n + 1)})
+    assert Counter(_present(pa.array(texts))[0].tolist()) == expected
+    assert not len(_present(pa.array([], pa.string()))[0])
+
+
 def test_a_score_does_not_depend_on_neighbouring_rows(model):
     texts = pa.array(["grum", "bok", "", "grumbok", None, "k", " g"])
     alone = [model.scores(texts[no : no + 1])[0].as_py() for no in range(len(texts))]
