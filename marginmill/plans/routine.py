@@ -57,7 +57,7 @@ class MonthlyBooks:
 
     A landing counts once its files are registered, and a close once its record is published. Both come last, so a
     run that stopped is finished by starting it again, and one that is repeated changes nothing. Lines that arrive for
-    a closed month are landed and counted as late; its reports are never written again. A store has one writer at a time.
+    a closed month are landed and counted as late; its reports are never written again. One run writes at a time.
 
     The monthly tables lie in ``reports``. Each close keeps its uncovered lists, overrides and rejected cost files in
     ``closes/<month>``, and each landing its rejected delivery files in ``landings/<number>``.

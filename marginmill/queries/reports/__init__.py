@@ -18,6 +18,7 @@ from marginmill.plans.report import run_report, run_report_from_files, write_mon
 from marginmill.plans.routine import MonthlyBooks
 from marginmill.plans.row_data import export_row_data
 from marginmill.queries.inputs import Inputs
+from marginmill.schemas import DELIVERY_WORKBOOKS, require_columns
 from marginmill.storage.scratch import scratch_folder, stage
 
 
@@ -136,6 +137,7 @@ def workbook_month_close(
 ) -> DataFrame:
     """Close the months before one, then that month from its raw exports, and return their totals and late lines."""
     inputs = Inputs(spark, data_dir)
+    require_columns(inputs.delivery_workbooks, ["landed_ts"], DELIVERY_WORKBOOKS.name)
     books = MonthlyBooks(spark, output or scratch_folder(spark, "books"))
     first_day = Period.months(month).first_day
     earlier_files = inputs.delivery_workbooks.where(F.col("landed_ts") < F.lit(first_day).cast("timestamp_ntz"))

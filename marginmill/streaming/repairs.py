@@ -48,7 +48,7 @@ class RepairWatchlist:
         """The streams run as one query, so the tables have a single writer and one sequence of batches."""
         in_base = F.col("currency") == BASE_CURRENCY
         sold = sales_lines(deliveries).selectExpr(*self.KEY, "1L AS line_count", "qty", "amount_idr AS sales_idr")
-        costed = cost_waterfall(snapshots.where(in_base)).selectExpr(
+        costed = cost_waterfall(snapshots.where(in_base & F.isnotnull("snapshot_month"))).selectExpr(
             "snapshot_month AS report_month",
             "item_code",
             "if(unit_cost > 0, struct(source_row, unit_cost), null) AS cost",

@@ -278,6 +278,16 @@ class TestCommandLine:
         with pytest.raises(SchemaError, match="description"):
             queries["similar_item_costs"](spark, data)
 
+    def test_row_data_is_exported_from_folders(self, spark, export_options, output, capsys):
+        main(["rows", *export_options, "--last-month", "2026-06", "--output", output])
+        shown = capsys.readouterr().out.replace(" ", "")
+        assert "|2026-06-01|USD|8|" in shown and "2026-07" not in shown
+
+    def test_a_pack_is_published_under_the_given_date(self, example, output):
+        main(f"pack --data {example.folder} --first-month 2026-07 --run-date 2026-08-03 --output {output}".split())
+        headings = Path(output).glob("reports/*/*/sheet=heading/*.csv")
+        assert [csv_records(file)[1][2] for file in headings] == ["Date : Aug-03, 2026"] * 2
+
     def test_the_check_names_the_broken_file(self, spark, export_options, capsys):
         main(["check", *export_options])
         shown = capsys.readouterr().out
