@@ -38,6 +38,7 @@ def rotate_perspectives(
     turn_col: str = "turn",
     speaker_col: str = "role",
     text_col: str = "text",
+    keep_silent_parts: bool = True,
 ) -> DataFrame:
     """Render every conversation for each participant, who is the assistant while the others are named users.
 
@@ -45,7 +46,8 @@ def rotate_perspectives(
     its ``loss_spans`` and their total ``n_loss_chars``. The spans, from ``start`` up to ``end`` in code points, cover
     what the assistant says and its end marker; all else is masked. Messages of ``system_speakers`` stay system
     messages and have no perspective. A long conversation is cut into parts of ``turns_per_part`` turn numbers, whose
-    texts in order make up the whole, so no task has to hold one.
+    texts in order make up the whole, so no task has to hold one. Without ``keep_silent_parts`` a participant gets
+    only the parts in which they speak. That loses no span, and keeps a room with very many speakers linear in size.
 
     - A null text is an empty message, and a null or blank speaker is called ``unknown``. Long texts stay whole.
     - A repeated row counts once. Messages that share a turn number are ordered by speaker and text, and where they
@@ -63,9 +65,14 @@ def rotate_perspectives(
     ).where("id IS NOT NULL")
     parts = _parts(messages, turns_per_part)
 
-    # Each side has one row per part or participant, so the join makes exactly the rows of the result.
-    participants = messages.where(~F.col("speaker").isin(*system_speakers)).selectExpr("id", "speaker AS perspective")
-    views = lookup(parts, stage(participants.distinct()), ["id"], profile=messages).where("perspective IS NOT NULL")
+    if keep_silent_parts:
+        # Each side has one row per part or participant, so the join makes exactly the rows of the result.
+        participants = messages.where(~F.col("speaker").isin(*system_speakers))
+        participants = stage(participants.selectExpr("id", "speaker AS perspective").distinct())
+        views = lookup(parts, participants, ["id"], profile=messages).where("perspective IS NOT NULL")
+    else:
+        views = parts.withColumn("perspective", F.explode(F.array_distinct("messages.speaker")))
+        views = views.where(~F.col("perspective").isin(*system_speakers))
 
     def rendered(message: Column) -> Column:
         is_own = message.speaker == F.col("perspective")
