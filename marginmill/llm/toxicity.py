@@ -102,19 +102,20 @@ def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[str], Column]:
 
 def _fit(examples: DataFrame, penalty: float, min_evidence: float, min_ratio: float) -> ToxicityModel:
     counts = examples.mapInArrow(_count_features, "feature int, toxic long, clean long")
-    # There is at most one row per hash value, whatever the size of the corpus.
-    counts = counts.groupBy("feature").sum("toxic", "clean").toArrow().sort_by("feature")
-    features, toxic, clean = (column.to_numpy() for column in counts.columns)
-    n_toxic, n_clean = toxic[:1].sum(), clean[:1].sum()
-    uninformed = ToxicityModel(features[:0], np.zeros(0), math.log((n_toxic + 1) / (n_clean + 2)))
-    if not (toxic[1:].any() and clean[1:].any()):
+    counts = stage(counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    sums = (f"coalesce(sum(if(feature {test} 0, {name}, 0)), 0)" for test in ("<", ">=") for name in ("toxic", "clean"))
+    n_toxic, n_clean, toxic_ngrams, clean_ngrams = counts.selectExpr(*sums).first()
+    uninformed = ToxicityModel(np.zeros(0, np.int32), np.zeros(0), math.log((n_toxic + 1) / (n_clean + 2)))
+    if not (toxic_ngrams and clean_ngrams):
         return uninformed
-    ratios, evidence = _log_count_ratios(toxic[1:], clean[1:])
-    telling = (np.abs(ratios) >= min_ratio) & (evidence >= min_evidence)
-    if not telling.any():
+    ratio, evidence = _log_count_ratio(toxic_ngrams / (toxic_ngrams + clean_ngrams))
+    telling = counts.where((F.col("feature") >= 0) & (F.abs(ratio) >= min_ratio) & (evidence >= min_evidence))
+    # There is at most one row per hash value, whatever the size of the corpus.
+    telling = telling.select("feature", ratio.alias("ratio")).toArrow().sort_by("feature")
+    features, ratios = (column.to_numpy() for column in telling.columns)
+    if not len(features):
         return uninformed
 
-    features, ratios = features[1:][telling], ratios[telling]
     scales = share(examples.sparkSession, (features, ratios))
     schema = StructType().add("label", "double").add("features", VectorUDT())
     vectors = stage(examples.mapInArrow(lambda batches: _scaled_vectors(batches, *scales.value), schema))
@@ -123,16 +124,16 @@ def _fit(examples: DataFrame, penalty: float, min_evidence: float, min_ratio: fl
     return ToxicityModel(features, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
-def _log_count_ratios(toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each feature's log-count ratio, and the G statistic of its counts against a ratio of zero.
+def _log_count_ratio(toxic_share: float) -> tuple[Column, Column]:
+    """A feature's log-count ratio, and the G statistic of its counts against a ratio of zero.
 
     The two pseudo-counts are shared out by the size of the classes, so that rare features do not lean to the rarer.
     """
-    counts = np.stack([toxic, clean]).astype(np.float32)
-    shares = (counts.sum(axis=1, keepdims=True, dtype=np.float64) / counts.sum(dtype=np.float64)).astype(np.float32)
-    rates = np.log(counts / shares + 2)
-    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (counts.sum(axis=0) * shares))).sum(axis=0)
-    return (rates[0] - rates[1]).astype(np.float64), evidence
+    toxic, clean = F.col("toxic"), F.col("clean")
+    classes = [(toxic, toxic_share), (clean, 1 - toxic_share)]
+    toxic_rate, clean_rate = (F.log(count / part + 2) for count, part in classes)
+    evidence = 2 * sum(count * F.log(F.greatest(count, F.lit(1)) / ((toxic + clean) * part)) for count, part in classes)
+    return toxic_rate - clean_rate, evidence
 
 
 def _present(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
