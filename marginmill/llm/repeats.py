@@ -9,7 +9,7 @@ The documents are dealt into blocks once, and every pass reads that same shuffle
    first occurrence of each of those, and they are grouped by fingerprint to find the first in the corpus.
 3. Each block cuts the later occurrences out of its texts.
 
-However frequent a window is, a block sends it at most twice, and nothing is broadcast or collected.
+However frequent a window is, a block sends it at most twice, and no window is broadcast or collected.
 """
 
 from __future__ import annotations
@@ -36,9 +36,13 @@ from marginmill.llm.batches import (
 )
 from marginmill.llm.gaps import pack_runs, unpack_runs
 from marginmill.llm.words import Words, mix
+from marginmill.scale.joins import lookup
+from marginmill.storage.scratch import stage
 
 # Every block sends a row to every shard. Within these sizes, blocks grow so that a row stands for this much text.
 _SMALLEST_BLOCK, _LARGEST_BLOCK, _BYTES_PER_ROW = 6 << 20, 64 << 20, 512
+# The copies of one row may fill this share of a block. More of them are dealt over all blocks.
+_CROWDED_SHARE = 0.25
 # With a counter per byte of text in each row, two rows let under 2% of the unrepeated windows through.
 _SKETCH_ROWS = 2
 # Counters are only ever compared with one, so they need not count further than this.
@@ -63,25 +67,30 @@ def remove_repeats(
     word goes together with the white space after it; everything else stays as it was.
 
     - A null text stays null. It, an empty text and one shorter than a window lose nothing. A long one is used whole.
-    - Rows without an id come after all others. Rows that share an id are put in an order that is arbitrary but the
-      same in every run, so of a repeated row one copy keeps its words.
+    - Rows without an id come after all others. Rows that share an id are put in an arbitrary order, so of a repeated
+      row, however frequent, one copy keeps its words.
     - Other columns are passed on, but for those named like the two added. No rows give no rows.
 
     A task needs about 30 times ``block_bytes`` of memory. Unless given, blocks have 6 MB for up to 80 GB of text
     and grow to 64 MB at 9 TB. Beyond that, larger ones shuffle less if the executors can hold them.
     """
     spark = docs.sparkSession
-    size = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_BYTES)).first()[0] or 1
-    block_bytes = block_bytes or min(max(math.isqrt(size * _BYTES_PER_ROW), _SMALLEST_BLOCK), _LARGEST_BLOCK)
-    count = max(math.ceil(size / block_bytes), min(size // CHUNK_BYTES, spark.sparkContext.defaultParallelism))
-    steps = _Steps(window_words, shards=count, sketch_width=size)
-
-    placed = docs.select(
-        F.pmod(F.xxhash64(id_col, text_col), F.lit(count)).alias("block"),
+    rows = docs.select(
+        F.xxhash64(id_col, text_col).alias("key"),
         F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"),
         F.col(text_col).alias("text"),
         F.struct("*").withField(text_col, F.lit("")).alias("row"),
     )
+    n_bytes = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)
+    keys = rows.groupBy("key").agg(n_bytes.alias("n_bytes"), F.when(F.count("*") > 1, n_bytes).alias("copied"))
+    size, most_copied = keys.selectExpr("coalesce(sum(n_bytes), 1)", "coalesce(max(copied), 0)").first()
+    block_bytes = block_bytes or min(max(math.isqrt(size * _BYTES_PER_ROW), _SMALLEST_BLOCK), _LARGEST_BLOCK)
+    count = max(math.ceil(size / block_bytes), min(size // CHUNK_BYTES, spark.sparkContext.defaultParallelism))
+    steps = _Steps(window_words, shards=count, sketch_width=size)
+
+    if most_copied > (crowded := _CROWDED_SHARE * block_bytes):
+        rows = _with_own_keys(rows, keys.where(F.col("copied") > crowded))
+    placed = rows.select(F.pmod("key", F.lit(count)).alias("block"), "id", "text", "row")
     blocks = in_blocks(placed, count, "block")
     sketches = blocks.applyInArrow(lambda block: steps.sketch(block), _COUNTERS)
     raised = in_blocks(sketches, count, "shard").applyInArrow(lambda shard: steps.merge(shard), _COUNTERS)
@@ -100,6 +109,14 @@ def remove_repeats(
     return cut.select(row.alias("row")).select("row.*")
 
 
+def _with_own_keys(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give a new ``key`` to each row that has one of the ``crowded`` keys."""
+    marked = lookup(rows, stage(crowded.select("key", "copied")), ["key"])
+    # Only their position tells equal rows apart. It is stored, so that every pass and every retry sees the same.
+    copies = stage(marked.where("copied IS NOT NULL").withColumn("key", F.xxhash64(F.monotonically_increasing_id())))
+    return marked.where("copied IS NULL").unionByName(copies).drop("copied")
+
+
 @dataclass(frozen=True)
 class _Steps:
     """The work of the tasks. A window is known by its number within its block, with the documents in order."""

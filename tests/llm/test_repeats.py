@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import functions as F
 
 from marginmill.llm.gaps import unpack_runs
@@ -66,6 +68,17 @@ def test_layout_columns_and_odd_ids(spark):
     }
 
 
+@pytest.mark.parametrize("session", ["spark", "large_scale"])
+def test_a_row_that_makes_up_much_of_the_corpus_is_spread_over_the_blocks(request, session):
+    others = [(no, prose(no, 30)) for no in range(200)]
+    copied = f"{others[3][1]} {prose(999, 25)}"
+    docs = documents(request.getfixturevalue(session), [*others, *[(500, copied)] * 300, *[(None, None)] * 300])
+    found = remove_repeats(docs, block_bytes=15_000).withColumn("task", F.spark_partition_id()).collect()
+    expected = Counter([*others, (500, prose(999, 25)), *[(500, "")] * 299, *[(None, None)] * 300])
+    assert Counter((row.doc_id, row.text) for row in found) == expected
+    assert max(Counter((row.doc_id, row.task) for row in found).values()) < 150
+
+
 def test_corpora_without_windows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     assert sorted(remove_repeats(documents(spark, [(1, None), (2, "")])).collect()) == [(1, None, 0, 0), (2, "", 0, 0)]
