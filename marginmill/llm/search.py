@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from marginmill.llm.batches import in_blocks, offsets_of, run_starts
+from marginmill.llm.batches import in_blocks, offsets_of
 
 BLOCK_BYTES = 32 << 20
 # The queries and candidates of one matrix product, whose scores then fit the processor's cache.
@@ -49,11 +49,9 @@ def top_k_search(
     sides = [side.select(id_col, vector_col).toDF("id", "vector") for side in (queries, candidates)]
     whole = all(isinstance(side.schema["vector"].dataType.elementType, IntegralType) for side in sides)
     number = "long" if whole else "double"
-    queries, candidates = (_usable(side, number) for side in sides)
+    queries, n_queries, query_size = _one_per_id(_usable(sides[0], number))
+    candidates, n_candidates, candidate_size = _one_per_id(_usable(sides[1], number))
 
-    (n_queries, query_size), (n_candidates, candidate_size) = (
-        side.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first() for side in (queries, candidates)
-    )
     size = max(query_size, candidate_size, 1)
     block_rows = max(block_bytes // (8 * size), 1)
     busy = min(n_candidates // _TILE_CANDIDATES, queries.sparkSession.sparkContext.defaultParallelism)
@@ -101,16 +99,19 @@ def _usable(side: DataFrame, number: str) -> DataFrame:
     return typed.where(F.col("id").isNotNull() & F.forall("vector", _is_finite))
 
 
+def _one_per_id(side: DataFrame) -> tuple[DataFrame, int, int]:
+    """The largest vector of each id, so that a frequent id cannot swell a block; their number; the greatest length."""
+    n_rows, n_ids, size = side.selectExpr("count(*)", "count(DISTINCT id)", "coalesce(max(size(vector)), 0)").first()
+    return side if n_ids == n_rows else side.groupBy("id").agg(F.max("vector").alias("vector")), n_ids, size
+
+
 def _matrix(rows: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and their vectors."""
+    """The ids in ascending order, and their vectors."""
     vectors, ids = rows["vector"].combine_chunks(), rows["id"].to_numpy()
     values = vectors.flatten().to_numpy()
     matrix = np.zeros((len(ids), size), values.dtype)
     matrix[np.arange(size) < vectors.value_lengths().to_numpy()[:, None]] = values
     order = np.argsort(ids)
-    if not run_starts(ids[order]).all():
-        descending = np.lexsort((*matrix.T[::-1], ids))[::-1]
-        order = descending[run_starts(ids[descending])][::-1]
     return ids[order], matrix[order]
 
 
