@@ -10,6 +10,9 @@ but no bucket is capped, gathered or expanded into pairs:
    class is not compared with itself, and a tile returns only the links that merge classes.
 4. A bucket can also be crowded by documents that share boilerplate and little else. Before such a bucket is tiled,
    each member's unshared shingles are counted, which proves most pairs too different without comparing them.
+
+A text is fetched by its ``text_id``, which is its document's id with a hash of the text. So an id that has very many
+rows brings only the text that is needed into each comparison.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.llm.batches import CHUNK_BYTES, ROW_BYTES, chunks, offsets_of, on_all_cores, text_function
@@ -48,30 +51,33 @@ def similarity_classes(docs: DataFrame, signer: Signer, threshold: float, tile_b
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     least, width = Fraction(str(threshold)), signer.shingle_words
+    docs = docs.withColumn("text_id", F.expr("struct(doc_id, xxhash64(text) AS hash)"))
     with workspace(docs.sparkSession) as keep:
         signed = stage(
             on_all_cores(docs, "text")
-            .select("doc_id", "text", text_function(signer.sign, SIGNED)("text").alias("signed"))
-            .select("doc_id", (F.octet_length("text") + ROW_BYTES).alias("n_bytes"), "signed.*")
+            .withColumn("signed", text_function(signer.sign, SIGNED)("text"))
+            .select("doc_id", "text_id", (F.octet_length("text") + ROW_BYTES).alias("n_bytes"), "signed.*")
             .withColumn("buckets", _buckets("signature", signer.length, threshold))
             .drop("signature")
         )
         linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         originals = stage(
             linkable.groupBy("digest").agg(
-                F.min("doc_id").alias("doc_id"),
+                F.min("text_id").alias("text_id"),
                 F.max("n_bytes").alias("n_bytes"),
                 F.any_value("buckets").alias("buckets"),
                 F.count("*").alias("copies"),
             )
         )
-        copied = stage(originals.where("copies > 1").selectExpr("digest", "doc_id AS neighbour"))
+        copied = stage(originals.where("copies > 1").selectExpr("digest", "text_id.doc_id AS neighbour"))
         copy_links = lookup(linkable.selectExpr("digest", "doc_id AS node"), copied, ["digest"]).drop("digest")
 
         members = stage(_shared_buckets(originals))
-        texts = stage(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+        wanted = stage(members.select("text_id").distinct())
+        texts = stage(docs.drop("doc_id").dropDuplicates(["text_id"]).join(wanted, "text_id", "left_semi"))
         classes = connected_components(copy_links.unionByName(_pivot_links(members, texts, width, least)))
-        others = stage(_with_class(members.where("size > 2 AND doc_id != pivot"), classes, "doc_id"))
+        others = members.where("size > 2 AND text_id != pivot").select("bucket", "text_id", "text_id.doc_id", "n_bytes")
+        others = stage(_with_class(others, classes, "doc_id").drop("doc_id"))
         tiles = _tiles(others, texts, width, least, tile_bytes).groupBy("bucket", "low", "high")
         links = classes.selectExpr("node", "node AS neighbour").schema
         merges = connected_components(tiles.applyInArrow(lambda tile: _merging_links(tile, width, least), links))
@@ -94,8 +100,10 @@ def _with_class(rows: DataFrame, classes: DataFrame, node: str) -> DataFrame:
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of the buckets that hold several documents, each with its bucket's ``pivot`` and ``size``."""
-    members = originals.select("doc_id", "n_bytes", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+    members = originals.select("text_id", "n_bytes", F.explode("buckets").alias("bucket"))
+    # The minimum is taken field by field, since that of a struct would make Spark sort.
+    pivot = F.expr("struct(min(text_id.doc_id) AS doc_id, min_by(text_id.hash, text_id.doc_id) AS hash) AS pivot")
+    buckets = members.groupBy("bucket").agg(pivot, F.count("*").alias("size"))
     return lookup(members, stage(buckets.where("size > 1")), ["bucket"]).where("size > 1")
 
 
@@ -105,10 +113,10 @@ def _pivot_links(members: DataFrame, texts: DataFrame, width: int, least: Fracti
         longer = pc.if_else(pc.greater(pc.binary_length(one), pc.binary_length(other)), one, other)
         return pa.array(np.concatenate([_similar(one[rows], other[rows], width, least) for rows in chunks(longer)]))
 
-    pairs = stage(members.where("doc_id != pivot").select("doc_id", "pivot").distinct())
-    pivots = texts.selectExpr("doc_id AS pivot", "text AS pivot_text")
-    compared = lookup(pairs.join(texts, "doc_id"), pivots, ["pivot"], profile=pairs)
-    return compared.where(similar("text", "pivot_text")).selectExpr("doc_id AS node", "pivot AS neighbour")
+    pairs = stage(members.where("text_id.doc_id != pivot.doc_id").select("text_id", "pivot").distinct())
+    pivots = texts.selectExpr("text_id AS pivot", "text AS pivot_text")
+    linked = lookup(pairs.join(texts, "text_id"), pivots, ["pivot"], profile=pairs).where(similar("text", "pivot_text"))
+    return linked.selectExpr("text_id.doc_id AS node", "pivot.doc_id AS neighbour")
 
 
 def _tiles(members: DataFrame, texts: DataFrame, width: int, least: Fraction, tile_bytes: int) -> DataFrame:
@@ -120,14 +128,15 @@ def _tiles(members: DataFrame, texts: DataFrame, width: int, least: Fraction, ti
     members = members.withColumn("is_loose", F.lit(False))
     # A large class fills a bucket in every band. Those buckets are taken as one, so that its texts travel once.
     members = lookup(members, _unsettled(members, tile_bytes), ["bucket"]).where("minor > 0")
-    members = stage(members.selectExpr("largest AS bucket", "doc_id", "component_id", "n_bytes", "is_loose").distinct())
+    members = members.selectExpr("largest AS bucket", "text_id", "component_id", "n_bytes", "is_loose")
+    members = stage(members.distinct())
     unsettled = _unsettled(members, tile_bytes)
     crowded = unsettled.where(F.col("minor") > _CROWDED_BLOCKS).selectExpr("bucket", "true AS is_crowded")
     if not crowded.isEmpty():
         members = lookup(members.drop("is_loose"), crowded, ["bucket"])
-        crowd = texts.join(members.where("is_crowded").select("doc_id").distinct(), "doc_id")
+        crowd = texts.join(members.where("is_crowded").select("text_id").distinct(), "text_id")
         outsiders = _outsiders(crowd, width, least).withColumn("is_crowded", F.lit(True))
-        members = members.join(outsiders, ["doc_id", "is_crowded"], "left").where("is_alone IS NOT TRUE")
+        members = members.join(outsiders, ["text_id", "is_crowded"], "left").where("is_alone IS NOT TRUE")
         members = stage(members.fillna({"is_loose": False}))
         unsettled = _unsettled(members, tile_bytes)
 
@@ -136,15 +145,15 @@ def _tiles(members: DataFrame, texts: DataFrame, width: int, least: Fraction, ti
         .where("minor > 0")
         .selectExpr(
             "bucket",
-            "doc_id",
+            "text_id",
             "component_id",
             "if(mostly_loose, is_loose, component_id = largest) AS is_major",
-            "if(is_major, minor + pmod(xxhash64(doc_id), major), pmod(xxhash64(doc_id), minor)) AS block",
+            "if(is_major, minor + pmod(xxhash64(text_id), major), pmod(xxhash64(text_id), minor)) AS block",
             "if(is_major, minor, minor + major) AS partners",
         )
     )
     return (
-        blocks.join(texts, "doc_id")
+        blocks.join(texts, "text_id")
         .selectExpr("*", "explode(array_remove(sequence(0, partners - 1), block)) AS partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("bucket", "low", "high", "component_id", "text")
@@ -182,19 +191,16 @@ def _outsiders(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
     def misses(union: str) -> Column:
         return F.expr(f"(size - count) * {least.denominator} < ({union}) * {least.numerator}L")
 
-    # A document with several texts is never an outsider, as any of them may link it.
-    owner = F.when(F.count("*").over(Window.partitionBy("doc_id")) == 1, F.col("doc_id"))
     return (
-        texts.select(owner.alias("doc_id"), "text")
-        .withColumn("shingles", text_function(listed, "array<long>")("text"))
-        .selectExpr("doc_id", "size(shingles) AS size", "shingles")
-        .selectExpr("doc_id", "size", "explode(shingles) AS shingle")
+        texts.withColumn("shingles", text_function(listed, "array<long>")("text"))
+        .selectExpr("text_id", "size(shingles) AS size", "shingles")
+        .selectExpr("text_id.*", "size", "explode(shingles) AS shingle")
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc_id", "hash", "size")))
         .where("holders = 1")
-        .groupBy("doc_id", "size")
+        .groupBy(F.struct("doc_id", "hash").alias("text_id"), "size")
         .count()
-        .select("doc_id", misses("size + count").alias("is_loose"), misses("size").alias("is_alone"))
+        .select("text_id", misses("size + count").alias("is_loose"), misses("size").alias("is_alone"))
         .where("is_loose")
     )
 

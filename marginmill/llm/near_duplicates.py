@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from marginmill.llm.banding import similarity_classes
 from marginmill.llm.signatures import Signer
+from marginmill.scale.joins import lookup
+from marginmill.storage.scratch import stage
 
 
 def near_duplicate_classes(
@@ -43,8 +45,11 @@ def drop_near_duplicates(
     Of rows that share a kept id, the one whose text sorts first stays. Rows without an id all stay.
     """
     classes = near_duplicate_classes(docs, threshold, id_col=id_col, text_col=text_col, **options)
-    dropped = classes.where("NOT kept").select(F.col(id_col).alias("id"))
-    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
+    ids = classes.select(F.col(id_col).alias("id"), "kept").where("id IS NOT NULL").groupBy("id", "kept").count()
+    affected = stage(ids.where("NOT kept OR count > 1").drop("count"))
+    rows = lookup(docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")), affected, ["id"])
+    untouched = rows.where("kept IS NULL").select("row.*")
+    if affected.where("kept").isEmpty():
+        return untouched
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text_col].asc_nulls_last()))
-    kept = rows.where("id IS NOT NULL").join(dropped, "id", "left_anti").withColumn("place", place).where("place = 1")
-    return kept.select("row.*").union(docs.where(F.col(id_col).isNull()))
+    return untouched.union(rows.where("kept").withColumn("place", place).where("place = 1").select("row.*"))

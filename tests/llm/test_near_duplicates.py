@@ -8,12 +8,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marginmill.llm import banding
 from marginmill.llm.banding import _tiles, band_size, similarity_classes
 from marginmill.llm.fingerprints import fingerprint, likeness, matching_documents
 from marginmill.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from marginmill.llm.queries import near_duplicate_documents
 from marginmill.llm.signatures import Signer
 from tests.llm.corpus import AWKWARD_TEXTS, components, documents, edited, jaccard, prose, shingles
+from tests.support.sessions import plan_of
+
+TEXT_ID = "struct(doc_id, 0L AS hash) AS text_id"
 
 
 def test_sample_documents_are_grouped_as_by_comparing_every_pair(spark, data_dir, sample_texts):
@@ -54,18 +58,19 @@ def test_a_bucket_crowded_by_boilerplate_is_not_compared_pair_by_pair(spark):
     boilerplate = prose(0, 104)
     own_words = [0, *[12] * 150, *[40] * 150]
     rows = [(no, f"{boilerplate} {prose(no + 1, count, 10**9)}") for no, count in enumerate(own_words)]
-    texts = documents(spark, rows)
-    members = texts.selectExpr("0L AS bucket", "doc_id", "doc_id AS component_id", "length(text) AS n_bytes")
+    texts = documents(spark, rows).selectExpr(TEXT_ID, "text")
+    members = texts.selectExpr("0L AS bucket", "text_id", "text_id.doc_id AS component_id", "length(text) AS n_bytes")
     tiled = Counter(row.component_id for row in _tiles(members, texts, 5, Fraction("0.85"), 5_000).collect())
     # Those with 12 words of their own resemble only the bare boilerplate, and those with 40 nothing at all.
     assert tiled.pop(0) > 1 and tiled == dict.fromkeys(range(1, 151), 1)
 
 
 def test_a_large_class_is_tiled_once_however_many_of_its_buckets_hold_a_stranger(spark):
-    texts = documents(spark, [(no, prose(no, 20)) for no in range(110)])
+    texts = documents(spark, [(no, prose(no, 20)) for no in range(110)]).selectExpr(TEXT_ID, "text")
     rows = [(band, no, 0, 100) for band in range(10) for no in range(100)]
     rows += [(band, 100 + band, 100 + band, 100) for band in range(10)]
     members = spark.createDataFrame(rows, "bucket long, doc_id long, component_id long, n_bytes int").coalesce(2)
+    members = members.selectExpr("*", TEXT_ID)
     tiled = Counter(row.component_id for row in _tiles(members, texts, 5, Fraction("0.85"), 2_500).collect())
     assert tiled == {0: 100} | dict.fromkeys(range(100, 110), 4)
 
@@ -95,6 +100,28 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     assert sorted(kept.collect(), key=lambda row: row.row) == [rows[1], rows[2], rows[4]]
 
 
+def test_dropping_a_few_documents_does_not_shuffle_the_others(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "a b"), (2, "A  b"), (3, "c"), (None, "c"), (None, "c")]))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert Counter(row.doc_id for row in kept.collect()) == {1: 1, 3: 1, None: 2}
+
+
+def test_an_id_with_very_many_rows_does_not_multiply_the_comparisons(large_scale, monkeypatch):
+    texts = [prose(no, 120) for no in range(102)]
+    rows = [row for no, text in enumerate(texts[:100]) for row in [(0, text), (no + 1, edited(text, 1, no))]]
+    rows += [(200, texts[100]), (201, edited(texts[100], 1, 0)), (202, texts[101])] * 50
+    compared, similar = large_scale.sparkContext.accumulator(0), banding._similar
+
+    def counted(one, *rest):
+        compared.add(len(one))
+        return similar(one, *rest)
+
+    monkeypatch.setattr(banding, "_similar", counted)
+    kept = drop_near_duplicates(documents(large_scale, rows))
+    assert sorted(kept.collect()) == [(0, min(texts[:100])), (200, texts[100]), (202, texts[101])]
+    assert 101 <= compared.value <= 202
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
     assert matching_documents(documents(spark, [])).collect() == []
