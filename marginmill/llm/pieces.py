@@ -10,7 +10,9 @@ That gives the very ids of the ``sentencepiece`` library.
 from __future__ import annotations
 
 import math
+import re
 from array import array
+from collections.abc import Iterator
 from itertools import pairwise
 
 import ahocorasick
@@ -45,7 +47,8 @@ _CHUNK_BYTES = 2 << 20
 class PieceModel:
     """A unigram or BPE model from the bytes of a ``.model`` file. The library only reads it and normalises text.
 
-    User-defined symbols count as ordinary pieces here, so texts that hold one may get other ids than the library's.
+    A user-defined symbol, such as a chat marker, is always one piece. Where two overlap, the one that starts first
+    wins, and then the longer.
     """
 
     def __init__(self, definition: bytes):
@@ -78,7 +81,9 @@ class PieceModel:
 
         self._adds_space = library.normalize("a").startswith(_SPACE)
         self._spellings = pa.array(map(self._spelling, range(len(self._pieces))), pa.large_binary())
-        self._words: dict[bytes, bytes] = {}
+        symbols = sorted(_user_symbols(definition), key=len, reverse=True)
+        self._symbols = re.compile(b"|".join(map(re.escape, symbols))) if symbols else None
+        self._words = {symbol: array("i", [self._ids[symbol.decode()]]).tobytes() for symbol in symbols}
         self._neighbours: dict[int, bool] = {}
 
     def __reduce__(self):
@@ -88,7 +93,7 @@ class PieceModel:
         """The ids of each text.
 
         Every path passes between two characters that no piece spans. The texts are cut into *words* at those places,
-        and each distinct word is encoded once.
+        and each distinct word is encoded once. A user-defined symbol is a word of its own.
         """
         normalised = [self._library.normalize(text or "") for text in texts.to_pylist()]
         data, edges = flat_bytes(pa.array(normalised, pa.large_string()))
@@ -96,6 +101,11 @@ class PieceModel:
         is_start = np.zeros(len(data) + 1, bool)
         is_start[1:-1][data[1:] & 0xC0 != 0x80] = ~self._adjacent.take(letters[:-1] * len(self._adjacent) + letters[1:])
         is_start[edges] = True
+        if self._symbols:
+            for text_span in pairwise(edges.tolist()):
+                for start, end in map(re.Match.span, self._symbols.finditer(data, *text_span)):
+                    is_start[start:end] = False
+                    is_start[start] = is_start[end] = True
         starts = np.flatnonzero(is_start)
 
         words = binary_array(data, starts).dictionary_encode()
@@ -227,15 +237,22 @@ def round_trip_pieces(docs: DataFrame, model_path: str, text_col: str = "text")
 
 def _is_unigram(definition: bytes) -> bool:
     """Whether the model's type, field 3 of the trainer settings in field 2, is unigram (1) rather than BPE (2)."""
-    kind = _protobuf_fields(_protobuf_fields(definition).get(2, b"")).get(3, 1)
+    settings = b"".join(value for field, value in _protobuf_fields(definition) if field == 2)
+    kind = dict(_protobuf_fields(settings)).get(3, 1)
     if kind not in (1, 2):
         raise ValueError("only unigram and BPE models are supported")
     return kind == 1
 
 
-def _protobuf_fields(message: bytes) -> dict[int, int | bytes]:
-    """The last value of each field of a protocol buffer message."""
-    fields, at = {}, 0
+def _user_symbols(definition: bytes) -> list[bytes]:
+    """Of the pieces in field 1, the text (field 1) of those whose type (field 3) is user-defined (4)."""
+    pieces = (dict(_protobuf_fields(value)) for field, value in _protobuf_fields(definition) if field == 1)
+    return [piece[1] for piece in pieces if piece.get(3) == 4]
+
+
+def _protobuf_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The number and the value of each field of a protocol buffer message."""
+    at = 0
 
     def number() -> int:
         nonlocal at
@@ -245,8 +262,8 @@ def _protobuf_fields(message: bytes) -> dict[int, int | bytes]:
     while at < len(message):
         field, wire_type = divmod(number(), 8)
         if wire_type == 0:
-            fields[field] = number()
+            yield field, number()
         else:
             size = {1: 8, 5: 4}.get(wire_type) or number()
-            fields[field], at = message[at : at + size], at + size
-    return fields
+            yield field, message[at : at + size]
+            at += size

@@ -14,6 +14,8 @@ from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, tricky_texts
 
 # Appended to a model file, these trainer settings make the library read the same pieces as a unigram model.
 AS_UNIGRAM = bytes([0x12, 0x02, 0x18, 0x01])
+# Markers made up for the tests. They overlap each other and ordinary pieces.
+SYMBOLS = ["<turn>", "<turn>user", "n><", "he▁c", "▁[sep]", "🜁"]
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +28,14 @@ def library():
     return SentencePieceProcessor(model_proto=read_vocabulary(PIECE_MODEL))
 
 
+@pytest.fixture(scope="module")
+def with_symbols():
+    """The model and the library, each with further pieces of the user-defined type."""
+    pieces = [bytes([0x0A, len(text), *text, 0x18, 0x04]) for text in map(str.encode, SYMBOLS)]
+    definition = read_vocabulary(PIECE_MODEL) + b"".join(bytes([0x0A, len(piece), *piece]) for piece in pieces)
+    return PieceModel(definition), SentencePieceProcessor(model_proto=definition)
+
+
 def test_sample_documents_get_the_ids_of_the_library_and_round_trip(spark, data_dir, sample_texts, library):
     found = sentencepiece_ids(spark, data_dir).toArrow().to_pylist()
     expected = {doc_id: library.encode(text) for doc_id, text in sample_texts.items()}
@@ -41,6 +51,16 @@ def test_any_text_is_encoded_and_decoded_like_the_library_does(model, library, t
     assert model.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
+@settings(deadline=None, max_examples=300)
+@given(parts=st.lists(st.lists(st.sampled_from([*SYMBOLS, "<tur", "n>", "user", "the", " cat", " ", "[sep]", "é"]))))
+def test_user_defined_symbols_stay_whole(with_symbols, parts):
+    own, library = with_symbols
+    texts = ["the cat<turn>users [sep]", *map("".join, parts)]
+    ids = own.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts, num_threads=1)
+    assert own.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
+
+
 def test_a_unigram_model_gets_the_best_scoring_path(sample_texts):
     definition = read_vocabulary(PIECE_MODEL) + AS_UNIGRAM
     own, library = PieceModel(definition), SentencePieceProcessor(model_proto=definition)
