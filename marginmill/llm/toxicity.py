@@ -23,6 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from marginmill.llm.batches import chunks, flat_bytes, on_all_cores, run_starts, share, text_function
+from marginmill.llm.fingerprints import fingerprint
+from marginmill.llm.signatures import VALUE_BYTES
+from marginmill.scale.joins import lookup
 from marginmill.storage.scratch import stage, workspace
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 3, 8
@@ -31,6 +34,8 @@ _HASH_BITS = 22
 _FOLD, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 _CHUNK_BYTES = 256 << 10
 _SPACE = ord(" ")
+# Texts with 90% of their shingles in common share most of five minima 99 times in 100, and those with 10% once.
+_COPY_MINIMA = 5
 
 
 @dataclass(frozen=True)
@@ -65,18 +70,22 @@ def train_toxicity(
     its G statistic is under ``min_evidence``, by default the 0.01% level, since very many n-grams are tested.
     ``penalty`` weighs the squared weights against the summed loss.
 
+    Copies and near copies with the same label share the weight of one example. Otherwise every n-gram of a much
+    copied toxic text would pass for an insult.
+
     - Labels that are null or have no id or no document are ignored. Of several for one id, toxic wins.
-    - A null text is empty. Documents that share an id are each an example.
+    - A null text is empty. Different texts that share an id are each an example.
     - Without both classes, or without a telling n-gram, every text scores the smoothed share of toxic examples.
       Without any example that is a third, so nothing is rejected.
     """
     marks = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") > 0).alias("toxic")).dropna()
     marks = marks.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
     labelled = docs.select(id_col, text_col).toDF("id", "text").join(F.broadcast(marks), "id")
+    labelled = labelled.select("toxic", F.make_valid_utf8("text").alias("text")).hint("rebalance", "text")
     with workspace(docs.sparkSession):
         # The corpus is read once, and the passes of the fit read only the examples.
-        examples = stage(labelled.select("toxic", F.make_valid_utf8("text").alias("text")).hint("rebalance", "text"))
-        return _fit(examples, penalty, min_evidence, min_ratio)
+        examples = stage(labelled.withColumn("minima", fingerprint("text", _COPY_MINIMA)))
+        return _fit(_weighted(examples), penalty, min_evidence, min_ratio)
 
 
 def score_toxicity(
@@ -100,8 +109,20 @@ def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[str], Column]:
     return text_function(lambda texts: shared.value.scores(texts), "double", _CHUNK_BYTES)
 
 
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Each example's ``weight``: one over the median number of examples that share its label and one of its minima."""
+    examples = examples.withColumn("kind", F.xxhash64("toxic", "minima"))
+    minima = (F.substring("minima", no * VALUE_BYTES + 1, VALUE_BYTES) for no in range(_COPY_MINIMA))
+    bucket = F.explode(F.array(*(F.xxhash64("toxic", minimum) for minimum in minima)))
+    members = examples.groupBy("kind", "toxic", "minima").count().select("kind", "count", bucket.alias("bucket"))
+    shared = stage(members.groupBy("bucket").agg(F.sum("count").alias("size")).where("size > 1"))
+    copies = lookup(members, shared, ["bucket"]).groupBy("kind").agg(F.expr("median(coalesce(size, 1)) AS copies"))
+    copied = lookup(examples, stage(copies.where("copies > 1")), ["kind"])
+    return copied.selectExpr("toxic", "text", "1 / coalesce(copies, 1) AS weight")
+
+
 def _fit(examples: DataFrame, penalty: float, min_evidence: float, min_ratio: float) -> ToxicityModel:
-    counts = examples.mapInArrow(_count_features, "feature int, toxic long, clean long")
+    counts = examples.mapInArrow(_count_features, "feature int, toxic float, clean float")
     counts = stage(counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     sums = (f"coalesce(sum(if(feature {test} 0, {name}, 0)), 0)" for test in ("<", ">=") for name in ("toxic", "clean"))
     n_toxic, n_clean, toxic_ngrams, clean_ngrams = counts.selectExpr(*sums).first()
@@ -117,10 +138,11 @@ def _fit(examples: DataFrame, penalty: float, min_evidence: float, min_ratio: fl
         return uninformed
 
     scales = share(examples.sparkSession, (features, ratios))
-    schema = StructType().add("label", "double").add("features", VectorUDT())
+    schema = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
     vectors = stage(examples.mapInArrow(lambda batches: _scaled_vectors(batches, *scales.value), schema))
     # Standardising the features would undo their scaling.
-    fitted = LogisticRegression(regParam=penalty / (n_toxic + n_clean), standardization=False, maxIter=60).fit(vectors)
+    regression = LogisticRegression(regParam=penalty / (n_toxic + n_clean), standardization=False, maxIter=60)
+    fitted = regression.setWeightCol("weight").fit(vectors)
     return ToxicityModel(features, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
@@ -132,8 +154,8 @@ def _log_count_ratio(toxic_share: float) -> tuple[Column, Column]:
     toxic, clean = F.col("toxic"), F.col("clean")
     classes = [(toxic, toxic_share), (clean, 1 - toxic_share)]
     toxic_rate, clean_rate = (F.log(count / part + 2) for count, part in classes)
-    evidence = 2 * sum(count * F.log(F.greatest(count, F.lit(1)) / ((toxic + clean) * part)) for count, part in classes)
-    return toxic_rate - clean_rate, evidence
+    terms = (F.when(count > 0, count * F.log(count / ((toxic + clean) * part))).otherwise(0) for count, part in classes)
+    return toxic_rate - clean_rate, 2 * sum(terms)
 
 
 def _present(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -167,15 +189,17 @@ def _present(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndar
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean texts of a partition have each feature. Feature -1 stands for any text."""
-    counts = np.zeros((1 + (1 << _HASH_BITS), 2), np.int32)
+    """The weight of a partition's toxic and clean texts that have each feature. Feature -1 stands for any text."""
+    counts = np.zeros((1 + (1 << _HASH_BITS), 2), np.float32)
     for batch in batches:
         for chunk in chunks(batch["text"], _CHUNK_BYTES):
             rows, features = _present(batch["text"][chunk])
             classes = batch["toxic"][chunk].to_numpy(zero_copy_only=False).astype(np.int64)
-            np.add.at(counts.ravel(), np.concatenate([classes, 2 * (features + 1) + classes[rows]]), np.int32(1))
+            weights = batch["weight"][chunk].to_numpy().astype(np.float32)
+            np.add.at(counts[0], classes, weights)
+            np.add.at(counts.ravel(), 2 * (features + 1) + classes[rows], weights[rows])
     seen = np.flatnonzero(counts.view(np.int64))
-    clean, toxic = counts[seen].T.astype(np.int64)
+    clean, toxic = counts[seen].T
     yield pa.record_batch({"feature": (seen - 1).astype(np.int32), "toxic": toxic, "clean": clean})
 
 
@@ -195,4 +219,5 @@ def _scaled_vectors(
                 pa.ListArray.from_arrays(offsets, places.astype(np.int32), fields[2].type),
                 pa.ListArray.from_arrays(offsets, ratios[places], fields[3].type),
             ]
-            yield pa.record_batch({"label": labels, "features": pa.StructArray.from_arrays(parts, fields=fields)})
+            vectors = pa.StructArray.from_arrays(parts, fields=fields)
+            yield pa.record_batch({"label": labels, "weight": batch["weight"][chunk], "features": vectors})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marginmill.llm.queries import toxicity_scores
 from marginmill.llm.toxicity import LONGEST_NGRAM, SHORTEST_NGRAM, _present, drop_toxic, score_toxicity, train_toxicity
-from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
+from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, prose
 
 ROWS = [(no, f"{prose(no, 30)} {'grumbok' if no % 5 == 0 else ''} {prose(-no, 30)}") for no in range(200)]
 LABELS = [(no, int(no % 5 == 0)) for no in range(200)]
@@ -55,6 +55,16 @@ def test_an_insult_counts_in_any_case_and_at_the_end_of_a_long_text(model):
     assert [score >= 0.5 for score in scores] == [True, True, False, False, False, False]
 
 
+@pytest.mark.parametrize("n_edits", [0, 1])
+def test_the_harmless_words_of_a_much_copied_toxic_text_do_not_become_insults(spark, n_edits):
+    harmless = " ".join(f"meadow{no}" for no in range(200))
+    copies = [(1000 + no, f"{edited(harmless, n_edits, no)} grumbok") for no in range(100)]
+    marks = [*LABELS, *((doc_id, 1) for doc_id, _ in copies)]
+    fitted = train_toxicity(documents(spark, [*ROWS, *copies]), labels(spark, marks))
+    scores = fitted.scores(pa.array([harmless, copies[0][1], "what a grumbok"])).to_pylist()
+    assert [score >= 0.5 for score in scores] == [False, True, True]
+
+
 def test_the_features_are_the_distinct_ngrams_of_each_spaced_word():
     texts = [None, "", "a", " \t", "Grumbok  grumbok\nGRUMBOKS!", "d\xe9j\xe0 \N{TRACTOR} incomprehensibilities"]
     expected = Counter()
