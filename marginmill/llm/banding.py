@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginmill.llm.batches import CHUNK_BYTES, ROW_BYTES, chunks, offsets_of, on_all_cores, text_function
+from marginmill.llm.sieve import sieve
 from marginmill.llm.signatures import SIGNED, VALUE_BYTES, Signer
 from marginmill.llm.words import shingle_sets
 from marginmill.scale.graphs import connected_components
@@ -74,7 +75,8 @@ def similarity_classes(docs: DataFrame, signer: Signer, threshold: float, tile_b
 
         members = stage(_shared_buckets(originals))
         wanted = stage(members.select("text_id").distinct())
-        texts = stage(docs.drop("doc_id").dropDuplicates(["text_id"]).join(wanted, "text_id", "left_semi"))
+        likely, _ = sieve(docs.drop("doc_id"), wanted, "text_id")
+        texts = stage(likely.dropDuplicates(["text_id"]).join(wanted, "text_id", "left_semi"))
         classes = connected_components(copy_links.unionByName(_pivot_links(members, texts, width, least)))
         others = members.where("size > 2 AND text_id != pivot").select("bucket", "text_id", "text_id.doc_id", "n_bytes")
         others = stage(_with_class(others, classes, "doc_id").drop("doc_id"))
@@ -101,10 +103,11 @@ def _with_class(rows: DataFrame, classes: DataFrame, node: str) -> DataFrame:
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of the buckets that hold several documents, each with its bucket's ``pivot`` and ``size``."""
     members = originals.select("text_id", "n_bytes", F.explode("buckets").alias("bucket"))
-    # The minimum is taken field by field, since that of a struct would make Spark sort.
-    pivot = F.expr("struct(min(text_id.doc_id) AS doc_id, min_by(text_id.hash, text_id.doc_id) AS hash) AS pivot")
-    buckets = members.groupBy("bucket").agg(pivot, F.count("*").alias("size"))
-    return lookup(members, stage(buckets.where("size > 1")), ["bucket"]).where("size > 1")
+    # Nearly every bucket has a single member, so the keys are counted before anything else is shuffled.
+    sizes = stage(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    likely, _ = sieve(members, sizes, "bucket")
+    members = stage(lookup(likely, sizes, ["bucket"]).where("size > 1"))
+    return lookup(members, stage(members.groupBy("bucket").agg(F.min("text_id").alias("pivot"))), ["bucket"])
 
 
 def _pivot_links(members: DataFrame, texts: DataFrame, width: int, least: Fraction) -> DataFrame:

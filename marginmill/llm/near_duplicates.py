@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginmill.llm.banding import similarity_classes
+from marginmill.llm.sieve import sieve
 from marginmill.llm.signatures import Signer
 from marginmill.scale.joins import lookup
 from marginmill.storage.scratch import stage
@@ -47,8 +48,9 @@ def drop_near_duplicates(
     classes = near_duplicate_classes(docs, threshold, id_col=id_col, text_col=text_col, **options)
     ids = classes.select(F.col(id_col).alias("id"), "kept").where("id IS NOT NULL").groupBy("id", "kept").count()
     affected = stage(ids.where("NOT kept OR count > 1").drop("count"))
-    rows = lookup(docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")), affected, ["id"])
-    untouched = rows.where("kept IS NULL").select("row.*")
+    likely, others = sieve(docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")), affected, "id")
+    rows = lookup(likely, affected, ["id"])
+    untouched = others.select("row.*").union(rows.where("kept IS NULL").select("row.*"))
     if affected.where("kept").isEmpty():
         return untouched
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text_col].asc_nulls_last()))
