@@ -41,6 +41,18 @@ def scanned_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
                     rows[locations[counter["ID"]]] += int(counter["Update"])
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """After the block, the rows that its jobs shuffled: in ``total``, and the ``most`` that one task received."""
+    rows = Counter()
+    with scanned_rows(spark, folder):
+        yield rows
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if task := event.get("Task Metrics"):
+            rows["total"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            rows["most"] = max(rows["most"], task["Shuffle Read Metrics"]["Total Records Read"])
+
+
 def _scans(node: dict) -> Iterator[tuple[int, str]]:
     if location := node["metadata"].get("Location"):
         counters = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
