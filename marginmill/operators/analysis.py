@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +10,9 @@ from marginmill.functions.months import month_label, month_number
 from marginmill.functions.numbers import difference, exact_sum, exact_sums, price_times_sum, ratio
 from marginmill.operators.lines import line_weight, margin_rate, margin_sums, sales_lines, with_report_labels
 from marginmill.scale.ordering import ordered_sums
-from marginmill.scale.sizes import fits_one_task
+from marginmill.scale.sizes import fits_one_task, tasks_to_hold
 from marginmill.scale.sketches import merge_with_total
-from marginmill.schemas import AMOUNT_SUM, MARGIN, QUANTITY_SUM
+from marginmill.schemas import AMOUNT_SUM, BASE_CURRENCY, CURRENCIES, MARGIN, QUANTITY_SUM, in_currency
 from marginmill.storage.scratch import stage
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%, which puts a 5% error six deviations away.
@@ -113,29 +111,54 @@ def margin_cube(priced: DataFrame) -> DataFrame:
 
     ``rolled_up`` adds 8, 4, 2 and 1 for those four being summed over, which tells such a null from a missing
     label. The lines are summed once, to the finest cells. The half of the cube without buyers is built from the
-    far fewer cells that remain when buyers are summed over.
+    far fewer cells that remain when buyers are summed over. Each task's rows come in order of level and labels.
     """
     bits = {"report_month": 8, "brand": 4, "type3": 2}
-    sums = [*exact_sums(line_count="bigint"), *margin_sums()]
+    measures = {"line_count": "bigint", "sales": AMOUNT_SUM, "costed_sales": AMOUNT_SUM, "margin": MARGIN}
+    # Labels make up most of a cell, so the usual currencies travel side by side in one row. Any other currency
+    # has rows of its own, in which it takes the place of the base currency.
+    is_usual = F.col("currency").isin(*CURRENCIES)
+    lines = priced.withColumns(
+        {
+            "line_count": line_weight(priced),
+            "rolled_up": F.lit(0),
+            "place": F.when(is_usual, F.col("currency")).otherwise(BASE_CURRENCY),
+            "currency": F.when(is_usual, BASE_CURRENCY).otherwise(F.col("currency")),
+        }
+    )
+    wide = {in_currency(name, place): (name, place) for place in CURRENCIES for name in measures}
+    lines = lines.withColumns({to: F.when(F.col("place") == place, F.col(name)) for to, (name, place) in wide.items()})
+    sums = exact_sums(**{to: measures[name] for to, (name, _) in wide.items()})
 
-    def coarser(cells: DataFrame) -> DataFrame:
+    def all_levels(cells: DataFrame) -> DataFrame:
         return (
-            cells.withColumn("rolled_up", F.expr("explode(sequence(rolled_up + 2, 15, 2))"))
+            cells.withColumn("rolled_up", F.expr("explode(sequence(rolled_up, 15, 2))"))
             .withColumns({name: F.expr(f"if(rolled_up & {bit} = 0, {name}, null)") for name, bit in bits.items()})
             .groupBy("currency", "rolled_up", *bits, "buyer")
             .agg(*sums)
         )
 
-    lines = priced.withColumns({"line_count": line_weight(priced), "rolled_up": F.lit(0)})
-    by_buyer = stage(lines.groupBy("currency", "rolled_up", *bits, "buyer").agg(*sums))
+    def figures(place: str) -> Column:
+        currency = F.col("currency") if place == BASE_CURRENCY else F.lit(place)
+        return F.struct(currency.alias("currency"), *(F.col(in_currency(name, place)).alias(name) for name in measures))
+
+    finest = lines.groupBy("currency", "rolled_up", *bits, "buyer").agg(*sums)
+    by_buyer = stage(finest.sortWithinPartitions("buyer", *bits))
     over_buyers = stage(
         by_buyer.groupBy("currency", *bits).agg(*sums).selectExpr("*", "string(null) AS buyer", "1 AS rolled_up")
     )
     # No buyer has more cells than all buyers together. If those fit one task, each buyer's cells can be brought
-    # together first, and their seven copies are then summed in place instead of being shuffled.
-    clustered = by_buyer.repartition("currency", "buyer") if fits_one_task(over_buyers) else by_buyer
-    parts = [coarser(clustered), coarser(over_buyers), by_buyer, over_buyers]
-    return reduce(DataFrame.unionByName, parts).select("*", margin_rate())
+    # together first, and their eight copies are then summed in place instead of being shuffled.
+    if fits_one_task(over_buyers):
+        by_buyer = by_buyer.repartition(tasks_to_hold(by_buyer, by_buyer.count() * len(CURRENCIES)), "buyer")
+    return (
+        all_levels(by_buyer)
+        .unionByName(all_levels(over_buyers))
+        .select("rolled_up", *bits, "buyer", F.inline(F.array(*map(figures, CURRENCIES))))
+        .where("line_count > 0")
+        .select("currency", "rolled_up", *bits, "buyer", *measures, margin_rate())
+        .sortWithinPartitions("currency", "rolled_up", "buyer", *bits)
+    )
 
 
 def buyer_item_reach(deliveries: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def margin_cube(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Store margin for every combination of month, brand, product and buyer, and return the stored table."""
     levels = ["currency", "rolled_up"]
     cube = analysis.margin_cube(Inputs(spark, data_dir).lines())
-    return replace_table(cube, output or scratch_folder(spark, "cube"), "margin_cube", levels)
+    # The cube has several rows for each line, mostly wide decimals, which the default codec packs poorly.
+    return replace_table(cube, output or scratch_folder(spark, "cube"), "margin_cube", levels, compression="zstd")
 
 
 def approx_buyer_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginmill import line_margins, schemas
+from marginmill.operators.analysis import margin_cube
+from marginmill.operators.lines import margin_rate, margin_sums
 from marginmill.plans.report import MonthScope, write_lines
 from marginmill.queries import reports
 from marginmill.queries.inputs import Inputs
@@ -76,3 +78,29 @@ def test_the_report_pack_shuffles_a_line_once(small_tasks, books, tmp_path):
         published = reports.printed_report_pack(small_tasks, books).collect()
     assert sum(report.data_rows for report in published) == 2 * LINES
     assert shuffled["total"] < 1.5 * LINES
+
+
+def test_the_cube_shuffles_a_cell_once_for_both_currencies_and_keeps_any_other(spark, tmp_path):
+    cells, session = 6_000, large_scale_session(spark)
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    priced = session.range(0, cells, 1, 2).selectExpr(
+        "explode(if(id % 100 = 0, array('USD', 'EUR', null), array('IDR', 'USD'))) AS currency",
+        "make_date(2026, 1 + int(id % 2), 1) AS report_month",
+        "string(id % 3) AS brand",
+        "string(nullif(id % 5, 0)) AS type3",
+        "string(nullif(id % 499, 0)) AS buyer",
+        "cast(id AS decimal(24,4)) AS sales",
+        "if(currency = 'IDR', null, sales) AS costed_sales",
+        "cast(costed_sales / 7 AS decimal(38,9)) AS margin",
+    )
+    with shuffled_rows(session, tmp_path) as shuffled:
+        cube = stage(margin_cube(priced))
+    expected = (
+        priced.cube("currency", "report_month", "brand", "type3", "buyer")
+        .agg(F.grouping_id().alias("rolled_up"), F.count("*").alias("line_count"), *margin_sums())
+        .where("rolled_up < 16")
+        .select(*cube.columns[:-1], margin_rate())
+    )
+    assert values(cube) == values(expected)
+    assert shuffled["total"] < 2.5 * cells and shuffled["most"] < cells / 4
