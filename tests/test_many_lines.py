@@ -104,3 +104,10 @@ def test_the_cube_shuffles_a_cell_once_for_both_currencies_and_keeps_any_other(s
     )
     assert values(cube) == values(expected)
     assert shuffled["total"] < 2.5 * cells and shuffled["most"] < cells / 4
+
+
+def test_a_rerun_shuffles_a_line_once_in_each_run(small_tasks, books, tmp_path):
+    with shuffled_rows(small_tasks, tmp_path) as shuffled:
+        brands = reports.month_rerun(small_tasks, books).collect()
+    assert {(row.report_month.month, row.run_no) for row in brands} == {(3, 1), (4, 1), (5, 1), (6, 2)}
+    assert shuffled["total"] < 1.5 * (LINES + LINES / 3)
