@@ -111,3 +111,11 @@ def test_a_rerun_shuffles_a_line_once_in_each_run(small_tasks, books, tmp_path):
         brands = reports.month_rerun(small_tasks, books).collect()
     assert {(row.report_month.month, row.run_no) for row in brands} == {(3, 1), (4, 1), (5, 1), (6, 2)}
     assert shuffled["total"] < 1.5 * (LINES + LINES / 3)
+
+
+def test_the_monthly_report_shuffles_a_line_once(small_tasks, books, tmp_path):
+    with shuffled_rows(small_tasks, tmp_path) as shuffled:
+        summaries = reports.monthly_margin_report(small_tasks, books)
+    totals = summaries.where("is_total AND summary_name = 'brand' AND currency = 'IDR'").collect()
+    assert sum(row.sales for row in totals) == sum(no % 997 for no in range(LINES))
+    assert shuffled["total"] < 1.5 * LINES
