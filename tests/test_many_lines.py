@@ -119,3 +119,10 @@ def test_the_monthly_report_shuffles_a_line_once(small_tasks, books, tmp_path):
     totals = summaries.where("is_total AND summary_name = 'brand' AND currency = 'IDR'").collect()
     assert sum(row.sales for row in totals) == sum(no % 997 for no in range(LINES))
     assert shuffled["total"] < 1.5 * LINES
+
+
+def test_the_close_shuffles_a_line_once(small_tasks, books, tmp_path):
+    with shuffled_rows(small_tasks, tmp_path) as shuffled:
+        closed = reports.month_end_close(small_tasks, books, first_run_through="2026-04").collect()
+    assert sum(month.line_count for month in closed) == 2 * LINES
+    assert shuffled["total"] < 1.5 * LINES
