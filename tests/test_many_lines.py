@@ -11,7 +11,7 @@ from marginmill import line_margins, schemas
 from marginmill.operators.analysis import margin_cube
 from marginmill.operators.lines import margin_rate, margin_sums
 from marginmill.plans.report import MonthScope, write_lines
-from marginmill.queries import margins, reports
+from marginmill.queries import analysis, margins, reports
 from marginmill.queries.inputs import Inputs
 from marginmill.storage.scratch import stage
 from tests.support.events import shuffled_rows
@@ -133,3 +133,10 @@ def test_buyers_are_summed_in_as_many_tasks_as_their_lines_fill(spark, small_tas
         found = values(margins.margin_by_customer(small_tasks, books))
     assert found == values(margins.margin_by_customer(spark, books))
     assert shuffled["most"] < LINES / 6
+
+
+def test_losses_are_summed_in_as_many_tasks_as_their_lines_fill(spark, small_tasks, books, tmp_path):
+    with shuffled_rows(small_tasks, tmp_path) as shuffled:
+        found = values(analysis.top_loss_makers(small_tasks, books))
+    assert found and found == values(analysis.top_loss_makers(spark, books))
+    assert shuffled["most"] < LINES / 6
