@@ -17,6 +17,7 @@ rows brings only the text that is needed into each comparison.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -25,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginmill.llm.batches import CHUNK_BYTES, ROW_BYTES, chunks, offsets_of, on_all_cores, text_function
+from marginmill.llm.batches import CHUNK_BYTES, ROW_BYTES, chunks, offsets_of, on_all_cores, ranges, text_function
 from marginmill.llm.sieve import sieve
 from marginmill.llm.signatures import SIGNED, VALUE_BYTES, Signer
 from marginmill.llm.words import shingle_sets
@@ -37,6 +38,10 @@ from marginmill.storage.scratch import stage, workspace
 MISS_CHANCE = 1e-5
 # Beyond this many blocks to compare with all others, counting a bucket's shingles is cheaper than tiling it.
 _CROWDED_BLOCKS = 4
+# A shingle that more than this share of a tile's documents hold is counted faster in a matrix than holder by holder.
+_FREQUENT_SHARE = 1 / 16
+# So many documents are compared with the rest of their tile at once.
+_DOCS_PER_STEP = 32
 
 
 def band_size(signature_length: int, threshold: float) -> int:
@@ -213,10 +218,38 @@ def _reaches(common: np.ndarray, size_sums: np.ndarray, least: Fraction) -> np.n
 
 
 def _similar(one: pa.Array, other: pa.Array, width: int, least: Fraction) -> np.ndarray:
-    shingles, offsets = shingle_sets(pa.concat_arrays([one, other]), width)
-    sets, sizes, count = np.split(shingles, offsets[1:-1]), np.diff(offsets), len(one)
-    common = [len(np.intersect1d(sets[no], sets[count + no], assume_unique=True)) for no in range(count)]
-    return _reaches(np.array(common, np.int64), sizes[:count] + sizes[count:], least)
+    # A text is in many pairs, as their pivot or with several pivots, and is shingled only once for all of them.
+    texts = pa.concat_arrays([one, other]).dictionary_encode(null_encoding="encode")
+    shingles, offsets = shingle_sets(texts.dictionary, width)
+    sets, pairs = np.split(shingles, offsets[1:-1]), texts.indices.to_numpy().reshape(2, len(one))
+    common = [len(np.intersect1d(sets[left], sets[right], assume_unique=True)) for left, right in pairs.T]
+    return _reaches(np.array(common, np.int64), np.diff(offsets)[pairs].sum(axis=0), least)
+
+
+def _overlaps(shingles: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few of the ``wanted`` sets at a time, with the exact number of shingles that each shares with every set.
+
+    Shingles are small numbers. Near copies consist mostly of frequent ones, which one matrix product counts for all
+    pairs. The others are followed to their few holders.
+    """
+    count = len(offsets) - 1
+    owners, n_holders = np.repeat(np.arange(count), np.diff(offsets)), np.bincount(shingles)
+    is_frequent = n_holders > count * _FREQUENT_SHARE
+    in_matrix, n_frequent = is_frequent[shingles], is_frequent.sum()
+    # Single precision counts exactly up to 2^24.
+    matrix = np.zeros((count, n_frequent), np.float32 if n_frequent <= 1 << 24 else np.float64)
+    matrix[owners[in_matrix], offsets_of(is_frequent)[shingles[in_matrix]]] = 1
+
+    rare, starts = shingles[~in_matrix], offsets_of(~in_matrix)[offsets]
+    holders, first_holder = owners[~in_matrix][np.argsort(rare)], offsets_of(n_holders * ~is_frequent)
+    for start in range(0, len(wanted), _DOCS_PER_STEP):
+        docs = wanted[start : start + _DOCS_PER_STEP]
+        n_rare = starts[docs + 1] - starts[docs]
+        own = rare[ranges(starts[docs], n_rare)]
+        cells = np.repeat(np.repeat(np.arange(len(docs)) * count, n_rare), n_holders[own])
+        cells += holders[ranges(first_holder[own], n_holders[own])]
+        common = np.bincount(cells, minlength=len(docs) * count).reshape(len(docs), count)
+        yield docs, common + (matrix[docs] @ matrix.T).astype(np.int64)
 
 
 def _merging_links(tile: pa.Table, width: int, least: Fraction) -> pa.Table:
@@ -233,16 +266,15 @@ def _merging_links(tile: pa.Table, width: int, least: Fraction) -> pa.Table:
     shingles = shingles[shared & np.repeat(hopeful, sizes)]
     offsets, sizes, classes = offsets_of(n_shared[hopeful]), sizes[hopeful], classes[hopeful]
 
-    roots, held = np.arange(len(names)), np.zeros(len(holders), np.int32)
-    for doc in np.flatnonzero(classes != np.bincount(classes, minlength=1).argmax()):
-        if (roots[classes] == roots[classes[doc]]).all():
+    roots, minor = np.arange(len(names)), np.flatnonzero(classes != np.bincount(classes, minlength=1).argmax())
+    for docs, common in _overlaps(shingles, offsets, minor):
+        current = roots[classes]
+        if (current == current[0]).all():
             break
-        own = shingles[offsets[doc] : offsets[doc + 1]]
-        held[own] = 1
-        common = np.add.reduceat(held[shingles], offsets[:-1], dtype=np.int64)
-        held[own], common[doc] = 0, sizes[doc]
-        linked = roots[classes[_reaches(common, sizes + sizes[doc], least)]]
-        roots[np.isin(roots, linked)] = linked.min()
+        joins = _reaches(common, sizes + sizes[docs, None], least) & (current != current[docs, None])
+        for no in np.flatnonzero(joins.any(axis=1)):
+            linked = roots[np.append(classes[joins[no]], classes[docs[no]])]
+            roots[np.isin(roots, linked)] = linked.min()
     merged = roots != np.arange(len(names))
     kind = tile["component_id"].type
     return pa.table({"node": pa.array(names[merged], kind), "neighbour": pa.array(names[roots[merged]], kind)})

@@ -75,6 +75,26 @@ def test_a_large_class_is_tiled_once_however_many_of_its_buckets_hold_a_stranger
     assert tiled == {0: 100} | dict.fromkeys(range(100, 110), 4)
 
 
+def test_a_tile_counts_the_overlaps_of_many_documents_at_once_and_exactly():
+    random = np.random.default_rng(0)
+    sets = [set(random.choice(60, 50)) | set(random.choice(2_000, no % 40)) for no in range(150)] + [set()]
+    flat, offsets = np.array([one for held in sets for one in held]), np.cumsum([0, *map(len, sets)])
+    wanted = np.arange(0, len(sets), 2)
+    steps = list(banding._overlaps(flat, offsets, wanted))
+    assert len(steps) < len(wanted) / 10
+    found = {doc: row.tolist() for docs, common in steps for doc, row in zip(docs, common)}
+    assert found == {doc: [len(sets[doc] & other) for other in sets] for doc in wanted}
+
+
+def test_a_pivot_is_shingled_once_for_all_its_pairs(monkeypatch):
+    pivot, shingled, shingle_sets = prose(1, 300), [], banding.shingle_sets
+    texts = [edited(pivot, 1 + no % 9, no) for no in range(50)]
+    monkeypatch.setattr(banding, "shingle_sets", lambda some, width: shingled.extend(some) or shingle_sets(some, width))
+    found = banding._similar(pa.array(texts), pa.array([pivot] * 50), 5, Fraction("0.85"))
+    assert found.tolist() == [jaccard(shingles(text), shingles(pivot)) >= Fraction("0.85") for text in texts]
+    assert 0 < found.sum() < 50 and len(shingled) == 51
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     numbered = [f"n{no}" for no in range(104)]
     long = prose(3, 150_000)
