@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 
 from marginmill.scale.sizes import fills_cluster, input_bytes, shuffle_partitions
 
+T = TypeVar("T")
+
 # About so much text is worked on at once: the arrays of one step then stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
 # What a row counts for beside its text, so that a run of empty rows is bounded too.
@@ -28,13 +33,31 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return map(slice, edges, edges[1:])
 
 
+def strides(count: int) -> Iterator[slice]:
+    """Consecutive ranges of so many 64-bit numbers, each range as large as a chunk of text."""
+    step = CHUNK_BYTES // 8
+    return (slice(start, start + step) for start in range(0, count, step))
+
+
+def released(result: T) -> T:
+    """Pass on the result of a step, after handing the memory that the step has freed back to the system.
+
+    A Python worker outlives its task. Its allocators, Arrow's own and the system's that NumPy uses, would each keep
+    what earlier steps needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+    return result
+
+
 def text_function(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that calls ``kernel`` on one chunk of texts at a time. Invalid UTF-8 is read as U+FFFD."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in chunks(texts, chunk_bytes)])
+        return released(pa.concat_arrays([kernel(texts[rows]) for rows in chunks(texts, chunk_bytes)]))
 
     # Spark would otherwise compute the function anew for each filter or field that uses its result.
     function = F.arrow_udf(in_chunks, result_type).asNondeterministic()

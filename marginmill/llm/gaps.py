@@ -5,14 +5,41 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from marginmill.llm.batches import binary_array, flat_bytes, offsets_of
+from marginmill.llm.batches import binary_array, flat_bytes, offsets_of, strides
 
 
 def pack_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One byte string for the values between each two offsets, which must not fall or be negative."""
-    gaps = np.diff(values, prepend=0)
-    firsts = offsets[:-1][np.diff(offsets) > 0]
-    gaps[firsts] = values[firsts]
+    is_first = np.zeros(len(values) + 1, bool)
+    is_first[offsets] = True
+    data, places = [np.empty(0, np.uint8)], np.zeros(len(offsets), np.int64)
+    for part in strides(len(values)):
+        gaps = np.diff(values[part], prepend=values[part.start - 1] if part.start else 0)
+        coded, starts = _encoded(np.where(is_first[:-1][part], values[part], gaps))
+        data.append(coded)
+        places += starts[np.clip(offsets - part.start, 0, len(gaps))]
+    return binary_array(np.concatenate(data), places)
+
+
+def unpack_runs(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that were packed."""
+    data, places = flat_bytes(packed)
+    totals = np.zeros(np.count_nonzero(data < 0x80) + 1, np.int64)
+    values, offsets = totals[1:], np.zeros(len(places), np.int64)
+    count, end = 0, -1
+    for part in strides(len(data)):
+        last = np.flatnonzero(data[part] < 0x80) + part.start
+        values[count : count + len(last)] = _decoded(data, last, np.diff(last, prepend=end)).cumsum() + totals[count]
+        offsets += np.searchsorted(last, places)
+        count, end = count + len(last), last.max(initial=end)
+    before = totals[offsets[:-1]]
+    for part in strides(count):
+        values[part] -= np.repeat(before, np.diff(np.clip(offsets, part.start, part.stop)))
+    return values, offsets
+
+
+def _encoded(gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all gaps in a row, and the offsets between the gaps."""
     sizes = np.ones(len(gaps), np.uint8)
     for bits in range(7, int(gaps.max(initial=0)).bit_length(), 7):
         sizes += gaps >= 1 << bits
@@ -22,17 +49,13 @@ def pack_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
         more = gaps >= 0x80
         data[at] = gaps.astype(np.uint8) | more * np.uint8(0x80)
         gaps, at = gaps[more] >> 7, at[more] + 1
-    return binary_array(data, places[offsets])
+    return data, places
 
 
-def unpack_runs(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets that were packed."""
-    data, places = flat_bytes(packed)
-    last = np.flatnonzero(data < 0x80)
-    offsets, sizes = np.searchsorted(last, places), np.diff(last, prepend=-1)
+def _decoded(data: np.ndarray, last: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The gaps that have these ``last`` bytes and ``sizes``."""
     gaps = data[last].astype(np.int64)
     for back in range(1, sizes.max(initial=0)):
         longer = np.flatnonzero(sizes > back)
         gaps[longer] = gaps[longer] << 7 | data[last[longer] - back] & 0x7F
-    totals = offsets_of(gaps)
-    return totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets)), offsets
+    return gaps

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginmill.llm.batches import binary_array, chunks, offsets_of, on_all_cores, share
-from marginmill.llm.byte_pairs import TOKENIZER_CHUNK_BYTES, any_tokenizer
+from marginmill.llm.batches import binary_array, chunks, offsets_of, on_all_cores, released, share
+from marginmill.llm.byte_pairs import any_tokenizer
 from marginmill.llm.vocabularies import read_vocabulary
 
 ID_BYTES = 4
@@ -128,7 +128,7 @@ def pack_documents(
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
-            for rows in chunks(batch["text"], TOKENIZER_CHUNK_BYTES):
+            for rows in chunks(batch["text"]):
                 ids, offsets = tokenizer.value.encode(batch["text"][rows])
                 for doc_id, start, end in zip(batch["doc_id"][rows], offsets.tolist(), offsets[1:].tolist()):
                     yield Piece(doc_id, end - start + 1, 0, np.append(ids[start:end], np.int32(end_id)))
@@ -139,7 +139,7 @@ def pack_documents(
         sequences = Packer(capacity, fill_gaps).pack(documents(chain([first], batches)))
         next_id = first["partition"][0].as_py() << 32
         while some := list(islice(sequences, max(_TOKENS_PER_BATCH // capacity, 1))):
-            yield _as_batch(some, next_id)
+            yield released(_as_batch(some, next_id))
             next_id += len(some)
 
     piece = f"doc_id {texts.dtypes[0][1]}, doc_tokens long, start long, length long, offset long"

@@ -32,7 +32,9 @@ from marginmill.llm.batches import (
     flat_bytes,
     in_blocks,
     offsets_of,
+    released,
     run_starts,
+    strides,
 )
 from marginmill.llm.gaps import pack_runs, unpack_runs
 from marginmill.llm.words import Words, mix
@@ -71,7 +73,7 @@ def remove_repeats(
       row, however frequent, one copy keeps its words.
     - Other columns are passed on, but for those named like the two added. No rows give no rows.
 
-    A task needs about 30 times ``block_bytes`` of memory. Unless given, blocks have 6 MB for up to 80 GB of text
+    A task needs up to 15 times ``block_bytes`` of memory. Unless given, blocks have 6 MB for up to 80 GB of text
     and grow to 64 MB at 9 TB. Beyond that, larger ones shuffle less if the executors can hold them.
     """
     spark = docs.sparkSession
@@ -92,18 +94,20 @@ def remove_repeats(
         rows = _with_own_keys(rows, keys.where(F.col("copied") > crowded))
     placed = rows.select(F.pmod("key", F.lit(count)).alias("block"), "id", "text", "row")
     blocks = in_blocks(placed, count, "block")
-    sketches = blocks.applyInArrow(lambda block: steps.sketch(block), _COUNTERS)
-    raised = in_blocks(sketches, count, "shard").applyInArrow(lambda shard: steps.merge(shard), _COUNTERS)
+    sketches = blocks.applyInArrow(lambda block: released(steps.sketch(block)), _COUNTERS)
+    raised = in_blocks(sketches, count, "shard").applyInArrow(lambda shard: released(steps.merge(shard)), _COUNTERS)
     candidates = blocks.cogroup(in_blocks(raised, count, "block")).applyInArrow(
-        lambda block, counters: steps.candidates(block, counters), _CANDIDATES
+        lambda block, counters: released(steps.candidates(block, counters)), _CANDIDATES
+    )
+    later = in_blocks(candidates, count, "shard").applyInArrow(
+        lambda shard: released(_later_occurrences(shard)), _LATER
     )
-    later = in_blocks(candidates, count, "shard").applyInArrow(_later_occurrences, _LATER)
 
     schema = placed.selectExpr("row", "text", "0L AS n_words", "0L AS n_removed").schema
     # Timestamps arrive marked with the session's time zone but must go back marked as UTC.
     returned = to_arrow_schema(schema)
     cut = blocks.cogroup(in_blocks(later, count, "block")).applyInArrow(
-        lambda block, windows: steps.cut(block, windows).cast(returned), schema
+        lambda block, windows: released(steps.cut(block, windows).cast(returned)), schema
     )
     row = cut.row.withField(text_col, cut.text).withField("n_words", cut.n_words).withField("n_removed", cut.n_removed)
     return cut.select(row.alias("row")).select("row.*")
@@ -119,7 +123,10 @@ def _with_own_keys(rows: DataFrame, crowded: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Steps:
-    """The work of the tasks. A window is known by its number within its block, with the documents in order."""
+    """The work of the tasks. A window is known by its number within its block, with the documents in order.
+
+    Only a few arrays are as long as a block. All others are made for one part of it at a time.
+    """
 
     window_words: int
     shards: int
@@ -131,22 +138,26 @@ class _Steps:
 
     def sketch(self, block: pa.Table) -> pa.Table:
         """The block's own sketch by shard, each counter listed as often as it counts."""
-        hashes, _ = self._windows(block["text"])
-        counters = self._counters(hashes).ravel()
+        counters = self._counters(self._windows(block["text"])[0]).ravel()
         counters.sort()
         counts = np.ones(len(counters), bool)
         counts[_COUNTER_TOP:] = counters[_COUNTER_TOP:] != counters[:-_COUNTER_TOP]
-        shards, counters = np.divmod(counters[counts], self.shard_width)
-        shards, offsets = _runs(shards)
-        return _addressed(block, shards, counters=pack_runs(counters, offsets))
+        counters = counters[counts]
+        offsets = np.searchsorted(counters, np.arange(self.shards + 1) * self.shard_width)
+        shards = np.flatnonzero(np.diff(offsets))
+        counters %= self.shard_width
+        return _addressed(block, shards, counters=pack_runs(counters, np.append(offsets[shards], len(counters))))
 
     def merge(self, shard: pa.Table) -> pa.Table:
         """Sum one shard of all sketches, and leave in each of them the counters whose sum exceeds one."""
         counters, offsets = unpack_runs(shard["counters"])
-        sums = np.zeros(self.shard_width, np.uint32)
-        np.add.at(sums, counters, np.uint32(1))
+        sums = np.zeros(self.shard_width, np.uint8)
+        for part in strides(len(counters)):
+            found, counts = np.unique(counters[part], return_counts=True)
+            sums[found] = np.minimum(sums[found] + counts, _COUNTER_TOP)
         raised = sums[counters] > 1
-        packed = pack_runs(counters[raised], offsets_of(raised)[offsets])
+        offsets = np.searchsorted(np.flatnonzero(raised), offsets)
+        packed = pack_runs(counters[raised], offsets)
         return shard.select(["block", "shard"]).append_column("counters", packed)
 
     def candidates(self, block: pa.Table, raised: pa.Table) -> pa.Table:
@@ -156,10 +167,7 @@ class _Steps:
         """
         block = _in_order(block)
         high, counts = self._windows(block["text"])
-        counters, offsets = unpack_runs(raised["counters"])
-        counters += np.repeat(raised["shard"].to_numpy() * self.shard_width, np.diff(offsets))
-        exceeds = pc.is_in(self._counters(high).ravel(), pa.array(counters)).to_numpy(zero_copy_only=False)
-        windows = np.flatnonzero(exceeds.reshape(_SKETCH_ROWS, len(high)).all(axis=0))
+        windows = self._passing(high, raised)
         high, low = high[windows], self._windows(block["text"], seed=1)[0][windows]
 
         order = np.lexsort((low, high))
@@ -184,8 +192,33 @@ class _Steps:
 
     def cut(self, block: pa.Table, later: pa.Table) -> pa.Table:
         block = _in_order(block)
-        words = Words(block["text"])
         windows = unpack_runs(later["windows"])[0]
+        windows.sort()
+        parts, first = [], 0
+        for rows in chunks(block["text"]):
+            words = Words(block["text"][rows])
+            end = first + self._window_counts(words).sum()
+            own = slice(*np.searchsorted(windows, [first, end]))
+            parts.append(self._without(block[rows], words, windows[own] - first))
+            first = end
+        return pa.concat_tables(parts)
+
+    def _passing(self, hashes: np.ndarray, raised: pa.Table) -> np.ndarray:
+        """The windows whose counters are all among the ``raised`` ones."""
+        raised = raised.sort_by("shard")
+        counters, offsets = unpack_runs(raised["counters"])
+        counters += np.repeat(raised["shard"].to_numpy() * self.shard_width, np.diff(offsets))
+        passes = np.full(len(hashes), len(counters) > 0)
+        for part in strides(len(hashes)):
+            for own in self._counters(hashes[part]):
+                left = np.flatnonzero(passes[part])
+                # Searches in ascending order stay in the processor's cache.
+                left = left[np.argsort(own[left])]
+                passes[part][left] = counters.take(np.searchsorted(counters, own[left]), mode="clip") == own[left]
+        return np.flatnonzero(passes)
+
+    def _without(self, block: pa.Table, words: Words, windows: np.ndarray) -> pa.Table:
+        """Some rows of a block without the words of the ``windows``, which are numbered within those rows."""
         first_window = offsets_of(self._window_counts(words))
         doc = np.searchsorted(first_window, windows, side="right") - 1
         starts = windows - first_window[doc] + words.first[doc]
@@ -220,8 +253,9 @@ class _Steps:
     def _counters(self, hashes: np.ndarray) -> np.ndarray:
         """Each window's counter in every row of the sketch, with the rows numbered through."""
         counters = np.empty((_SKETCH_ROWS, len(hashes)), np.int64)
-        for row in range(_SKETCH_ROWS):
-            counters[row] = mix(hashes + row) % self.sketch_width + row * self.sketch_width
+        for part in strides(len(hashes)):
+            for row in range(_SKETCH_ROWS):
+                counters[row, part] = mix(hashes[part] + row) % self.sketch_width + row * self.sketch_width
         return counters
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from marginmill.llm.batches import chunks, flat_bytes, on_all_cores, run_starts, share, text_function
+from marginmill.llm.batches import chunks, flat_bytes, on_all_cores, released, run_starts, share, text_function
 from marginmill.llm.fingerprints import fingerprint
 from marginmill.llm.signatures import VALUE_BYTES
 from marginmill.scale.joins import lookup
@@ -122,7 +122,8 @@ def _weighted(examples: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame, penalty: float, min_evidence: float, min_ratio: float) -> ToxicityModel:
-    counts = examples.mapInArrow(_count_features, "feature int, toxic float, clean float")
+    # A task lists each feature once. Summing ahead of the shuffle would hold them all in memory and merge none.
+    counts = examples.mapInArrow(_count_features, "feature int, toxic float, clean float").repartition("feature")
     counts = stage(counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     sums = (f"coalesce(sum(if(feature {test} 0, {name}, 0)), 0)" for test in ("<", ">=") for name in ("toxic", "clean"))
     n_toxic, n_clean, toxic_ngrams, clean_ngrams = counts.selectExpr(*sums).first()
@@ -200,7 +201,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             np.add.at(counts.ravel(), 2 * (features + 1) + classes[rows], weights[rows])
     seen = np.flatnonzero(counts.view(np.int64))
     clean, toxic = counts[seen].T
-    yield pa.record_batch({"feature": (seen - 1).astype(np.int32), "toxic": toxic, "clean": clean})
+    yield released(pa.record_batch({"feature": (seen - 1).astype(np.int32), "toxic": toxic, "clean": clean}))
 
 
 def _scaled_vectors(
